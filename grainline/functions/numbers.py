@@ -1,9 +1,17 @@
 """Arithmetic that tolerates gaps."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def none_null(*columns: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this test reaches the Parquet scan."""
+    return reduce(and_, (F.col(column).isNotNull() for column in columns))
+
+
 def is_finite(value: Column | str) -> Column:
     """True unless the value is null, NaN or infinite. Never null."""
     # Spark orders NaN above infinity, so one comparison rules out both.

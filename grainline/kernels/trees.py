@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 # Values that one step handles together, which bounds a task's working memory.
-_BLOCK = 1 << 18
+_BLOCK = 1 << 17
 
 
 def sum_leaf_shares(
@@ -43,53 +43,59 @@ def quantile_bins(values: np.ndarray, training: np.ndarray, num_bins: int) -> np
     """Each value's bin among the quantiles that its column has in the training rows."""
     ordered = np.sort(values[training], axis=0)
     edges = ordered[np.arange(1, num_bins) * len(ordered) // num_bins]
-    return np.stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T)], axis=1).astype(np.int32)
+    return np.stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T)], axis=1).astype(np.uint8)
 
 
-def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From weights by (label, bin, candidate, node): each node's bin, candidate, and whether it gains."""
-    for bin_no in range(1, histogram.shape[1]):
-        histogram[:, bin_no] += histogram[:, bin_no - 1]
-    positive, weight = histogram[1], histogram[0] + histogram[1]
+def _best_splits(
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weights: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best feature among a random few, or -1 if none helps, and the last bin that goes low.
+
+    ``weights`` holds how often each row was drawn, and the same for the rows of class 1 alone.
+    """
+    num_nodes, num_bins, num_features = node.max() + 1, int(bins.max()) + 1, bins.shape[1]
+    shuffled = random.random((num_nodes, num_features), np.float32).argsort(axis=1)
+    candidates = shuffled[:, : math.ceil(math.sqrt(num_features))].T.copy()
+    below = np.empty((num_bins, 2, *candidates.shape), np.float32)
+    row_start = row * num_features
+    for slot, feature in enumerate(candidates):
+        cell = bins.take(row_start + feature.take(node)) * num_nodes + node
+        for kind, weight in enumerate(weights):
+            below[:, kind, slot] = np.bincount(cell, weight, num_bins * num_nodes).reshape(num_bins, -1)
+    for bin_no in range(1, num_bins):
+        below[bin_no] += below[bin_no - 1]
+    drawn, positive = below[:, 0], below[:, 1]
     # Up to a factor per node, this is the decrease in Gini impurity.
-    gain = (positive * weight[-1] - positive[-1] * weight) ** 2 / np.maximum(weight * (weight[-1] - weight), 1)
-    gain = gain.reshape(-1, gain.shape[-1])
-    return *np.divmod(gain.argmax(axis=0), histogram.shape[2]), gain.max(axis=0) > 0
+    gain = (positive * drawn[-1] - positive[-1] * drawn) ** 2 / np.maximum(drawn * (drawn[-1] - drawn), 1)
+    last_low_bin, slot = np.divmod(gain.reshape(-1, num_nodes).argmax(axis=0), len(candidates))
+    every = np.arange(num_nodes)
+    return np.where(gain[last_low_bin, slot, every] > 0, candidates[slot, every], -1), last_low_bin
 
 
 def _grow_and_vote(
-    bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, held_out: np.ndarray, random: np.random.Generator
+    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, held_out: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """Grow a tree per row of ``weights``. Held-out rows travel along without weight and collect votes."""
-    num_rows, num_features = bins.shape
-    num_bins, num_candidates = bins.max() + 1, math.ceil(math.sqrt(num_features))
-    node, row = np.nonzero((weights > 0) | held_out)
-    weight, num_nodes, votes = weights[node, row].astype(float), len(weights), np.zeros(num_rows)
-    while len(row):
-        total = np.bincount(node, weight, num_nodes)
-        positive = np.bincount(node, weight * labels[row], num_nodes)
-        # A node that no held-out row has reached can't change a vote, so it is left unsplit.
-        is_open = (positive > 0) & (positive < total) & (np.bincount(node, weight == 0, num_nodes) > 0)
-        number, num_open = np.cumsum(is_open) - 1, is_open.sum()
-        candidates = random.random((num_open, num_features), np.float32).argsort(axis=1)[:, :num_candidates]
-
-        counted = np.flatnonzero(is_open[node] & (weight > 0))
-        at, of = number[node[counted]], row[counted]
-        cell = bins.ravel()[candidates[at] + (of * num_features)[:, None]] * (num_candidates * num_open)
-        cell += (labels[of] * (num_bins * num_candidates * num_open) + at)[:, None]
-        cell += np.arange(num_candidates) * num_open
-        shape = (2, num_bins, num_candidates, num_open)
-        histogram = np.bincount(cell.ravel(), weight[counted].repeat(num_candidates), math.prod(shape))
-        if num_open:
-            last_low_bin, candidate, gains = _best_splits(histogram.astype(np.float32).reshape(shape))
-            is_open[is_open] = gains
-
-        stays = ~is_open[node]
-        votes += np.bincount(row[stays], (positive / np.maximum(total, 1))[node[stays]], num_rows)
-        if stays.all():
-            break
-        at, row, weight = number[node[~stays]], row[~stays], weight[~stays]
-        node, num_nodes = 2 * at + (bins[row, candidates[at, candidate[at]]] > last_low_bin[at]), 2 * num_open
+    """Grow a tree per row of ``draws``. Held-out rows travel along and collect the shares of their leaves."""
+    node, row = np.nonzero(draws)
+    weights = np.stack([draws[node, row], draws[node, row] * labels[row]]).astype(float)
+    held_node, held_row = np.nonzero(np.broadcast_to(held_out, draws.shape))
+    votes = np.zeros(len(bins))
+    while len(held_row):
+        feature, last_low_bin = _best_splits(bins, row, node, weights, random)
+        # A node that can't be split hands all its rows to one child, which is then a leaf.
+        last_low_bin[feature < 0] = np.iinfo(bins.dtype).max
+        node, held_node = (
+            2 * at + (bins[of, feature.take(at)] > last_low_bin.take(at))
+            for at, of in ((node, row), (held_node, held_row))
+        )
+        drawn, positive = (np.bincount(node, weight, 2 * len(feature)) for weight in weights)
+        # A child that no held-out row has reached can't change a vote, so it isn't grown.
+        reached = np.bincount(held_node, minlength=len(drawn)) > 0
+        grows = (positive > 0) & (positive < drawn) & (feature >= 0).repeat(2) & reached
+        number, goes_on, ends = np.cumsum(grows) - 1, np.flatnonzero(grows.take(node)), ~grows.take(held_node)
+        votes += np.bincount(held_row, ends * (positive / np.maximum(drawn, 1)).take(held_node), len(bins))
+        node, row, weights = number.take(node.take(goes_on)), row.take(goes_on), weights.take(goes_on, axis=1)
+        held_node, held_row = number.take(held_node.compress(~ends)), held_row.compress(~ends)
     return votes[held_out]
 
 
@@ -102,6 +108,6 @@ def held_out_shares(
     votes = np.zeros(held_out.sum())
     for start in range(0, num_trees, step):
         samples = random.choice(training, (min(step, num_trees - start), len(training)))
-        weights = np.stack([np.bincount(sample, minlength=len(bins)) for sample in samples])
-        votes += _grow_and_vote(bins, labels, weights, held_out, random)
+        draws = np.stack([np.bincount(sample, minlength=len(bins)) for sample in samples])
+        votes += _grow_and_vote(bins, labels, draws, held_out, random)
     return votes / num_trees

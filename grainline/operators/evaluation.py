@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainline.functions.numbers import ratio
+from grainline.functions.numbers import none_null, ratio
 from grainline.operators.partitioning import collect_at_most
 from grainline.operators.splits import MAX_LABELS
 from grainline.sources.tables import small_frame
@@ -16,8 +16,8 @@ SCORES = ("precision_score", "recall_score", "f1_score")
 
 
 def count_outcomes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``count`` per keys, ``truth`` and ``pred``, of the rows whose truth is known."""
-    return rows.where(F.col("truth").isNotNull()).groupBy(*keys, "truth", "pred").count()
+    """``count`` per keys, ``truth`` and ``pred``, of the rows that have them all."""
+    return rows.where(none_null(*keys, "truth", "pred")).groupBy(*keys, "truth", "pred").count()
 
 
 def square_matrices(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:

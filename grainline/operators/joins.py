@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainline.functions.numbers import floor_div
-from grainline.functions.times import MINUTE_MICROS
 from grainline.functions.vectors import quoted, struct_of
-from grainline.operators.partitioning import cores
+from grainline.operators.partitioning import collect_at_most, cores, in_ranges
+from grainline.sources.tables import small_frame
 
 SALTS_PER_CORE = 8
+# There is a range per shuffle partition.
+MAX_RANGES = 1_000_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,10 +21,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").selectExpr(*map(quoted, rows.columns))
 
 
-def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_CORE * cores(rows))))
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
@@ -33,41 +30,38 @@ def salted_join(
     that its key really has, so rare keys cost one copy. Adaptive execution can't do this for us: it
     splits skewed partitions only where neither side of the join is an aggregate.
     """
-    salted = _salted(rows, spread_by)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_CORE * cores(rows))))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str, version: str, spread_by: str
+    rows: DataFrame, versions: DataFrame, *, key: str, row_id: str, row_time: str, version: str, version_time: str
 ) -> DataFrame:
     """Add the ``version`` that each row's key had at ``row_time``: the latest at or before it.
 
-    Of versions with one time the greatest counts. Instead of pairing rows with versions, both are
-    merged into a timeline of distinct instants, along which the last version is carried forward:
-    first inside each minute, then from minute to minute. No window spans all the rows of a key.
+    Of versions with one time the greatest counts. Instead of pairing rows with versions, both are merged
+    into one timeline, along which the last version is carried forward. The timeline is cut into even
+    ranges, each starting from the last version before it, so no window spans all the rows of a hot key.
     """
-    rows = _salted(rows, spread_by)
-    timeline = (
-        rows.select(key, row_time, "salt")
-        .unionByName(versions.select(key, F.col(version_time).alias(row_time), version), allowMissingColumns=True)
-        .where(F.col(key).isNotNull() & F.col(row_time).isNotNull())
-        .groupBy(key, row_time, "salt")
-        .agg(F.max(version).alias(version))
-        .withColumn("minute", floor_div(F.unix_micros(row_time), MINUTE_MICROS))
-    )
-    last_version = F.last(version, ignorenulls=True)
-    # Versions have no salt, so they sort before the rows of the same instant.
-    within_minute = Window.partitionBy(key, "minute").orderBy(row_time, F.asc_nulls_first("salt"))
-    earlier_minutes = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        timeline.groupBy(key, "minute")
-        .agg(F.max_by(version, F.when(F.col("salt").isNull(), F.col(row_time))).alias(version))
-        .select(key, "minute", last_version.over(earlier_minutes).alias("inherited"))
+    changes = versions.select(key, F.unix_micros(version_time).alias("instant"), version).dropna().distinct()
+    timeline = rows.withColumn("instant", F.unix_micros(row_time)).unionByName(changes, allowMissingColumns=True)
+    # Versions have no row id, so they sort before the rows of the same instant.
+    order = ("instant", row_id, version)
+    timeline = in_ranges(timeline, key, *order)
+
+    is_change = F.col(version).isNotNull()
+    ends = timeline.groupBy("range").agg(F.max(F.when(is_change, F.struct(*changes.columns))))
+    openings, last = [], None
+    for number, end in sorted(collect_at_most(ends, MAX_RANGES, "ranges")):
+        openings += [(*last, number)] if last else []
+        last = end or last
+    opened = timeline.unionByName(
+        small_frame(rows.sparkSession, openings, timeline.select(*changes.columns, "range").schema),
+        allowMissingColumns=True,
     )
-    matches = (
-        timeline.withColumn(version, last_version.over(within_minute))
-        .join(inherited, [key, "minute"])
-        .select(key, row_time, "salt", F.coalesce(version, "inherited").alias(version))
+    in_effect = F.last(version, ignorenulls=True).over(
+        Window.partitionBy("range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return rows.join(matches, [key, row_time, "salt"], "left").drop("salt")
+    matched = opened.withColumn("in_effect", in_effect).where(~is_change)
+    return matched.select(*rows.columns, F.col("in_effect").alias(version))

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from grainline.sources.files import scratch_folder
 
@@ -34,13 +35,23 @@ def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(cores(rows), *keys) if _underfills_cluster(rows) else rows.repartition(*keys)
 
 
-def for_partitioned_write(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each output partition into few files; adaptive execution splits the large ones."""
+def for_partitioned_write(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Gather each output partition into few files, while a large one is still written by several tasks."""
     if _underfills_cluster(rows):
-        return rows.repartitionByRange(cores(rows), column, rows.columns[0])
+        return rows.repartitionByRange(cores(rows), column, key)
     return rows.hint("rebalance", column)
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut the rows, as sorted by ``order``, into ranges of about equal size, numbered by ``range``.
+
+    A key with many rows simply spans many ranges, so a running value can be computed range by range.
+    Spark finds the boundaries by sampling; the result is written out so that they stay fixed.
+    """
+    count = [cores(rows)] if _underfills_cluster(rows) else []
+    return checkpointed(rows.repartitionByRange(*count, *order).withColumn("range", F.spark_partition_id()), "ranges")
+
+
 def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a Parquet table in the shared folder, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, purpose)

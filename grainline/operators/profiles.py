@@ -116,8 +116,8 @@ def angle_averages() -> Column:
     return _over_angles(SILVER.names)
 
 
-def store_features(rasters: DataFrame, key: str) -> DataFrame:
-    """The feature store's 112 ``features``: each image's moments and its direction-free texture."""
+def as_store_features(measured: DataFrame) -> DataFrame:
+    """Turn ``features`` from the store's measurements into its 112 features, averaging over the angles."""
     element = {name: f"features[{position}]" for position, name in enumerate(STORE_MEASUREMENTS.names)}
     textures = [element[name] for image in STORE_IMAGES for name in STORE_MEASUREMENTS.texture_names(image)]
     per_image = 2 * len(PROPERTIES)
@@ -126,8 +126,8 @@ def store_features(rasters: DataFrame, key: str) -> DataFrame:
         for number in range(len(STORE_IMAGES))
         for part in (F.slice("features", 2 * number + 1, 2), F.slice("textures", per_image * number + 1, per_image))
     ]
-    measured = with_features(rasters, STORE_MEASUREMENTS).withColumn("textures", _over_angles(textures))
-    return measured.select(key, F.concat(*parts).alias("features"))
+    averaged = measured.withColumn("textures", _over_angles(textures))
+    return averaged.withColumn("features", F.concat(*parts)).drop("textures")
 
 
 def serving_skew(rasters: DataFrame, key: str) -> DataFrame:

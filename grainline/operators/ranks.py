@@ -9,20 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainline.functions.numbers import is_finite
+from grainline.functions.numbers import finite
 
 # Buckets per factor of e, which makes a bucket a thousandth of its values wide.
 LOG_BUCKETS = 1024
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, bucket: Column, ranks: Column) -> DataFrame:
-    """The values at some ranks of each group, counted from 0 in ascending order.
+def values_at_ranks(counted: DataFrame, keys: Sequence[str], value: str, bucket: Column, ranks: Column) -> DataFrame:
+    """The values at some ranks of each group, from 0 in ascending order. A row stands for ``count`` values.
 
-    ``bucket`` is a function of the value that never falls as the value rises and has a bounded number
-    of results. ``ranks`` is an array that may use the keys and ``group_size``. The result has the keys,
-    ``group_size``, ``slot`` (the position in ``ranks``) and the value; ranks out of range give no row.
+    ``bucket`` is an integer that never falls as the value rises and has a bounded range. ``ranks`` is an
+    array that may use the keys and ``group_size``. The result has the keys, ``group_size``, ``slot`` (the
+    position in ``ranks``) and the value; ranks out of range give no row.
     """
-    counted = rows.groupBy(*keys, value).count().withColumn("bucket", bucket)
+    # A bucket that can't be null adds no filter to one side of the join, so both sides share their input.
+    counted = counted.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
     histogram = counted.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
     holds_rank = (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("count"))
 
@@ -49,7 +50,8 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
     position = (F.col("group_size") - 1) * fraction
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * LOG_BUCKETS)
     around = F.array(F.floor(position), F.ceil(position))
-    neighbours = values_at_ranks(rows.where(is_finite(value)), keys, value, bucket, around)
+    counted = rows.withColumn(value, finite(F.col(value))).groupBy(*keys, value).agg(F.count(value).alias("count"))
+    neighbours = values_at_ranks(counted, keys, value, bucket, around)
     below, above = F.min(value), F.max(value)
     interpolated = below + (above - below) * (position - F.floor(position))
     return neighbours.groupBy(*keys, "group_size").agg(interpolated.alias(name)).drop("group_size")

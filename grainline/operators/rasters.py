@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from grainline.features import FLAT_RANGE, LUMINANCE, MAX_LEVEL
 
+# What a raster must meet, by the reason given if it doesn't.
+_REQUIREMENTS = {
+    "bad_size": "height >= 1 AND width >= 1",
+    "bad_channels": "channels IN (1, 3, 4)",
+    "wrong_sample_count": "size(samples) = double(height) * width * channels",
+    # Searching an array for a value that it lacks gives null exactly if it holds a null.
+    "null_sample": "array_contains(samples, -1) IS NOT NULL",
+    "sample_out_of_range": "array_min(samples) >= 0 AND array_max(samples) <= max_sample",
+}
+
 
 def _with_depth(rasters: DataFrame) -> DataFrame:
     return rasters if "max_sample" in rasters.columns else rasters.withColumn("max_sample", F.lit(MAX_LEVEL))
@@ -16,16 +26,8 @@ def _with_depth(rasters: DataFrame) -> DataFrame:
 
 def _defect() -> Column:
     """What is wrong with a raster; null if nothing is."""
-    pixels = F.col("height").cast("double") * F.col("width")
-    requirements = {
-        "bad_size": (F.col("height") >= 1) & (F.col("width") >= 1),
-        "bad_channels": F.col("channels").isin(1, 3, 4),
-        "wrong_sample_count": F.size("samples") == pixels * F.col("channels"),
-        # Searching an array for a value that it lacks gives null exactly if it holds a null.
-        "null_sample": F.array_contains("samples", -1).isNotNull(),
-        "sample_out_of_range": (F.array_min("samples") >= 0) & (F.array_max("samples") <= F.col("max_sample")),
-    }
-    return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()))
+    cases = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _REQUIREMENTS.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def has_sides_of(min_side: int) -> Column:
@@ -44,39 +46,35 @@ def invalid_rasters(rasters: DataFrame, key: str) -> DataFrame:
 
 def gray_values(blend_alpha: bool = True) -> Column:
     """A valid raster's pixels as values from 0 to 1. Alpha blends on white, or is ignored."""
-    samples, full = F.col("samples"), F.col("max_sample")
+    colours = [f"samples[i + {channel}] / max_sample" for channel in range(3)]
+    alpha = "(samples[i + 3] / max_sample)"
+    on_white = [f"{colour} * {alpha} + 1 - {alpha}" for colour in colours]
 
-    def luminance(first: Column, on_white: bool) -> Column:
-        colours = [samples[first + channel] / full for channel in range(3)]
-        if on_white:
-            alpha = samples[first + 3] / full
-            colours = [colour * alpha + 1 - alpha for colour in colours]
-        red, green, blue = (colour * weight for colour, weight in zip(colours, LUMINANCE))
-        return red + green + blue
+    def luminance(parts: list[str]) -> str:
+        weighted = " + ".join(f"{weight}D * ({part})" for weight, part in zip(LUMINANCE, parts))
+        return f"transform(sequence(0, size(samples) - 1, channels), i -> {weighted})"
 
-    firsts = F.sequence(F.lit(0), F.size(samples) - 1, "channels")
-    return (
-        F.when(F.col("channels") == 1, F.transform(samples, lambda sample: sample / full))
-        .when(F.col("channels") == 3, F.transform(firsts, lambda first: luminance(first, False)))
-        .otherwise(F.transform(firsts, lambda first: luminance(first, blend_alpha)))
-    )
+    return F.expr(f"""
+        CASE channels
+            WHEN 1 THEN transform(samples, stored -> stored / max_sample)
+            WHEN 3 THEN {luminance(colours)}
+            ELSE {luminance(on_white if blend_alpha else colours)}
+        END""")
 
 
 def with_levels(rasters: DataFrame, stretch: bool = True, blend_alpha: bool = True) -> DataFrame:
     """Add ``levels``: the gray values rounded to 0..255, after stretching each picture's own range."""
-    low, high = F.col("low"), F.col("high")
-
-    def level(unit: Column) -> Column:
-        # Rounding to six decimals first keeps floating-point noise from deciding the halves.
-        return F.rint(F.rint(unit * MAX_LEVEL * 1e6) / 1e6).cast("int")
-
-    flat = F.array_repeat(level(low), F.size("gray"))
-    stretched = F.transform("gray", lambda value: level((value - low) / (high - low)))
-    bounds = (F.array_min("gray"), F.array_max("gray")) if stretch else (F.lit(0.0), F.lit(1.0))
+    # Rounding to six decimals first keeps floating-point noise from deciding the halves.
+    level = f"int(rint(rint({{}} * {MAX_LEVEL} * 1E6) / 1E6))".format
+    levels = f"""
+        IF(high - low < {FLAT_RANGE},
+           array_repeat({level("low")}, size(gray)),
+           transform(gray, value -> {level("(value - low) / (high - low)")}))"""
+    low, high = (F.array_min("gray"), F.array_max("gray")) if stretch else (F.lit(0.0), F.lit(1.0))
     return (
         rasters.withColumn("gray", gray_values(blend_alpha))
-        .withColumns(dict(zip(("low", "high"), bounds)))
-        .withColumn("levels", F.when(high - low < FLAT_RANGE, flat).otherwise(stretched))
+        .withColumns({"low": low, "high": high})
+        .withColumn("levels", F.expr(levels))
         .drop("gray", "low", "high")
     )
 

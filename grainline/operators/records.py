@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainline.features import STORE_FEATURES
+from grainline.functions.numbers import none_null
 from grainline.functions.vectors import vector_of
 from grainline.operators.joins import as_of_join, greatest_per_key, salted_join
 from grainline.sources.tables import require_columns
@@ -30,12 +31,12 @@ def key_defect() -> Column:
 
 
 def keyed(records: DataFrame) -> DataFrame:
-    return records.where(F.col("image_id").isNotNull() & F.col("event_ts").isNotNull())
+    return records.where(none_null(*RECORD_KEY))
 
 
 def unkeyed(source: DataFrame) -> DataFrame:
     """Each record that lacks its id or time, once, with the ``reason``."""
-    broken = source.where(F.col("image_id").isNull() | F.col("event_ts").isNull())
+    broken = source.where(~none_null(*RECORD_KEY))
     once = broken.groupBy("record_id").agg(F.first(F.struct("*")).alias("record")).select("record.*")
     return once.select("*", key_defect().alias("reason"))
 
@@ -82,7 +83,15 @@ def features_at_reading_time(readings: DataFrame, records: DataFrame) -> DataFra
 
     Only ids and times take part in the matching. The wide vectors are fetched afterwards.
     """
-    matched = as_of_join(readings, records, "image_id", "labeled_at", "event_ts", "record_id", "label_id")
+    matched = as_of_join(
+        readings,
+        records,
+        key="image_id",
+        row_id="label_id",
+        row_time="labeled_at",
+        version="record_id",
+        version_time="event_ts",
+    )
     vectors = greatest_per_key(keyed(records).drop("image_id"), ["record_id"], ["event_ts"])
     return salted_join(matched, vectors, ["record_id"], "label_id")
 

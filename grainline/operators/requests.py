@@ -29,6 +29,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     The status is ``ok``, ``bad_json``, ``missing_key`` or ``bad_base64``; only ``ok`` has bytes.
     Characters outside the base64 alphabet, such as line breaks, are skipped.
     """
+
+    def has(key: str) -> Column:
+        # A value that no variant can hold, such as an object with a repeated key, is parsed as if absent.
+        return F.col("body")[key].isNotNull() | F.array_contains(F.json_object_keys("raw_body"), key)
+
     # Spark's JSON readers ignore whatever follows the first value. So the body is parsed inside an
     # array, before an element that it can't forge: only one whole object leaves that in second place.
     seal = F.xxhash64("raw_body")
@@ -38,13 +43,13 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
     body = F.get("elements", 0)
     is_object = (F.size("elements") == 2) & body.isNotNull() & (F.get("elements", 1)["seal"] == seal)
-    used_key = F.coalesce(*(F.when(F.col("body")[key].isNotNull(), key) for key in IMAGE_KEYS))
-    value = F.coalesce(*(F.col("body")[key] for key in IMAGE_KEYS))
+    used_key = F.coalesce(*(F.when(has(key), key) for key in IMAGE_KEYS))
+    value = F.coalesce(*(F.when(F.col("used_key") == key, F.col("body")[key]) for key in IMAGE_KEYS))
     text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     well_formed = (F.octet_length("base64") % 4 == 0) & F.col("base64").rlike("^[^=]*+={0,2}$")
     status = (
         F.when(F.col("body").isNull(), "bad_json")
-        .when(used_key.isNull(), "missing_key")
+        .when(F.col("used_key").isNull(), "missing_key")
         .when(well_formed, OK)
         .otherwise("bad_base64")
     )
@@ -52,8 +57,9 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         # As a generator the parse runs once per row; a projection would be copied into later filters.
         requests.withColumn("elements", F.explode(F.array(elements)))
         .withColumn("body", F.when(is_object, body))
+        .withColumn("used_key", F.when(F.col("body").isNotNull(), used_key))
         .withColumn("base64", F.regexp_replace(text, "[^A-Za-z0-9+/=]+", ""))
-        .withColumns({"status": status, "used_key": used_key})
+        .withColumn("status", status)
         .withColumn("file_bytes", F.when(F.col("status") == OK, F.unbase64("base64")))
         .drop("raw_body", "elements", "body", "base64")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainline.functions.labels import UNKNOWN, response_label
-from grainline.functions.numbers import finite, ratio
+from grainline.functions.numbers import finite, none_null, ratio
 from grainline.functions.paths import stem
 from grainline.functions.times import utc_day, utc_hour
 from grainline.operators.ranks import exact_percentile
@@ -38,6 +38,8 @@ def _tallies() -> list[Column]:
 
 def summarise_calls(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, accuracy over the calls with a truth, and mean and exact 95th-percentile latency."""
+    # The joins below imply this filter for some branches. Stated for all, it lets them share one scan.
+    calls = calls.where(none_null(*keys))
     totals = calls.groupBy(*keys).agg(*_tallies(), F.avg(finite(F.col("latency_ms"))).alias("avg_latency_ms"))
     tails = exact_percentile(calls, keys, "latency_ms", 0.95, "p95_latency_ms")
     return totals.withColumn("accuracy", ratio("num_correct", "num_labelled")).join(tails, list(keys), "left")

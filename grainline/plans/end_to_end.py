@@ -41,7 +41,7 @@ def run_end_to_end(
         bronze.ingest(spark, image_files, store)
 
     def extract() -> dict:
-        return silver.extract_features(spark, bronze.stored_images(spark, store), silver_folder)
+        return silver.extract_features(spark, store, silver_folder)
 
     def train() -> float:
         return run_gold(spark, silver.features_path(silver_folder), gold, set_version, search)["training"]["accuracy"]

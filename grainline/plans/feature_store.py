@@ -16,14 +16,18 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainline.features import STORE_FEATURES
+from grainline.features import STORE_FEATURES, STORE_MEASUREMENTS
 from grainline.functions.times import as_utc, utc_day, utc_now
-from grainline.functions.vectors import quoted
+from grainline.functions.vectors import quoted, with_named_features
 from grainline.operators.declarations import SET_KEY, FeatureSet, declared_sets, for_each_set
+from grainline.operators.deliveries import scan_images
+from grainline.operators.joins import greatest_per_key
 from grainline.operators.partitioning import cached, collect_at_most, for_partitioned_write
+from grainline.operators.profiles import as_store_features, measured_files
 from grainline.operators.records import RECORD_KEY, current_records, keyed, unkeyed
+from grainline.sources.image_folders import open_image_files
 from grainline.sources.tables import require_columns, small_frame
-from grainline.sources.versioned import VersionedTable, open_table
+from grainline.sources.versioned import VersionedTable, open_table, publish
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +78,26 @@ def store_rows(source: DataFrame, features: Sequence[str]) -> DataFrame:
     return keyed(source).selectExpr(*map(quoted, names)).withColumn("window_day", utc_day("event_ts"))
 
 
+def extract_records(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
+    """Turn delivered images into feature records, the source that a backfill reads, and return them.
+
+    A file's 112 features hold from its ``modified_at``. Of files with one id and time, the greatest path
+    counts. Writes the tables ``records`` and ``quarantine``.
+    """
+    images = scan_images(open_image_files(spark, source)).withColumnRenamed("modified_at", "event_ts")
+    usable = F.col("reason").isNull()
+    with measured_files(images.select("file_path", *RECORD_KEY, "file_bytes"), "file_path", STORE_MEASUREMENTS) as measured:
+        VersionedTable(spark, f"{output}/quarantine").replace(measured.where(~usable).select("file_path", "reason"))
+        chosen = greatest_per_key(as_store_features(measured.where(usable)), RECORD_KEY, ["file_path"])
+        records = chosen.select(
+            F.xxhash64("file_path").alias("record_id"),
+            *RECORD_KEY,
+            F.current_timestamp().alias("arrived_at"),
+            F.col("features").cast("array<float>"),
+        )
+        return publish(with_named_features(records, STORE_FEATURES), f"{output}/records")
+
+
 def day_statuses(ledger: DataFrame) -> DataFrame:
     """The last recorded ``data_status`` of each set, version and day."""
     return ledger.groupBy(*SET_KEY, "window_day").agg(F.max_by("data_status", "entry_id").alias("data_status"))
@@ -123,7 +147,7 @@ def backfill(
     if table.exists():
         rows = rows.unionByName(table.read(cut).where(~window.holds("event_ts")))
     VersionedTable(spark, f"{store}/quarantine").replace(unkeyed(source))
-    table.replace_partitions(for_partitioned_write(rows, "window_day"), due)
+    table.replace_partitions(for_partitioned_write(rows, "window_day", "record_id"), due)
 
     stored = table.partitions()
     finished = [day for day in due if day in cut or str(day) in stored]
@@ -177,7 +201,7 @@ def materialize_versions(
     VersionedTable(spark, f"{store}/rejected_versions").replace(reasons)
 
     current = current_records(store_rows(source, [name for each in valid for name in each.features]))
-    with cached(for_partitioned_write(current, "window_day")) as rows:
+    with cached(for_partitioned_write(current, "window_day", "record_id")) as rows:
         for each in valid:
             own_columns = dict.fromkeys([*RECORD_KEY, "record_id", *each.features, "window_day"])
             version_table(spark, store, each.name, each.version).replace(rows.selectExpr(*map(quoted, own_columns)))

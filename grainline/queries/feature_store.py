@@ -22,6 +22,13 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.feature_records(read_table(spark, data_dir, "feature_source"))
 
 
+def extract_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the delivered images into timed records of the 112 declared features, ready for a backfill."""
+    images, output = read_table(spark, data_dir, "image_files"), scratch_folder(spark, "feature-records")
+    extracted = feature_store.extract_records(spark, images, output)
+    return extracted.select("image_id", "event_ts", vector_of(STORE_FEATURES))
+
+
 def backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Which day windows a backfill would compute for every declared version, and how large they are."""
     tables = (read_table(spark, data_dir, name) for name in ("feature_source", "backfill_ledger", "feature_specs"))

@@ -45,7 +45,8 @@ def serving_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 112 features that the feature store declares, in the order of its columns."""
-    return profiles.store_features(read_pictures(spark, data_dir, STORE_MEASUREMENTS.min_side), KEY)
+    pictures = read_pictures(spark, data_dir, STORE_MEASUREMENTS.min_side)
+    return profiles.as_store_features(profiles.with_features(pictures, STORE_MEASUREMENTS).select(KEY, "features"))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,16 @@ Parquet tables and request bodies. ``PictureDecoder.java`` offers the same JDK r
 function. It is compiled on first use with Janino, which Spark ships, so nothing has to be built.
 """
 
+import hashlib
 import io
 import zipfile
 from functools import cache
-from importlib.resources import files as package_files
+from importlib.resources import files
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainline.sources import files
-
 # Larger pictures are decoded in strips, so that a row never holds more than this many pixels.
 MAX_ROW_PIXELS = 1 << 22
 
@@ -28,25 +27,22 @@ _prepared_sessions: set[str] = set()
 
 
 @cache
-def _compiled(context: SparkContext):
-    """The decoder, and the path of a jar from which executors load its classes."""
+def _compiled(context: SparkContext) -> tuple[object, bytes]:
+    """The decoder, and a jar of its classes for the executors."""
     compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook((package_files(__package__) / "PictureDecoder.java").read_text())
+    compiler.cook((files(__package__) / "PictureDecoder.java").read_text())
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
-        for name, code in compiler.getBytecodes().items():
-            archive.writestr(name.replace(".", "/") + ".class", bytes(code))
-    spark = SparkSession.active()
-    path = files.qualified(spark, f"{files.scratch_folder(spark, 'decoder')}/grainline-decoder.jar")
-    files.write_bytes(spark, path, jar.getvalue())
-    return compiler.getClassLoader().loadClass("grainline.PictureDecoder").newInstance(), path
+        for name, code in sorted(compiler.getBytecodes().items()):
+            archive.writestr(zipfile.ZipInfo(name.replace(".", "/") + ".class"), bytes(code))
+    return compiler.getClassLoader().loadClass("grainline.PictureDecoder").newInstance(), jar.getvalue()
 
 
 def _prepare(spark: SparkSession) -> None:
     session = spark._jsparkSession
     if session.sessionUUID() not in _prepared_sessions:
         decoder, jar = _compiled(spark.sparkContext)
-        spark.sql(f'ADD JAR "{jar}"')
+        session.addArtifact(jar, f"grainline-decoder-{hashlib.sha256(jar).hexdigest()[:12]}.jar")
         result = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(_RESULT)
         session.udf().register(_FUNCTION, decoder, result)
         _prepared_sessions.add(session.sessionUUID())

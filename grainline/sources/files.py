@@ -42,8 +42,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def matches_any(spark: SparkSession, folder: str, patterns: Iterable[str]) -> bool:
     """Whether one of the glob patterns matches something in the folder."""
-    system, _ = _locate(spark, folder)
-    return any(system.globStatus(_locate(spark, f"{folder}/{pattern}")[1]) for pattern in patterns)
+    system, location = _locate(spark, folder)
+    found = (system.globStatus(_locate(spark, f"{folder}/{pattern}")[1]) for pattern in patterns)
+    return system.isDirectory(location) and any(found)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = True) -> None:

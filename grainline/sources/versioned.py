@@ -134,11 +134,16 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _is_versioned(spark: SparkSession, path: str) -> bool:
+    """True also before the first commit, so that an unfinished write is never taken for plain Parquet."""
+    return files.matches_any(spark, path, ("_commits", "write=*"))
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a versioned table, a Parquet file, or a folder of those files or of partitions."""
     if files.is_file(spark, path):
         return path.endswith(".parquet")
-    return VersionedTable(spark, path).exists() or files.matches_any(spark, path, ("*.parquet", "*=*/*.parquet"))
+    return _is_versioned(spark, path) or files.matches_any(spark, path, ("*.parquet", "*=*/*.parquet"))
 
 
 def open_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -152,5 +157,6 @@ def open_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
         raise FileNotFoundError(source)
     if not is_table(spark, source):
         raise ValueError(f"{source} is neither a Parquet file nor a folder with Parquet files")
-    table = VersionedTable(spark, source)
-    return table.read() if table.exists() else spark.read.parquet(source, mergeSchema=True, pathGlobFilter="*.parquet")
+    if _is_versioned(spark, source):
+        return VersionedTable(spark, source).read()
+    return spark.read.parquet(source, mergeSchema=True, pathGlobFilter="*.parquet")

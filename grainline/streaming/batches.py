@@ -20,14 +20,18 @@ from grainline.sources.versioned import Batch, VersionedTable
 MAX_PARTITIONS = 4_000_000
 
 
+def file_options(files_per_batch: int | None) -> dict:
+    """Options for a file stream. By default Spark would skip files a week older than the newest one."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or one such file, as a stream with the table's schema."""
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file is named by a pattern that only it matches.
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ARRIVING_SCHEMAS[table]).options(**limits).parquet(path)
+    return spark.readStream.schema(ARRIVING_SCHEMAS[table]).options(**file_options(files_per_batch)).parquet(path)
 
 
 def start(

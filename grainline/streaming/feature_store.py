@@ -35,7 +35,7 @@ def materialize_continuously(
         table, arrived = version_table(rows.sparkSession, store, feature_set, version), store_rows(rows, features)
         days = touched(arrived, "window_day")
         merged = current_records(arrived.unionByName(table.read_or(arrived.limit(0), days)))
-        table.replace_partitions(for_partitioned_write(merged, "window_day"), days, batch)
+        table.replace_partitions(for_partitioned_write(merged, "window_day", "record_id"), days, batch)
 
     return start(source, checkpoint, apply, interval)
 
@@ -77,7 +77,7 @@ def label_continuously(
         if table.exists():
             stored = table.read(buckets).withColumn("features", vector_of(features))
             rows = rows.union(stored.select(*rows.columns))
-        merged = for_partitioned_write(_newest_of_both(rows), "bucket")
+        merged = for_partitioned_write(_newest_of_both(rows), "bucket", "image_id")
         table.replace_partitions(with_named_features(merged, features), buckets, batch)
 
     return start(changes, checkpoint, apply, interval)

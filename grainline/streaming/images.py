@@ -1,12 +1,32 @@
 """Streams of delivered image files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grainline.operators.deliveries import labelled_images
 from grainline.plans import bronze, silver
+from grainline.sources import files
 from grainline.sources.versioned import Batch, VersionedTable
-from grainline.streaming.batches import start
+from grainline.streaming.batches import file_options, start
+
+
+def arriving_in_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that arrive in deliveries under ``root``, as a stream of image files.
+
+    Spark's file source passes over empty files and names that begin with a dot or an underscore, so a
+    file can be uploaded under such a name and renamed when it is complete.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    found = spark.readStream.load(root, "binaryFile", schema, recursiveFileLookup=True, **file_options(files_per_batch))
+    file_path = F.substr("path", F.lit(len(files.qualified(spark, root)) + 2))
+    return found.select(
+        file_path.alias("file_path"),
+        F.substring_index(file_path, "/", 1).alias("drop_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def ingest_continuously(

@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             location = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{location}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _order(value):
