@@ -9,19 +9,22 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainline.features import STORE_FEATURES
 from grainline.functions.times import utc_now
 from grainline.operators.declarations import declared_sets
+from grainline.operators.deliveries import scan_images
 from grainline.plans import bronze, end_to_end, feature_store, scoring, selection, silver, training
 from grainline.plans.gold import run_gold
 from grainline.plans.registry import DEFAULT_DEPLOYMENT, Registry
 from grainline.plans.selection import FOREST, Search
 from grainline.plans.split import write_split
 from grainline.plans.training import DEFAULT_SET_VERSION
-from grainline.sources.versioned import open_table
+from grainline.sources.image_folders import open_image_files
+from grainline.sources.versioned import open_table, publish
 from grainline.streaming.batches import arriving
 from grainline.streaming.feature_store import label_continuously, materialize_continuously
 from grainline.streaming.images import arriving_in_folders, extract_continuously, ingest_continuously
@@ -29,6 +32,12 @@ from grainline.streaming.requests import score_across_rollovers, score_continuou
 from grainline.streaming.traffic import summarise_hourly
 
 
+def scan(spark, images, missing_folder="skip"):
+    """Count the labelled images of a folder tree, or its table. On a missing label folder, skip or fail."""
+    strict = {"skip": False, "fail": True}[missing_folder]
+    return scan_images(open_image_files(spark, images), require_both_folders=strict).groupBy("label", "suffix").count()
+
+
 def ingest(spark, images, store):
     """Copy the labelled images of a folder tree, or its table, into the bronze store."""
     return bronze.ingest(spark, images, store).groupBy("action").count()
@@ -79,7 +88,9 @@ def select(spark, train_input, selected_output, baseline_metrics_output, ga_metr
     return selection.select_features(spark, train_input, *outputs, Search(fitness))
 
 
-def train(spark, train_input, test_input, selected_input, model_output, metrics_output, set_version=DEFAULT_SET_VERSION):
+def train(
+    spark, train_input, test_input, selected_input, model_output, metrics_output, set_version=DEFAULT_SET_VERSION
+):
     """Train the final forest on the selected features, test it, and save it."""
     inputs = train_input, test_input, selected_input
     return training.train_selected(spark, *inputs, model_output, metrics_output, set_version).metrics
@@ -114,6 +125,13 @@ def run_all(spark, images, requests, root, set_version=DEFAULT_SET_VERSION, fitn
     return {"num_images": outcome.num_images, "test_accuracy": outcome.test_accuracy}
 
 
+def query(spark, name, data_dir, output=None):
+    """Run a ready-made query such as traffic.confusion_matrix on a folder of tables; show it or write it."""
+    module, _, function = name.partition(".")
+    rows = getattr(import_module(f"grainline.queries.{module}"), function)(spark, data_dir)
+    return publish(rows, output) if output else rows
+
+
 def stream_ingest(spark, images, store, checkpoint, interval=None):
     """Ingest images as they arrive in a folder of deliveries."""
     ingest_continuously(arriving_in_folders(spark, images), store, checkpoint, interval=interval).awaitTermination()
@@ -154,6 +172,7 @@ def stream_traffic(spark, log, output, checkpoint, interval=None):
 
 
 COMMANDS = (
+    scan,
     ingest,
     extract,
     upsert,
@@ -168,6 +187,7 @@ COMMANDS = (
     score,
     check_endpoint,
     run_all,
+    query,
     stream_ingest,
     stream_extract,
     stream_score,
@@ -186,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             required = parameter.default is parameter.empty

@@ -31,3 +31,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive divisor, rounding down."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+
+
+def pooled_moments(count: Column, mean: Column, variance: Column) -> tuple[Column, Column]:
+    """Aggregates that give mean and population variance of a whole from those of its parts."""
+
+    def average(value: Column) -> Column:
+        return F.sum(value * count) / F.sum(count)
+
+    # Rounding must not give the parts' means more variance than their range permits.
+    widest = F.pow((F.max(mean) - F.min(mean)) / 2, 2)
+    between_parts = F.least(F.abs(average(mean * mean) - F.pow(average(mean), 2)), widest)
+    return average(mean), average(variance) + between_parts

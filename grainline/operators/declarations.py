@@ -16,6 +16,10 @@ SET_KEY = ["feature_set", "set_version"]
 MAX_DECLARED_FIELDS = 1_000_000
 
 
+def _is_nan_sql(name: str, kind: str) -> str:
+    return f"isnan({quoted(name)})" if kind in ("float", "double") else "false"
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """One version of a feature set. ``fields`` maps names to Spark types, in column order."""
@@ -28,6 +32,11 @@ class FeatureSet:
     def features(self) -> list[str]:
         return [field for field in self.fields if field != ENTITY_KEY]
 
+    def gap_count(self) -> Column:
+        """How many of a row's features are null or NaN."""
+        gaps = (f"{quoted(name)} IS NULL OR {_is_nan_sql(name, self.fields[name])}" for name in self.features)
+        return F.size(F.array_remove(F.expr(array_sql(gaps)).cast("array<boolean>"), False))
+
     def problems(self, source: DataFrame) -> list[str]:
         """Why the source can't feed this version; empty if it can."""
         actual = dict(source.dtypes)
@@ -57,14 +66,18 @@ def for_each_set(sets: Sequence[FeatureSet]) -> Column:
 def column_gaps(source: DataFrame) -> DataFrame:
     """Name, type and the numbers of null and NaN values of every column, from one pass."""
     names, types = zip(*source.dtypes)
-    kinds = [
-        f"CASE WHEN {quoted(name)} IS NULL THEN 1 WHEN {f'isnan({quoted(name)})' if floating else 'false'} THEN 2 END"
-        for name, floating in zip(names, (kind in ("float", "double") for kind in types))
+    # Rows emit only their gaps: twice the column's position for a null, and one more for a NaN.
+    codes = [
+        f"CASE WHEN {quoted(name)} IS NULL THEN {2 * i} WHEN {_is_nan_sql(name, kind)} THEN {2 * i + 1} ELSE -1 END"
+        for i, (name, kind) in enumerate(source.dtypes)
     ]
-    gaps = source.selectExpr(f"posexplode({array_sql(kinds)}) AS (position, kind)").dropna()
-    every_column = small_frame(source.sparkSession, ((i, 0) for i in range(len(names))), gaps.schema)
-    counts = gaps.union(every_column).groupBy("position").agg(
-        F.count_if(F.col("kind") == 1).alias("num_null"), F.count_if(F.col("kind") == 2).alias("num_nan")
+    gaps = source.selectExpr(f"explode(array_remove({array_sql(codes)}, -1)) AS code").groupBy("code").count()
+    no_gaps = small_frame(source.sparkSession, ((2 * i, 0) for i in range(len(names))), gaps.schema)
+    is_nan = F.col("code") % 2
+    counts = (
+        gaps.union(no_gaps)
+        .groupBy(F.shiftright("code", 1).alias("position"))
+        .agg(F.sum((1 - is_nan) * F.col("count")).alias("num_null"), F.sum(is_nan * F.col("count")).alias("num_nan"))
     )
     return counts.select(
         name_at(names, "position").alias("field_name"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.numbers import none_null, ratio
@@ -22,7 +22,9 @@ def count_outcomes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def square_matrices(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every cell of each group's confusion matrix, empty ones too, with the classes numbered in order."""
-    names = outcomes.select(*keys, F.explode(F.array("truth", "pred")).alias("name")).distinct()
+    # Using the counts keeps the optimiser from deriving the names by a second scan of the input.
+    occurring = outcomes.where(F.col("count") > 0)
+    names = occurring.select(*keys, F.explode(F.array("truth", "pred")).alias("name")).distinct()
     classes = names.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("name")) - 1)
     cells = classes.toDF(*keys, "truth", "truth_no").join(classes.toDF(*keys, "pred", "pred_no"), list(keys))
     return cells.join(outcomes, [*keys, "truth", "pred"], "left").fillna(0, "count")
@@ -32,7 +34,7 @@ def class_reports(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall, F1, ``support`` and ``correct`` per class, and their macro and weighted averages."""
     name, count = F.col("class_name"), F.col("count")
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
     classes = (
@@ -50,7 +52,11 @@ def class_reports(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
         ratio(2 * F.col("correct"), F.col("support") + F.col("predicted")),
     )
     # Each class adds to three rows of the report: its own, and the two averages.
-    shares = [("class", name.cast("string"), F.lit(1)), (MACRO, F.lit(""), F.lit(1)), (WEIGHTED, F.lit(""), F.col("support"))]
+    shares = [
+        ("class", name.cast("string"), F.lit(1)),
+        (MACRO, F.lit(""), F.lit(1)),
+        (WEIGHTED, F.lit(""), F.col("support")),
+    ]
     targets = [
         F.struct(F.lit(row_type).alias("row_type"), title.alias("title"), weight.cast("double").alias("weight"))
         for row_type, title, weight in shares

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial
 from itertools import product
 from typing import Protocol
 
@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainline.functions.numbers import finite, ratio
-from grainline.functions.vectors import subvector
+from grainline.functions.numbers import finite
+from grainline.functions.vectors import array_sql, subvector
+from grainline.kernels.arrays import matrix_of
 from grainline.kernels.trees import held_out_shares, quantile_bins
 from grainline.operators import forests
 from grainline.operators.masks import Mask
-from grainline.operators.partitioning import checkpointed, collect_at_most, cores
+from grainline.operators.partitioning import checkpointed, collect_at_most, concurrently, cores
 from grainline.operators.splits import MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
 from grainline.sources.tables import small_frame
 
@@ -32,11 +33,6 @@ class Fitness(Protocol):
         """Partial counts ``num_rows`` and ``num_correct`` by ``mask_no`` (place in ``masks``) and ``fold``."""
 
 
-def matrix_of(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Equally long vectors as the rows of a matrix, nulls as NaN."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
-
-
 def _hits_batch(hits: Sequence[tuple[int, int, int, int]]) -> pa.RecordBatch:
     columns = np.array(hits, np.int64).reshape(-1, 4).T
     return pa.record_batch(list(columns), names=["mask_no", "fold", "num_rows", "num_correct"])
@@ -138,7 +134,8 @@ class ForestFitness:
         trials = [(number, mask, fold) for (number, mask), fold in product(enumerate(masks), self.folds)]
         if self.shared:
             return self._spread_forests(trials)
-        return small_frame(self.spark, forests.concurrently(self.spark, self._spread_rows, trials), _HITS)
+        hits = concurrently(self.spark, [partial(self._spread_rows, *trial) for trial in trials])
+        return small_frame(self.spark, hits, _HITS)
 
     def _spread_forests(self, trials: list[tuple[int, Mask, int]]) -> DataFrame:
         shared, num_trees, seed, num_bins = self.shared, self.num_trees, self.seed, forests.NUM_BINS
@@ -157,8 +154,7 @@ class ForestFitness:
         tasks = max(1, min(len(trials), cores(self.rows)))
         return self.spark.range(len(trials), numPartitions=tasks).mapInArrow(run, _HITS)
 
-    def _spread_rows(self, trial: tuple[int, Mask, int]) -> tuple[int, int, int, int]:
-        number, mask, fold = trial
+    def _spread_rows(self, number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
         rows, held_out = self.rows.withColumn("features", subvector(mask)), F.col("fold") == fold
         forest = forests.fit_forest(rows.where(~held_out), self.num_trees, self.seed)
         predicted = forests.classify(forest, rows.where(held_out))
@@ -167,14 +163,18 @@ class ForestFitness:
 
 def mask_scores(fitness: Fitness, masks: Sequence[Mask]) -> DataFrame:
     """Per ``mask_no``: ``num_correct``, and as ``fitness`` the mean accuracy of the non-empty folds."""
-    accuracies = [
-        F.try_divide(*(F.sum(F.when(F.col("fold") == fold, F.col(count))) for count in ("num_correct", "num_rows")))
+    accuracies = array_sql(
+        f"sum(num_correct) FILTER (WHERE fold = {fold}) / sum(num_rows) FILTER (WHERE fold = {fold})"
         for fold in range(NUM_FOLDS)
-    ]
+    )
+    totals = (
+        fitness.fold_hits(masks)
+        .groupBy("mask_no")
+        .agg(F.sum("num_correct").alias("num_correct"), F.array_compact(F.expr(accuracies)).alias("accuracies"))
+    )
     # Adding in a fixed order keeps the last bit the same from run to run, and with it every tie.
-    total = reduce(lambda so_far, accuracy: so_far + F.coalesce(accuracy, F.lit(0.0)), accuracies, F.lit(0.0))
-    mean = ratio(total, F.size(F.array_compact(F.array(*accuracies))))
-    return fitness.fold_hits(masks).groupBy("mask_no").agg(F.sum("num_correct").alias("num_correct"), mean.alias("fitness"))
+    mean = "aggregate(accuracies, 0D, (total, accuracy) -> total + accuracy) / size(accuracies)"
+    return totals.selectExpr("mask_no", "num_correct", f"{mean} AS fitness")
 
 
 def population_fitness(fitness: Fitness, population: Mapping[int, Mask]) -> DataFrame:

@@ -6,11 +6,7 @@ from the data that could leak between folds.
 """
 
 import math
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,23 +22,12 @@ CROSS_VALIDATION_TREES = 120
 MAX_DEPTH = 30
 NUM_BINS = 32
 GAP_VALUE = -1e300
-CONCURRENT_FITS = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
 
 def without_gaps() -> Column:
     return F.transform("features", lambda value: F.coalesce(finite(value.cast("double")), F.lit(GAP_VALUE)))
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark work side by side; a forest's many short stages leave cores idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [each.result() for each in running]
-
-
 def _training_partitions(num_values: int) -> int:
     """Every partition builds histograms for all open nodes, so past the first few they should be large."""
     return max(min(4, math.ceil(num_values / 50_000)), math.ceil(num_values / 4_000_000))

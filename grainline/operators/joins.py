@@ -21,6 +21,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").selectExpr(*map(quoted, rows.columns))
 
 
+def absent_from(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows, unique in ``key``, whose key the history lacks.
+
+    A plain anti join would always shuffle the history. Searching it for the rows' keys first lets Spark
+    broadcast those when they are few, so that a long history is only scanned.
+    """
+    return rows.join(history.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:

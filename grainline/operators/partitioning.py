@@ -1,15 +1,18 @@
 """How rows are laid out over tasks, and the checked ways for rows to leave them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.sources.files import scratch_folder
 
 # Spark's default split size: an input with less than this per core can't keep every core busy.
 BYTES_PER_CORE = 128 << 20
+CONCURRENT_JOBS = 8
 
 
 def cores(rows: DataFrame) -> int:
@@ -74,3 +77,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return fetched
+
+
+def concurrently[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark work side by side, where each piece alone would leave cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        try:
+            return [each.result() for each in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from grainline.functions.numbers import ratio
 from grainline.functions.vectors import vector_of
+from grainline.kernels.arrays import matrix_of
 from grainline.kernels.trees import sum_leaf_shares
-from grainline.operators.fitness import matrix_of
 from grainline.operators.forests import with_verdict
 from grainline.operators.partitioning import checkpointed, collect_at_most
 from grainline.sources.models import StoredModel
@@ -85,13 +85,13 @@ class Predictor:
         per_pass = self.max_broadcast_nodes // max(sizes.values())
         if per_pass == 0:
             raise ValueError(f"a single tree has more than {self.max_broadcast_nodes} nodes")
-        numbers, voted = sorted(sizes), rows.withColumn("votes", F.lit(0.0))
-        for start in range(0, len(numbers), per_pass):
-            trees, _ = _broadcast_trees(self.model.nodes.where(F.col("tree_no").isin(numbers[start : start + per_pass])))
+        voted = rows.withColumn("votes", F.lit(0.0))
+        for numbers in batched(sorted(sizes), per_pass):
+            trees, _ = _broadcast_trees(self.model.nodes.where(F.col("tree_no").isin(*numbers)))
             votes = F.col("votes") + _leaf_share_sum(trees, len(self.model.inputs))(vector)
             voted = checkpointed(voted.withColumn("votes", votes), "votes")
             trees.unpersist()
-        return voted, len(numbers)
+        return voted, len(sizes)
 
 
 def compare_models(rows: DataFrame, models: Sequence[StoredModel]) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from grainline.features import ANGLES, PROPERTIES, SERVING, SILVER, STORE_IMAGES, STORE_MEASUREMENTS, Profile
 from grainline.functions.vectors import array_sql, mean_and_std, name_at
 from grainline.kernels.texture import measure
-from grainline.operators.cooccurrence import count_cells, texture_properties
-from grainline.operators.partitioning import cached, checkpointed, cluster_by, spread
-from grainline.operators.rasters import has_sides_of, with_levels
+from grainline.operators.partitioning import cached, checkpointed, spread
+from grainline.operators.rasters import has_sides_of
 from grainline.operators.stacks import map_stacks
 from grainline.operators.tiles import tiled_features
 from grainline.sources.decoding import MAX_ROW_PIXELS, decode_first_strip, decode_strips
@@ -38,6 +37,16 @@ def rejection(min_side: int) -> Column:
     return F.when(F.col("height").isNull(), UNDECODABLE).when(~has_sides_of(min_side), TOO_SMALL)
 
 
+def usable(measured: DataFrame) -> DataFrame:
+    """The measured files that have features."""
+    return measured.where(F.col("reason").isNull()).drop("reason", "elapsed_ms")
+
+
+def unusable(measured: DataFrame) -> DataFrame:
+    """The measured files that have a ``reason`` instead."""
+    return measured.where(F.col("reason").isNotNull()).drop("features", "elapsed_ms")
+
+
 @contextmanager
 def measured_files(
     image_files: DataFrame, key: str, profile: Profile, max_pixels: int = MAX_ROW_PIXELS
@@ -49,12 +58,12 @@ def measured_files(
     over the cluster as tiles instead, and matched up again by the unique ``key``.
     """
     carried = [column for column in image_files.columns if column != "file_bytes"]
-    usable, whole = F.col("reason").isNull(), F.col("strip_rows") == F.col("height")
+    accepted, whole = F.col("reason").isNull(), F.col("strip_rows") == F.col("height")
     decoded = (
         decode_first_strip(spread(image_files, key), max_pixels)
         .withColumn("reason", rejection(profile.min_side))
-        .withColumn("samples", F.when(usable & whole, F.col("samples")))
-        .withColumn("file_bytes", F.when(usable & ~whole, F.col("file_bytes")))
+        .withColumn("samples", F.when(accepted & whole, F.col("samples")))
+        .withColumn("file_bytes", F.when(accepted & ~whole, F.col("file_bytes")))
     )
     elapsed = (F.col("decode_ms") + F.coalesce("measure_ms", F.lit(0.0))).alias("elapsed_ms")
     columns = [*carried, "reason", "features", elapsed]
@@ -78,6 +87,13 @@ def _measure_oversize(image_files: DataFrame, key: str, profile: Profile, max_pi
     return checkpointed(outcomes.join(features, key, "left"), "oversize-features")
 
 
+def _property_and_angle(position: Column) -> tuple[Column, Column]:
+    """What the value at a position of a texture vector measures."""
+    property_no = (position / len(ANGLES)).cast("int") % len(PROPERTIES)
+    angle = F.get(F.lit(list(ANGLES)), position % len(ANGLES))
+    return name_at(PROPERTIES, property_no).alias("property"), angle.alias("angle")
+
+
 def texture_rows(measured: DataFrame, key: str) -> DataFrame:
     """Silver feature vectors as one row per filter image, property and angle."""
     position = F.col("position")
@@ -86,8 +102,7 @@ def texture_rows(measured: DataFrame, key: str) -> DataFrame:
     return values.select(
         key,
         name_at(SILVER.texture_images, image_no).alias("filter_name"),
-        name_at(PROPERTIES, (position / len(ANGLES)).cast("int") % len(PROPERTIES)).alias("property"),
-        F.get(F.lit(list(ANGLES)), position % len(ANGLES)).alias("angle"),
+        *_property_and_angle(position),
         "feature_value",
     )
 
@@ -132,21 +147,22 @@ def as_store_features(measured: DataFrame) -> DataFrame:
 
 def serving_skew(rasters: DataFrame, key: str) -> DataFrame:
     """Per property and angle, how far the serving profile's gray texture is from the training one."""
-    pictures = with_levels(cluster_by(rasters, key)).withColumnRenamed("levels", "training")
-    pictures = with_levels(pictures, SERVING.stretch, SERVING.blend_alpha)
-    both = F.posexplode(F.array("training", "levels")).alias("side", "levels")
-    cells = count_cells(pictures.select(key, "height", "width", both), [key, "side"])
-    values = texture_properties(cells, [key, "side"]).select(
-        key, "side", "angle", F.posexplode(F.array(*PROPERTIES)).alias("property_no", "value")
-    )
-    paired = values.groupBy(key, "property_no", "angle").agg(
-        F.min_by("value", "side").alias("training"), F.max_by("value", "side").alias("serving")
-    )
-    difference = F.abs(F.col("training") - F.col("serving"))
-    return paired.groupBy(name_at(PROPERTIES, "property_no").alias("property"), "angle").agg(
-        F.count("*").alias("num_rasters"),
-        F.avg("training").alias("training_mean"),
-        F.avg("serving").alias("serving_mean"),
-        F.avg(difference).alias("mean_abs_diff"),
-        F.max(difference).alias("max_abs_diff"),
+
+    def gray_texture(profile: Profile, image: str, name: str) -> DataFrame:
+        measured = with_features(rasters, profile.narrowed_to(profile.texture_names(image)))
+        return measured.select(key, F.col("features").alias(name))
+
+    both = gray_texture(SILVER, "orig", "training").join(gray_texture(SERVING, "gray", "serving"), key)
+    difference = F.abs(F.col("value.training") - F.col("value.serving"))
+    figures = (
+        both.select(F.posexplode(F.arrays_zip("training", "serving")).alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("num_rasters"),
+            F.avg("value.training").alias("training_mean"),
+            F.avg("value.serving").alias("serving_mean"),
+            F.avg(difference).alias("mean_abs_diff"),
+            F.max(difference).alias("max_abs_diff"),
+        )
     )
+    return figures.select(*_property_and_angle(F.col("position")), "*").drop("position")

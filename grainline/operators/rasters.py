@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainline.features import FLAT_RANGE, LUMINANCE, MAX_LEVEL
+from grainline.functions.numbers import pooled_moments
 
 # What a raster must meet, by the reason given if it doesn't.
 _REQUIREMENTS = {
@@ -93,19 +94,28 @@ def gray_summaries(strips: DataFrame, key: str) -> DataFrame:
     The weighted mean changes if pixels are moved, so it shows a flipped or transposed picture. A picture
     is ``decoded`` if all its strips are; otherwise the other columns are null.
     """
-    pixels = strips.select(key, "height", "width", "top", F.posexplode_outer("gray").alias("position", "value"))
-    value = F.col("value")
-    weight = F.col("top").cast("double") * F.col("width") + F.col("position") + 1
+
+    def total(term: str) -> str:
+        return f"aggregate(transform(gray, (value, i) -> {term}), 0D, (so_far, term) -> so_far + term)"
+
+    sums = strips.withColumn("mean", F.expr(f"{total('value')} / size(gray)")).withColumns(
+        {
+            "squares": F.expr(total("(value - mean) * (value - mean)")),
+            "weighted": F.expr(total("value * (double(top) * width + i + 1)")),
+        }
+    )
+    pixels = F.sum(F.size("gray")).cast("double")
+    mean, variance = pooled_moments(F.size("gray"), F.col("mean"), F.col("squares") / F.size("gray"))
     figures = {
         "height": F.max("height"),
         "width": F.max("width"),
-        "gray_min": F.min(value),
-        "gray_max": F.max(value),
-        "gray_mean": F.avg(value),
-        "gray_std": F.stddev_pop(value),
-        "gray_weighted_mean": F.try_divide(F.sum(value * weight), F.sum(weight)),
+        "gray_min": F.min(F.array_min("gray")),
+        "gray_max": F.max(F.array_max("gray")),
+        "gray_mean": mean,
+        "gray_std": F.sqrt(variance),
+        "gray_weighted_mean": F.try_divide(F.sum("weighted"), pixels * (pixels + 1) / 2),
     }
-    decoded = F.bool_and(value.isNotNull())
-    return pixels.groupBy(key).agg(
+    decoded = F.bool_and(F.col("gray").isNotNull())
+    return sums.groupBy(key).agg(
         decoded.alias("decoded"), *(F.when(decoded, figure).alias(name) for name, figure in figures.items())
     )

@@ -68,7 +68,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 def outcomes_by_caller(requests: DataFrame) -> DataFrame:
     """Per caller, how many requests can be scored and how many fail for which reason."""
     parsed = parse_bodies(spread(distinct_requests(requests, "caller", "received_at"), "request_id"))
-    outcome = F.when(F.col("status") != OK, F.col("status")).otherwise(F.coalesce(rejection(SILVER.min_side), F.lit(OK)))
+    outcome = F.coalesce(F.nullif("status", F.lit(OK)), rejection(SILVER.min_side), F.lit(OK))
     counts = (
         decode_first_strip(parsed)
         .groupBy(F.coalesce("caller", F.lit("unknown")).alias("caller"), outcome.alias("outcome"))
@@ -79,4 +79,5 @@ def outcomes_by_caller(requests: DataFrame) -> DataFrame:
         )
     )
     share = F.col("num_requests") / F.sum("num_requests").over(Window.partitionBy("caller"))
-    return counts.select("caller", "outcome", "num_requests", share.alias("share"), "first_received_at", "last_received_at")
+    times = "first_received_at", "last_received_at"
+    return counts.select("caller", "outcome", "num_requests", share.alias("share"), *times)

@@ -1,7 +1,7 @@
 """From request bodies to responses. A bad request gets an error and affects no other."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ class Service:
         return answered.drop("status", "used_key", "reason", "features")
 
 
-def _measured_requests(requests: DataFrame, key: str, profile: Profile):
+def _measured_requests(requests: DataFrame, key: str, profile: Profile) -> AbstractContextManager[DataFrame]:
     return measured_files(parse_bodies(spread(requests, key)), key, profile)
 
 
@@ -92,7 +92,10 @@ def responses_over_time(requests: DataFrame, key: str, services: Sequence[Servic
 
 def profile_fit(versions: DataFrame, profiles: Mapping[str, Sequence[str]]) -> DataFrame:
     """For every registered model and named list of features: what the model needs and the list lacks."""
-    offers = [F.struct(F.lit(name).alias("profile"), text_array(names).alias("offered")) for name, names in profiles.items()]
+    offers = [
+        F.struct(F.lit(profile).alias("profile"), text_array(names).alias("offered"))
+        for profile, names in profiles.items()
+    ]
     needed = F.coalesce("selected_features", text_array(sorted(SERVING_FEATURES)))
     missing = F.filter(needed, lambda name: ~F.array_contains("offered", name).eqNullSafe(True))
     return versions.select("model_version", "selected_features", F.inline(F.array(*offers))).select(

@@ -7,17 +7,18 @@ label is ever sorted or gathered.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from grainline.functions.vectors import array_sql, quoted, struct_of
-from grainline.operators.partitioning import collect_at_most
+from grainline.operators.partitioning import checkpointed, collect_at_most
 from grainline.operators.ranks import values_at_ranks
 
 SEED = 42
@@ -36,6 +37,10 @@ class Split:
     kept_counts: dict[int, int]
     held_counts: dict[int, int]
 
+    def checkpointed(self) -> Self:
+        """The same split with its rows written out, for use in many passes."""
+        return replace(self, rows=checkpointed(self.rows, "split"))
+
     @property
     def kept(self) -> DataFrame:
         return self.rows.where(~F.col("held_out")).drop("held_out")

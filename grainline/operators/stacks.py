@@ -14,18 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from grainline.kernels.arrays import column_of
 from grainline.kernels.filters import to_gray
 
 # Large enough to spread numpy's cost per call, small enough to stay near the processor's cache.
 STACK_PIXELS = 1 << 16
 
 
-def list_column(values: np.ndarray) -> pa.ListArray:
-    """One list per entry of the first axis."""
-    size = values[0].size
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * size, values.ravel())
-
-
 def _gray_stacks(batch: pa.RecordBatch, blend_alpha: bool) -> Iterator[tuple[list[int], np.ndarray]]:
     """Row numbers and gray values of the batch's pictures, a bounded stack of one size at a time."""
     samples = batch["samples"]
@@ -66,8 +61,7 @@ def map_stacks(
         for batch in batches:
             carried = batch.drop_columns("samples")
             for rows, stack in _gray_stacks(batch, blend_alpha):
-                columns = [list_column(each) if each.ndim > 1 else pa.array(each) for each in compute(stack)]
-                yield extend(carried.take(rows), columns)
+                yield extend(carried.take(rows), [column_of(values) for values in compute(stack)])
             if empty := carried.filter(batch["samples"].is_null()):
                 yield extend(empty, [pa.nulls(len(empty))] * len(added_fields))
 

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grainline.features import ANGLE_STEPS, MAX_LEVEL, PROPERTIES, Profile
+from grainline.functions.numbers import none_null, pooled_moments
 from grainline.functions.vectors import text_array
 from grainline.kernels import filters
 from grainline.kernels.texture import FilterBank, level_pairs
@@ -72,7 +73,7 @@ def _cut_tiles(strips: DataFrame, side: int, halo: int) -> DataFrame:
         F.lit(side),
     )
     return (
-        cluster_by(fragments.dropna(subset=["picture", "lane"]), "picture", "lane")
+        cluster_by(fragments.where(none_null("picture", "lane")), "picture", "lane")
         .groupBy("picture", "lane", "lanes", "row", "column", "tile_height")
         .agg(F.collect_list("fragment").alias("fragments"))
         .select("picture", "lane", "lanes", core.alias("core"), "fragments")
@@ -140,19 +141,9 @@ def _summarise(tiles: DataFrame, known: DataFrame | None, profile: Profile, imag
     """Range, mean and deviation of each filter image over the whole picture."""
     columns = "image string, pixels bigint, low double, high double, mean double, variance double"
     parts = _map_tiles(tiles, known, profile, lambda tile: tile.summaries(images), columns)
-
-    def average(value: Column) -> Column:
-        return F.sum(value * F.col("pixels")) / F.sum("pixels")
-
-    mean = F.col("mean")
-    # Rounding can't be allowed to give the tiles' means more variance than their range permits.
-    widest = F.pow((F.max(mean) - F.min(mean)) / 2, 2)
-    between_tiles = F.least(F.abs(average(mean * mean) - F.pow(average(mean), 2)), widest)
+    mean, variance = pooled_moments(F.col("pixels"), F.col("mean"), F.col("variance"))
     return parts.groupBy("picture", "lanes", "image").agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        average(mean).alias("mean"),
-        F.sqrt(average(F.col("variance")) + between_tiles).alias("std"),
+        F.min("low").alias("low"), F.max("high").alias("high"), mean.alias("mean"), F.sqrt(variance).alias("std")
     )
 
 

@@ -57,8 +57,9 @@ def daily_summaries(log: DataFrame) -> DataFrame:
     """``summarise_calls`` per deployment and UTC day, and overall, with class names mapped to labels."""
     day = utc_day("called_at").alias("day")
     calls = distinct_calls(log, "deployment", day, "pred", "truth", "latency_ms")
-    calls = calls.withColumn("pred", response_label(F.col("pred")))
-    return summarise_calls(calls.withColumn("period", _and_overall(F.col("day").cast("string"))), ["deployment", "period"])
+    mapped = calls.withColumn("pred", response_label(F.col("pred")))
+    by_period = mapped.withColumn("period", _and_overall(F.col("day").cast("string")))
+    return summarise_calls(by_period, ["deployment", "period"])
 
 
 def latency_estimates(log: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def run_end_to_end(
     Writes ``bronze``, ``silver``, ``gold`` and ``responses`` under ``root``. A second run repeats only
     the stages that didn't finish, or whose input changed: new requests alone train no new model.
     """
-    image_files, requests, stages = open_image_files(spark, images), open_table(spark, requests), Stages(spark, root)
+    image_files, requests = open_image_files(spark, images), open_table(spark, requests)
     store, silver_folder, gold, answers = (f"{root}/{name}" for name in ("bronze", "silver", "gold", "responses"))
 
     def ingest() -> None:
@@ -49,6 +49,7 @@ def run_end_to_end(
     def score() -> None:
         score_requests(spark, requests, GoldFolder(gold).model, answers)
 
+    stages = Stages(spark, root)
     stages.run("bronze", content_digest(image_files.select("file_path")), ingest)
     extraction = stages.run("silver", None, extract)
     accuracy = stages.run("gold", [set_version, asdict(search)], train)

@@ -23,7 +23,7 @@ from grainline.operators.declarations import SET_KEY, FeatureSet, declared_sets,
 from grainline.operators.deliveries import scan_images
 from grainline.operators.joins import greatest_per_key
 from grainline.operators.partitioning import cached, collect_at_most, for_partitioned_write
-from grainline.operators.profiles import as_store_features, measured_files
+from grainline.operators.profiles import as_store_features, measured_files, unusable, usable
 from grainline.operators.records import RECORD_KEY, current_records, keyed, unkeyed
 from grainline.sources.image_folders import open_image_files
 from grainline.sources.tables import require_columns, small_frame
@@ -84,11 +84,11 @@ def extract_records(spark: SparkSession, source: DataFrame | str, output: str) -
     A file's 112 features hold from its ``modified_at``. Of files with one id and time, the greatest path
     counts. Writes the tables ``records`` and ``quarantine``.
     """
-    images = scan_images(open_image_files(spark, source)).withColumnRenamed("modified_at", "event_ts")
-    usable = F.col("reason").isNull()
-    with measured_files(images.select("file_path", *RECORD_KEY, "file_bytes"), "file_path", STORE_MEASUREMENTS) as measured:
-        VersionedTable(spark, f"{output}/quarantine").replace(measured.where(~usable).select("file_path", "reason"))
-        chosen = greatest_per_key(as_store_features(measured.where(usable)), RECORD_KEY, ["file_path"])
+    images = scan_images(open_image_files(spark, source))
+    timed = images.select("file_path", "image_id", F.col("modified_at").alias("event_ts"), "file_bytes")
+    with measured_files(timed, "file_path", STORE_MEASUREMENTS) as measured:
+        VersionedTable(spark, f"{output}/quarantine").replace(unusable(measured))
+        chosen = greatest_per_key(as_store_features(usable(measured)), RECORD_KEY, ["file_path"])
         records = chosen.select(
             F.xxhash64("file_path").alias("record_id"),
             *RECORD_KEY,
@@ -137,8 +137,10 @@ def backfill(
     the window cuts becomes Incomplete, and a day without records stays due. ``initial_ledger`` stands
     for the store's ledger while it has none. Returns the version's table.
     """
-    source, window = open_table(spark, source), window or TimeWindow.settled_at(utc_now())
-    table, ledger_table = version_table(spark, store, feature_set, version), VersionedTable(spark, f"{store}/ledger")
+    source = open_table(spark, source)
+    window = window or TimeWindow.settled_at(utc_now())
+    table = version_table(spark, store, feature_set, version)
+    ledger_table = VersionedTable(spark, f"{store}/ledger")
     ledger = ledger_table.read_or(small_frame(spark, [], LEDGER_SCHEMA) if initial_ledger is None else initial_ledger)
     due = _due_days(ledger, feature_set, version, window, statuses)
     cut = [day for day in due if not window.covers(day)]
@@ -151,9 +153,9 @@ def backfill(
 
     stored = table.partitions()
     finished = [day for day in due if day in cut or str(day) in stored]
-    last_entry, now = ledger.agg(F.max("entry_id")).first()[0] or 0, utc_now()
+    last_entry = ledger.agg(F.max("entry_id")).first()[0] or 0
     entries = [
-        (entry_id, feature_set, version, day, INCOMPLETE if day in cut else COMPLETE, now)
+        (entry_id, feature_set, version, day, INCOMPLETE if day in cut else COMPLETE, utc_now())
         for entry_id, day in enumerate(finished, last_entry + 1)
     ]
     ledger_table.replace(ledger.unionByName(small_frame(spark, entries, LEDGER_SCHEMA)))
@@ -191,8 +193,8 @@ def materialize_versions(
 
     The others go to ``rejected_versions`` with the reason. Versions that aren't declared stay untouched.
     """
-    source, declared = open_table(spark, source), declared_sets(open_table(spark, specs))
-    problems = [(each, each.problems(source)) for each in declared]
+    source = open_table(spark, source)
+    problems = [(each, each.problems(source)) for each in declared_sets(open_table(spark, specs))]
     valid = [each for each, found in problems if not found]
     rejected = [(each.name, each.version, "; ".join(found)) for each, found in problems if found]
     for name, version, _ in rejected:
@@ -213,13 +215,9 @@ def stored_days(spark: SparkSession, store: str, versions: Sequence[FeatureSet])
     schema = "feature_set string, set_version string, window_day date, num_features int, gaps int"
     parts = [small_frame(spark, [], schema)]
     for each in versions:
-        values = [
-            f"nanvl({quoted(name)}, NULL)" if each.fields[name] in ("float", "double") else quoted(name)
-            for name in each.features
-        ]
-        gaps = F.expr(f"size(array_remove(array({', '.join(['false', *(f'{v} IS NULL' for v in values)])}), false))")
         rows = version_table(spark, store, each.name, each.version).read()
-        parts.append(rows.select(F.lit(each.name), F.lit(each.version), "window_day", F.lit(len(values)), gaps))
+        figures = F.lit(len(each.features)), each.gap_count()
+        parts.append(rows.select(F.lit(each.name), F.lit(each.version), "window_day", *figures))
     return (
         reduce(DataFrame.union, parts)
         .groupBy(*SET_KEY, "window_day")

@@ -36,13 +36,15 @@ def run_gold(
     A failing stage stops the flow, and the next run reuses the stages that had finished on the same
     input. Returns the results of the stages ``split``, ``selection`` and ``training``.
     """
-    rows, gold, stages, seed = read_features(spark, silver), GoldFolder(root), Stages(spark, root), search.breeding.seed
+    rows = read_features(spark, silver)
+    gold, stages, seed = GoldFolder(root), Stages(spark, root), search.breeding.seed
 
     def split() -> dict:
         return write_split(spark, rows, gold.train, gold.test, seed)
 
     def selection() -> dict:
-        return select_features(spark, gold.train, gold.selected_features, gold.baseline_metrics, gold.ga_metrics, search)
+        outputs = gold.selected_features, gold.baseline_metrics, gold.ga_metrics
+        return select_features(spark, gold.train, *outputs, search)
 
     def training() -> dict:
         inputs = gold.train, gold.test, gold.selected_features

@@ -68,7 +68,8 @@ class Registry:
 
     def overview(self) -> DataFrame:
         """Every version with its share of the traffic and its size."""
-        traffic = self.deployments.read().groupBy("model_version").agg(F.max("traffic_percent").alias("traffic_percent"))
+        deployments = self.deployments.read()
+        traffic = deployments.groupBy("model_version").agg(F.max("traffic_percent").alias("traffic_percent"))
         sizes = self.versions.read().select(
             "model_version",
             F.array_size("selected_features").alias("num_features"),

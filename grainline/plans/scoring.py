@@ -35,13 +35,18 @@ def unpack_requests(spark: SparkSession, requests: DataFrame | str, output: str)
 
 
 def score_requests(
-    spark: SparkSession, requests: DataFrame | str, model: StoredModel | str, output: str, profile: Profile | None = None
+    spark: SparkSession,
+    requests: DataFrame | str,
+    model: StoredModel | str,
+    output: str,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """Answer every request once, replacing an earlier output, and return the answers.
 
     Each is written as a line of JSON whose ``response`` holds prediction and probability, or the error alone.
     """
-    service, table = open_service(spark, model, profile), VersionedTable(spark, output, file_format="json")
+    service = open_service(spark, model, profile)
+    table = VersionedTable(spark, output, file_format="json")
     with responses(distinct_requests(open_table(spark, requests)), "request_id", service) as answered:
         table.replace(answered.select("request_id", "model_version", F.struct(*RESPONSE).alias("response")))
     return read_responses(spark, output)
@@ -59,7 +64,8 @@ def run_endpoint_test(
     Writes the tables ``responses`` and ``summary`` and returns the latter. A failed request counts as
     wrong. Latency is the time that a task spent decoding and measuring the picture.
     """
-    service, image_files = open_service(spark, model, profile), open_image_files(spark, source)
+    service = open_service(spark, model, profile)
+    image_files = open_image_files(spark, source)
     folder = paths.label_folder("file_path")
     requests = image_files.where(folder.isNotNull()).select(
         "file_path", "drop_name", request_body("file_bytes").alias("raw_body")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from grainline.functions.numbers import ratio
 from grainline.functions.vectors import subvector
 from grainline.operators.fitness import BayesFitness, Fitness, ForestFitness
-from grainline.operators.forests import classify, concurrently, fit_forest
+from grainline.operators.forests import classify, fit_forest
 from grainline.operators.genetic import Breeding, Generation, evolve, random_population
 from grainline.operators.masks import Mask, selected_names
-from grainline.operators.partitioning import checkpointed
+from grainline.operators.partitioning import checkpointed, concurrently
 from grainline.operators.splits import SEED, Split, stratified_split
 from grainline.operators.statistics import varying_features
 from grainline.plans.stages import content_digest
@@ -54,9 +54,8 @@ class Validated:
 
 
 def validation_split(train_examples: DataFrame, seed: int = SEED) -> Split:
-    """Hold a fifth of the training examples out for validation. The rows are written once, for many passes."""
-    split = stratified_split(train_examples, "validation", seed=seed)
-    return replace(split, rows=checkpointed(split.rows, "validation-split"))
+    """Hold a fifth of the training examples out for validation."""
+    return stratified_split(train_examples, "validation", seed=seed).checkpointed()
 
 
 def _validate(split: Split, names: Sequence[str], chosen: list[str], num_trees: int, seed: int) -> Validated:
@@ -128,7 +127,7 @@ def select_features(
         lambda: select_baseline(split, names, baseline_metrics_output, seed),
         lambda: select_genetically(split, names, ga_metrics_output, search),
     )
-    baseline, genetic = concurrently(spark, lambda method: method(), methods)
+    baseline, genetic = concurrently(spark, methods)
     lists = {"selected_features": genetic.features, "baseline_selected_features": baseline.features}
     files.write_json(spark, selected_output, lists)
     return lists | {

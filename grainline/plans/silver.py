@@ -18,7 +18,7 @@ from grainline.functions.vectors import vector_of, with_named_features
 from grainline.operators import deliveries
 from grainline.operators.joins import greatest_per_key
 from grainline.operators.partitioning import checkpointed
-from grainline.operators.profiles import measured_files
+from grainline.operators.profiles import measured_files, unusable, usable
 from grainline.sources import files
 from grainline.sources.image_folders import open_image_files
 from grainline.sources.versioned import VersionedTable, publish
@@ -49,8 +49,7 @@ def extraction(images: DataFrame, *carried: str) -> Iterator[Extraction]:
     """Measure labelled images once, for the writes of a ``with`` block."""
     columns = images.select("file_path", "image_id", "label", *carried, "file_bytes")
     with measured_files(columns, "file_path", SILVER) as measured:
-        usable = F.col("reason").isNull()
-        yield Extraction(measured.where(usable), measured.where(~usable).select("file_path", "image_id", "label", "reason"))
+        yield Extraction(usable(measured), unusable(measured))
 
 
 def extract_features(spark: SparkSession, source: DataFrame | str, output: str) -> dict:
@@ -81,17 +80,16 @@ def upsert_features(
     stands for the table while none exists. Returns the merged table, whose column ``origin`` tells
     whether this merge inserted, updated or kept a row.
     """
-    table, columns = VersionedTable(spark, features_path(silver)), ["image_id", "label", "origin", "features"]
+    table = VersionedTable(spark, features_path(silver))
     with extraction(deliveries.labelled_images(open_image_files(spark, source)), "modified_at") as extracted:
         VersionedTable(spark, quarantine_path(silver)).replace(extracted.rejected)
-        candidates = extracted.accepted.select("image_id", "label", "modified_at", "file_path", "features")
-        new = checkpointed(greatest_per_key(candidates, ["image_id"], ["modified_at", "file_path"]), "new-rows")
+        new = checkpointed(greatest_per_key(extracted.accepted, ["image_id"], ["modified_at", "file_path"]), "new-rows")
     old = table.read_or(with_named_features(new.limit(0), SILVER_FEATURES) if initial is None else initial)
     old = old.select("image_id", "label", F.lit("kept").alias("origin"), vector_of(SILVER_FEATURES))
     # Both sides of this join are plain scans, so adaptive execution can split the partition of a hot id.
     kept = old.join(new, "image_id", "left_anti")
     known = old.select("image_id", F.lit("updated").alias("origin")).distinct()
-    merged = new.join(known, "image_id", "left").fillna("inserted", "origin").select(*columns).union(kept)
+    merged = new.join(known, "image_id", "left").fillna("inserted", "origin").select(*old.columns).union(kept)
     table.replace(with_named_features(merged, SILVER_FEATURES))
     return table.read()
 

@@ -28,7 +28,9 @@ statuses AS (
     FROM backfill_ledger GROUP BY ALL
 ),
 versions AS (SELECT DISTINCT feature_set, set_version FROM feature_specs),
-record_values AS (SELECT window_day, unnest({STORE_FEATURES}) AS feature_name, unnest(features)::DOUBLE AS value FROM records),
+record_values AS (
+    SELECT window_day, unnest({STORE_FEATURES}) AS feature_name, unnest(features)::DOUBLE AS value FROM records
+),
 source_columns AS (
     SELECT column_name AS field_name,
            CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
@@ -82,7 +84,8 @@ SELECT feature_set, set_version, field_name, field_type AS declared_type, actual
             WHEN actual_type = field_type THEN 'ok' ELSE 'wrong_type' END AS finding,
        num_null, num_nan
 FROM feature_specs
-FULL JOIN (FROM versions, (FROM source_columns JOIN gaps USING (field_name))) USING (feature_set, set_version, field_name)
+FULL JOIN (FROM versions, (FROM source_columns JOIN gaps USING (field_name)))
+USING (feature_set, set_version, field_name)
 """
 
 KEY_VIOLATIONS = """

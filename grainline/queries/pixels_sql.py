@@ -10,7 +10,8 @@ valid AS (
 
 _LUMINANCE = "0.2125::DOUBLE * ({0}) + 0.7154::DOUBLE * ({1}) + 0.0721::DOUBLE * ({2})"
 OPAQUE_GRAY = f"if(channels = 1, c[1], {_LUMINANCE.format('c[1]', 'c[2]', 'c[3]')})"
-BLENDED_GRAY = f"if(channels = 4, {_LUMINANCE.format(*(f'c[{k}] * c[4] + 1 - c[4]' for k in (1, 2, 3)))}, {OPAQUE_GRAY})"
+_ON_WHITE = [f"c[{k}] * c[4] + 1 - c[4]" for k in (1, 2, 3)]
+BLENDED_GRAY = f"if(channels = 4, {_LUMINANCE.format(*_ON_WHITE)}, {OPAQUE_GRAY})"
 
 
 def pixel_samples(source: str, columns: str) -> str:
@@ -72,7 +73,8 @@ def _smooth(border: str) -> str:
 
 
 def _edges(smoothing: str) -> str:
-    across, down = (f"sum({along} * {smoothing.format(k=other)} * q.gray)" for along, other in (("dx", "dy"), ("dy", "dx")))
+    across = f"sum(dx * {smoothing.format(k='dy')} * q.gray)"
+    down = f"sum(dy * {smoothing.format(k='dx')} * q.gray)"
     return f"""
     SELECT {_PLACE}, sqrt((pow({across}, 2) + pow({down}, 2)) / 2) AS value
     FROM {_around("pixels", 1, 1, "replicate")} GROUP BY ALL"""
@@ -101,7 +103,9 @@ prewitt AS ({_edges("(1 / 3)")})"""
 
 def stacked(*names: str) -> str:
     """The named filter images one below the other, told apart by ``filter_name``."""
-    return " UNION ALL ".join(f"SELECT raster_id, h, w, y, x, '{name}' AS filter_name, value FROM {name}" for name in names)
+    return " UNION ALL ".join(
+        f"SELECT raster_id, h, w, y, x, '{name}' AS filter_name, value FROM {name}" for name in names
+    )
 
 
 def levels_of(*names: str) -> str:

@@ -16,6 +16,7 @@ from grainline.sources.models import newest_model_for, registered_models, save_m
 from grainline.sources.tables import read_table, small_frame, table_path
 from grainline.sources.versioned import publish
 
+_RESPONSE = "request_id bigint, model_version bigint, prediction string, probability double, error string"
 _VERDICT = "model_version bigint, prediction int, probability double"
 
 
@@ -25,7 +26,8 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requests and unpack the bytes they carry; return status, size and digest of each."""
-    unpacked = scoring.unpack_requests(spark, read_table(spark, data_dir, "score_requests"), scratch_folder(spark, "requests"))
+    requests = read_table(spark, data_dir, "score_requests")
+    unpacked = scoring.unpack_requests(spark, requests, scratch_folder(spark, "requests"))
     size, digest = F.octet_length("file_bytes").cast("bigint"), F.md5("file_bytes")
     return unpacked.select("request_id", "status", "used_key", size.alias("num_bytes"), digest.alias("content_md5"))
 
@@ -45,7 +47,7 @@ def score_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the oldest model that lacks a feature list, from all serving features."""
     model = next((m for m in registered_models(_versions(spark, data_dir)) if m.selected_features is None), None)
     if model is None:
-        return small_frame(spark, [], "request_id bigint, model_version bigint, prediction string, probability double, error string")
+        return small_frame(spark, [], _RESPONSE)
     requests = read_table(spark, data_dir, "score_requests")
     return scoring.score_requests(spark, requests, model, scratch_folder(spark, "responses"))
 

@@ -43,7 +43,9 @@ WITH RECURSIVE inputs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, image_id, label, {SILVER_VECTOR} AS features FROM silver_features
 ), {_verdicts(SILVER_FEATURES)}"""
 
-SILVER_PREDICTIONS = f"{_WITH_SILVER_VERDICTS} SELECT image_id, label, model_version, prediction, probability FROM newest"
+SILVER_PREDICTIONS = f"""{_WITH_SILVER_VERDICTS}
+SELECT image_id, label, model_version, prediction, probability FROM newest
+"""
 
 STORE_PREDICTIONS = f"""
 WITH RECURSIVE {RECORDS_AND_LABELS},
@@ -95,7 +97,9 @@ PROFILE_FIT = f"""
 WITH profiles(profile, offered) AS (
     VALUES ('silver', {SILVER_FEATURES}), ('store', {STORE_FEATURES}), ('serving', {SERVING_FEATURES})
 ),
-needs AS (SELECT model_version, coalesce(selected_features, list_sort({SERVING_FEATURES})) AS needed FROM model_versions)
+needs AS (
+    SELECT model_version, coalesce(selected_features, list_sort({SERVING_FEATURES})) AS needed FROM model_versions
+)
 SELECT model_version, profile, len(needed)::INT AS num_needed,
        [name FOR name IN needed IF NOT list_contains(offered, name)] AS missing_features,
        len([name FOR name IN offered IF NOT list_contains(needed, name)])::INT AS num_unused,

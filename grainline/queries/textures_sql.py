@@ -103,7 +103,9 @@ GROUP BY ALL
 """
 
 _ANGLE_LISTS = ", ".join(
-    f"[{', '.join(f'{image}_{prop}_{angle}' for angle in ANGLES)}]" for image in SILVER.texture_images for prop in PROPERTIES
+    f"[{', '.join(f'{image}_{prop}_{angle}' for angle in ANGLES)}]"
+    for image in SILVER.texture_images
+    for prop in PROPERTIES
 )
 
 ANGLE_AVERAGES = f"""

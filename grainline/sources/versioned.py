@@ -89,12 +89,20 @@ class VersionedTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if "write=" < name < under_way and name not in used]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
     def _head(self) -> dict:
-        log = f"{self.path}/_commits"
-        commits = [name for name in files.list_names(self.spark, log) if name.endswith(".json")]
-        if not commits:
+        """The newest commit. Versions have no gaps, so it is found without listing a long history."""
+        version, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._commit_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if not version:
             return {"version": 0, "folders": [], "batches": {}}
-        return files.read_json(self.spark, f"{log}/{commits[-1]}")
+        return files.read_json(self.spark, self._commit_path(version))
 
     def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch: Batch | None) -> None:
         head = self._head()
@@ -110,7 +118,7 @@ class VersionedTable:
             "batches": head["batches"] | dict([batch] if batch else []),
             "schema": rows.schema.jsonValue(),
         }
-        files.write_json(self.spark, f"{self.path}/_commits/{version:010d}.json", commit, replace=False)
+        files.write_json(self.spark, self._commit_path(version), commit, replace=False)
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grainline.operators.joins import absent_from
 from grainline.operators.partitioning import collect_at_most
 from grainline.sources import files
 from grainline.sources.tables import ARRIVING_SCHEMAS
@@ -58,4 +59,4 @@ def unseen(rows: DataFrame, table: VersionedTable, key: str, time: str) -> DataF
         return rows
     first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     span = F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first, last)))
-    return rows.join(table.read(touched(rows, table.partition_by)).where(span), key, "left_anti")
+    return absent_from(rows, table.read(touched(rows, table.partition_by)).where(span), key)

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grainline.features import STORE_FEATURES
 from grainline.functions.vectors import vector_of, with_named_features
+from grainline.operators.joins import absent_from
 from grainline.operators.partitioning import for_partitioned_write
 from grainline.operators.records import current_records, feature_records, keyed, unkeyed
 from grainline.plans.feature_store import store_rows, version_table
+from grainline.sources import files
 from grainline.sources.versioned import Batch, VersionedTable
 from grainline.streaming.batches import start, touched
 
@@ -29,10 +31,12 @@ def materialize_continuously(
     """Keep a version of the offline store current. A micro-batch rewrites only the days it has records of."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        quarantine, broken = VersionedTable(rows.sparkSession, f"{store}/quarantine"), unkeyed(rows)
-        quarantine.append(broken.join(quarantine.read_or(broken.limit(0)), "record_id", "left_anti"), batch)
+        quarantine = VersionedTable(rows.sparkSession, f"{store}/quarantine")
+        broken = unkeyed(rows)
+        quarantine.append(absent_from(broken, quarantine.read_or(broken.limit(0)), "record_id"), batch)
 
-        table, arrived = version_table(rows.sparkSession, store, feature_set, version), store_rows(rows, features)
+        table = version_table(rows.sparkSession, store, feature_set, version)
+        arrived = store_rows(rows, features)
         days = touched(arrived, "window_day")
         merged = current_records(arrived.unionByName(table.read_or(arrived.limit(0), days)))
         table.replace_partitions(for_partitioned_write(merged, "window_day", "record_id"), days, batch)
@@ -43,14 +47,21 @@ def materialize_continuously(
 def _newest_of_both(rows: DataFrame) -> DataFrame:
     """Per image, its latest record and its latest reading, from rows that hold either or both."""
 
-    def newest(time: str, number: str, value: str):
+    def newest(time: str, number: str, value: str) -> Column:
         return F.max_by(F.struct(number, time, value), F.when(F.col(number).isNotNull(), F.struct(time, number)))
 
-    return (
-        rows.groupBy("image_id", "bucket")
-        .agg(newest("labeled_at", "label_id", "label").alias("reading"), newest("event_ts", "record_id", "features").alias("record"))
-        .select("image_id", "bucket", "reading.*", "record.*")
-    )
+    reading = newest("labeled_at", "label_id", "label").alias("reading")
+    record = newest("event_ts", "record_id", "features").alias("record")
+    return rows.groupBy("image_id", "bucket").agg(reading, record).select("image_id", "bucket", "reading.*", "record.*")
+
+
+def _fix_bucket_count(spark: SparkSession, output: str, num_buckets: int) -> None:
+    """Record the number of buckets with the table. With another, an image would get a second row."""
+    path = f"{output}/_buckets.json"
+    if not files.exists(spark, path):
+        files.write_json(spark, path, num_buckets)
+    if (recorded := files.read_json(spark, path)) != num_buckets:
+        raise ValueError(f"the table at {output} has {recorded} buckets, not {num_buckets}")
 
 
 def label_continuously(
@@ -67,6 +78,7 @@ def label_continuously(
     The table is divided into ``num_buckets`` by image id, a number that must stay the same for its life.
     A micro-batch rewrites only the buckets it touches.
     """
+    _fix_bucket_count(source.sparkSession, output, num_buckets)
     decided = readings.where(F.col("label").isNotNull()).select("image_id", "label_id", "labeled_at", "label")
     changes = keyed(feature_records(source, features)).unionByName(decided, allowMissingColumns=True)
 

@@ -110,7 +110,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     pictures += [np.arange(11).reshape(1, 11, 1)]
     rasters = [(*picture.shape, picture.ravel().tolist()) for picture in pictures]
     rasters += [(0, 0, 1, []), (None, 1, 1, [1]), (1, 1, None, [1]), (1, 1, 2, [1, 2]), (1, 2, 1, [1]), (1, 1, 1, None)]
-    rasters += [(1, 2, 1, [1, None]), (1, 2, 1, [0, 256]), (1, 2, 1, [-1, 3]), (-1, -1, 1, [1]), (2**31 - 1, 2**31 - 1, 4, [1])]
+    rasters += [(1, 2, 1, [1, None]), (1, 2, 1, [0, 256]), (1, 2, 1, [-1, 3])]
+    rasters += [(-1, -1, 1, [1]), (2**31 - 1, 2**31 - 1, 4, [1])]
 
     silver = []
     for number in range(45):
@@ -120,7 +121,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         row[8:13] = [None] * 4 + [row[12] if number % 2 else None]
         silver.append((pick("hot", f"image {number}", f"Bild é{number}"), number % 2, *row))
 
-    times = [None, datetime(1969, 12, 31, 23, 59, tzinfo=UTC), datetime(2000, 1, 1, tzinfo=UTC), at(0), at(23.99), at(24)]
+    times = [None, datetime(1969, 12, 31, 23, 59, tzinfo=UTC), datetime(2000, 1, 1, tzinfo=UTC)]
+    times += [at(0), at(23.99), at(24)]
     times += [at(50), datetime(2025, 3, 28, 10, 59, tzinfo=UTC), datetime(2025, 3, 28, 11, tzinfo=UTC)]
     ids = ("hot", "hot", "hot", "HOT", " hot", "", "a", "b.c", ".d")
     records = [
@@ -130,8 +132,10 @@ def odd_tables() -> dict[str, list[tuple]]:
     readings = [(number, pick("no features", *ids[:-1]), pick(0, 1, None), pick(*times[1:])) for number in range(60)]
 
     bodies = [None, "", "null", "[]", "{}", "12", body(one), body(other, "image_bytes"), body(b""), body(one)[:-2]]
-    bodies += [body(one) + tail for tail in (" \n", "x", "]", ",{}", "{}")] + [f"[{body(one)}]", body(one).replace('"', "'")]
-    values = [None, 1234, True, ["QQ=="], {"a": "QQ=="}, "QQ==", "QQ=", "Q=Q=", "Q===", "====", "Q\nQ é==", "@@@", "QQ==QQ=="]
+    bodies += [body(one) + tail for tail in (" \n", "x", "]", ",{}", "{}")]
+    bodies += [f"[{body(one)}]", body(one).replace('"', "'")]
+    values = [None, 1234, True, ["QQ=="], {"a": "QQ=="}]
+    values += ["QQ==", "QQ=", "Q=Q=", "Q===", "====", "Q\nQ é==", "@@@", "QQ==QQ=="]
     bodies += [json.dumps({"image_bytes": "QUJD", "image_base64": value}) for value in values]
     bodies += ['{"Image_Base64": "QQ=="}', '{"data": {"image_base64": "QQ=="}}', r'{"image_bytes": "\/\/\/\/"}']
 

@@ -28,7 +28,8 @@ def test_ingest_stores_each_name_once_and_never_overwrites(spark, tmp_path, stop
     again = delivered(spark, ("d/yes/a.png", b"changed"), ("d/no/b.png", b"late", 2), ("e/no/b.png", b"early", 1))
     with stop_before("_commits"):
         bronze.ingest(spark, again, store)
-    assert [row.file_path for row in bronze.ingest(spark, again, store).collect() if row.action == "uploaded"] == ["e/no/b.png"]
+    uploaded = bronze.ingest(spark, again, store).where("action = 'uploaded'")
+    assert [row.file_path for row in uploaded.collect()] == ["e/no/b.png"]
     assert {row.action for row in bronze.ingest(spark, again, store).collect()} == {"skipped"}
     assert sorted(open_table(spark, store).select("blob_path", "content").collect()) == [
         ("tumor_images/no/a.png", b""),
@@ -62,7 +63,8 @@ def test_extraction_ignores_the_format_quarantines_the_rest_and_replaces_its_out
     silver.extract_features(spark, delivered(spark, ("old/no/gone.png", FIRST), ("old/no/bad.png", b"")), folder)
     colour = noise(8, 6, 3)
     usable = [("d/yes/a.jpg", png(colour)), ("d/yes/a.png", bmp(colour)), ("d/yes/b.bmp", tiff(colour))]
-    metrics = silver.extract_features(spark, delivered(spark, *usable, ("d/yes/c.png", THIN), ("d/yes/d.png", b"?")), folder)
+    unusable = [("d/yes/c.png", THIN), ("d/yes/d.png", b"?")]
+    metrics = silver.extract_features(spark, delivered(spark, *usable, *unusable), folder)
 
     rows = open_table(spark, silver.features_path(folder))
     assert rows.columns == ["file_path", "image_id", "label", *SILVER_FEATURES]
@@ -88,7 +90,8 @@ def test_upsert_replaces_all_rows_of_an_id_and_survives_a_stop(spark, folder, st
     )
     merged = silver.upsert_features(spark, new, folder, initial)
     rows = sorted(merged.collect(), key=lambda row: row.image_id)
-    assert [row[:3] for row in rows] == [("a", 1, "updated"), ("broken", 0, "kept")] + [("kept", 0, "kept")] * 2 + [("new", 0, "inserted")]
+    kept = [("broken", 0, "kept"), ("kept", 0, "kept"), ("kept", 0, "kept")]
+    assert [row[:3] for row in rows] == [("a", 1, "updated"), *kept, ("new", 0, "inserted")]
     assert dict(zip(SILVER_FEATURES, rows[0][3:])) == pytest.approx(brute_force.file_features(SECOND))
     assert math.isnan(rows[1][3]) and rows[1][4] is None
 
@@ -98,8 +101,9 @@ def test_upsert_replaces_all_rows_of_an_id_and_survives_a_stop(spark, folder, st
 
 
 def test_delivery_metrics_are_appended_run_by_run(spark, folder):
-    mixed = [("d/yes/a.png", FIRST), ("d/no/b.png", SECOND), ("d/yes/c.png", THIN), ("d/yes/d.png", b""), ("d/e.png", FIRST)]
-    made_up.write(folder, "image_files", [image_file(*file) for file in (*mixed, ("D/readme", b""))])
+    mixed = [("d/yes/a.png", FIRST), ("d/no/b.png", SECOND), ("d/yes/c.png", THIN), ("d/yes/d.png", b"")]
+    mixed += [("d/e.png", FIRST), ("D/readme", b"")]
+    made_up.write(folder, "image_files", [image_file(*file) for file in mixed])
     counts = sorted(images.extraction_run_metrics(spark, folder).collect())
     assert counts == [("D", 1, 0, 0, 0, 0, 0, 0), ("d", 5, 4, 1, 1, 2, 1, 6 * 7 + 5 * 5)]
     for _ in range(2):

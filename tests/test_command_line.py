@@ -36,7 +36,8 @@ def test_a_missing_option_is_named(capsys):
 
 
 def test_from_a_folder_of_images_to_a_deployed_model(spark, tmp_path, run):
-    contents = {f"{label}/{label} {n}.png": draw(n) for label, draw in (("yes", rough), ("no", smooth)) for n in range(15)}
+    contents = {f"yes/rough {seed}.png": rough(seed) for seed in range(15)}
+    contents |= {f"no/smooth {seed}.png": smooth(seed) for seed in range(15)}
     images = made_up.write_tree(tmp_path / "scans", contents | {"no/empty.png": b""})
     rows = [(1, START, None, body(rough(99))), (2, START, None, body(smooth(99))), (3, START, None, "{}")]
     root = tmp_path / "run"

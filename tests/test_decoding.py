@@ -14,6 +14,7 @@ from tests.picture_files import bmp, jpeg, noise, png, read_samples, tiff
 GRAY, GRAY_ALPHA, RGB, RGBA = (noise(9, 11, channels) for channels in (1, 2, 3, 4))
 DEEP = RGB.astype(np.uint16) * 256 + noise(9, 11, 3, seed=1)
 PALETTE = noise(256, 1, 3)[:, 0]
+INKS_AS_RGB = np.rint((255 - RGBA[:, :, :3]) * (1 - RGBA[:, :, 3:] / 255))
 BLOCKS = noise(2, 2)[:, :, 0]
 JPEG_GRAY = np.kron(BLOCKS, np.ones((8, 8)))[:9, :11] / 255
 
@@ -33,7 +34,7 @@ READABLE = {
     "rgba tiff": (tiff(RGBA), brute_force.gray_of(RGBA)),
     "compressed tiff": (tiff(RGB, deflate=True), brute_force.gray_of(RGB)),
     "two-page tiff": (tiff(GRAY, noise(3, 3)), brute_force.gray_of(GRAY)),
-    "cmyk tiff": (tiff(RGBA, cmyk=True), brute_force.gray_of(np.rint((255 - RGBA[..., :3]) * (1 - RGBA[..., 3:] / 255)))),
+    "cmyk tiff": (tiff(RGBA, cmyk=True), brute_force.gray_of(INKS_AS_RGB)),
     "jpeg": (jpeg(BLOCKS, 9, 11), JPEG_GRAY),
     # Files cut for the test, but only after their last pixel.
     "png without its end": (png(GRAY)[:-12], brute_force.gray_of(GRAY)),
@@ -107,7 +108,8 @@ def test_delivered_files_match_an_independent_decoder(spark, large_tables):
         else:
             gray = brute_force.gray_of(samples)
             weighted = np.average(gray.ravel(), weights=np.arange(gray.size) + 1)
-            assert figures == pytest.approx([True, *gray.shape, gray.min(), gray.max(), gray.mean(), weighted], abs=1e-9)
+            expected = [True, *gray.shape, gray.min(), gray.max(), gray.mean(), weighted]
+            assert figures == pytest.approx(expected, abs=1e-9)
 
 
 def test_jpegs_are_found_by_their_bytes(spark, folder):

@@ -5,14 +5,27 @@ import pytest
 
 from grainline.features import ANGLES, PROPERTIES, STORE_FEATURES, STORE_IMAGES
 from grainline.operators.records import feature_records, merge_labels
-from grainline.plans.feature_store import TimeWindow, backfill, day_statuses, extract_records, materialize_versions, version_table
+from grainline.plans.feature_store import (
+    TimeWindow,
+    backfill,
+    day_statuses,
+    extract_records,
+    materialize_versions,
+    version_table,
+)
 from grainline.queries.feature_store import extract_store_records
 from grainline.sources.versioned import open_table
 from tests import brute_force, made_up
 from tests.made_up import START, at, image_file, record
 from tests.picture_files import noise, png
 
-RECORDS = [record(1, "a", at(1)), record(2, "a", at(1)), record(3, "a", at(25)), record(4, "b", at(73)), record(5, "b", at(90))]
+RECORDS = [
+    record(1, "a", at(1)),
+    record(2, "a", at(1)),
+    record(3, "a", at(25)),
+    record(4, "b", at(73)),
+    record(5, "b", at(90)),
+]
 UNKEYED = [record(8, None, at(1)), record(8, None, at(1)), record(9, "a", None)]
 
 
@@ -47,7 +60,10 @@ def test_backfill_marks_what_it_wrote_and_leaves_complete_days_alone(spark, fold
 
 @pytest.mark.parametrize("stop", ["set_version=1/_commits", "ledger/_commits"])
 def test_a_stopped_backfill_marks_nothing_complete_and_resumes(spark, folder, stop_before, stop):
-    entries = [(7, "texture", "1", date(2025, 1, 2), "Pending", START), (8, "texture", "2", date(2025, 1, 1), "Complete", START)]
+    entries = [
+        (7, "texture", "1", date(2025, 1, 2), "Pending", START),
+        (8, "texture", "2", date(2025, 1, 1), "Complete", START),
+    ]
     options = {"features": ["raw_mean"], "initial_ledger": made_up.frame(spark, "backfill_ledger", entries)}
     arguments = spark, source(spark, RECORDS), folder, "texture", "1", TimeWindow(START, at(96))
     with stop_before(stop):
@@ -60,9 +76,11 @@ def test_a_stopped_backfill_marks_nothing_complete_and_resumes(spark, folder, st
 
 def test_rewriting_a_version_leaves_the_others_untouched(spark, folder):
     fields = [("s", "1", 1, "raw_mean", "float"), ("s", "1", 0, "raw_std", "float"), ("s", "2", 0, "raw_mean", "float")]
-    specs = made_up.frame(spark, "feature_specs", [*fields, ("s", "3", 0, "raw_std", "double"), ("s", "3", 1, "x", "float")])
+    fields += [("s", "3", 0, "raw_std", "double"), ("s", "3", 1, "x", "float")]
+    specs = made_up.frame(spark, "feature_specs", fields)
     materialize_versions(spark, source(spark, RECORDS), specs, folder)
-    assert open_table(spark, f"{folder}/rejected_versions").collect() == [("s", "3", "raw_std is float, not double; x is missing")]
+    rejected = open_table(spark, f"{folder}/rejected_versions").collect()
+    assert rejected == [("s", "3", "raw_std is float, not double; x is missing")]
 
     materialize_versions(spark, source(spark, RECORDS[:1]), specs.where("set_version = '2'"), folder)
     first, second, third = (version_table(spark, folder, "s", version) for version in "123")

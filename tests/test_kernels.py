@@ -64,7 +64,8 @@ def test_grown_trees_learn_an_interaction_and_nothing_from_held_out_labels():
     bins = trees.quantile_bins(values, ~held_out, 32)
     shares = trees.held_out_shares(bins, labels, held_out, 40, np.random.default_rng(1))
     assert np.mean((shares > 0.5) == labels[held_out]) > 0.9
-    assert np.array_equal(shares, trees.held_out_shares(bins, labels ^ held_out, held_out, 40, np.random.default_rng(1)))
+    with_other_labels = trees.held_out_shares(bins, labels ^ held_out, held_out, 40, np.random.default_rng(1))
+    assert np.array_equal(shares, with_other_labels)
 
 
 def test_trees_that_cannot_split_vote_the_class_share():

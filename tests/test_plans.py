@@ -42,13 +42,19 @@ def test_pictures_are_shuffled_once_and_pixel_pairs_never(plan_at_scale, query):
 
 @pytest.mark.parametrize(
     ("query", "unread"),
-    [(images.scan_image_folders, "file_bytes"), (images.ingest_images, "file_bytes"), (feature_store.backfill_plan, "raw_mean")],
+    [
+        (images.scan_image_folders, "file_bytes"),
+        (images.ingest_images, "file_bytes"),
+        (feature_store.backfill_plan, "raw_mean"),
+    ],
 )
 def test_wide_columns_are_not_read_without_need(plan_at_scale, query, unread):
     assert unread not in plan_at_scale(query)
 
 
-@pytest.mark.parametrize("query", [traffic.endpoint_run_summary, traffic.deployment_daily_summary, traffic.confusion_matrix])
+@pytest.mark.parametrize(
+    "query", [traffic.endpoint_run_summary, traffic.deployment_daily_summary, traffic.confusion_matrix]
+)
 def test_the_call_log_is_scanned_once(plan_at_scale, query):
     assert plan_at_scale(query).count("FileScan") == 1
 

@@ -57,10 +57,10 @@ def test_versions_carry_across_the_ranges_of_a_hot_key(spark):
         version="version",
         version_time="since",
     )
-    expected = [
-        (number, max([(since, version) for version, of, since in versions if key and of == key and since <= seen], default=[None])[-1])
-        for number, key, seen in rows
-    ]
+    expected = []
+    for number, key, seen in rows:
+        earlier = [(since, version) for version, of, since in versions if key and of == key and since <= seen]
+        expected.append((number, max(earlier)[1] if earlier else None))
     assert sorted(joined.select("id", "version").collect()) == [*expected, (600, None)]
 
 

@@ -64,7 +64,7 @@ def test_oversize_files_take_the_tiled_way_and_keep_their_rows(spark):
     files = small_frame(spark, (contents | {"cut": large[:-60]}).items(), "name string, file_bytes binary")
     with measured_files(files, "name", SILVER, max_pixels=100) as measured:
         rows = measured.collect()
-    assert sorted((row.name, row.reason) for row in rows if not row.features) == [("cut", "undecodable"), ("line", "too_small")]
+    assert {row.name: row.reason for row in rows if not row.features} == {"cut": "undecodable", "line": "too_small"}
     features = {row.name: dict(zip(SILVER.names, row.features)) for row in rows if row.features}
     assert len(rows) == 5
     for name in ("large", "colour", "small"):

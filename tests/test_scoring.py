@@ -1,6 +1,5 @@
 import json
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -32,7 +31,11 @@ def requests_of(data_dir: str) -> dict[int, dict]:
 
 @pytest.mark.parametrize(
     ("query", "version", "serving"),
-    [(queries.score_request_batch, 7, False), (streams.stream_score_requests, 7, False), (queries.score_without_metadata, 1, True)],
+    [
+        (queries.score_request_batch, 7, False),
+        (streams.stream_score_requests, 7, False),
+        (queries.score_without_metadata, 1, True),
+    ],
 )
 def test_responses_equal_brute_force(spark, medium_tables, query, version, serving):
     model = models_of(medium_tables)[version]
@@ -46,7 +49,8 @@ def test_responses_equal_brute_force(spark, medium_tables, query, version, servi
 def test_each_request_meets_the_model_of_its_time(spark, folder):
     odd = made_up.odd_tables()
     bodies = [body(png(noise(8, 8, 4))), body(png(noise(1, 3))), body(b"not a picture"), "{"]
-    rows = [(10 * hours + n, made_up.at(hours), None, text) for hours in range(15, 55, 5) for n, text in enumerate(bodies)]
+    times = range(15, 55, 5)
+    rows = [(10 * hours + n, made_up.at(hours), None, text) for hours in times for n, text in enumerate(bodies)]
     made_up.write(folder, "score_requests", rows)
     made_up.write(folder, "model_versions", odd["model_versions"])
     models, expected = models_of(folder), []
@@ -60,7 +64,8 @@ def test_each_request_meets_the_model_of_its_time(spark, folder):
         else:
             response = brute_force.respond(content, models[version], serving=version <= 3)
         expected.append((number, version, *response))
-    assert {row[-1] for row in expected} == {None, "no_model", "bad_json", "undecodable", "too_small", "missing_feature"}
+    errors = {row[-1] for row in expected}
+    assert errors == {None, "no_model", "bad_json", "undecodable", "too_small", "missing_feature"}
     assert sorted(streams.stream_model_rollover(spark, folder).collect()) == expected
 
 
@@ -83,7 +88,10 @@ def test_the_endpoint_test_equals_brute_force(spark, medium_tables):
         if len(segments) == 3 and segments[1] in ("yes", "no"):
             pred = brute_force.respond(file["file_bytes"], model, serving=False)[0]
             tally.update(samples=1, unknown=pred is None, correct=pred == brute_force.RESPONSE_LABELS[segments[1]])
-    expected = [(drop, t["samples"], t["unknown"], t["correct"], t["correct"] / max(t["samples"], 1)) for drop, t in tallies.items()]
+    expected = [
+        (drop, tally["samples"], tally["unknown"], tally["correct"], tally["correct"] / max(tally["samples"], 1))
+        for drop, tally in tallies.items()
+    ]
     assert sorted(queries.endpoint_test_run(spark, medium_tables).collect()) == sorted(expected)
 
 
@@ -106,10 +114,11 @@ def test_written_responses_hold_an_answer_or_an_error_alone(spark, folder):
     requests, output = made_up.frame(spark, "score_requests", rows), f"{folder}/responses"
     with pytest.raises(FileNotFoundError):
         scoring.score_requests(spark, requests, f"{folder}/model", output)
-    save_model(f"{folder}/model", small_frame(spark, stumps((0, 2.0)), NODES), ["orig_asm_0"], "1", class_names=["benign", "yes"])
+    nodes = small_frame(spark, stumps((0, 2.0)), NODES)
+    save_model(f"{folder}/model", nodes, ["orig_asm_0"], "1", class_names=["benign", "yes"])
     for _ in range(2):
         answers = scoring.score_requests(spark, requests, f"{folder}/model", output)
-    lines = [line for path in answers.inputFiles() for line in Path(path.removeprefix("file:")).read_text().splitlines()]
+    lines = [row.value for row in spark.read.text(answers.inputFiles()).collect()]
     assert [json.loads(line) for line in sorted(lines)] == [
         {"request_id": 1, "response": {"prediction": "benign", "probability": 0.75}},
         {"request_id": 2, "response": {"error": "missing_key"}},
@@ -122,7 +131,11 @@ def test_the_endpoint_test_logs_every_sample_with_its_latency(spark, folder):
     delivered = made_up.frame(spark, "image_files", [image_file(*file) for file in contents.items()])
     full, empty = sorted(scoring.run_endpoint_test(spark, delivered, f"{folder}/model", folder).collect())
     log = sorted(open_table(spark, f"{folder}/responses").select("name", "pred", "truth", "latency_ms").collect())
-    assert [row[:3] for row in log] == [("a.txt", "tumor", "tumor"), ("b.png", "tumor", "no_tumor"), ("c", "unknown", "no_tumor")]
+    assert [row[:3] for row in log] == [
+        ("a.txt", "tumor", "tumor"),
+        ("b.png", "tumor", "no_tumor"),
+        ("c", "unknown", "no_tumor"),
+    ]
     assert all(row.latency_ms > 0 for row in log)
     assert full.avg_latency_ms == pytest.approx(sum(row.latency_ms for row in log) / 3)
     assert (full.num_samples, full.num_unknown, full.accuracy) == (3, 1, 1 / 3)
@@ -151,8 +164,14 @@ def test_queries_give_no_rows_without_a_fitting_model(spark, folder):
     for name in ("silver_features", "feature_source", "score_requests"):
         made_up.write(folder, name, odd[name])
     made_up.write(folder, "model_versions", odd["model_versions"][:2])
-    for name in ("predict_silver_rows", "score_feature_store", "score_without_metadata", "compare_model_versions", "stored_model_metrics"):
-        assert getattr(queries, name)(spark, folder).collect() == []
+    for query in (
+        queries.predict_silver_rows,
+        queries.score_feature_store,
+        queries.score_without_metadata,
+        queries.compare_model_versions,
+        queries.stored_model_metrics,
+    ):
+        assert query(spark, folder).collect() == []
     with pytest.raises(LookupError):
         queries.register_model_version(spark, folder)
 

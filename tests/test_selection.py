@@ -45,7 +45,8 @@ def test_forest_fitness_tells_signal_from_noise_at_any_size(examples, max_broadc
 
 def test_forest_fitness_does_not_depend_on_the_layout(examples):
     layouts = examples, examples.repartition(5).sortWithinPartitions(F.desc("image_id"))
-    assert_same_rows(*(population_fitness(ForestFitness(rows, len(NAMES)), POPULATION) for rows in layouts), tolerance=0)
+    scores = [population_fitness(ForestFitness(rows, len(NAMES)), POPULATION) for rows in layouts]
+    assert_same_rows(*scores, tolerance=0)
 
 
 def test_breeding_keeps_the_best_and_makes_no_empty_mask():

@@ -61,7 +61,7 @@ def test_membership_follows_the_seed_and_not_the_layout(spark):
 
 
 def test_a_third_of_the_rows_may_be_copies_of_one(spark):
-    rows = spark.range(75_001).select(F.greatest("id", F.lit(25_000)).alias("value"), (F.col("id") > 60_000).cast("int").alias("label"))
+    rows = spark.range(75_001).selectExpr("greatest(id, 25000) AS value", "int(id > 60000) AS label")
     folds = splits.stratified_folds(rows)
     counts = folds.rows.groupBy("fold", "label").agg(F.count("*"), F.count_if(F.col("value") == 25_000)).collect()
     assert {(fold, label): count for fold, label, count, _ in counts} == {

@@ -9,14 +9,14 @@ from grainline.features import SILVER_FEATURES, STORE_FEATURES
 from grainline.functions.vectors import vector_of
 from grainline.plans.feature_store import version_table
 from grainline.queries import feature_store_sql, images_sql, streams_sql
-from grainline.queries.streams import stream_extract_features, stream_ingest_images
 from grainline.queries.images import extract_silver_features
+from grainline.queries.streams import stream_extract_features, stream_ingest_images
 from grainline.sources.versioned import open_table
 from grainline.streaming import feature_store, images, requests, traffic
 from grainline.streaming.batches import arriving
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import at, body, image_file, stumps
+from tests.made_up import at, body, image_file, record, stumps
 from tests.picture_files import noise, png
 
 ODD = made_up.odd_tables()
@@ -72,7 +72,7 @@ def test_the_store_keeps_the_last_correction_whenever_it_came(spark, folder, run
 def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_waves):
     records, readings = overlapping("feature_source"), ODD["image_labels"]
     waves = {
-        "feature_source": ([*records[0], made_up.record(100, "first", at(0))], [*records[1], made_up.record(101, "last", at(0))]),
+        "feature_source": ([*records[0], record(100, "first", at(0))], [*records[1], record(101, "last", at(0))]),
         "image_labels": ([*readings[30:], (100, "last", 1, at(0))], [*readings[:30], (101, "first", 0, at(0))]),
     }
     run_in_waves(feature_store.label_continuously, waves, "out/_commits")
@@ -82,13 +82,19 @@ def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_wa
 
 
 def test_the_first_file_to_arrive_is_stored(spark, folder, run_in_waves):
-    waves = [image_file("d/yes/a.png", b"first", 9)], [image_file("c/yes/a.png", b"older", 0), image_file("c/no/a.png", b"")]
+    waves = (
+        [image_file("d/yes/a.png", b"first", 9)],
+        [image_file("c/yes/a.png", b"older", 0), image_file("c/no/a.png", b"")],
+    )
     run_in_waves(images.ingest_continuously, {"image_files": waves}, "_commits")
     assert sorted(open_table(spark, f"{folder}/out").select("label", "content").collect()) == [(0, b""), (1, b"first")]
 
 
 def test_extraction_neither_loses_nor_doubles_a_file(spark, folder, run_in_waves):
-    waves = [image_file("d/yes/a.png", FIRST)], [image_file("c/no/a.png", SECOND, -9999), image_file("c/no/b.png", b"?")]
+    waves = (
+        [image_file("d/yes/a.png", FIRST)],
+        [image_file("c/no/a.png", SECOND, -9999), image_file("c/no/b.png", b"?")],
+    )
     run_in_waves(images.extract_continuously, {"image_files": waves}, "features/_commits")
     rows = sorted(open_table(spark, f"{folder}/out/features").collect())
     assert [row[:3] for row in rows] == [("c/no/a.png", "a", 0), ("d/yes/a.png", "a", 1)]
@@ -110,8 +116,9 @@ def test_a_request_is_answered_once_however_late_it_comes_again(spark, folder, r
 
 def test_a_scoring_stream_does_not_start_without_a_model(spark, folder):
     incoming = arriving(spark, made_up.write(folder, "score_requests", []), "score_requests")
+    no_versions = made_up.write(folder, "model_versions", [])
     with pytest.raises(LookupError):
-        requests.score_continuously(incoming, made_up.write(folder, "model_versions", []), folder, f"{folder}/checkpoint")
+        requests.score_continuously(incoming, no_versions, folder, f"{folder}/checkpoint")
     assert spark.streams.active == []
 
 
@@ -126,7 +133,11 @@ def test_images_can_arrive_as_real_files(spark, tmp_path):
 
 def test_streamed_images_end_up_as_in_the_batch_jobs(spark, small_tables):
     assert_same_rows(stream_extract_features(spark, small_tables), extract_silver_features(spark, small_tables))
-    digests = {row["file_path"]: hashlib.md5(row["file_bytes"]).hexdigest() for row in made_up.read(small_tables, "image_files")}
-    uploads = [row for row in run_sql(images_sql.INGEST_ACTIONS, small_tables).to_pylist() if row["action"] == "uploaded"]
-    expected = [(u["blob_path"], int("/yes/" in u["blob_path"]), u["file_path"], digests[u["file_path"]]) for u in uploads]
+    delivered = made_up.read(small_tables, "image_files")
+    digests = {row["file_path"]: hashlib.md5(row["file_bytes"]).hexdigest() for row in delivered}
+    expected = [
+        (row["blob_path"], int("/yes/" in row["blob_path"]), row["file_path"], digests[row["file_path"]])
+        for row in run_sql(images_sql.INGEST_ACTIONS, small_tables).to_pylist()
+        if row["action"] == "uploaded"
+    ]
     assert sorted(stream_ingest_images(spark, small_tables).collect()) == sorted(expected)
