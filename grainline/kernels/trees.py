@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from numpy.random import Generator
 
 # Values that one step handles together, which bounds a task's working memory.
 _BLOCK = 1 << 17
@@ -47,7 +48,7 @@ def quantile_bins(values: np.ndarray, training: np.ndarray, num_bins: int) -> np
 
 
 def _best_splits(
-    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weights: np.ndarray, min_leaf: int, random: Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best feature among a random few, or -1 if none helps, and the last bin that goes low.
 
@@ -65,15 +66,18 @@ def _best_splits(
     for bin_no in range(1, num_bins):
         below[bin_no] += below[bin_no - 1]
     drawn, positive = below[:, 0], below[:, 1]
+    above = drawn[-1] - drawn
     # Up to a factor per node, this is the decrease in Gini impurity.
-    gain = (positive * drawn[-1] - positive[-1] * drawn) ** 2 / np.maximum(drawn * (drawn[-1] - drawn), 1)
+    gain = (positive * drawn[-1] - positive[-1] * drawn) ** 2 / np.maximum(drawn * above, 1)
+    if min_leaf > 1:
+        gain *= np.minimum(drawn, above) >= min_leaf
     last_low_bin, slot = np.divmod(gain.reshape(-1, num_nodes).argmax(axis=0), len(candidates))
     every = np.arange(num_nodes)
     return np.where(gain[last_low_bin, slot, every] > 0, candidates[slot, every], -1), last_low_bin
 
 
 def _grow_and_vote(
-    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, held_out: np.ndarray, random: np.random.Generator
+    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, held_out: np.ndarray, min_leaf: int, random: Generator
 ) -> np.ndarray:
     """Grow a tree per row of ``draws``. Held-out rows travel along and collect the shares of their leaves."""
     node, row = np.nonzero(draws)
@@ -81,7 +85,7 @@ def _grow_and_vote(
     held_node, held_row = np.nonzero(np.broadcast_to(held_out, draws.shape))
     votes = np.zeros(len(bins))
     while len(held_row):
-        feature, last_low_bin = _best_splits(bins, row, node, weights, random)
+        feature, last_low_bin = _best_splits(bins, row, node, weights, min_leaf, random)
         # A node that can't be split hands all its rows to one child, which is then a leaf.
         last_low_bin[feature < 0] = np.iinfo(bins.dtype).max
         node, held_node = (
@@ -91,7 +95,7 @@ def _grow_and_vote(
         drawn, positive = (np.bincount(node, weight, 2 * len(feature)) for weight in weights)
         # A child that no held-out row has reached can't change a vote, so it isn't grown.
         reached = np.bincount(held_node, minlength=len(drawn)) > 0
-        grows = (positive > 0) & (positive < drawn) & (feature >= 0).repeat(2) & reached
+        grows = (positive > 0) & (positive < drawn) & (drawn >= 2 * min_leaf) & (feature >= 0).repeat(2) & reached
         number, goes_on, ends = np.cumsum(grows) - 1, np.flatnonzero(grows.take(node)), ~grows.take(held_node)
         votes += np.bincount(held_row, ends * (positive / np.maximum(drawn, 1)).take(held_node), len(bins))
         node, row, weights = number.take(node.take(goes_on)), row.take(goes_on), weights.take(goes_on, axis=1)
@@ -100,7 +104,7 @@ def _grow_and_vote(
 
 
 def held_out_shares(
-    bins: np.ndarray, labels: np.ndarray, held_out: np.ndarray, num_trees: int, random: np.random.Generator
+    bins: np.ndarray, labels: np.ndarray, held_out: np.ndarray, num_trees: int, random: Generator, min_leaf: int = 1
 ) -> np.ndarray:
     """The share of class 1 that a random forest on the other rows gives each held-out row."""
     training = np.flatnonzero(~held_out)
@@ -109,5 +113,5 @@ def held_out_shares(
     for start in range(0, num_trees, step):
         samples = random.choice(training, (min(step, num_trees - start), len(training)))
         draws = np.stack([np.bincount(sample, minlength=len(bins)) for sample in samples])
-        votes += _grow_and_vote(bins, labels, draws, held_out, random)
+        votes += _grow_and_vote(bins, labels, draws, held_out, min_leaf, random)
     return votes / num_trees

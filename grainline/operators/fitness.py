@@ -15,7 +15,14 @@ from grainline.functions.numbers import finite
 from grainline.functions.vectors import array_sql, subvector
 from grainline.kernels.arrays import matrix_of
 from grainline.kernels.trees import held_out_shares, quantile_bins
-from grainline.operators import forests
+from grainline.operators.forests import (
+    CROSS_VALIDATION_TREES,
+    NUM_BINS,
+    classify,
+    fit_forest,
+    min_leaf_rows,
+    without_gaps,
+)
 from grainline.operators.masks import Mask
 from grainline.operators.partitioning import checkpointed, collect_at_most, concurrently, cores
 from grainline.operators.splits import MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
@@ -109,7 +116,7 @@ class ForestFitness:
         self,
         examples: DataFrame,
         num_features: int,
-        num_trees: int = forests.CROSS_VALIDATION_TREES,
+        num_trees: int = CROSS_VALIDATION_TREES,
         seed: int = SEED,
         max_broadcast_values: int = MAX_BROADCAST_VALUES,
     ):
@@ -119,7 +126,7 @@ class ForestFitness:
             raise ValueError(f"labels must be 0 or 1, not {sorted(unexpected)}")
         self.num_rows = sum(folds.sizes)
         self.folds = [fold for fold, size in enumerate(folds.sizes) if 0 < size < self.num_rows]
-        self.rows = folds.rows.select("label", "fold", forests.without_gaps().alias("features"))
+        self.rows = folds.rows.select("label", "fold", without_gaps().alias("features"))
         self.shared = None
         if self.num_rows * num_features <= max_broadcast_values:
             table = self.rows.withColumn("place", F.xxhash64("*")).toArrow().sort_by("place")
@@ -138,13 +145,14 @@ class ForestFitness:
         return small_frame(self.spark, hits, _HITS)
 
     def _spread_forests(self, trials: list[tuple[int, Mask, int]]) -> DataFrame:
-        shared, num_trees, seed, num_bins = self.shared, self.num_trees, self.seed, forests.NUM_BINS
+        shared, num_trees, seed = self.shared, self.num_trees, self.seed
 
         def hits(number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
             values, labels, folds = shared.value
             held_out = folds == fold
-            bins = quantile_bins(values[:, mask], ~held_out, num_bins)
-            shares = held_out_shares(bins, labels, held_out, num_trees, np.random.default_rng([seed, fold]))
+            bins = quantile_bins(values[:, mask], ~held_out, NUM_BINS)
+            random = np.random.default_rng([seed, fold])
+            shares = held_out_shares(bins, labels, held_out, num_trees, random, min_leaf_rows(np.sum(~held_out)))
             return number, fold, len(shares), np.sum((shares > 0.5) == labels[held_out])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +164,8 @@ class ForestFitness:
 
     def _spread_rows(self, number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
         rows, held_out = self.rows.withColumn("features", subvector(mask)), F.col("fold") == fold
-        forest = forests.fit_forest(rows.where(~held_out), self.num_trees, self.seed)
-        predicted = forests.classify(forest, rows.where(held_out))
+        forest = fit_forest(rows.where(~held_out), self.num_trees, self.seed)
+        predicted = classify(forest, rows.where(held_out))
         return number, fold, *predicted.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
 
 

@@ -21,6 +21,9 @@ CROSS_VALIDATION_TREES = 120
 # The deepest trees that MLlib can grow.
 MAX_DEPTH = 30
 NUM_BINS = 32
+# Fully grown trees would grow with the data. Beyond this many rows their leaves get larger instead,
+# which bounds the forest that MLlib holds in one process and that scoring broadcasts.
+MAX_LEAVES = 4096
 GAP_VALUE = -1e300
 
 
@@ -28,6 +31,10 @@ def without_gaps() -> Column:
     return F.transform("features", lambda value: F.coalesce(finite(value.cast("double")), F.lit(GAP_VALUE)))
 
 
+def min_leaf_rows(num_rows: int) -> int:
+    return math.ceil(num_rows / MAX_LEAVES)
+
+
 def _training_partitions(num_values: int) -> int:
     """Every partition builds histograms for all open nodes, so past the first few they should be large."""
     return max(min(4, math.ceil(num_values / 50_000)), math.ceil(num_values / 4_000_000))
@@ -60,6 +67,7 @@ def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED) -> RandomF
         numTrees=num_trees,
         maxDepth=MAX_DEPTH,
         maxBins=NUM_BINS,
+        minInstancesPerNode=min_leaf_rows(num_rows),
         impurity="gini",
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,

@@ -69,8 +69,13 @@ def look_up_latest(images: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def merge_labels(records: DataFrame, readings: DataFrame) -> DataFrame:
-    """The current records of images with a current label, each with that ``label``."""
-    return salted_join(current_records(records), current_labels(readings), ["image_id"], "event_ts", "inner")
+    """The current records of images with a current label, each with that ``label``.
+
+    Labels are first spread over ids and times, the key by which the wide records are shuffled anyway.
+    """
+    instants = keyed(records).select(*RECORD_KEY).distinct()
+    labelled = salted_join(instants, current_labels(readings), ["image_id"], "event_ts", "inner")
+    return current_records(records).join(labelled, RECORD_KEY)
 
 
 def labelled_examples(records: DataFrame, readings: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Larger pictures are decoded in strips, so that a row never holds more than this many pixels.
 MAX_ROW_PIXELS = 1 << 22
+# Tasks that share the strips of one file. Each of them needs a copy of its bytes.
+READERS_PER_FILE = 4
 
 _FUNCTION = "grainline_decode_picture"
 _RESULT = (
@@ -69,8 +71,14 @@ def decode_strips(image_files: DataFrame, key: str, max_pixels: int = MAX_ROW_PI
     """Decode large pictures into one row per strip, starting at row ``top``.
 
     ``image_files`` has the ``height`` and ``strip_rows`` that ``decode_first_strip`` found. The
-    strips of a picture are dealt out to different tasks; one that can't be read has null samples.
+    strips of a picture are dealt out to a few tasks; one that can't be read has null samples.
     """
-    tops = F.explode(F.sequence(F.lit(0), F.col("height") - 1, "strip_rows")).alias("top")
-    wanted = image_files.select("*", tops).drop("height", "strip_rows").repartition(key, "top")
-    return _with_strip(wanted, F.col("top"), max_pixels).drop("file_bytes")
+    height, strip_rows, top = F.col("height"), F.col("strip_rows"), F.col("top")
+    first_tops = F.slice(F.sequence(F.lit(0), height - 1, strip_rows), 1, READERS_PER_FILE)
+    wanted = (
+        image_files.withColumn("top", F.explode(first_tops))
+        .repartition(key, top)
+        .withColumn("top", F.explode(F.sequence(top, height - 1, strip_rows * READERS_PER_FILE)))
+        .drop("height", "strip_rows")
+    )
+    return _with_strip(wanted, top, max_pixels).drop("file_bytes")

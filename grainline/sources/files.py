@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,8 +62,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool
         stream.write(bytearray(content))
     finally:
         stream.close()
+    if not system.exists(target) and system.rename(draft, target):
+        return
+    if not replace:
+        raise FileExistsError(path)
     modes = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    modes[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    modes[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, modes)
 
 

@@ -4,7 +4,7 @@ import base64
 import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
 
@@ -39,7 +39,7 @@ def stencil(image: np.ndarray, reach: int, weight, mode: str) -> np.ndarray:
 
 def entropy(levels: np.ndarray) -> np.ndarray:
     disk = [(dy, dx) for dy, dx in product(range(-3, 4), repeat=2) if dy * dy + dx * dx <= 9]
-    level_at, result = dict(np.ndenumerate(levels)), np.zeros(levels.shape)
+    level_at, result = dict(np.ndenumerate(levels.astype(object))), np.zeros(levels.shape)
     for y, x in level_at:
         counts = Counter(level_at[y + dy, x + dx] for dy, dx in disk if (y + dy, x + dx) in level_at)
         total = counts.total()
@@ -82,10 +82,10 @@ def texture(levels: np.ndarray, prefix: str) -> dict[str, float]:
     for angle, (dy, dx) in STEPS.items():
         y, x = np.indices(levels.shape).reshape(2, -1)
         inside = (y + dy < height) & (x + dx >= 0) & (x + dx < width)
-        matrix = np.zeros((256, 256))
-        np.add.at(matrix, (levels[y[inside], x[inside]], levels[y[inside] + dy, x[inside] + dx]), 1)
-        matrix += matrix.T
-        i, j = np.nonzero(matrix)
+        own, neighbour = levels[y[inside], x[inside]], levels[y[inside] + dy, x[inside] + dx]
+        matrix = np.zeros((256, 256), int)
+        np.add.at(matrix, (np.append(own, neighbour), np.append(neighbour, own)), 1)
+        i, j = np.divmod(np.flatnonzero(matrix > 0), 256)
         p = matrix[i, j] / matrix.sum()
         mean = p @ i
         properties = {
@@ -125,12 +125,16 @@ def file_features(content: bytes, serving: bool = False) -> dict[str, float] | s
     return silver_features(samples) if min(samples.shape[:2]) >= 2 else "too_small"
 
 
-def verdict(nodes: list[dict], inputs: list[float]) -> tuple[int, float]:
-    node_at, shares = {(node["tree_no"], node["node_no"]): node for node in nodes}, []
-    for tree in sorted({node["tree_no"] for node in nodes}):
-        node = node_at[tree, 0]
+def verdict(model: dict, inputs: list[float]) -> tuple[int, float]:
+    if "trees" not in model:
+        model["trees"] = defaultdict(dict)
+        for node in model["nodes"]:
+            model["trees"][node["tree_no"]][node["node_no"]] = node
+    shares = []
+    for tree in model["trees"].values():
+        node = tree[0]
         while node["leaf_share"] is None:
-            node = node_at[tree, node["low_node" if inputs[node["feature_no"]] <= node["threshold"] else "high_node"]]
+            node = tree[node["low_node" if inputs[node["feature_no"]] <= node["threshold"] else "high_node"]]
         shares.append(node["leaf_share"])
     share = sum(shares) / len(shares)
     return (1, share) if share > 0.5 else (0, 1 - share)
@@ -159,6 +163,6 @@ def respond(content: bytes | str, model: dict, serving: bool) -> tuple[str | Non
     names = sorted(features) if model["selected_features"] is None else model["selected_features"]
     if not set(names) <= features.keys():
         return None, None, "missing_feature"
-    number, probability = verdict(model["nodes"], [features[name] for name in names])
+    number, probability = verdict(model, [features[name] for name in names])
     name = model["class_names"][number]
     return RESPONSE_LABELS.get(name, name), probability, None

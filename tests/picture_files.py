@@ -15,7 +15,7 @@ def noise(height: int, width: int, channels: int = 1, seed: int = 0) -> np.ndarr
     return np.random.default_rng([height, width, seed]).integers(0, 256, (height, width, channels), np.uint8)
 
 
-def png(samples: np.ndarray, palette: np.ndarray | None = None, interlaced: bool = False) -> bytes:
+def png(samples: np.ndarray, palette: np.ndarray | None = None, interlaced: bool = False, extra: bytes = b"") -> bytes:
     height, width, channels = samples.shape
     stored = samples.astype(samples.dtype.newbyteorder(">"))
     passes = [stored[y::down, x::across] for y, x, down, across in ADAM7] if interlaced else [stored]
@@ -23,6 +23,7 @@ def png(samples: np.ndarray, palette: np.ndarray | None = None, interlaced: bool
     colour_type = PNG_COLOUR_TYPES[channels] if palette is None else 3
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, colour_type, 0, 0, interlaced)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
+    chunks += [extra] if extra else []
     chunks += [b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return PNG_SIGNATURE + b"".join(framed)

@@ -27,6 +27,8 @@ READABLE = {
     "16-bit rgb png": (png(DEEP), brute_force.gray_of(DEEP, full=65535)),
     "palette png": (png(GRAY, PALETTE), brute_force.gray_of(PALETTE[GRAY[:, :, 0]])),
     "interlaced png": (png(RGB, interlaced=True), brute_force.gray_of(RGB)),
+    "png with a gamma": (png(GRAY, extra=b"gAMA" + struct.pack(">I", 20000)), brute_force.gray_of(GRAY)),
+    "png with a transparent level": (png(GRAY, extra=b"tRNS\0" + GRAY[0, 0].tobytes()), brute_force.gray_of(GRAY)),
     "single pixel": (png(GRAY[:1, :1]), brute_force.gray_of(GRAY[:1, :1])),
     "bmp": (bmp(RGB), brute_force.gray_of(RGB)),
     "little-endian tiff": (tiff(GRAY), brute_force.gray_of(GRAY)),
@@ -92,6 +94,31 @@ def test_damaged_files_are_reported_not_raised(decoded, name):
     assert (decoded[name].height, decoded[name].gray) == (None, None)
 
 
+def written_by_the_jdk(spark, content: bytes, file_format: str, compression: str, progressive: bool) -> bytes:
+    io, imageio = spark._jvm.java.io, spark._jvm.javax.imageio
+    picture, written = imageio.ImageIO.read(io.ByteArrayInputStream(content)), io.ByteArrayOutputStream()
+    writer = imageio.ImageIO.getImageWritersByFormatName(file_format).next()
+    stream, options = imageio.stream.MemoryCacheImageOutputStream(written), writer.getDefaultWriteParam()
+    options.setCompressionMode(imageio.ImageWriteParam.MODE_EXPLICIT)
+    options.setCompressionType(compression)
+    options.setCompressionQuality(1.0)
+    if progressive:
+        options.setProgressiveMode(imageio.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(stream)
+    writer.write(None, imageio.IIOImage(picture, None, None), options)
+    stream.close()
+    return bytes(written.toByteArray())
+
+
+def test_other_compressions_survive_a_round_trip(spark, folder):
+    variants = [("gif", "LZW", False), ("tiff", "LZW", False), ("tiff", "PackBits", False)]
+    variants += [("jpeg", "JPEG", False), ("jpeg", "JPEG", True)]
+    contents = {str(variant): written_by_the_jdk(spark, png(RGB), *variant) for variant in variants}
+    for row in write_gray_rasters(files_frame(spark, contents), folder).collect():
+        error = np.abs(np.array(row.gray) - brute_force.gray_of(RGB).ravel()).mean()
+        assert error < (0.05 if row.format == "jpeg" else 1e-12), row.file_path
+
+
 def test_pictures_decoded_in_strips_are_the_same(all_files, rasters, folder):
     strips = write_gray_rasters(all_files, folder, max_pixels=25)
     assert strips.where("file_path = 'bmp'").count() == 5

@@ -68,7 +68,9 @@ def test_grown_trees_learn_an_interaction_and_nothing_from_held_out_labels():
     assert np.array_equal(shares, with_other_labels)
 
 
-def test_trees_that_cannot_split_vote_the_class_share():
+@pytest.mark.parametrize(("informative", "min_leaf"), [(0, 1), (1, 170)], ids=["constant features", "large leaves"])
+def test_trees_that_cannot_split_vote_the_class_share(informative, min_leaf):
     labels, held_out = (np.arange(400) % 4 == 1).astype(int), np.arange(400) >= 360
-    shares = trees.held_out_shares(np.zeros((400, 2), np.uint8), labels, held_out, 50, np.random.default_rng(0))
+    bins = (informative * labels[:, None]).astype(np.uint8)
+    shares = trees.held_out_shares(bins, labels, held_out, 50, np.random.default_rng(0), min_leaf)
     assert shares == pytest.approx(0.25, abs=0.02)

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's result, on the sample tables and on deliberately odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from grainline.queries import (
@@ -86,10 +88,23 @@ def odd_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.fixture(scope="module")
+def results(spark, request, small_tables, odd_tables):
+    """Start the queries of all selected tests a few at a time; one alone would leave most cores idle."""
+    folders = {"sample": small_tables, "odd": odd_tables}
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow(), run_sql(STATED_IN_SQL[query], folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATED_IN_SQL[query], data_dir)
+def test_query_matches_sql(request, results, query, tables):
+    actual, expected = results[request.node].result()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(actual, expected)

@@ -93,7 +93,7 @@ def test_a_replayed_batch_is_applied_once_but_another_stream_starts_afresh(spark
 def test_a_file_is_not_replaced_unless_allowed(spark, folder):
     files.write_json(spark, f"{folder}/a.json", 1)
     files.write_json(spark, f"{folder}/a.json", {"é": 2})
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(FileExistsError):
         files.write_json(spark, f"{folder}/a.json", 3, replace=False)
     with pytest.raises(IsADirectoryError):
         files.write_json(spark, folder, 4)

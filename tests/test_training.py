@@ -32,6 +32,14 @@ def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, fol
     assert_same_rows(reloaded.select(*columns), forests.classify(forest, unseen).select(*columns))
 
 
+def test_trees_stop_growing_with_the_data(spark, monkeypatch):
+    coin_tosses = made_up.separable_rows(spark, count=900).withColumn("label", (F.col("noise_1") > 0.5).cast("int"))
+    noisy = as_examples(coin_tosses, NOISY)
+    assert forests.fit_forest(noisy, 3).totalNumNodes > 100
+    monkeypatch.setattr(forests, "MAX_LEAVES", 8)
+    assert 3 < forests.fit_forest(noisy, 3).totalNumNodes < 3 * 2 * 8
+
+
 def test_metrics_cover_classes_that_occur_on_one_side_only(spark):
     pairs = [(0, 0), (0, 2), (0, 0), (1, 0), (1, None)]
     evaluation = evaluate(small_frame(spark, pairs, "label int, prediction int"))
