@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 
@@ -15,12 +17,12 @@ PREWITT_SMOOTHING = (1 / 3, 1 / 3, 1 / 3)
 GAUSSIAN_RADIUS = 4
 ENTROPY_RADIUS = 3
 # Pixels whose neighbourhoods fit the processor cache together.
-_ENTROPY_BLOCK = 4096
+_ENTROPY_BLOCK = 1 << 15
 
 
 def to_gray(samples: np.ndarray, max_sample: int, blend_alpha: bool = True) -> np.ndarray:
     """Gray values from 0 to 1 of samples whose last axis is gray, RGB or RGBA."""
-    values = np.moveaxis(samples, -1, 0) / max_sample
+    values = np.ascontiguousarray(np.moveaxis(samples, -1, 0)) / max_sample
     if len(values) == 1:
         return values[0]
     colours = values[:3] * values[3] + 1 - values[3] if len(values) == 4 and blend_alpha else values[:3]
@@ -42,7 +44,8 @@ def weigh(stack: np.ndarray, weights: Sequence[float], axis: int, border: str) -
     padded = np.pad(stack, margins, BORDERS[border]).swapaxes(0, axis)
     total = weights[0] * padded[: stack.shape[axis]]
     for start, weight in enumerate(weights[1:], 1):
-        total += weight * padded[start : start + stack.shape[axis]]
+        if weight:
+            total += weight * padded[start : start + stack.shape[axis]]
     return total.swapaxes(0, axis)
 
 
@@ -93,24 +96,24 @@ def hessian(stack: np.ndarray) -> np.ndarray:
 
 def entropy(levels: np.ndarray) -> np.ndarray:
     """Entropy, in bits, of the levels in a disk around each pixel, cut off at the border."""
-    reach = ENTROPY_RADIUS
-    padded = np.pad(levels.astype(np.int16), [(0, 0), (reach, reach), (reach, reach)], constant_values=-1)
-    shifted = np.lib.stride_tricks.sliding_window_view(padded, levels.shape[Y:], axis=(Y, X))
-    squares = np.arange(-reach, reach + 1) ** 2
-    disk = np.argwhere(squares[:, None] + squares <= reach**2)
-    near = np.stack([shifted[:, y, x] for y, x in disk]).reshape(len(disk), -1)
-    blocks = [near[:, start : start + _ENTROPY_BLOCK] for start in range(0, levels.size, _ENTROPY_BLOCK)]
-    return np.concatenate([_column_entropy(block.copy()) for block in blocks]).reshape(levels.shape)
-
-
-def _column_entropy(near: np.ndarray) -> np.ndarray:
-    """With c(k) of a column's n levels equal to its k-th, its entropy is log2(n^n / prod c(k)) / n."""
-    equals = np.zeros(near.shape, np.uint8)
-    for gap in range(1, len(near)):
-        same = (near[gap:] == near[:-gap]).view(np.uint8)
-        equals[gap:] += same
-        equals[:-gap] += same
-    inside = (near >= 0).view(np.uint8)
-    size = inside.sum(axis=0, dtype=np.uint8).astype(float)
-    product = (equals * inside + 1).prod(axis=0, dtype=float)
-    return np.maximum(np.log2(size) - np.log2(product) / size, 0)
+    reach, (_, height, width) = ENTROPY_RADIUS, levels.shape
+    # Laid end to end, with -1 between rows and pictures, a disk is the same offsets from every pixel.
+    spaced = np.pad(levels.astype(np.int16), [(0, 0), (0, reach), (0, reach)], constant_values=-1)
+    steps, stride = range(-reach, reach + 1), width + reach
+    disk = [(reach + dy) * stride + dx for dy in steps for dx in steps if dy * dy + dx * dx <= reach * reach]
+    line = np.pad(spaced.ravel(), reach * stride, constant_values=-1)
+    blocks = [line[start : start + _ENTROPY_BLOCK + disk[-1]] for start in range(0, spaced.size, _ENTROPY_BLOCK)]
+    return np.concatenate([_disk_entropy(block, disk) for block in blocks]).reshape(spaced.shape)[:, :height, :width]
+
+
+def _disk_entropy(line: np.ndarray, disk: list[int]) -> np.ndarray:
+    """With c(k) of a disk's n levels equal to its k-th, its entropy is log2(n) - log2(prod c(k)) / n."""
+    length, inside = len(line) - disk[-1], line >= 0
+    same_at = cache(lambda gap: ((line[: len(line) - gap] == line[gap:]) & inside[gap:]).view(np.uint8))
+    counts = list(np.ones((len(disk), length), np.uint8))
+    for (first, first_count), (second, second_count) in combinations(zip(sorted(disk), counts), 2):
+        same = same_at(second - first)[first : first + length]
+        first_count += same
+        second_count += same
+    size = np.maximum(sum(inside[offset : offset + length].view(np.uint8) for offset in disk), 1).astype(float)
+    return np.maximum(np.log2(size) - np.log2(np.prod(counts, axis=0, dtype=float)) / size, 0)

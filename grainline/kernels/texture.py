@@ -1,14 +1,25 @@
 """Co-occurrence texture and moments of the filter images of a stack of pictures."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from grainline.features import ANGLE_STEPS, MAX_LEVEL, PROPERTIES, Profile
+from grainline.features import ANGLE_STEPS, PROPERTIES, Profile
 from grainline.kernels import filters
 
 GRAY_IMAGES = ("orig", "raw", "gray")
-_GAPS = np.arange(MAX_LEVEL + 1)
+# From this many pairs per picture, filling the whole matrix is cheaper than sorting them.
+_DENSE_PAIRS = 1 << 14
+
+
+class Cells(NamedTuple):
+    """The non-empty cells of one half of each picture's co-occurrence matrix, picture by picture."""
+
+    picture: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    pairs: np.ndarray
 
 
 class FilterBank:
@@ -42,44 +53,55 @@ class FilterBank:
         return self.gray if name in GRAY_IMAGES else self._gabor[name]
 
 
-def level_pairs(levels: np.ndarray, dy: int, dx: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lower and the higher level of all pixel pairs one step apart, shaped (picture, pair)."""
+def count_cells(levels: np.ndarray, dy: int, dx: int) -> Cells:
+    """Count the pixel pairs one step apart, by picture and unordered pair of levels."""
     count, height, width = levels.shape
-    own = levels[:, : height - dy, max(-dx, 0) : width - max(dx, 0)]
-    neighbour = levels[:, dy:, max(dx, 0) : width - max(-dx, 0)]
-    own, neighbour = own.reshape(count, -1), neighbour.reshape(count, -1)
-    return np.minimum(own, neighbour).astype(np.int32), np.maximum(own, neighbour).astype(np.int32)
-
-
-def _properties(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The properties of each picture's symmetric co-occurrence matrix, without building it."""
-    count, pairs = low.shape
-    if pairs == 0:
+    own = levels[:, : height - dy, max(-dx, 0) : width - max(dx, 0)].reshape(count, -1)
+    neighbour = levels[:, dy:, max(dx, 0) : width - max(-dx, 0)].reshape(count, -1)
+    pictures = np.arange(count, dtype=np.int32 if count <= 1 << 15 else np.int64)[:, None]
+    codes = pictures << 16 | np.minimum(own, neighbour).astype(np.uint16) << 8 | np.maximum(own, neighbour)
+    if codes.shape[1] < _DENSE_PAIRS:
+        cells, pairs = _runs(np.sort(codes, axis=1).ravel())
+    else:
+        matrices = np.bincount(codes.ravel())
+        cells = np.flatnonzero(matrices > 0)
+        pairs = matrices[cells]
+    return Cells(cells >> 16, cells >> 8 & 255, cells & 255, pairs)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and how often each occurs."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    edges = np.flatnonzero(is_edge)
+    return ordered.take(edges[:-1]), edges[1:] - edges[:-1]
+
+
+def _properties(cells: Cells, count: int) -> np.ndarray:
+    """The properties of the symmetric matrices of ``count`` pictures, which all have as many pairs."""
+    if len(cells.pairs) == 0:
         return np.tile([float(name == "correlation") for name in PROPERTIES], (count, 1))
-    gap = high - low
-    by_gap = np.bincount((gap + np.arange(count)[:, None] * len(_GAPS)).ravel(), minlength=count * len(_GAPS))
-    by_gap = by_gap.reshape(count, -1)
-    contrast = by_gap @ _GAPS**2 / pairs
-    dissimilarity = by_gap @ _GAPS / pairs
-    homogeneity = (by_gap / (1 + _GAPS**2)).sum(axis=1) / pairs
-
-    # Sorting brings a cell's pairs together. Off the diagonal they are shared by two mirrored cells.
-    cells = np.sort(gap * len(_GAPS) + low, axis=1)
-    opens_cell = np.ones(cells.shape, bool)
-    opens_cell[:, 1:] = cells[:, 1:] != cells[:, :-1]
-    starts = np.flatnonzero(opens_cell)
-    squares = np.diff(starts, append=cells.size) ** 2 << (cells.ravel()[starts] <= MAX_LEVEL)
-    asm = np.add.reduceat(squares, np.searchsorted(starts, np.arange(count) * pairs)) / (2 * pairs**2)
-
-    # The levels' variance is a quarter of the contrast plus a quarter of the pair sums' variance.
-    spread = (low + high).var(axis=1) + contrast
+    firsts = cells.picture.searchsorted(np.arange(count, dtype=cells.picture.dtype))
+    pairs, total = cells.pairs.astype(float), cells.pairs.sum() // count
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values * pairs, firsts) / total
+
+    gap, level_sum = (cells.high - cells.low).astype(float), (cells.high + cells.low).astype(float)
+    square = gap * gap
+    contrast = mean(square)
+    # Off the diagonal, the pairs are shared by two mirrored cells.
+    asm = mean(cells.pairs << (gap == 0)) / (2 * total)
+    # The levels' variance is a quarter of the contrast plus a quarter of the variance of the pairs' sums.
+    level_sum -= mean(level_sum).repeat(np.diff(firsts, append=len(pairs)))
+    spread = mean(level_sum * level_sum) + contrast
     correlation = 1 - 2 * contrast / np.where(spread > 0, spread, 1)
-    return np.stack([contrast, dissimilarity, homogeneity, asm, np.sqrt(asm), correlation], axis=1)
+    return np.array([contrast, mean(gap), mean(1 / (1 + square)), asm, np.sqrt(asm), correlation]).T
 
 
 def texture(levels: np.ndarray) -> np.ndarray:
     """Every property at every angle, shaped (picture, 24)."""
-    by_angle = [_properties(*level_pairs(levels, dy, dx)) for dy, dx in ANGLE_STEPS.values()]
+    by_angle = [_properties(count_cells(levels, dy, dx), len(levels)) for dy, dx in ANGLE_STEPS.values()]
     return np.stack(by_angle, axis=2).reshape(len(levels), -1)
 
 

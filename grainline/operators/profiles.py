@@ -60,7 +60,7 @@ def measured_files(
     carried = [column for column in image_files.columns if column != "file_bytes"]
     accepted, whole = F.col("reason").isNull(), F.col("strip_rows") == F.col("height")
     decoded = (
-        decode_first_strip(spread(image_files, key), max_pixels)
+        decode_first_strip(spread(image_files, key), max_pixels, packed=True)
         .withColumn("reason", rejection(profile.min_side))
         .withColumn("samples", F.when(accepted & whole, F.col("samples")))
         .withColumn("file_bytes", F.when(accepted & ~whole, F.col("file_bytes")))

@@ -70,7 +70,7 @@ def outcomes_by_caller(requests: DataFrame) -> DataFrame:
     parsed = parse_bodies(spread(distinct_requests(requests, "caller", "received_at"), "request_id"))
     outcome = F.coalesce(F.nullif("status", F.lit(OK)), rejection(SILVER.min_side), F.lit(OK))
     counts = (
-        decode_first_strip(parsed)
+        decode_first_strip(parsed, packed=True)
         .groupBy(F.coalesce("caller", F.lit("unknown")).alias("caller"), outcome.alias("outcome"))
         .agg(
             F.count("*").alias("num_requests"),

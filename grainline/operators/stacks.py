@@ -18,7 +18,14 @@ from grainline.kernels.arrays import column_of
 from grainline.kernels.filters import to_gray
 
 # Large enough to spread numpy's cost per call, small enough to stay near the processor's cache.
-STACK_PIXELS = 1 << 16
+STACK_PIXELS = 1 << 15
+
+
+def _as_numbers(samples: pa.Scalar, max_sample: int) -> np.ndarray:
+    """Samples given as a list of integers, or packed into one or two bytes each."""
+    if isinstance(samples, pa.ListScalar):
+        return samples.values.to_numpy()
+    return np.frombuffer(samples.as_buffer(), "u1" if max_sample <= 255 else ">u2")
 
 
 def _gray_stacks(batch: pa.RecordBatch, blend_alpha: bool) -> Iterator[tuple[list[int], np.ndarray]]:
@@ -28,7 +35,7 @@ def _gray_stacks(batch: pa.RecordBatch, blend_alpha: bool) -> Iterator[tuple[lis
     by_size = defaultdict(list)
     for row, (height, width, channels, max_sample) in enumerate(layouts):
         if samples[row].is_valid:
-            stored = samples[row].values.to_numpy().reshape(height, width, channels)
+            stored = _as_numbers(samples[row], max_sample).reshape(height, width, channels)
             by_size[height, width].append((row, stored, max_sample))
     for (height, width), pictures in by_size.items():
         step = max(1, STACK_PIXELS // (height * width))

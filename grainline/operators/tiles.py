@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from grainline.features import ANGLE_STEPS, MAX_LEVEL, PROPERTIES, Profile
+from grainline.features import ANGLE_STEPS, PROPERTIES, Profile
 from grainline.functions.numbers import none_null, pooled_moments
 from grainline.functions.vectors import text_array
 from grainline.kernels import filters
-from grainline.kernels.texture import FilterBank, level_pairs
+from grainline.kernels.texture import FilterBank, count_cells
 from grainline.operators.cooccurrence import texture_properties
 from grainline.operators.partitioning import cluster_by
 
@@ -104,9 +104,8 @@ class _Tile:
             levels = self.bank.levels(self.bank.image(name), self.ranges[name])
             for angle, (dy, dx) in ANGLE_STEPS.items():
                 columns = slice(max(self.left + min(dx, 0), 0), self.right + max(dx, 0))
-                low, high = level_pairs(levels[:, self.top : self.bottom + dy, columns], dy, dx)
-                codes, pairs = np.unique(low.astype(np.int32) * (MAX_LEVEL + 1) + high, return_counts=True)
-                yield name, angle, *np.divmod(codes, MAX_LEVEL + 1), pairs
+                cells = count_cells(levels[:, self.top : self.bottom + dy, columns], dy, dx)
+                yield name, angle, cells.low, cells.high, cells.pairs
 
 
 def _map_tiles(

@@ -76,16 +76,16 @@ cells AS (
     FROM feature_source
 ),
 gaps AS (
-    SELECT field_name, count(*) - count(value) AS num_null, count(*) FILTER (isnan(value)) AS num_nan
-    FROM cells GROUP BY ALL
+    SELECT s.field_name, actual_type, count(c.field_name) - count(value) AS num_null,
+           count(*) FILTER (isnan(value)) AS num_nan
+    FROM source_columns s LEFT JOIN cells c ON c.field_name = s.field_name GROUP BY ALL
 )
 SELECT feature_set, set_version, field_name, field_type AS declared_type, actual_type,
        CASE WHEN actual_type IS NULL THEN 'missing' WHEN field_type IS NULL THEN 'extra'
             WHEN actual_type = field_type THEN 'ok' ELSE 'wrong_type' END AS finding,
        num_null, num_nan
 FROM feature_specs
-FULL JOIN (FROM versions, (FROM source_columns JOIN gaps USING (field_name)))
-USING (feature_set, set_version, field_name)
+FULL JOIN (FROM versions, gaps) USING (feature_set, set_version, field_name)
 """
 
 KEY_VIOLATIONS = """

@@ -55,10 +55,12 @@ SELECT image_id, record_id, model_version, prediction, probability FROM newest
 
 MODEL_COMPARISONS = f"""{_WITH_SILVER_VERDICTS},
 pairs AS (
-    SELECT o.model_version AS old_version, n.model_version AS new_version, o.prediction = n.prediction AS agree,
+    SELECT a.model_version AS old_version, b.model_version AS new_version, o.prediction = n.prediction AS agree,
            o.prediction = o.label AND agree IS NOT NULL AS old_right,
            n.prediction = n.label AND agree IS NOT NULL AS new_right
-    FROM verdicts o JOIN verdicts n ON o.row_no = n.row_no AND o.model_version < n.model_version
+    FROM models a JOIN models b ON a.model_version < b.model_version
+    LEFT JOIN verdicts o ON o.model_version = a.model_version
+    LEFT JOIN verdicts n ON n.model_version = b.model_version AND n.row_no = o.row_no
 )
 SELECT old_version, new_version, count(agree) AS num_rows, count(*) FILTER (agree) AS num_agree,
        count(*) FILTER (new_right AND NOT old_right) AS num_fixed,

@@ -20,51 +20,56 @@ MAX_ROW_PIXELS = 1 << 22
 # Tasks that share the strips of one file. Each of them needs a copy of its bytes.
 READERS_PER_FILE = 4
 
-_FUNCTION = "grainline_decode_picture"
+_FUNCTIONS = {False: "grainline_decode", True: "grainline_decode_packed"}
 _RESULT = (
     "format string, height int, width int, strip_rows int, channels int, max_sample int, "
-    "samples array<int>, decode_ms double"
+    "samples {}, decode_ms double"
 )
 _prepared_sessions: set[str] = set()
 
 
 @cache
 def _compiled(context: SparkContext) -> tuple[object, bytes]:
-    """The decoder, and a jar of its classes for the executors."""
+    """The decoder's constructor, and a jar of its classes for the executors."""
     compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook((files(__package__) / "PictureDecoder.java").read_text())
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in sorted(compiler.getBytecodes().items()):
             archive.writestr(zipfile.ZipInfo(name.replace(".", "/") + ".class"), bytes(code))
-    return compiler.getClassLoader().loadClass("grainline.PictureDecoder").newInstance(), jar.getvalue()
+    return compiler.getClassLoader().loadClass("grainline.PictureDecoder").getConstructors()[0], jar.getvalue()
 
 
 def _prepare(spark: SparkSession) -> None:
     session = spark._jsparkSession
     if session.sessionUUID() not in _prepared_sessions:
-        decoder, jar = _compiled(spark.sparkContext)
+        constructor, jar = _compiled(spark.sparkContext)
         session.addArtifact(jar, f"grainline-decoder-{hashlib.sha256(jar).hexdigest()[:12]}.jar")
-        result = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(_RESULT)
-        session.udf().register(_FUNCTION, decoder, result)
+        for packed, name in _FUNCTIONS.items():
+            arguments = spark.sparkContext._gateway.new_array(spark._jvm.Object, 1)
+            arguments[0] = packed
+            fields = _RESULT.format("binary" if packed else "array<int>")
+            result = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(fields)
+            session.udf().register(name, constructor.newInstance(arguments), result)
         _prepared_sessions.add(session.sessionUUID())
 
 
-def _with_strip(rows: DataFrame, top: Column, max_pixels: int) -> DataFrame:
+def _with_strip(rows: DataFrame, top: Column, max_pixels: int, packed: bool) -> DataFrame:
     _prepare(rows.sparkSession)
-    strip = F.call_udf(_FUNCTION, F.col("file_bytes"), top, F.lit(max_pixels))
+    strip = F.call_udf(_FUNCTIONS[packed], F.col("file_bytes"), top, F.lit(max_pixels))
     # As a generator the call is made once per row; a projection would be copied into later filters.
     return rows.select("*", F.inline(F.array(strip)))
 
 
-def decode_first_strip(image_files: DataFrame, max_pixels: int = MAX_ROW_PIXELS) -> DataFrame:
+def decode_first_strip(image_files: DataFrame, max_pixels: int = MAX_ROW_PIXELS, *, packed: bool = False) -> DataFrame:
     """Decode ``file_bytes`` as PNG, JPEG, BMP, TIFF or GIF, whichever the bytes say.
 
     Adds ``format``, ``height``, ``width``, ``channels``, ``max_sample``, ``decode_ms`` and the
     ``samples`` of the top ``strip_rows`` rows, which are all rows unless the picture has more than
     ``max_pixels``. All are null for a file that can't be read. Of several pages the first is taken.
+    Samples that are ``packed`` into bytes are of no use to SQL, but much cheaper to make and to pass on.
     """
-    return _with_strip(image_files, F.lit(0), max_pixels)
+    return _with_strip(image_files, F.lit(0), max_pixels, packed)
 
 
 def decode_strips(image_files: DataFrame, key: str, max_pixels: int = MAX_ROW_PIXELS) -> DataFrame:
@@ -81,4 +86,4 @@ def decode_strips(image_files: DataFrame, key: str, max_pixels: int = MAX_ROW_PI
         .withColumn("top", F.explode(F.sequence(top, height - 1, strip_rows * READERS_PER_FILE)))
         .drop("height", "strip_rows")
     )
-    return _with_strip(wanted, top, max_pixels).drop("file_bytes")
+    return _with_strip(wanted, top, max_pixels, packed=False).drop("file_bytes")

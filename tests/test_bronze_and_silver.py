@@ -63,12 +63,13 @@ def test_extraction_ignores_the_format_quarantines_the_rest_and_replaces_its_out
     silver.extract_features(spark, delivered(spark, ("old/no/gone.png", FIRST), ("old/no/bad.png", b"")), folder)
     colour = noise(8, 6, 3)
     usable = [("d/yes/a.jpg", png(colour)), ("d/yes/a.png", bmp(colour)), ("d/yes/b.bmp", tiff(colour))]
+    usable += [("d/yes/deep.png", png(colour.astype("uint16") * 256 + 7))]
     unusable = [("d/yes/c.png", THIN), ("d/yes/d.png", b"?")]
     metrics = silver.extract_features(spark, delivered(spark, *usable, *unusable), folder)
 
     rows = open_table(spark, silver.features_path(folder))
     assert rows.columns == ["file_path", "image_id", "label", *SILVER_FEATURES]
-    assert sorted(row.image_id for row in rows.collect()) == ["a", "a", "b"]
+    assert sorted(row.image_id for row in rows.collect()) == ["a", "a", "b", "deep"]
     assert len({row[3:] for row in rows.collect()}) == 1
     quarantine = open_table(spark, silver.quarantine_path(folder)).select("image_id", "reason")
     assert dict(quarantine.collect()) == {"c": "too_small", "d": "undecodable"}

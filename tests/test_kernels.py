@@ -32,6 +32,11 @@ def test_serving_features_equal_brute_force(samples):
     assert measured(samples, SERVING) == pytest.approx(brute_force.serving_features(samples), rel=1e-9, abs=1e-9)
 
 
+def test_a_picture_of_several_blocks_equals_brute_force():
+    samples = noise(190, 200) // 40
+    assert measured(samples, SILVER) == pytest.approx(brute_force.silver_features(samples), rel=1e-9, abs=1e-9)
+
+
 def test_texture_of_haralicks_example():
     levels = np.array([[[0, 0, 1, 1], [0, 0, 1, 1], [0, 2, 2, 2], [2, 2, 3, 3]]], np.uint8)
     at_0_degrees = texture.texture(levels).reshape(6, 4)[:, 0]
