@@ -26,8 +26,9 @@ from grainline.plans.training import DEFAULT_SET_VERSION
 from grainline.sources.image_folders import open_image_files
 from grainline.sources.versioned import open_table, publish
 from grainline.streaming.batches import arriving
-from grainline.streaming.feature_store import label_continuously, materialize_continuously
+from grainline.streaming.feature_store import materialize_continuously
 from grainline.streaming.images import arriving_in_folders, extract_continuously, ingest_continuously
+from grainline.streaming.labelled import label_continuously
 from grainline.streaming.requests import score_across_rollovers, score_continuously
 from grainline.streaming.traffic import summarise_hourly
 

@@ -19,10 +19,14 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _underfills_cluster(rows: DataFrame) -> bool:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources that the rows come from, as known without running anything."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size < cores(rows) * BYTES_PER_CORE
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def _underfills_cluster(rows: DataFrame) -> bool:
+    return input_bytes(rows) < cores(rows) * BYTES_PER_CORE
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

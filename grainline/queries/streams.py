@@ -13,7 +13,7 @@ from grainline.queries.feature_store import FEATURE_SET, SET_VERSION
 from grainline.sources.files import scratch_folder
 from grainline.sources.tables import read_table, table_path
 from grainline.sources.versioned import open_table
-from grainline.streaming import feature_store, images, requests, traffic
+from grainline.streaming import feature_store, images, labelled, requests, traffic
 from grainline.streaming.batches import arriving
 
 
@@ -71,9 +71,10 @@ def stream_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each image's latest features and current label from two streams, as a fresh training table."""
     output, checkpoint = _output_and_checkpoint(spark, "labelled-features")
     source, readings = _stream(spark, data_dir, "feature_source"), _stream(spark, data_dir, "image_labels")
-    feature_store.label_continuously(source, readings, output, checkpoint).awaitTermination()
+    labelled.label_continuously(source, readings, output, checkpoint).awaitTermination()
     features = F.when(F.col("record_id").isNotNull(), vector_of(STORE_FEATURES)).alias("features")
-    return open_table(spark, output).select("image_id", "label_id", "label", "record_id", "event_ts", features)
+    table = labelled.read_labelled(spark, output)
+    return table.select("image_id", "label_id", "label", "record_id", "event_ts", features)
 
 
 def stream_endpoint_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

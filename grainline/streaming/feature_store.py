@@ -1,23 +1,18 @@
-"""Streams of feature records and readings."""
+"""The stream of feature records into the offline store."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from grainline.features import STORE_FEATURES
-from grainline.functions.vectors import vector_of, with_named_features
 from grainline.operators.joins import absent_from
 from grainline.operators.partitioning import for_partitioned_write
-from grainline.operators.records import current_records, feature_records, keyed, unkeyed
+from grainline.operators.records import current_records, unkeyed
 from grainline.plans.feature_store import store_rows, version_table
-from grainline.sources import files
 from grainline.sources.versioned import Batch, VersionedTable
 from grainline.streaming.batches import start, touched
 
-DEFAULT_BUCKETS = 16
-
 
 def materialize_continuously(
     source: DataFrame,
@@ -42,54 +37,3 @@ def materialize_continuously(
         table.replace_partitions(for_partitioned_write(merged, "window_day", "record_id"), days, batch)
 
     return start(source, checkpoint, apply, interval)
-
-
-def _newest_of_both(rows: DataFrame) -> DataFrame:
-    """Per image, its latest record and its latest reading, from rows that hold either or both."""
-
-    def newest(time: str, number: str, value: str) -> Column:
-        return F.max_by(F.struct(number, time, value), F.when(F.col(number).isNotNull(), F.struct(time, number)))
-
-    reading = newest("labeled_at", "label_id", "label").alias("reading")
-    record = newest("event_ts", "record_id", "features").alias("record")
-    return rows.groupBy("image_id", "bucket").agg(reading, record).select("image_id", "bucket", "reading.*", "record.*")
-
-
-def _fix_bucket_count(spark: SparkSession, output: str, num_buckets: int) -> None:
-    """Record the number of buckets with the table. With another, an image would get a second row."""
-    path = f"{output}/_buckets.json"
-    if not files.exists(spark, path):
-        files.write_json(spark, path, num_buckets)
-    if (recorded := files.read_json(spark, path)) != num_buckets:
-        raise ValueError(f"the table at {output} has {recorded} buckets, not {num_buckets}")
-
-
-def label_continuously(
-    source: DataFrame,
-    readings: DataFrame,
-    output: str,
-    checkpoint: str,
-    features: Sequence[str] = STORE_FEATURES,
-    num_buckets: int = DEFAULT_BUCKETS,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep one row per image with its latest features and current label, whichever side comes first.
-
-    The table is divided into ``num_buckets`` by image id, a number that must stay the same for its life.
-    A micro-batch rewrites only the buckets it touches.
-    """
-    _fix_bucket_count(source.sparkSession, output, num_buckets)
-    decided = readings.where(F.col("label").isNotNull()).select("image_id", "label_id", "labeled_at", "label")
-    changes = keyed(feature_records(source, features)).unionByName(decided, allowMissingColumns=True)
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        table = VersionedTable(rows.sparkSession, output, partition_by="bucket")
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("image_id"), F.lit(num_buckets)))
-        buckets = touched(rows, "bucket")
-        if table.exists():
-            stored = table.read(buckets).withColumn("features", vector_of(features))
-            rows = rows.union(stored.select(*rows.columns))
-        merged = for_partitioned_write(_newest_of_both(rows), "bucket", "image_id")
-        table.replace_partitions(with_named_features(merged, features), buckets, batch)
-
-    return start(changes, checkpoint, apply, interval)

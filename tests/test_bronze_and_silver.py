@@ -63,7 +63,7 @@ def test_extraction_ignores_the_format_quarantines_the_rest_and_replaces_its_out
     silver.extract_features(spark, delivered(spark, ("old/no/gone.png", FIRST), ("old/no/bad.png", b"")), folder)
     colour = noise(8, 6, 3)
     usable = [("d/yes/a.jpg", png(colour)), ("d/yes/a.png", bmp(colour)), ("d/yes/b.bmp", tiff(colour))]
-    usable += [("d/yes/deep.png", png(colour.astype("uint16") * 256 + 7))]
+    usable += [("d/yes/deep.png", png(colour.astype("uint16") * 200))]
     unusable = [("d/yes/c.png", THIN), ("d/yes/d.png", b"?")]
     metrics = silver.extract_features(spark, delivered(spark, *usable, *unusable), folder)
 

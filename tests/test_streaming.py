@@ -12,7 +12,7 @@ from grainline.queries import feature_store_sql, images_sql, streams_sql
 from grainline.queries.images import extract_silver_features
 from grainline.queries.streams import stream_extract_features, stream_ingest_images
 from grainline.sources.versioned import open_table
-from grainline.streaming import feature_store, images, requests, traffic
+from grainline.streaming import feature_store, images, labelled, requests, traffic
 from grainline.streaming.batches import arriving
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows, run_sql
@@ -69,18 +69,35 @@ def test_the_store_keeps_the_last_correction_whenever_it_came(spark, folder, run
     assert quarantined == sorted({row[0] for row in ODD["feature_source"] if None in row[1:3]})
 
 
-def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_waves):
+@pytest.mark.parametrize("stop", ["current/_commits", "pending/_commits"])
+def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_waves, monkeypatch, stop):
+    if stop.startswith("pending"):
+        monkeypatch.setattr(labelled, "SMALL_TABLE_BYTES", 0)
     records, readings = overlapping("feature_source"), ODD["image_labels"]
     waves = {
         "feature_source": ([*records[0], record(100, "first", at(0))], [*records[1], record(101, "last", at(0))]),
         "image_labels": ([*readings[30:], (100, "last", 1, at(0))], [*readings[:30], (101, "first", 0, at(0))]),
     }
-    run_in_waves(feature_store.label_continuously, waves, "out/_commits")
+    run_in_waves(labelled.label_continuously, waves, stop)
     features = F.when(F.col("record_id").isNotNull(), vector_of(STORE_FEATURES)).alias("features")
-    kept = open_table(spark, f"{folder}/out").select("image_id", "label_id", "label", "record_id", "event_ts", features)
+    table = labelled.read_labelled(spark, f"{folder}/out")
+    kept = table.select("image_id", "label_id", "label", "record_id", "event_ts", features)
     assert_same_rows(kept, run_sql(streams_sql.LATEST_FEATURES_AND_LABELS, f"{folder}/all"))
 
 
+def test_pending_changes_are_merged_once_they_are_worth_it(spark, folder, monkeypatch):
+    monkeypatch.setattr(labelled, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(labelled, "PENDING_SHARE", 0.001)
+    for number in range(3):
+        made_up.write(f"{folder}/feature_source", "feature_source", [record(number, "aba"[number], at(0))], str(number))
+    made_up.write(f"{folder}/image_labels", "image_labels", [(1, "b", 1, at(0))])
+    streams = [arriving(spark, f"{folder}/{name}", name, 1) for name in ("feature_source", "image_labels")]
+    labelled.label_continuously(*streams, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    current = open_table(spark, f"{folder}/out/current").select("image_id", "record_id", "label")
+    assert sorted(current.collect()) == [("a", 2, None), ("b", 1, 1)]
+    assert open_table(spark, f"{folder}/out/pending").isEmpty()
+
+
 def test_the_first_file_to_arrive_is_stored(spark, folder, run_in_waves):
     waves = (
         [image_file("d/yes/a.png", b"first", 9)],
