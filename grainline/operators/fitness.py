@@ -15,14 +15,7 @@ from grainline.functions.numbers import finite
 from grainline.functions.vectors import array_sql, subvector
 from grainline.kernels.arrays import matrix_of
 from grainline.kernels.trees import held_out_shares, quantile_bins
-from grainline.operators.forests import (
-    CROSS_VALIDATION_TREES,
-    NUM_BINS,
-    classify,
-    fit_forest,
-    min_leaf_rows,
-    without_gaps,
-)
+from grainline.operators.forests import CROSS_VALIDATION_TREES, NUM_BINS, fit_forest, min_leaf_rows, without_gaps
 from grainline.operators.masks import Mask
 from grainline.operators.partitioning import checkpointed, collect_at_most, concurrently, cores
 from grainline.operators.splits import MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
@@ -165,7 +158,7 @@ class ForestFitness:
     def _spread_rows(self, number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
         rows, held_out = self.rows.withColumn("features", subvector(mask)), F.col("fold") == fold
         forest = fit_forest(rows.where(~held_out), self.num_trees, self.seed)
-        predicted = classify(forest, rows.where(held_out))
+        predicted = forest.classify(rows.where(held_out))
         return number, fold, *predicted.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
 
 

@@ -6,6 +6,9 @@ from the data that could leak between folds.
 """
 
 import math
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
+from grainline.operators.partitioning import cached, concurrently
 from grainline.operators.splits import SEED
 from grainline.sources.files import scratch_folder
 
@@ -26,6 +30,10 @@ NUM_BINS = 32
 MAX_LEAVES = 4096
 GAP_VALUE = -1e300
 
+NUM_GROVES = 4
+TINY_VALUES = 20_000
+VALUES_PER_PARTITION = 2_000_000
+
 
 def without_gaps() -> Column:
     return F.transform("features", lambda value: F.coalesce(finite(value.cast("double")), F.lit(GAP_VALUE)))
@@ -35,70 +43,97 @@ def min_leaf_rows(num_rows: int) -> int:
     return math.ceil(num_rows / MAX_LEAVES)
 
 
-def _training_partitions(num_values: int) -> int:
-    """Every partition builds histograms for all open nodes, so past the first few they should be large."""
-    return max(min(4, math.ceil(num_values / 50_000)), math.ceil(num_values / 4_000_000))
+def with_verdict(rows: DataFrame, share: Column) -> DataFrame:
+    """Add the more probable class as ``prediction`` (0 on a tie) and its ``probability``."""
+    return rows.withColumns({"prediction": (share > 0.5).cast("int"), "probability": F.greatest(share, 1 - share)})
 
 
-def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED) -> RandomForestClassificationModel:
-    """Grow Gini trees on bootstrap samples, trying the square root of the features at each split.
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest, made up of smaller ones, its groves, whose trees all have an equal vote."""
+
+    groves: list[RandomForestClassificationModel]
+
+    def classify(self, examples: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``probability`` to every example, complete or not."""
+        voted = examples.withColumns({"inputs": array_to_vector(without_gaps()), "votes": F.lit(0.0)})
+        for grove in self.groves:
+            votes = F.col("votes") + vector_to_array(F.col("grove_votes"))[1]
+            voted = grove.transform(voted).withColumn("votes", votes).drop("grove_votes")
+        num_trees = sum(grove.getNumTrees for grove in self.groves)
+        return with_verdict(voted, F.col("votes") / num_trees).drop("inputs", "votes")
+
+    def importances(self) -> list[float]:
+        """Each feature's share of a tree's decrease in Gini impurity, averaged over the trees."""
+        weights = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        return (weights / (weights.sum() or 1)).tolist()
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """The forest as a table of nodes, the form in which models are stored and served."""
+        first_trees = accumulate((grove.getNumTrees for grove in self.groves), initial=0)
+        exports = [partial(_grove_nodes, spark, *grove) for grove in zip(self.groves, first_trees)]
+        return reduce(DataFrame.union, concurrently(spark, exports))
+
+
+def _grove_nodes(spark: SparkSession, grove: RandomForestClassificationModel, first_tree: int) -> DataFrame:
+    folder = scratch_folder(spark, "grove")
+    grove.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*", "nodeData.leftChild < 0 AS leaf")
+    return saved.selectExpr(
+        f"treeID + {first_tree} AS tree_no",
+        "id AS node_no",
+        "if(leaf, NULL, split.featureIndex) AS feature_no",
+        "if(leaf, NULL, split.leftCategoriesOrThreshold[0]) AS threshold",
+        "if(leaf, NULL, leftChild) AS low_node",
+        "if(leaf, NULL, rightChild) AS high_node",
+        # A tree whose sample happened to be empty gives no vote, as in MLlib.
+        "if(leaf, coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D), NULL) AS leaf_share",
+    )
 
-    MLlib draws its samples by position. Rows are therefore laid out by their content first, which
-    makes the forest independent of how they were stored and of tasks being retried.
-    """
-    num_rows, num_features = examples.agg(F.count("*"), F.max(F.size("features"))).first()
-    if num_rows == 0:
-        raise ValueError("there are no rows to train on")
-    laid_out = (
+
+def _laid_out(examples: DataFrame, num_partitions: int) -> DataFrame:
+    """MLlib draws its samples by position, so the rows are put in an order that only their content decides."""
+    return (
         examples.select("label", without_gaps().alias("values"))
         .withColumn("place", F.xxhash64("label", "values"))
-        .repartition(_training_partitions(num_rows * num_features), "place")
+        .repartition(num_partitions, "place")
         .sortWithinPartitions("place")
         .select(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             array_to_vector(F.col("values")).alias("inputs"),
         )
     )
-    forest = RandomForestClassifier(
-        featuresCol="inputs",
-        probabilityCol="shares",
-        rawPredictionCol="",
-        predictionCol="",
-        numTrees=num_trees,
-        maxDepth=MAX_DEPTH,
-        maxBins=NUM_BINS,
-        minInstancesPerNode=min_leaf_rows(num_rows),
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return forest.fit(laid_out)
-
 
-def with_verdict(rows: DataFrame, share: Column) -> DataFrame:
-    """Add the more probable class as ``prediction`` (0 on a tie) and its ``probability``."""
-    return rows.withColumns({"prediction": (share > 0.5).cast("int"), "probability": F.greatest(share, 1 - share)})
 
+def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED) -> Forest:
+    """Grow Gini trees on bootstrap samples, trying the square root of the features at each split.
 
-def classify(forest: RandomForestClassificationModel, examples: DataFrame) -> DataFrame:
-    """Add ``prediction`` and ``probability`` to every example, complete or not."""
-    voted = forest.transform(examples.withColumn("inputs", array_to_vector(without_gaps())))
-    return with_verdict(voted, vector_to_array(F.col("shares"))[1]).drop("inputs", "shares")
-
-
-def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
-    """The forest as a table of nodes, the form in which models are stored and served."""
-    folder = scratch_folder(spark, "forest")
-    forest.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    inner, weights = F.col("leftChild") >= 0, F.col("impurityStats")
-    return saved.select(
-        F.col("treeID").alias("tree_no"),
-        F.col("id").alias("node_no"),
-        F.when(inner, F.col("split.featureIndex")).alias("feature_no"),
-        F.when(inner, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(inner, F.col("leftChild")).alias("low_node"),
-        F.when(inner, F.col("rightChild")).alias("high_node"),
-        F.when(~inner, F.coalesce(F.try_divide(weights[1], weights[0] + weights[1]), F.lit(0.5))).alias("leaf_share"),
-    )
+    The result depends only on the rows and the seed, not on how they are stored or on retried tasks.
+    """
+    num_rows, num_values = examples.agg(F.count("*"), F.sum(F.size("features"))).first()
+    if num_rows == 0:
+        raise ValueError("there are no rows to train on")
+    # Each partition builds histograms for all open nodes, so more partitions mean more work in total.
+    # They are kept large, and the cores are filled by fitting several groves at once.
+    is_tiny = num_values < TINY_VALUES
+    num_partitions = 1 if is_tiny else max(2, math.ceil(num_values / VALUES_PER_PARTITION))
+    num_groves = 1 if is_tiny else min(NUM_GROVES, num_trees)
+
+    def fit_grove(rows: DataFrame, number: int) -> RandomForestClassificationModel:
+        return RandomForestClassifier(
+            featuresCol="inputs",
+            rawPredictionCol="grove_votes",
+            probabilityCol="",
+            predictionCol="",
+            numTrees=len(range(number, num_trees, num_groves)),
+            maxDepth=MAX_DEPTH,
+            maxBins=NUM_BINS,
+            minInstancesPerNode=min_leaf_rows(num_rows),
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed + (number << 32),
+        ).fit(rows)
+
+    with cached(_laid_out(examples, num_partitions)) as rows:
+        return Forest(concurrently(examples.sparkSession, [partial(fit_grove, rows, n) for n in range(num_groves)]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grainline.functions.numbers import ratio
 from grainline.functions.vectors import subvector
 from grainline.operators.fitness import BayesFitness, Fitness, ForestFitness
-from grainline.operators.forests import classify, fit_forest
+from grainline.operators.forests import fit_forest
 from grainline.operators.genetic import Breeding, Generation, evolve, random_population
 from grainline.operators.masks import Mask, selected_names
 from grainline.operators.partitioning import checkpointed, concurrently
@@ -61,7 +61,7 @@ def validation_split(train_examples: DataFrame, seed: int = SEED) -> Split:
 def _validate(split: Split, names: Sequence[str], chosen: list[str], num_trees: int, seed: int) -> Validated:
     narrowed = replace(split, rows=split.rows.withColumn("features", subvector(map(names.index, chosen))))
     forest = fit_forest(narrowed.kept, num_trees, seed)
-    predictions = checkpointed(classify(forest, narrowed.held).drop("features"), "validation")
+    predictions = checkpointed(forest.classify(narrowed.held).drop("features"), "validation")
     accuracy = ratio(F.count_if(F.col("prediction") == F.col("label")), F.count("*"))
     return Validated(chosen, predictions, predictions.agg(accuracy).first()[0])
 

@@ -74,7 +74,7 @@ def test_extraction_ignores_the_format_quarantines_the_rest_and_replaces_its_out
     quarantine = open_table(spark, silver.quarantine_path(folder)).select("image_id", "reason")
     assert dict(quarantine.collect()) == {"c": "too_small", "d": "undecodable"}
     assert files.read_json(spark, f"{folder}/metrics.json") == metrics
-    assert (metrics["num_images"], metrics["num_features"]) == (3, 168)
+    assert (metrics["num_images"], metrics["num_features"]) == (len(usable), 168)
 
 
 def test_upsert_replaces_all_rows_of_an_id_and_survives_a_stop(spark, folder, stop_before):

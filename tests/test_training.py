@@ -22,22 +22,23 @@ from tests.comparison import assert_same_rows
 NOISY = ["noise_0", "gappy", "constant"]
 
 
-def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, folder):
+def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, folder, monkeypatch):
+    monkeypatch.setattr(forests, "TINY_VALUES", 0)
     train, unseen = (as_examples(made_up.separable_rows(spark, seed=seed), NOISY) for seed in (0, 1))
     forest = forests.fit_forest(train, 9)
     shuffled = forests.fit_forest(train.repartition(7).sortWithinPartitions(F.desc("image_id")), 9)
-    save_model(folder, forests.forest_nodes(spark, shuffled), NOISY, "1")
+    save_model(folder, shuffled.nodes(spark), NOISY, "1")
     reloaded = Predictor(load_model_folder(spark, folder)).predict(unseen, forests.without_gaps())
     columns = ("image_id", "prediction", "probability")
-    assert_same_rows(reloaded.select(*columns), forests.classify(forest, unseen).select(*columns))
+    assert_same_rows(reloaded.select(*columns), forest.classify(unseen).select(*columns))
 
 
 def test_trees_stop_growing_with_the_data(spark, monkeypatch):
     coin_tosses = made_up.separable_rows(spark, count=900).withColumn("label", (F.col("noise_1") > 0.5).cast("int"))
     noisy = as_examples(coin_tosses, NOISY)
-    assert forests.fit_forest(noisy, 3).totalNumNodes > 100
+    assert forests.fit_forest(noisy, 3).nodes(spark).count() > 100
     monkeypatch.setattr(forests, "MAX_LEAVES", 8)
-    assert 3 < forests.fit_forest(noisy, 3).totalNumNodes < 3 * 2 * 8
+    assert 3 < forests.fit_forest(noisy, 3).nodes(spark).count() < 3 * 2 * 8
 
 
 def test_metrics_cover_classes_that_occur_on_one_side_only(spark):
