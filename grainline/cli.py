@@ -33,15 +33,19 @@ from grainline.streaming.requests import score_across_rollovers, score_continuou
 from grainline.streaming.traffic import summarise_hourly
 
 
+def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return open_table(spark, path) if path else None
+
+
 def scan(spark, images, missing_folder="skip"):
     """Count the labelled images of a folder tree, or its table. On a missing label folder, skip or fail."""
     strict = {"skip": False, "fail": True}[missing_folder]
     return scan_images(open_image_files(spark, images), require_both_folders=strict).groupBy("label", "suffix").count()
 
 
-def ingest(spark, images, store):
-    """Copy the labelled images of a folder tree, or its table, into the bronze store."""
-    return bronze.ingest(spark, images, store).groupBy("action").count()
+def ingest(spark, images, store, listing=None):
+    """Copy labelled images into the bronze store. A listing is a table of blob paths that are kept elsewhere."""
+    return bronze.ingest(spark, images, store, _optional_table(spark, listing)).groupBy("action").count()
 
 
 def extract(spark, images, output):
@@ -49,9 +53,9 @@ def extract(spark, images, output):
     return silver.extract_features(spark, images, output)
 
 
-def upsert(spark, images, output):
-    """Merge the features of newly delivered images into a silver table by image id."""
-    return silver.upsert_features(spark, images, output).groupBy("origin").count()
+def upsert(spark, images, output, initial=None):
+    """Merge new images' features into a silver table by image id. A new table can start from initial features."""
+    return silver.upsert_features(spark, images, output, _optional_table(spark, initial)).groupBy("origin").count()
 
 
 def extract_records(spark, images, output):

@@ -1,6 +1,5 @@
 """Cross-validated accuracy of many feature subsets at once: one Spark job per population."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import product
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from grainline.functions.numbers import finite
 from grainline.functions.vectors import array_sql, subvector
 from grainline.kernels.arrays import matrix_of
+from grainline.kernels.bayes import count_correct
 from grainline.kernels.trees import held_out_shares, quantile_bins
 from grainline.operators.forests import CROSS_VALIDATION_TREES, NUM_BINS, fit_forest, min_leaf_rows, without_gaps
 from grainline.operators.masks import Mask
@@ -70,33 +70,12 @@ class BayesFitness:
                 labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
                 for fold in np.unique(folds):
                     here = folds == fold
-                    correct = _bayes_correct(values[here], labels[here], models[fold], masks)
+                    correct = count_correct(values[here], labels[here], models[fold], masks)
                     yield _hits_batch([(number, fold, here.sum(), count) for number, count in enumerate(correct)])
 
         return self.rows.mapInArrow(run, _HITS)
 
 
-def _bayes_correct(
-    values: np.ndarray, labels: np.ndarray, model: Mapping[int, np.ndarray], masks: Sequence[Mask]
-) -> np.ndarray:
-    """For each mask, how many of the rows the model gets right. Ties go to the smaller label."""
-    if not model:
-        return np.zeros(len(masks))
-    selected = np.zeros((values.shape[1], len(masks)))
-    for number, mask in enumerate(masks):
-        selected[list(mask), number] = 1
-    classes = np.array(sorted(model))
-    usable = np.isfinite(values) & np.all([~np.isnan(mean) for _, mean, _ in model.values()], axis=0)
-    total = sum(count[0] for count, _, _ in model.values())
-    scores = []
-    for count, mean, variance in map(model.get, classes):
-        with np.errstate(over="ignore", invalid="ignore"):
-            terms = np.where(usable, np.log(variance) + (values - mean) ** 2 / variance, 0)
-        # An overflowed term must not turn the masks that don't select it into NaN.
-        scores.append(math.log(count[0] / total) - np.fmin(terms, 1e300) @ selected / 2)
-    return (classes[np.argmax(scores, axis=0)] == labels[:, None]).sum(axis=0)
-
-
 class ForestFitness:
     """Random forests on stratified folds.
 

@@ -10,6 +10,8 @@ from grainline.operators.partitioning import collect_at_most, cores, in_ranges
 from grainline.sources.tables import small_frame
 
 SALTS_PER_CORE = 8
+# A cluster that scales on demand may have few cores when a job is planned.
+MIN_SALTS = 1024
 # There is a range per shuffle partition.
 MAX_RANGES = 1_000_000
 
@@ -39,7 +41,8 @@ def salted_join(
     that its key really has, so rare keys cost one copy. Adaptive execution can't do this for us: it
     splits skewed partitions only where neither side of the join is an aggregate.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_CORE * cores(rows))))
+    num_salts = max(MIN_SALTS, SALTS_PER_CORE * cores(rows))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(num_salts)))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

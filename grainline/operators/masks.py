@@ -37,13 +37,13 @@ def mask_coverage(rows: DataFrame, names: Sequence[str], masks: Mapping[int, Mas
     """
     words = [range(start, min(start + _BITS_PER_WORD, len(names))) for start in range(0, len(names), _BITS_PER_WORD)]
     gap_bits = [
-        " + ".join(f"if(abs({quoted(names[i])}) < double('inf'), 0L, {1 << i - word.start}L)" for i in word)
+        " + ".join(f"if(abs({quoted(names[i])}) < double('inf'), 0L, {1 << (i - word.start)}L)" for i in word)
         for word in words
     ]
     patterns = rows.groupBy(F.expr(array_sql(gap_bits)).alias("gaps")).count()
 
     def fits(mask: Mask) -> str:
-        bits = [sum(1 << i - word.start for i in mask if i in word) for word in words]
+        bits = [sum(1 << (i - word.start) for i in mask if i in word) for word in words]
         return " AND ".join(f"gaps[{number}] & {selected}L = 0" for number, selected in enumerate(bits))
 
     fitting = array_sql(f"if({fits(mask)}, {mask_id}L, NULL)" for mask_id, mask in masks.items())

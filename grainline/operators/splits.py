@@ -109,7 +109,7 @@ def with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"struct(xxhash64(1, {content}), xxhash64(2, {content})) AS fingerprint")
 
 
-def _with_draw(rows: DataFrame, seed: str, unique_key: str | None) -> DataFrame:
+def with_draw(rows: DataFrame, seed: str, unique_key: str | None = None) -> DataFrame:
     """Add ``draw``. Without a unique key, equal rows are told apart by numbering their copies."""
     if unique_key:
         return rows.withColumn("draw", F.xxhash64(F.lit(seed), unique_key))
@@ -135,7 +135,7 @@ def _with_draw(rows: DataFrame, seed: str, unique_key: str | None) -> DataFrame:
 
 def _with_part(rows: DataFrame, counts: list[dict[int, int]], seed: str, unique_key: str | None) -> DataFrame:
     """Add ``part`` such that ``counts[part][label]`` rows of each label get each number."""
-    drawn = _with_draw(rows, seed, unique_key)
+    drawn = with_draw(rows, seed, unique_key)
     ranks = F.array(*accumulate(map(per_label, counts[:-1])))
     # With about the square root of the rows as buckets, there are as few rows in each.
     bucket_bits = sum(sum(by_label.values()) for by_label in counts).bit_length() // 2 + 1

@@ -66,7 +66,7 @@ def decode_first_strip(image_files: DataFrame, max_pixels: int = MAX_ROW_PIXELS,
 
     Adds ``format``, ``height``, ``width``, ``channels``, ``max_sample``, ``decode_ms`` and the
     ``samples`` of the top ``strip_rows`` rows, which are all rows unless the picture has more than
-    ``max_pixels``. All are null for a file that can't be read. Of several pages the first is taken.
+    ``max_pixels``. A file that can't be read has only ``decode_ms``. Of several pages the first is taken.
     Samples that are ``packed`` into bytes are of no use to SQL, but much cheaper to make and to pass on.
     """
     return _with_strip(image_files, F.lit(0), max_pixels, packed)

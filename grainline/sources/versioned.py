@@ -108,6 +108,8 @@ class VersionedTable:
         head = self._head()
         if batch and head["batches"].get(batch.stream_id, -1) >= batch.number:
             return
+        if not head["version"] and files.matches_any(self.spark, self.path, ["*.parquet"]):
+            raise ValueError(f"{self.path} holds plain Parquet files, which a table there would hide")
         version = head["version"] + 1
         kept = [folder for folder in head["folders"] if not is_replaced(folder)]
         written = self._write_files(rows, f"write={version:010d}-{uuid.uuid4().hex[:8]}")

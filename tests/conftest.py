@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -44,6 +45,14 @@ def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for running queries side by side; one on a small table would leave most cores idle."""
+    with ThreadPoolExecutor(4) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

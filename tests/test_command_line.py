@@ -1,7 +1,6 @@
 import json
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from grainline import cli
@@ -9,15 +8,7 @@ from grainline.plans.scoring import read_responses
 from grainline.sources.versioned import open_table
 from tests import made_up
 from tests.made_up import START, body
-from tests.picture_files import noise, png
-
-
-def rough(seed: int) -> bytes:
-    return png(noise(12, 12, seed=seed))
-
-
-def smooth(seed: int) -> bytes:
-    return png((np.arange(144).reshape(12, 12, 1) + noise(12, 12, seed=seed) // 64).astype(np.uint8))
+from tests.picture_files import rough, smooth
 
 
 @pytest.fixture

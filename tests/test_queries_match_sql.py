@@ -1,7 +1,5 @@
 """Every query that SQL can state gives DuckDB's result, on the sample tables and on deliberately odd ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from grainline.queries import (
@@ -89,17 +87,15 @@ def odd_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, small_tables, odd_tables):
-    """Start the queries of all selected tests a few at a time; one alone would leave most cores idle."""
+def results(spark, request, pool, small_tables, odd_tables):
+    """The results of query and SQL for all selected tests, computed ahead of them."""
     folders = {"sample": small_tables, "odd": odd_tables}
 
     def run(query, tables):
         return query(spark, folders[tables]).toArrow(), run_sql(STATED_IN_SQL[query], folders[tables])
 
     selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
-        pool.shutdown(cancel_futures=True)
+    return {item: pool.submit(run, **item.callspec.params) for item in selected}
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])

@@ -1,14 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grainline.features import SILVER_FEATURES
 from grainline.operators.fitness import ForestFitness, population_fitness
 from grainline.operators.genetic import Breeding, Generation, breed, random_population
 from grainline.operators.statistics import varying_features
 from grainline.plans import selection
 from grainline.plans.selection import BAYES, Search
-from grainline.queries import selection as queries
-from grainline.queries.training import nested_validation_split
 from grainline.sources.feature_files import as_examples, feature_columns
 from tests import made_up
 from tests.comparison import assert_same_rows
@@ -78,32 +75,3 @@ def test_a_stopped_search_resumes_to_the_same_result(examples, tmp_path, stop_be
     assert history == run("undisturbed")
     assert 3 in history[-1].masks[0]
     assert run("stopped", examples.where("label = 1")) != history
-
-
-def test_the_search_starts_from_the_given_masks_and_improves(spark, medium_tables):
-    start = [row.fitness for row in queries.mask_fitness_bayes(spark, medium_tables).collect()]
-    generations = sorted(queries.genetic_search_bayes(spark, medium_tables).collect())
-    best = [row.best_fitness for row in generations]
-    assert [row[:2] for row in generations] == [(number, 30) for number in range(16)]
-    assert generations[0][2:4] == pytest.approx((max(start), sum(start) / 30))
-    assert best == sorted(best) and best[-1] > best[0]
-    assert all(row.mean_fitness <= row.best_fitness for row in generations)
-
-
-def test_forest_fitness_ranks_the_given_masks(spark, large_tables):
-    rows = sorted(queries.mask_fitness_forest(spark, large_tables).collect(), key=lambda row: row.fitness_rank)
-    assert [row.fitness_rank for row in rows] == list(range(1, 31))
-    assert rows == sorted(rows, key=lambda row: (-row.fitness, row.num_features, row.mask_id))
-    assert all(0.75 <= row.fitness <= 0.96 for row in rows if row.num_features >= 50)
-    assert all(0.4 <= row.fitness <= 0.72 for row in rows if row.num_features == 1)
-
-
-def test_both_selections_use_the_rows_of_the_nested_split(spark, small_tables):
-    validation = nested_validation_split(spark, small_tables).where("subset = 'validation'").collect()
-    predicted = queries.baseline_selection(spark, small_tables).collect()
-    baseline, genetic = sorted(queries.select_features(spark, small_tables).collect())
-    assert sorted(row[:2] for row in predicted) == sorted(row[:2] for row in validation)
-    assert baseline.accuracy == sum(row.prediction == row.label for row in predicted) / len(predicted)
-    assert predicted[0][3:] == (baseline.fit_rows, baseline.validation_rows, baseline.num_features, baseline.accuracy)
-    assert genetic.selected_features == [name for name in SILVER_FEATURES if name in genetic.selected_features]
-    assert 0 < genetic.num_features == len(genetic.selected_features)

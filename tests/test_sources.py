@@ -74,6 +74,12 @@ def test_a_stopped_write_changes_nothing_and_other_files_are_left_alone(spark, t
     assert (tmp_path / "precious.txt").read_text() == "kept"
 
 
+def test_a_table_is_not_started_on_top_of_plain_parquet_files(spark, tmp_path):
+    pq.write_table(pa.table({"id": [7]}), tmp_path / "features.parquet")
+    with pytest.raises(ValueError, match="would hide"):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+
+
 def test_only_the_named_partitions_are_replaced(spark, folder):
     table, schema = VersionedTable(spark, folder, partition_by="day"), "day date, value int"
     table.replace(small_frame(spark, [(MONDAY, 1), (TUESDAY, 2), (FRIDAY, 3)], schema))

@@ -11,7 +11,6 @@ from grainline.plans import training
 from grainline.plans.gold import GoldFolder, run_gold
 from grainline.plans.selection import Search
 from grainline.plans.stages import Stages
-from grainline.queries import training as queries
 from grainline.sources import files
 from grainline.sources.feature_files import as_examples
 from grainline.sources.models import load_model_folder, save_model
@@ -69,30 +68,6 @@ def test_cross_validation_never_predicts_a_row_from_itself(spark):
         assert sum(hits) / 30 < 0.85
 
 
-def test_importance_goes_to_the_feature_that_separates(spark):
-    names = [*NOISY, "signal"]
-    rows = training.feature_importances(as_examples(made_up.separable_rows(spark), names), names).collect()
-    ranked = sorted(rows, key=lambda row: row.importance_rank)
-    assert (ranked[0].feature_name, ranked[-1][:2]) == ("signal", ("constant", 0))
-    assert sum(row.importance for row in rows) == pytest.approx(1)
-
-
-@pytest.mark.parametrize("query", [queries.train_from_feature_store, queries.train_serving_model])
-def test_models_beat_guessing_on_held_out_examples(spark, medium_tables, query):
-    rows = query(spark, medium_tables).collect()
-    tested = [row for row in rows if row.subset == "test"]
-    assert len({row[0] for row in rows}) == len(rows) and len(tested) == -(-len(rows) // 5)
-    assert {row[-2:] for row in rows if row.subset == "train"} == {(None, None)}
-    assert all(0.5 <= row.probability <= 1 for row in tested)
-    assert sum(row.prediction == row.label for row in tested) / len(tested) > 0.7
-
-
-def test_the_final_forest_reports_the_accuracy_of_its_test_rows(spark, medium_tables):
-    rows = queries.train_evaluate_model(spark, medium_tables).collect()
-    accuracy = sum(row.prediction == row.label for row in rows) / len(rows)
-    assert {row[4:] for row in rows} == {(176, 44, 71, accuracy)} and accuracy > 0.7
-
-
 def test_a_stage_runs_again_only_if_something_before_it_changed(spark, folder):
     ran = []
 
