@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainline.functions.numbers import none_null
 from grainline.functions.vectors import quoted, struct_of
 from grainline.operators.partitioning import collect_at_most, cores, in_ranges
 from grainline.sources.tables import small_frame
@@ -12,6 +13,9 @@ from grainline.sources.tables import small_frame
 SALTS_PER_CORE = 8
 # A cluster that scales on demand may have few cores when a job is planned.
 MIN_SALTS = 1024
+# A key with this many rows is hot. Beyond the most frequent ones, no key has a thousandth of the rows.
+HOT_ROWS = 1000
+MAX_HOT_KEYS = 1000
 # There is a range per shuffle partition.
 MAX_RANGES = 1_000_000
 
@@ -32,6 +36,22 @@ def absent_from(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows.join(history.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
 
 
+def without_keys_of(rows: DataFrame, others: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """An anti join for rows that may be mere copies, so that nothing in them can serve as a salt.
+
+    The most frequent keys are looked up in ``others`` beforehand, and their rows are kept or dropped by
+    a filter, without being shuffled. All remaining rows go through the join.
+    """
+    frequent = rows.where(none_null(key)).groupBy(key).count().where(F.col("count") >= hot_rows)
+    hot = [row[key] for row in frequent.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
+    if not hot:
+        return rows.join(others, key, "left_anti")
+    is_hot = F.col(key).isin(hot)
+    matched = collect_at_most(others.where(is_hot).select(key).distinct(), len(hot), "hot keys")
+    hot_kept = rows.where(is_hot & ~F.col(key).isin([row[key] for row in matched]))
+    return rows.where(~is_hot.eqNullSafe(True)).join(others, key, "left_anti").unionByName(hot_kept)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:

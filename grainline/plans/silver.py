@@ -16,7 +16,7 @@ from grainline.features import SILVER, SILVER_FEATURES
 from grainline.functions.times import utc_now
 from grainline.functions.vectors import vector_of, with_named_features
 from grainline.operators import deliveries
-from grainline.operators.joins import greatest_per_key
+from grainline.operators.joins import greatest_per_key, without_keys_of
 from grainline.operators.partitioning import checkpointed
 from grainline.operators.profiles import measured_files, unusable, usable
 from grainline.sources import files
@@ -86,8 +86,7 @@ def upsert_features(
         new = checkpointed(greatest_per_key(extracted.accepted, ["image_id"], ["modified_at", "file_path"]), "new-rows")
     old = table.read_or(with_named_features(new.limit(0), SILVER_FEATURES) if initial is None else initial)
     old = old.select("image_id", "label", F.lit("kept").alias("origin"), vector_of(SILVER_FEATURES))
-    # Both sides of this join are plain scans, so adaptive execution can split the partition of a hot id.
-    kept = old.join(new, "image_id", "left_anti")
+    kept = without_keys_of(old, new, "image_id")
     known = old.select("image_id", F.lit("updated").alias("origin")).distinct()
     merged = new.join(known, "image_id", "left").fillna("inserted", "origin").select(*old.columns).union(kept)
     table.replace(with_named_features(merged, SILVER_FEATURES))

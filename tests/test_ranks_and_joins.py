@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grainline.features import SILVER_FEATURES
-from grainline.operators.joins import as_of_join, salted_join
+from grainline.operators.joins import as_of_join, salted_join, without_keys_of
 from grainline.operators.ranks import exact_percentile
 from grainline.queries import selection, traffic
 from grainline.sources.tables import small_frame
@@ -75,6 +75,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 4
 
 
+def test_hot_keys_bypass_an_anti_join_without_changing_its_result(spark):
+    keys = ["hot and kept", "hot and dropped", None] * 5 + ["kept", "dropped"]
+    rows = small_frame(spark, [(key, 1) for key in keys], "key string, value int")
+    others = small_frame(spark, [("hot and dropped",), ("dropped",), ("other",), (None,)], "key string")
+    assert_same_rows(without_keys_of(rows, others, "key", hot_rows=3), rows.join(others, "key", "left_anti"))
+
+
 def test_estimated_feature_quantiles_are_within_their_error(spark, large_tables):
     silver = made_up.read(large_tables, "silver_features")
     rows = selection.approx_feature_quantiles(spark, large_tables).collect()
