@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
 from grainline.operators.partitioning import cached, concurrently
-from grainline.operators.splits import SEED, with_draw
+from grainline.operators.splits import DRAW, FINGERPRINT, SEED, with_draw
 from grainline.sources.files import scratch_folder
 
 FINAL_TREES = 200
@@ -97,11 +97,11 @@ def _laid_out(examples: DataFrame, num_partitions: int) -> DataFrame:
     Each copy of a repeated row has a draw of its own, which keeps the partitions even.
     """
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "values") for half in (1, 2)))
-    rows = examples.select("label", without_gaps().alias("values")).withColumn("fingerprint", fingerprint)
+    rows = examples.select("label", without_gaps().alias("values")).withColumn(FINGERPRINT, fingerprint)
     return (
         with_draw(rows, "layout")
-        .repartition(num_partitions, "draw")
-        .sortWithinPartitions("draw")
+        .repartition(num_partitions, DRAW)
+        .sortWithinPartitions(DRAW)
         .select(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             array_to_vector(F.col("values")).alias("inputs"),

@@ -28,6 +28,9 @@ MAX_LABELS = 1000
 # Copies of one row are restored by one task up to this number, and by several beyond it.
 COPIES_PER_TASK = 10_000
 
+# Working columns, named so that they can't be mistaken for a table's own.
+FINGERPRINT, DRAW, _PART = "_row_fingerprint", "_row_draw", "_row_part"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -95,58 +98,58 @@ def holdout_quotas(counts: Mapping[int, int], share: Fraction = HOLDOUT_SHARE) -
 
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Add ``fingerprint``, 128 bits that stand for a row's whole content in any column order.
+    """Add ``FINGERPRINT``, 128 bits that stand for a row's whole content in any column order.
 
     Rows that keep this column and ``label`` are split alike, whatever else is dropped or packed.
     """
-    if "fingerprint" in rows.columns:
+    if FINGERPRINT in rows.columns:
         return rows
     fields = sorted(rows.schema, key=lambda field: field.name)
     nested = (ArrayType, MapType, StructType)
     values = [f"to_json({quoted(f.name)})" if isinstance(f.dataType, nested) else quoted(f.name) for f in fields]
     # Hashes pass over nulls, so the places of the nulls are hashed too.
     content = ", ".join([*values, array_sql(f"{quoted(field.name)} IS NULL" for field in fields)])
-    return rows.selectExpr("*", f"struct(xxhash64(1, {content}), xxhash64(2, {content})) AS fingerprint")
+    return rows.selectExpr("*", f"struct(xxhash64(1, {content}), xxhash64(2, {content})) AS {FINGERPRINT}")
 
 
 def with_draw(rows: DataFrame, seed: str, unique_key: str | None = None) -> DataFrame:
-    """Add ``draw``. Without a unique key, equal rows are told apart by numbering their copies."""
+    """Add ``DRAW``. Without a unique key, equal rows are told apart by numbering their copies."""
     if unique_key:
-        return rows.withColumn("draw", F.xxhash64(F.lit(seed), unique_key))
+        return rows.withColumn(DRAW, F.xxhash64(F.lit(seed), unique_key))
     rows = with_fingerprint(rows)
-    identity = ("fingerprint", "label")
-    rest = struct_of(name for name in rows.columns if name != "fingerprint")
+    identity = (FINGERPRINT, "label")
+    rest = struct_of(name for name in rows.columns if name != FINGERPRINT)
     groups = rows.groupBy(*identity).agg(F.count("*").alias("copies"), F.first(rest).alias("rest"))
     copies, first = F.col("copies"), F.col("first_copy")
     few = groups.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(0))
     many = (
         groups.where(copies > COPIES_PER_TASK)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))))
-        .repartition("fingerprint", first)
+        .repartition(FINGERPRINT, first)
     )
     numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, copies) - 1)
     return (
         few.union(many)
         .withColumn("copy", F.explode(numbers))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "fingerprint", "copy"))
-        .selectExpr(*(name if name in identity else f"rest.{quoted(name)}" for name in rows.columns), "draw")
+        .withColumn(DRAW, F.xxhash64(F.lit(seed), FINGERPRINT, "copy"))
+        .selectExpr(*(name if name in identity else f"rest.{quoted(name)}" for name in rows.columns), DRAW)
     )
 
 
 def _with_part(rows: DataFrame, counts: list[dict[int, int]], seed: str, unique_key: str | None) -> DataFrame:
-    """Add ``part`` such that ``counts[part][label]`` rows of each label get each number."""
+    """Add ``_PART`` such that ``counts[part][label]`` rows of each label get each number."""
     drawn = with_draw(rows, seed, unique_key)
     ranks = F.array(*accumulate(map(per_label, counts[:-1])))
     # With about the square root of the rows as buckets, there are as few rows in each.
     bucket_bits = sum(sum(by_label.values()) for by_label in counts).bit_length() // 2 + 1
-    counted = drawn.select("label", "draw", F.lit(1).alias("count"))
-    found = values_at_ranks(counted, ["label"], "draw", F.shiftright("draw", 64 - bucket_bits), ranks)
+    counted = drawn.select("label", DRAW, F.lit(1).alias("count"))
+    found = values_at_ranks(counted, ["label"], DRAW, F.shiftright(DRAW, 64 - bucket_bits), ranks)
     starts = collect_at_most(found, MAX_LABELS * len(counts), "beginnings of parts")
     part = F.lit(0)
     for slot in range(len(counts) - 1):
-        start = per_label({row.label: row.draw for row in starts if row.slot == slot})
-        part = F.when(F.col("draw") >= start, slot + 1).otherwise(part)
-    return drawn.withColumn("part", part).drop("draw")
+        start = per_label({row.label: row[DRAW] for row in starts if row.slot == slot})
+        part = F.when(F.col(DRAW) >= start, slot + 1).otherwise(part)
+    return drawn.withColumn(_PART, part).drop(DRAW)
 
 
 def stratified_split(
@@ -166,7 +169,7 @@ def stratified_split(
     held = holdout_quotas(counts, share)
     kept = {label: count - held[label] for label, count in counts.items()}
     parted = _with_part(rows, [held, kept], f"{seed}/{purpose}", unique_key)
-    return Split(parted.withColumn("held_out", F.col("part") == 0).drop("part"), kept, held)
+    return Split(parted.withColumn("held_out", F.col(_PART) == 0).drop(_PART), kept, held)
 
 
 def stratified_folds(
@@ -180,4 +183,4 @@ def stratified_folds(
             counts[fold][label] = count // num_folds + ((fold - dealt) % num_folds < count % num_folds)
         dealt += count
     parted = _with_part(rows, counts, f"{seed}/folds", unique_key)
-    return Folds(parted.withColumnRenamed("part", "fold"), counts)
+    return Folds(parted.withColumnRenamed(_PART, "fold"), counts)

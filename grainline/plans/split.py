@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from grainline.operators.partitioning import cached
-from grainline.operators.splits import SEED, Split, stratified_split
+from grainline.operators.splits import FINGERPRINT, SEED, Split, stratified_split
 from grainline.sources.feature_files import read_features
 from grainline.sources.versioned import VersionedTable
 
@@ -26,8 +26,8 @@ def write_split(
     split = stratified_split(read_features(spark, features), seed=seed)
     _require_two_per_label(split)
     with cached(split.rows):
-        VersionedTable(spark, train_output).replace(split.kept.drop("fingerprint"))
-        VersionedTable(spark, test_output).replace(split.held.drop("fingerprint"))
+        VersionedTable(spark, train_output).replace(split.kept.drop(FINGERPRINT))
+        VersionedTable(spark, test_output).replace(split.held.drop(FINGERPRINT))
     report = {
         "num_rows_total": split.num_kept + split.num_held,
         "num_rows_train": split.num_kept,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from grainline.functions.vectors import vector_of
-from grainline.operators.splits import with_fingerprint
+from grainline.operators.splits import FINGERPRINT, with_fingerprint
 from grainline.sources.tables import require_columns
 from grainline.sources.versioned import open_table
 
@@ -28,7 +28,7 @@ def feature_columns(rows: DataFrame) -> list[str]:
 def as_examples(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``image_id``, ``label``, the named columns as the vector ``features``, and the row's fingerprint."""
     require_columns(rows, ["image_id", "label", *names], "the feature input")
-    return with_fingerprint(rows).select("image_id", "label", "fingerprint", vector_of(names))
+    return with_fingerprint(rows).select("image_id", "label", FINGERPRINT, vector_of(names))
 
 
 def read_feature_vectors(spark: SparkSession, source: DataFrame | str, names: Sequence[str]) -> DataFrame:

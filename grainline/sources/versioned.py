@@ -14,6 +14,7 @@ DataFrame keeps showing the version it was read from. Nothing is ever deleted.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from grainline.functions.vectors import quoted
 from grainline.sources import files
 from grainline.sources.tables import small_frame
 
+logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. A table applies it once, however often it is replayed."""
@@ -39,9 +42,7 @@ class VersionedTable:
     It has one writer at a time: of two that start from the same version, the second commit fails.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
@@ -81,6 +82,10 @@ class VersionedTable:
         """Put ``rows`` in the place of the given partitions and leave the others untouched."""
         self._write(rows, _holds(partitions), batch)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that a stream leaves into few large ones. The stream must be stopped."""
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for the owner's retention policy to remove."""
         head = self._head()
@@ -110,17 +115,21 @@ class VersionedTable:
             return
         if not head["version"] and files.matches_any(self.spark, self.path, ["*.parquet"]):
             raise ValueError(f"{self.path} holds plain Parquet files, which a table there would hide")
+        if head.get("partition_by", self.partition_by) != self.partition_by:
+            raise ValueError(f"the table at {self.path} is partitioned by {head['partition_by']}")
         version = head["version"] + 1
         kept = [folder for folder in head["folders"] if not is_replaced(folder)]
         written = self._write_files(rows, f"write={version:010d}-{uuid.uuid4().hex[:8]}")
         commit = {
             "version": version,
             "format": self.file_format,
+            "partition_by": self.partition_by,
             "folders": kept + written,
             "batches": head["batches"] | dict([batch] if batch else []),
             "schema": rows.schema.jsonValue(),
         }
         files.write_json(self.spark, self._commit_path(version), commit, replace=False)
+        logger.info("wrote version %d of %s", version, self.path)
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"

@@ -96,6 +96,19 @@ def test_a_replayed_batch_is_applied_once_but_another_stream_starts_afresh(spark
     assert content(table) == [(0,), (0,)]
 
 
+def test_compaction_keeps_rows_partitions_and_applied_batches(spark, folder):
+    table = VersionedTable(spark, folder, partition_by="day")
+    rows = small_frame(spark, [(MONDAY, 1), (FRIDAY, 2)], "day date, value int")
+    for number in range(2):
+        table.append(rows, Batch("stream", number))
+    with pytest.raises(ValueError, match="partitioned by day"):
+        VersionedTable(spark, folder).compact()
+    table.compact()
+    table.append(rows, Batch("stream", 1))
+    assert content(table) == [(MONDAY, 1)] * 2 + [(FRIDAY, 2)] * 2
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+
+
 def test_a_file_is_not_replaced_unless_allowed(spark, folder):
     files.write_json(spark, f"{folder}/a.json", 1)
     files.write_json(spark, f"{folder}/a.json", {"é": 2})

@@ -37,6 +37,12 @@ def test_a_written_split_holds_every_odd_row_once(spark, folder):
     assert (report["num_rows_total"], report["num_rows_train"], report["num_rows_test"]) == (57, 45, 12)
 
 
+def test_a_tables_own_columns_are_not_taken_for_working_ones(spark, folder):
+    rows = spark.range(10).selectExpr("id % 2 AS label", "7 AS fingerprint", "id AS draw", "id AS part", "id AS copies")
+    write_split(spark, rows, f"{folder}/train", f"{folder}/test")
+    assert_same_rows(open_table(spark, f"{folder}/train").union(open_table(spark, f"{folder}/test")), rows)
+
+
 def test_a_label_with_one_row_fails_the_job(spark, folder):
     rows = small_frame(spark, [("a", 0), ("b", 1), ("c", 1)], "image_id string, label int")
     with pytest.raises(ValueError, match=r"one of \[0\]"):
