@@ -23,6 +23,19 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *columns, "raw_body").distinct()
 
 
+def _is_json_object(text: str) -> Column:
+    """Whether a column holds exactly one strict JSON object.
+
+    Spark's readers forgive errors inside the values that they extract, so this parse extracts none. They
+    also ignore whatever follows the first value, so the text is put into an array, before an element that
+    it can't forge: only one whole object leaves that in second place.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(', {"grainline_seal": '), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(sealed, "array<struct<grainline_seal: bigint>>", _STRICT_JSON)
+    return elements == F.array(*(F.struct(value.alias("grainline_seal")) for value in (F.lit(None), seal)))
+
+
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Replace ``raw_body`` by ``status``, ``used_key`` and the unpacked ``file_bytes``.
 
@@ -34,15 +47,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         # A value that no variant can hold, such as an object with a repeated key, is parsed as if absent.
         return F.col("body")[key].isNotNull() | F.array_contains(F.json_object_keys("raw_body"), key)
 
-    # Spark's JSON readers ignore whatever follows the first value. So the body is parsed inside an
-    # array, before an element that it can't forge: only one whole object leaves that in second place.
-    seal = F.xxhash64("raw_body")
-    sealed = F.concat(F.lit("["), "raw_body", F.lit(', {"seal": '), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{key}: variant" for key in IMAGE_KEYS)
-    elements = F.from_json(sealed, f"array<struct<{fields}, seal: bigint>>", _STRICT_JSON)
-
-    body = F.get("elements", 0)
-    is_object = (F.size("elements") == 2) & body.isNotNull() & (F.get("elements", 1)["seal"] == seal)
+    body = F.from_json("raw_body", ", ".join(f"{key} variant" for key in IMAGE_KEYS))
     used_key = F.coalesce(*(F.when(has(key), key) for key in IMAGE_KEYS))
     value = F.coalesce(*(F.when(F.col("used_key") == key, F.col("body")[key]) for key in IMAGE_KEYS))
     text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
@@ -55,13 +60,12 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     )
     return (
         # As a generator the parse runs once per row; a projection would be copied into later filters.
-        requests.withColumn("elements", F.explode(F.array(elements)))
-        .withColumn("body", F.when(is_object, body))
+        requests.withColumn("body", F.explode(F.array(F.when(_is_json_object("raw_body"), body))))
         .withColumn("used_key", F.when(F.col("body").isNotNull(), used_key))
         .withColumn("base64", F.regexp_replace(text, "[^A-Za-z0-9+/=]+", ""))
         .withColumn("status", status)
         .withColumn("file_bytes", F.when(F.col("status") == OK, F.unbase64("base64")))
-        .drop("raw_body", "elements", "body", "base64")
+        .drop("raw_body", "body", "base64")
     )
 
 

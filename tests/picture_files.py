@@ -65,19 +65,22 @@ def tiff(*pages: np.ndarray, order: str = "<", deflate: bool = False, cmyk: bool
 
 
 def jpeg(blocks: np.ndarray, height: int, width: int) -> bytes:
-    """A baseline gray JPEG whose 8 by 8 blocks are flat, at the given levels."""
-    bits, previous = "", 0
+    """A baseline JPEG whose 8 by 8 blocks are flat: gray, or CMYK stored inverted, as Adobe's marker says."""
+    channels = np.atleast_3d(blocks).shape[2]
+    bits, previous, numbers = "", [128] * channels, range(1, channels + 1)
     for level in blocks.ravel().tolist():
-        step, previous = 8 * (level - 128) - previous, 8 * (level - 128)
+        step = 8 * (level - previous.pop(0))
+        previous.append(level)
         size = abs(step).bit_length()
         bits += f"{size:04b}" + (f"{step if step > 0 else step + (1 << size) - 1:0{size}b}" if size else "") + "0"
     bits += "1" * (-len(bits) % 8)
     segments = [
+        *[(0xEE, b"Adobe" + struct.pack(">HHHB", 100, 0, 0, 0))] * (channels == 4),
         (0xDB, b"\0" + b"\1" * 64),
-        (0xC0, struct.pack(">BHHBBBB", 8, height, width, 1, 1, 0x11, 0)),
+        (0xC0, struct.pack(">BHHB", 8, height, width, channels) + b"".join(bytes([n, 0x11, 0]) for n in numbers)),
         (0xC4, b"\x00" + bytes([0, 0, 0, 12] + [0] * 12) + bytes(range(12))),
         (0xC4, b"\x10" + bytes([1] + [0] * 15) + b"\0"),
-        (0xDA, bytes([1, 1, 0, 0, 63, 0])),
+        (0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in numbers) + bytes([0, 63, 0])),
     ]
     headers = b"".join(struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body for marker, body in segments)
     return b"\xff\xd8" + headers + int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0") + b"\xff\xd9"

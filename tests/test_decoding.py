@@ -6,6 +6,7 @@ import pytest
 from grainline.operators.rasters import gray_summaries
 from grainline.plans.gray_rasters import write_gray_rasters
 from grainline.queries import images
+from grainline.sources.decoding import decode_first_strip
 from grainline.sources.tables import small_frame
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows
@@ -38,6 +39,7 @@ READABLE = {
     "two-page tiff": (tiff(GRAY, noise(3, 3)), brute_force.gray_of(GRAY)),
     "cmyk tiff": (tiff(RGBA, cmyk=True), brute_force.gray_of(INKS_AS_RGB)),
     "jpeg": (jpeg(BLOCKS, 9, 11), JPEG_GRAY),
+    "cmyk jpeg": (jpeg(255 - RGBA[:1, :1], 3, 3), np.tile(brute_force.gray_of(INKS_AS_RGB[:1, :1]), (3, 3))),
     # Files cut for the test, but only after their last pixel.
     "png without its end": (png(GRAY)[:-12], brute_force.gray_of(GRAY)),
     "png without its checksums": (png(GRAY)[:-20], brute_force.gray_of(GRAY)),
@@ -58,6 +60,7 @@ UNREADABLE = {
     "tiff without its last pixel": tiff(GRAY)[:-1],
     "jpeg cut in its headers": jpeg(BLOCKS, 9, 11)[:80],
     "jpeg cut in its pixels": jpeg(BLOCKS, 9, 11)[:-5],
+    "tiff of absurd depth": tiff(RGB).replace(struct.pack("<4H", 8, 8, 8, 8), struct.pack("<4H", 8, 8, 62, 8)),
     "png of absurd width": png(GRAY)[:16] + struct.pack(">II", 2**31 - 1, 9) + png(GRAY)[24:],
     "png of absurd height": png(GRAY)[:16] + struct.pack(">II", 11, 2**31 - 1) + png(GRAY)[24:],
 }
@@ -119,6 +122,17 @@ def test_other_compressions_survive_a_round_trip(spark, folder):
         assert error < (0.05 if row.format == "jpeg" else 1e-12), row.file_path
 
 
+def test_randomly_damaged_files_never_fail_the_job(spark):
+    random, damaged = np.random.default_rng(0), {}
+    for name, (content, _) in READABLE.items():
+        for number in range(200):
+            changed = np.frombuffer(content, np.uint8).copy()
+            changed[random.integers(min(len(content), 150), size=2)] = random.choice([0, 1, 16, 127, 255], 2)
+            damaged[f"{name} {number}"] = changed.tobytes()
+    decoded = decode_first_strip(files_frame(spark, damaged), packed=True)
+    assert 0 < decoded.where("height IS NULL").count() < decoded.count() == len(damaged)
+
+
 def test_pictures_decoded_in_strips_are_the_same(all_files, rasters, folder):
     strips = write_gray_rasters(all_files, folder, max_pixels=25)
     assert strips.where("file_path = 'bmp'").count() == 5

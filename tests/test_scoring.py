@@ -97,7 +97,8 @@ def test_the_endpoint_test_equals_brute_force(spark, medium_tables):
 
 def test_only_one_strict_json_object_is_a_request(spark):
     # Bodies that lenient parsers let through, made up for the test.
-    bad = ['{"image_bytes": "QQ==",}', '{"a": NaN}', '{"a": "line\nbreak"}', '{"a": 01}', '{}, {"seal": 0}] ', "/**/{}"]
+    bad = ['{"image_bytes": "QQ==",}', '{"a": NaN}', '{"a": 01}', '{}, {"grainline_seal": 0}] ', "/**/{}"]
+    bad += ['{"a": "line\nbreak"}', '{"image_bytes": "QQ\n=="}', '{"image_base64": "QQ==", "image_bytes": "QQ==\t}']
     statuses = dict.fromkeys(bad, "bad_json") | {
         '{"image_bytes": 1, "image_bytes": "QQ=="}': "ok",
         '{"seal": {"a": 1}, "image\\u005fbytes": "QQ\\u003d="}': "ok",
