@@ -4,6 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -75,17 +76,26 @@ def write_json(spark: SparkSession, path: str, document: Any, *, replace: bool =
     write_bytes(spark, path, json.dumps(document, indent=2).encode() + b"\n", replace=replace)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     if not system.isFile(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="grainline-")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that the session names in ``spark.checkpoint.dir``.
 
@@ -96,6 +106,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="grainline-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/grainline/{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
