@@ -48,6 +48,15 @@ def matches_any(spark: SparkSession, folder: str, patterns: Iterable[str]) -> bo
     return system.isDirectory(location) and any(found)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not (system.mkdirs(location.getParent()) and system.rename(_locate(spark, source)[1], location)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = True) -> None:
     """Write a file that readers see whole or not at all.
 

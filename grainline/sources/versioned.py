@@ -1,22 +1,24 @@
-"""Output tables whose writes take effect whole or not at all.
+"""Output tables whose writes take effect whole or not at all, and that any Parquet reader can open.
 
 Spark's overwrite mode removes the old files before the new ones exist, and its append mode can leave
-half a job behind. Here every write goes to a new folder, and a numbered JSON commit then lists the
-folders that make up the table::
+half a job behind. Here a job writes to a folder that readers pass over. A numbered JSON commit then says
+what the write replaces, and only after that are files renamed into and out of sight::
 
+    table/part-*.parquet                    the current rows, perhaps in partition folders
     table/_commits/0000000002.json
-    table/write=0000000001-5f0c9a1e/part-*.parquet
-    table/write=0000000002-b27d4410/part-*.parquet
+    table/_staged/0000000003-b27d4410/      a write under way, or an abandoned one
+    table/_retired/0000000002-5f0c9a1e/     what that write replaced
 
-A stopped job leaves the previous version readable, a job can read the table it is replacing, and a
-DataFrame keeps showing the version it was read from. Nothing is ever deleted.
+A stopped job leaves the previous version in place, and a job can read the table it is replacing. If one is
+stopped amid the renames, ``open_table`` gives the new version and the next write finishes them. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ class Batch(NamedTuple):
 
 
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by one date or integer column.
+    """A table at ``path``, optionally partitioned by one column.
 
     It has one writer at a time: of two that start from the same version, the second commit fails.
     """
@@ -56,13 +58,15 @@ class VersionedTable:
         head = self._head()
         if not head["version"]:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = head["folders"] if partitions is None else filter(_holds(partitions), head["folders"])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        schema = StructType.fromJson(head["schema"])
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.format(head["format"]).schema(schema).option("basePath", self.path)
-        return reader.load(paths).selectExpr(*map(quoted, schema.names))
+        schema, parts = StructType.fromJson(head["schema"]), []
+        for root, names in self._current(head, _texts(partitions)).items():
+            reader = self.spark.read.format(head["format"]).schema(schema).option("pathGlobFilter", "part-*")
+            if names and head["partition_by"]:
+                parts.append(reader.option("basePath", root).load([f"{root}/{name}" for name in names]))
+            elif names:
+                parts.append(reader.load(root))
+        rows = reduce(DataFrame.union, parts) if parts else small_frame(self.spark, [], schema)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def read_or(self, fallback: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """Like ``read``, but gives ``fallback`` while the table doesn't exist."""
@@ -70,29 +74,37 @@ class VersionedTable:
 
     def partitions(self) -> set[str]:
         """The partition values that have rows, as text."""
-        return {folder.rpartition("=")[2] for folder in self._head()["folders"] if "/" in folder}
+        names = (name for each in self._current(self._head(), None).values() for name in each)
+        return {name.partition("=")[2] for name in names if "=" in name}
+
+    def is_partitioned_so(self) -> bool:
+        """Whether the stored table has the partition column that this object was given."""
+        return self._head()["partition_by"] == self.partition_by
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, lambda folder: True, None)
+        self._write(rows, None, None)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(rows, lambda folder: False, batch)
+        self._write(rows, [], batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> None:
-        """Put ``rows`` in the place of the given partitions and leave the others untouched."""
-        self._write(rows, _holds(partitions), batch)
+        """Take the given partitions out and put ``rows`` in. The files of all others stay untouched."""
+        self._write(rows, _texts(partitions), batch)
 
     def compact(self) -> None:
         """Rewrite the many small files that a stream leaves into few large ones. The stream must be stopped."""
+        self._require_same_partitioning(self._head())
         self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for the owner's retention policy to remove."""
-        head = self._head()
-        used = {folder.partition("/")[0] for folder in head["folders"]}
-        under_way = f"write={head['version'] + 1:010d}"
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if "write=" < name < under_way and name not in used]
+        version = self._head()["version"]
+        return [
+            f"{self.path}/{area}/{name}"
+            for area, first_in_use in (("_retired", version + 1), ("_staged", version))
+            for name in files.list_names(self.spark, f"{self.path}/{area}")
+            if name < f"{first_in_use:010d}"
+        ]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
@@ -106,44 +118,73 @@ class VersionedTable:
             else:
                 step //= 2
         if not version:
-            return {"version": 0, "folders": [], "batches": {}}
+            return {"version": 0, "partition_by": self.partition_by, "write": "none", "batches": {}}
         return files.read_json(self.spark, self._commit_path(version))
 
-    def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch: Batch | None) -> None:
+    def _require_same_partitioning(self, head: dict) -> None:
+        if head["partition_by"] != self.partition_by:
+            raise ValueError(f"the table at {self.path} is partitioned by {head['partition_by']}")
+
+    def _staging(self, commit: dict) -> tuple[str, str, str]:
+        """What a write's folder is called at first, once the replaced files have gone, and once it is empty."""
+        return tuple(f"{self.path}/_staged/{commit['write']}{state}" for state in ("", "-moving", "-done"))
+
+    def _data_in(self, folder: str, partitions: list[str] | None = None) -> list[str]:
+        """The names of the data files and partition folders in a folder, or of the given partitions only."""
+        names = [name for name in files.list_names(self.spark, folder) if name.startswith("part-") or "=" in name]
+        wanted = set(partitions or ())
+        return [name for name in names if partitions is None or name.partition("=")[2] in wanted]
+
+    def _current(self, head: dict, partitions: list[str] | None) -> dict[str, list[str]]:
+        """The committed data by folder. Some is in the last write's folder until its renames are done."""
+        staged, moving, _ = self._staging(head)
+        found = {folder: self._data_in(folder, partitions) for folder in (self.path, staged, moving)}
+        if files.exists(self.spark, staged):
+            found[self.path] = sorted(set(found[self.path]) - set(self._data_in(self.path, head["replaces"])))
+        return found
+
+    def _settle(self, commit: dict) -> None:
+        """Do the renames that a commit calls for. Any of them may have been done before."""
+        staged, moving, done = self._staging(commit)
+        if files.exists(self.spark, staged):
+            for name in self._data_in(self.path, commit["replaces"]) if commit["replaces"] != [] else []:
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/_retired/{commit['write']}/{name}")
+            files.move(self.spark, staged, moving)
+        if files.exists(self.spark, moving):
+            for name in self._data_in(moving):
+                joins_others = "=" in name and files.exists(self.spark, f"{self.path}/{name}")
+                for item in [f"{name}/{x}" for x in self._data_in(f"{moving}/{name}")] if joins_others else [name]:
+                    files.move(self.spark, f"{moving}/{item}", f"{self.path}/{item}")
+            files.move(self.spark, moving, done)
+
+    def _write(self, rows: DataFrame, replaces: list[str] | None, batch: Batch | None) -> None:
+        """Add the rows in the place of the partitions in ``replaces``, or of everything if that is None."""
         head = self._head()
+        self._settle(head)
         if batch and head["batches"].get(batch.stream_id, -1) >= batch.number:
             return
-        if not head["version"] and files.matches_any(self.spark, self.path, ["*.parquet"]):
+        if not head["version"] and files.matches_any(self.spark, self.path, ["*.parquet", "part-*", "*=*"]):
             raise ValueError(f"{self.path} holds plain Parquet files, which a table there would hide")
-        if head.get("partition_by", self.partition_by) != self.partition_by:
-            raise ValueError(f"the table at {self.path} is partitioned by {head['partition_by']}")
+        if replaces is not None:
+            self._require_same_partitioning(head)
         version = head["version"] + 1
-        kept = [folder for folder in head["folders"] if not is_replaced(folder)]
-        written = self._write_files(rows, f"write={version:010d}-{uuid.uuid4().hex[:8]}")
         commit = {
             "version": version,
             "format": self.file_format,
             "partition_by": self.partition_by,
-            "folders": kept + written,
+            "write": f"{version:010d}-{uuid.uuid4().hex[:8]}",
+            "replaces": replaces,
             "batches": head["batches"] | dict([batch] if batch else []),
             "schema": rows.schema.jsonValue(),
         }
+        rows.write.save(self._staging(commit)[0], format=self.file_format, partitionBy=self.partition_by)
         files.write_json(self.spark, self._commit_path(version), commit, replace=False)
+        self._settle(commit)
         logger.info("wrote version %d of %s", version, self.path)
 
-    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
-        target = f"{self.path}/{folder}"
-        rows.write.save(target, format=self.file_format, partitionBy=self.partition_by)
-        if not self.partition_by:
-            return [folder]
-        names = files.list_names(self.spark, target)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
 
-def _holds(partitions: Iterable) -> Callable[[str], bool]:
-    """A test for the folders of the given partition values."""
-    values = {str(value) for value in partitions}
-    return lambda folder: folder.rpartition("=")[2] in values
+def _texts(partitions: Iterable | None) -> list[str] | None:
+    return None if partitions is None else sorted(map(str, partitions))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -155,7 +196,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def _is_versioned(spark: SparkSession, path: str) -> bool:
     """True also before the first commit, so that an unfinished write is never taken for plain Parquet."""
-    return files.matches_any(spark, path, ("_commits", "write=*"))
+    return files.matches_any(spark, path, ("_commits", "_staged"))
 
 
 def is_table(spark: SparkSession, path: str) -> bool:

@@ -52,14 +52,29 @@ def test_unusable_feature_inputs_are_refused(spark, tmp_path):
         read_features(spark, str(tmp_path))
 
 
-def test_a_table_can_replace_itself_and_old_readers_keep_their_version(spark, folder):
+def test_a_table_can_replace_itself_and_reads_as_plain_parquet(spark, folder):
     table = VersionedTable(spark, folder)
     table.replace(spark.range(2))
-    before = table.read()
-    table.replace(before.select((F.col("id") + 10).alias("id")))
-    assert content(table) == [(10,), (11,)]
-    assert sorted(before.collect()) == [(0,), (1,)]
-    assert [Path(unused).name[:16] for unused in table.unused_folders()] == ["write=0000000001"]
+    table.replace(table.read().select((F.col("id") + 10).alias("id")))
+    assert content(table) == sorted(spark.read.parquet(folder).collect()) == [(10,), (11,)]
+    (retired,) = (unused for unused in table.unused_folders() if Path(unused).parent.name == "_retired")
+    assert sorted(spark.read.parquet(retired).collect()) == [(0,), (1,)]
+
+
+def test_a_write_stopped_amid_its_renames_is_whole_and_gets_finished(spark, folder, monkeypatch):
+    table, schema, move = VersionedTable(spark, folder, partition_by="day"), "value int, day date", files.move
+    table.replace(small_frame(spark, [(0, MONDAY), (0, TUESDAY), (0, FRIDAY)], schema))
+    for allowed in range(6):
+        steps = [move] * allowed
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(files, "move", lambda *arguments: steps.pop()(*arguments))
+            rows = small_frame(spark, [(allowed + 1, MONDAY), (allowed + 1, TUESDAY)], schema)
+            table.replace_partitions(rows, [MONDAY, TUESDAY], Batch("stream", allowed))
+        expected = [(0, FRIDAY), (allowed + 1, MONDAY), (allowed + 1, TUESDAY)]
+        assert content(table) == expected
+        table.replace_partitions(rows, [MONDAY, TUESDAY], Batch("stream", allowed))
+        assert sorted(spark.read.parquet(folder).collect()) == expected
+    assert len({path.stat().st_size for path in sorted(Path(folder).glob("_commits/*.json"))[1:]}) == 1
 
 
 def test_a_stopped_write_changes_nothing_and_other_files_are_left_alone(spark, tmp_path, stop_before):
@@ -68,7 +83,7 @@ def test_a_stopped_write_changes_nothing_and_other_files_are_left_alone(spark, t
     table.replace(spark.range(1))
     with stop_before("_commits"):
         table.append(spark.range(5, 9))
-    assert content(table) == [(0,)]
+    assert content(table) == spark.read.option("pathGlobFilter", "*.parquet").load(table.path).collect() == [(0,)]
     table.append(spark.range(1, 2))
     assert content(table) == [(0,), (1,)]
     assert (tmp_path / "precious.txt").read_text() == "kept"
