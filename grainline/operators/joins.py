@@ -1,13 +1,14 @@
 """Joins and per-key choices that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.numbers import none_null
-from grainline.functions.vectors import quoted, struct_of
-from grainline.operators.partitioning import collect_at_most, cores, in_ranges
+from grainline.functions.vectors import array_sql, quoted, struct_of
+from grainline.operators.partitioning import checkpointed, collect_at_most, cores, in_ranges, underfills_cluster
 from grainline.sources.tables import small_frame
 
 SALTS_PER_CORE = 8
@@ -18,6 +19,8 @@ HOT_ROWS = 1000
 MAX_HOT_KEYS = 1000
 # There is a range per shuffle partition.
 MAX_RANGES = 1_000_000
+# The 64-bit words of a Bloom filter, which is broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,6 +30,37 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "winner.*").selectExpr(*map(quoted, rows.columns))
 
 
+def routed(rows: DataFrame, suspects: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide wide rows, without a shuffle, into some whose key ``suspects`` surely lacks, and the rest.
+
+    A Bloom filter of bounded size decides. The fuller it is, the more rows are in the rest, and so are all rows
+    of an input too small to be worth a second scan. Callers treat the rest exactly, so only their cost varies.
+    """
+    if underfills_cluster(rows):
+        return rows.limit(0), rows
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    words = suspects.groupBy(word.alias("_filter_word")).agg(F.bit_or(bit).alias("_filter_bits"))
+    bloom = F.broadcast(checkpointed(words, "bloom-filter"))
+    is_set = (word == F.col("_filter_word")) & (F.col("_filter_bits").bitwiseAND(bit) != 0)
+    return rows.join(bloom, is_set, "left_anti"), rows.join(bloom, is_set, "left_semi")
+
+
+def single_and_rest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Some rows whose key surely occurs once, and the rest. Only the keys are shuffled to find out."""
+    return routed(rows, rows.groupBy(key).count().where(F.col("count") > 1), key)
+
+
+def numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Give the rows consecutive numbers from ``first``. Each task counts its own, and the result is stored."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    stored = checkpointed(rows.withColumns({"_task": F.spark_partition_id(), name: place}), "numbered")
+    counts = dict(collect_at_most(stored.groupBy("_task").count(), MAX_RANGES, "tasks"))
+    starts = accumulate((counts.get(task, 0) for task in range(max(counts, default=0))), initial=first)
+    start = F.get(F.expr(array_sql(f"{each}L" for each in starts)), "_task")
+    return stored.withColumn(name, start + F.col(name)).drop("_task")
+
+
 def absent_from(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows, unique in ``key``, whose key the history lacks.
 

@@ -13,6 +13,9 @@ from grainline.sources.files import scratch_folder
 # Spark's default split size: an input with less than this per core can't keep every core busy.
 BYTES_PER_CORE = 128 << 20
 CONCURRENT_JOBS = 8
+# Tables that are upserted by key are cut into buckets. A large one should get about one per gigabyte.
+DEFAULT_BUCKETS = 16
+BUCKET_PREFIX = "bucket_of_"
 
 
 def cores(rows: DataFrame) -> int:
@@ -25,13 +28,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def _underfills_cluster(rows: DataFrame) -> bool:
+def underfills_cluster(rows: DataFrame) -> bool:
     return input_bytes(rows) < cores(rows) * BYTES_PER_CORE
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one isn't shuffled."""
-    return rows.repartition(cores(rows), *keys) if _underfills_cluster(rows) else rows
+    """Deal a small input out to all cores before costly per-row work, once. A large one isn't shuffled."""
+    repartitioning = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.REPARTITION_OPERATION()
+    if rows._jdf.queryExecution().analyzed().containsPattern(repartitioning) or not underfills_cluster(rows):
+        return rows
+    return rows.repartition(cores(rows), *keys)
 
 
 def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -39,23 +45,32 @@ def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Later groupings and joins that include the keys then need no shuffle of their own.
     """
-    return rows.repartition(cores(rows), *keys) if _underfills_cluster(rows) else rows.repartition(*keys)
+    return rows.repartition(cores(rows), *keys) if underfills_cluster(rows) else rows.repartition(*keys)
 
 
 def for_partitioned_write(rows: DataFrame, column: str, key: str) -> DataFrame:
     """Gather each output partition into few files, while a large one is still written by several tasks."""
-    if _underfills_cluster(rows):
+    if underfills_cluster(rows):
         return rows.repartitionByRange(cores(rows), column, key)
     return rows.hint("rebalance", column)
 
 
+def key_bucket(key: str, num_buckets: int) -> tuple[str, Column]:
+    """Name and value of a partition column that groups rows by a hash of their key.
+
+    The name holds the number of buckets, so that a table can't be continued with another one by mistake.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(num_buckets))
+    return f"{BUCKET_PREFIX}{num_buckets}", F.concat(F.lit("b"), number.cast("string"))
+
+
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Cut the rows, as sorted by ``order``, into ranges of about equal size, numbered by ``range``.
 
     A key with many rows simply spans many ranges, so a running value can be computed range by range.
     Spark finds the boundaries by sampling; the result is written out so that they stay fixed.
     """
-    count = [cores(rows)] if _underfills_cluster(rows) else []
+    count = [cores(rows)] if underfills_cluster(rows) else []
     return checkpointed(rows.repartitionByRange(*count, *order).withColumn("range", F.spark_partition_id()), "ranges")
 
 

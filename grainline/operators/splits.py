@@ -13,11 +13,12 @@ from itertools import accumulate
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from grainline.functions.vectors import array_sql, quoted, struct_of
+from grainline.operators.joins import single_and_rest
 from grainline.operators.partitioning import checkpointed, collect_at_most
 from grainline.operators.ranks import values_at_ranks
 
@@ -113,10 +114,14 @@ def with_fingerprint(rows: DataFrame) -> DataFrame:
 
 
 def with_draw(rows: DataFrame, seed: str, unique_key: str | None = None) -> DataFrame:
-    """Add ``DRAW``. Without a unique key, equal rows are told apart by numbering their copies."""
+    """Add ``DRAW``. Without a unique key, the rows that may have copies are shuffled to number those."""
     if unique_key:
         return rows.withColumn(DRAW, F.xxhash64(F.lit(seed), unique_key))
-    rows = with_fingerprint(rows)
+    # As a generator the fingerprint is computed once per row; a projection would be copied into the joins.
+    single, rows = single_and_rest(
+        with_fingerprint(rows).withColumn(FINGERPRINT, F.explode(F.array(FINGERPRINT))), FINGERPRINT
+    )
+    only_copy = F.xxhash64(F.lit(seed), FINGERPRINT, F.lit(0).cast("bigint"))
     identity = (FINGERPRINT, "label")
     rest = struct_of(name for name in rows.columns if name != FINGERPRINT)
     groups = rows.groupBy(*identity).agg(F.count("*").alias("copies"), F.first(rest).alias("rest"))
@@ -133,6 +138,7 @@ def with_draw(rows: DataFrame, seed: str, unique_key: str | None = None) -> Data
         .withColumn("copy", F.explode(numbers))
         .withColumn(DRAW, F.xxhash64(F.lit(seed), FINGERPRINT, "copy"))
         .selectExpr(*(name if name in identity else f"rest.{quoted(name)}" for name in rows.columns), DRAW)
+        .union(single.withColumn(DRAW, only_copy))
     )
 
 
@@ -172,6 +178,17 @@ def stratified_split(
     return Split(parted.withColumn("held_out", F.col(_PART) == 0).drop(_PART), kept, held)
 
 
+def stratified_sample(rows: DataFrame, counts: Mapping[int, int], max_rows: int, seed: int = SEED) -> DataFrame:
+    """``max_rows`` rows, or all if there are fewer, in the proportions of the labels' ``counts``; with ``DRAW``."""
+    total = sum(counts.values())
+    quotas = holdout_quotas(counts, Fraction(min(max_rows, total), total))
+    # A label's lowest draws are all but certain to lie in this share of the range, so no others are ranked.
+    share = (2 * per_label(quotas) + 100) / per_label(counts)
+    candidates = with_draw(rows, f"{seed}/sample").where(F.col(DRAW) / 2.0**64 + 0.5 <= share)
+    ranked = candidates.withColumn(_PART, F.row_number().over(Window.partitionBy("label").orderBy(DRAW)))
+    return ranked.where(F.col(_PART) <= per_label(quotas)).drop(_PART)
+
+
 def stratified_folds(
     rows: DataFrame, num_folds: int = NUM_FOLDS, *, seed: int = SEED, unique_key: str | None = None
 ) -> Folds:
