@@ -40,15 +40,17 @@ def sum_leaf_shares(
     return np.concatenate(totals)
 
 
-def quantile_bins(values: np.ndarray, training: np.ndarray, num_bins: int) -> np.ndarray:
-    """Each value's bin among the quantiles that its column has in the training rows."""
-    ordered = np.sort(values[training], axis=0)
-    edges = ordered[np.arange(1, num_bins) * len(ordered) // num_bins]
-    return np.stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T)], axis=1).astype(np.uint8)
+def quantile_edges(values: np.ndarray, num_bins: int) -> np.ndarray:
+    """For each column, the upper ends of all but the last of its equally filled bins."""
+    return np.sort(values, axis=0)[np.arange(1, num_bins) * len(values) // num_bins].T
+
+
+def bins_of(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.stack([np.searchsorted(*pair) for pair in zip(edges, values.T)], axis=1).astype(np.uint8)
 
 
 def _best_splits(
-    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weights: np.ndarray, min_leaf: int, random: Generator
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weights: np.ndarray, random: Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best feature among a random few, or -1 if none helps, and the last bin that goes low.
 
@@ -69,49 +71,44 @@ def _best_splits(
     above = drawn[-1] - drawn
     # Up to a factor per node, this is the decrease in Gini impurity.
     gain = (positive * drawn[-1] - positive[-1] * drawn) ** 2 / np.maximum(drawn * above, 1)
-    if min_leaf > 1:
-        gain *= np.minimum(drawn, above) >= min_leaf
     last_low_bin, slot = np.divmod(gain.reshape(-1, num_nodes).argmax(axis=0), len(candidates))
     every = np.arange(num_nodes)
     return np.where(gain[last_low_bin, slot, every] > 0, candidates[slot, every], -1), last_low_bin
 
 
-def _grow_and_vote(
-    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, held_out: np.ndarray, min_leaf: int, random: Generator
-) -> np.ndarray:
-    """Grow a tree per row of ``draws``. Held-out rows travel along and collect the shares of their leaves."""
-    node, row = np.nonzero(draws)
-    weights = np.stack([draws[node, row], draws[node, row] * labels[row]]).astype(float)
-    held_node, held_row = np.nonzero(np.broadcast_to(held_out, draws.shape))
-    votes = np.zeros(len(bins))
-    while len(held_row):
-        feature, last_low_bin = _best_splits(bins, row, node, weights, min_leaf, random)
-        # A node that can't be split hands all its rows to one child, which is then a leaf.
-        last_low_bin[feature < 0] = np.iinfo(bins.dtype).max
-        node, held_node = (
-            2 * at + (bins[of, feature.take(at)] > last_low_bin.take(at))
-            for at, of in ((node, row), (held_node, held_row))
-        )
-        drawn, positive = (np.bincount(node, weight, 2 * len(feature)) for weight in weights)
-        # A child that no held-out row has reached can't change a vote, so it isn't grown.
-        reached = np.bincount(held_node, minlength=len(drawn)) > 0
-        grows = (positive > 0) & (positive < drawn) & (drawn >= 2 * min_leaf) & (feature >= 0).repeat(2) & reached
-        number, goes_on, ends = np.cumsum(grows) - 1, np.flatnonzero(grows.take(node)), ~grows.take(held_node)
-        votes += np.bincount(held_row, ends * (positive / np.maximum(drawn, 1)).take(held_node), len(bins))
-        node, row, weights = number.take(node.take(goes_on)), row.take(goes_on), weights.take(goes_on, axis=1)
-        held_node, held_row = number.take(held_node.compress(~ends)), held_row.compress(~ends)
-    return votes[held_out]
-
-
-def held_out_shares(
-    bins: np.ndarray, labels: np.ndarray, held_out: np.ndarray, num_trees: int, random: Generator, min_leaf: int = 1
-) -> np.ndarray:
-    """The share of class 1 that a random forest on the other rows gives each held-out row."""
-    training = np.flatnonzero(~held_out)
+def _rows_in(is_wanted: np.ndarray, node: np.ndarray, row: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The drawn rows that are in wanted nodes."""
+    kept = np.flatnonzero(is_wanted.take(node))
+    return node.take(kept), row.take(kept), weights.take(kept, axis=1)
+
+
+def grow_forest(
+    bins: np.ndarray, labels: np.ndarray, num_trees: int, max_depth: int, random: Generator
+) -> tuple[np.ndarray, ...]:
+    """Grow full Gini trees on bootstrap samples. Gives the arrays that ``sum_leaf_shares`` walks bins down."""
+    bins, roots, levels, num_nodes = np.ascontiguousarray(bins), [], [], 0
     step = max(1, _BLOCK // len(bins))
-    votes = np.zeros(held_out.sum())
     for start in range(0, num_trees, step):
-        samples = random.choice(training, (min(step, num_trees - start), len(training)))
+        samples = random.integers(len(bins), size=(min(step, num_trees - start), len(bins)))
         draws = np.stack([np.bincount(sample, minlength=len(bins)) for sample in samples])
-        votes += _grow_and_vote(bins, labels, draws, held_out, min_leaf, random)
-    return votes / num_trees
+        node, row = np.nonzero(draws)
+        weights = np.stack([draws[node, row], draws[node, row] * labels[row]]).astype(float)
+        roots.append(num_nodes + np.arange(len(draws)))
+        for depth in range(max_depth + 1):
+            drawn, positive = (np.bincount(node, weight) for weight in weights)
+            feature, last_low_bin = np.full(len(drawn), -1, np.int32), np.zeros(len(drawn), np.uint8)
+            is_open = (positive > 0) & (positive < drawn) & (depth < max_depth)
+            node, row, weights = _rows_in(is_open, node, row, weights)
+            if len(row):
+                open_no = (np.cumsum(is_open) - 1).take(node)
+                feature[is_open], last_low_bin[is_open] = _best_splits(bins, row, open_no, weights, random)
+            if (feature[is_open] < 0).any():
+                node, row, weights = _rows_in(feature >= 0, node, row, weights)
+            num_nodes += len(drawn)
+            low_child = 2 * (np.cumsum(feature >= 0) - 1)
+            children = (num_nodes + low_child[:, None] + (0, 1)).astype(np.int32)
+            levels.append((feature, last_low_bin, children, (positive / drawn).astype(np.float32)))
+            if not len(row):
+                break
+            node = low_child.take(node) + (bins[row, feature.take(node)] > last_low_bin.take(node))
+    return np.concatenate(roots), *map(np.concatenate, zip(*levels))

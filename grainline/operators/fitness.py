@@ -1,28 +1,37 @@
-"""Cross-validated accuracy of many feature subsets at once: one Spark job per population."""
+"""Cross-validated accuracy of a whole population of feature subsets at once."""
 
+import io
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import product
+from functools import reduce
+from itertools import batched
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
-from grainline.functions.vectors import array_sql, subvector
+from grainline.functions.vectors import array_sql
 from grainline.kernels.arrays import matrix_of
 from grainline.kernels.bayes import count_correct
-from grainline.kernels.trees import held_out_shares, quantile_bins
-from grainline.operators.forests import CROSS_VALIDATION_TREES, NUM_BINS, fit_forest, min_leaf_rows, without_gaps
+from grainline.kernels.trees import bins_of, grow_forest, quantile_edges, sum_leaf_shares
+from grainline.operators.forests import (
+    CROSS_VALIDATION_TREES,
+    MAX_DEPTH,
+    MAX_FIT_ROWS,
+    NUM_BINS,
+    fit_sample,
+    without_gaps,
+)
 from grainline.operators.masks import Mask
-from grainline.operators.partitioning import checkpointed, collect_at_most, concurrently, cores
-from grainline.operators.splits import MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
+from grainline.operators.partitioning import checkpointed, collect_at_most, cores, spread
+from grainline.operators.splits import DRAW, MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
 from grainline.sources.tables import small_frame
 
-# Examples with up to this many feature values, 64 MiB, are broadcast for the forest fitness.
-MAX_BROADCAST_VALUES = 1 << 23
+# The forests that are broadcast together. A generation with more is scored in several passes.
+MAX_BROADCAST_BYTES = 64 << 20
 VARIANCE_FLOOR = 1e-9
 
 _HITS = "mask_no bigint, fold bigint, num_rows bigint, num_correct bigint"
@@ -76,12 +85,22 @@ class BayesFitness:
         return self.rows.mapInArrow(run, _HITS)
 
 
+def _packed(*arrays: np.ndarray) -> bytes:
+    stream = io.BytesIO()
+    np.savez(stream, *arrays)
+    return stream.getvalue()
+
+
+def _unpacked(content: bytes) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(content)).values())
+
+
 class ForestFitness:
-    """Random forests on stratified folds.
+    """Random forests on stratified folds, grown by the same rules and on the same sample as in ``fit_forest``.
 
-    A search needs about a thousand forests, and MLlib spends dozens of stages on each. Examples that
-    are counted to be small are therefore broadcast, and the forests are what is spread over the
-    cluster. Beyond that size the rows stay distributed and MLlib fits every forest.
+    A search needs about a thousand forests, and MLlib spends dozens of stages on each. So each fold's sample of
+    at most ``max_fit_rows`` is binned and stored once, and one job grows all forests of a generation from the stored
+    samples. The forests then travel to the held-out rows, all of which are scored where they lie.
     """
 
     def __init__(
@@ -90,55 +109,75 @@ class ForestFitness:
         num_features: int,
         num_trees: int = CROSS_VALIDATION_TREES,
         seed: int = SEED,
-        max_broadcast_values: int = MAX_BROADCAST_VALUES,
+        max_fit_rows: int = MAX_FIT_ROWS,
     ):
         self.spark, self.num_trees, self.seed = examples.sparkSession, num_trees, seed
         folds = stratified_folds(examples, seed=seed)
-        if unexpected := set(folds.counts[0]) - {0, 1}:
-            raise ValueError(f"labels must be 0 or 1, not {sorted(unexpected)}")
         self.num_rows = sum(folds.sizes)
-        self.folds = [fold for fold, size in enumerate(folds.sizes) if 0 < size < self.num_rows]
-        self.rows = folds.rows.select("label", "fold", without_gaps().alias("features"))
-        self.shared = None
-        if self.num_rows * num_features <= max_broadcast_values:
-            table = self.rows.withColumn("place", F.xxhash64("*")).toArrow().sort_by("place")
-            values = matrix_of(table["features"].combine_chunks(), num_features)
-            self.shared = self.spark.sparkContext.broadcast(
-                (values, table["label"].to_numpy(), table["fold"].to_numpy())
-            )
-        else:
-            self.rows = checkpointed(self.rows, "folds")
+        self.rows = checkpointed(folds.rows.select("label", "fold", without_gaps().alias("features")), "folds")
+        counts = [Counter(by_label) for by_label in folds.counts]
+
+        def sample_for(fold: int) -> DataFrame:
+            others, their_counts = self.rows.where(F.col("fold") != fold), sum(counts, Counter()) - counts[fold]
+            return fit_sample(others, their_counts, max_fit_rows, seed).withColumn("fold", F.lit(fold))
+
+        def binned(sample: pa.Table) -> pa.Table:
+            sample = sample.sort_by([(DRAW, "ascending"), ("label", "ascending")])
+            values = matrix_of(sample["features"].combine_chunks(), num_features)
+            edges = quantile_edges(values, NUM_BINS)
+            content = _packed(edges, bins_of(values, edges), sample["label"].to_numpy())
+            return pa.table({"fold": sample["fold"][:1], "sample": [content]})
+
+        samples = [sample_for(fold) for fold, size in enumerate(folds.sizes) if 0 < size < self.num_rows]
+        self.samples = None
+        if samples:
+            by_fold = reduce(DataFrame.union, samples).groupBy("fold")
+            self.samples = checkpointed(by_fold.applyInArrow(binned, "fold int, sample binary"), "fit-samples")
 
     def fold_hits(self, masks: Sequence[Mask]) -> DataFrame:
-        trials = [(number, mask, fold) for (number, mask), fold in product(enumerate(masks), self.folds)]
-        if self.shared:
-            return self._spread_forests(trials)
-        hits = concurrently(self.spark, [partial(self._spread_rows, *trial) for trial in trials])
+        hits = []
+        if masks and self.samples is not None:
+            forests = self._grow(masks)
+            largest = forests.agg(F.max(F.octet_length("forest"))).first()[0]
+            for numbers in batched(range(len(masks)), max(1, MAX_BROADCAST_BYTES // (NUM_FOLDS * largest))):
+                some = forests.where(F.col("mask_no").between(numbers[0], numbers[-1]))
+                hits += self._score(collect_at_most(some, NUM_FOLDS * len(numbers), "forests"), masks)
         return small_frame(self.spark, hits, _HITS)
 
-    def _spread_forests(self, trials: list[tuple[int, Mask, int]]) -> DataFrame:
-        shared, num_trees, seed = self.shared, self.num_trees, self.seed
-
-        def hits(number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
-            values, labels, folds = shared.value
-            held_out = folds == fold
-            bins = quantile_bins(values[:, mask], ~held_out, NUM_BINS)
-            random = np.random.default_rng([seed, fold])
-            shares = held_out_shares(bins, labels, held_out, num_trees, random, min_leaf_rows(np.sum(~held_out)))
-            return number, fold, len(shares), np.sum((shares > 0.5) == labels[held_out])
+    def _grow(self, masks: Sequence[Mask]) -> DataFrame:
+        """A stored table with a ``forest`` for each ``mask_no`` and ``fold``."""
+        num_trees, seed = self.num_trees, self.seed
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _hits_batch([hits(*trials[number]) for number in batch["id"].to_pylist()])
+            for trial in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                fold, sample, number = (trial[name][0].as_py() for name in ("fold", "sample", "mask_no"))
+                (edges, bins, labels), mask = _unpacked(sample), list(masks[number])
+                trees = grow_forest(bins[:, mask], labels, num_trees, MAX_DEPTH, np.random.default_rng([seed, fold]))
+                yield trial.drop_columns("sample").append_column("forest", pa.array([_packed(edges[mask], *trees)]))
 
-        tasks = max(1, min(len(trials), cores(self.rows)))
-        return self.spark.range(len(trials), numPartitions=tasks).mapInArrow(run, _HITS)
+        trials = self.samples.withColumn("mask_no", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))))
+        dealt = trials.repartition(min(NUM_FOLDS * len(masks), cores(trials)))
+        return checkpointed(dealt.mapInArrow(run, "fold int, mask_no int, forest binary"), "forests")
 
-    def _spread_rows(self, number: int, mask: Mask, fold: int) -> tuple[int, int, int, int]:
-        rows, held_out = self.rows.withColumn("features", subvector(mask)), F.col("fold") == fold
-        forest = fit_forest(rows.where(~held_out), self.num_trees, self.seed)
-        predicted = forest.classify(rows.where(held_out))
-        return number, fold, *predicted.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
+    def _score(self, forests: Sequence[Row], masks: Sequence[Mask]) -> list[Row]:
+        shared = self.spark.sparkContext.broadcast([(row.mask_no, row.fold, bytes(row.forest)) for row in forests])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                values = matrix_of(batch["features"], len(batch["features"][0]))
+                labels, folds, hits = batch["label"].to_numpy(), batch["fold"].to_numpy(), []
+                for number, fold, forest in shared.value:
+                    if len(here := np.flatnonzero(folds == fold)):
+                        edges, roots, *nodes = _unpacked(forest)
+                        votes = sum_leaf_shares(bins_of(values[np.ix_(here, masks[number])], edges), roots, *nodes)
+                        hits.append((number, fold, len(here), np.sum((2 * votes > len(roots)) == labels[here])))
+                yield _hits_batch(hits)
+
+        try:
+            counted = spread(self.rows).mapInArrow(run, _HITS).groupBy("mask_no", "fold")
+            return collect_at_most(counted.sum("num_rows", "num_correct"), len(forests), "scores")
+        finally:
+            shared.destroy()
 
 
 def mask_scores(fitness: Fitness, masks: Sequence[Mask]) -> DataFrame:

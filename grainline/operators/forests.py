@@ -6,6 +6,7 @@ from the data that could leak between folds.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
 from grainline.operators.partitioning import cached, concurrently
-from grainline.operators.splits import DRAW, FINGERPRINT, SEED, with_draw
+from grainline.operators.splits import DRAW, FINGERPRINT, SEED, label_counts, stratified_sample
 from grainline.sources.files import scratch_folder
 
 FINAL_TREES = 200
@@ -25,24 +26,18 @@ CROSS_VALIDATION_TREES = 120
 # The deepest trees that MLlib can grow.
 MAX_DEPTH = 30
 NUM_BINS = 32
-# Fully grown trees would grow with the data. Beyond this many rows their leaves get larger instead,
-# which bounds the forest that MLlib holds in one process and that scoring broadcasts.
-MAX_LEAVES = 4096
+# A forest is fitted on a stratified sample of at most this many rows. Nothing else limits its size or cost.
+MAX_FIT_ROWS = 10_000
 GAP_VALUE = -1e300
 
 NUM_GROVES = 4
-TINY_VALUES = 20_000
-VALUES_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION = 5000
 
 
 def without_gaps() -> Column:
     return F.transform("features", lambda value: F.coalesce(finite(value.cast("double")), F.lit(GAP_VALUE)))
 
 
-def min_leaf_rows(num_rows: int) -> int:
-    return math.ceil(num_rows / MAX_LEAVES)
-
-
 def with_verdict(rows: DataFrame, share: Column) -> DataFrame:
     """Add the more probable class as ``prediction`` (0 on a tie) and its ``probability``."""
     return rows.withColumns({"prediction": (share > 0.5).cast("int"), "probability": F.greatest(share, 1 - share)})
@@ -53,6 +48,8 @@ class Forest:
     """A fitted forest, made up of smaller ones, its groves, whose trees all have an equal vote."""
 
     groves: list[RandomForestClassificationModel]
+    num_examples: int
+    num_fit_rows: int
 
     def classify(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``probability`` to every example, complete or not."""
@@ -91,37 +88,37 @@ def _grove_nodes(spark: SparkSession, grove: RandomForestClassificationModel, fi
     )
 
 
-def _laid_out(examples: DataFrame, num_partitions: int) -> DataFrame:
-    """MLlib draws its samples by position, so the rows are put in an order that only their content decides.
-
-    Each copy of a repeated row has a draw of its own, which keeps the partitions even.
-    """
-    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "values") for half in (1, 2)))
-    rows = examples.select("label", without_gaps().alias("values")).withColumn(FINGERPRINT, fingerprint)
-    return (
-        with_draw(rows, "layout")
-        .repartition(num_partitions, DRAW)
-        .sortWithinPartitions(DRAW)
-        .select(
-            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            array_to_vector(F.col("values")).alias("inputs"),
-        )
-    )
+def fit_sample(examples: DataFrame, counts: Mapping[int, int], max_fit_rows: int, seed: int) -> DataFrame:
+    """The rows that a forest is fitted on: ``label``, ``features`` without gaps, and a ``DRAW`` to order them by."""
+    if unexpected := set(counts) - {0, 1}:
+        raise ValueError(f"labels must be 0 or 1, not {sorted(unexpected)}")
+    if not counts or max_fit_rows < 1:
+        raise ValueError("there are no rows to train on")
+    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "features") for half in (1, 2)))
+    rows = examples.select("label", without_gaps().alias("features")).withColumn(FINGERPRINT, fingerprint)
+    return stratified_sample(rows, counts, max_fit_rows, seed).drop(FINGERPRINT)
 
 
-def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED) -> Forest:
-    """Grow Gini trees on bootstrap samples, trying the square root of the features at each split.
+def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED, max_fit_rows: int = MAX_FIT_ROWS) -> Forest:
+    """Grow full Gini trees on bootstrap samples, trying the square root of the features at each split.
 
-    The result depends only on the rows and the seed, not on how they are stored or on retried tasks.
+    They learn from a seeded, stratified draw of at most ``max_fit_rows`` examples. The result depends only on
+    the rows and the arguments, not on how the rows are stored or on retried tasks.
     """
-    num_rows, num_values = examples.agg(F.count("*"), F.sum(F.size("features"))).first()
-    if num_rows == 0:
-        raise ValueError("there are no rows to train on")
+    counts = label_counts(examples)
+    # MLlib draws its samples by position, so the rows are put in an order that only their content decides.
     # Each partition builds histograms for all open nodes, so more partitions mean more work in total.
     # They are kept large, and the cores are filled by fitting several groves at once.
-    is_tiny = num_values < TINY_VALUES
-    num_partitions = 1 if is_tiny else max(2, math.ceil(num_values / VALUES_PER_PARTITION))
-    num_groves = 1 if is_tiny else min(NUM_GROVES, num_trees)
+    laid_out = (
+        fit_sample(examples, counts, max_fit_rows, seed)
+        .repartition(math.ceil(max_fit_rows / ROWS_PER_PARTITION), DRAW)
+        .sortWithinPartitions(DRAW, "label")
+        .select(
+            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            array_to_vector(F.col("features")).alias("inputs"),
+        )
+    )
+    num_groves = min(NUM_GROVES, num_trees)
 
     def fit_grove(rows: DataFrame, number: int) -> RandomForestClassificationModel:
         return RandomForestClassifier(
@@ -132,12 +129,14 @@ def fit_forest(examples: DataFrame, num_trees: int, seed: int = SEED) -> Forest:
             numTrees=len(range(number, num_trees, num_groves)),
             maxDepth=MAX_DEPTH,
             maxBins=NUM_BINS,
-            minInstancesPerNode=min_leaf_rows(num_rows),
+            minInstancesPerNode=1,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=seed + (number << 32),
         ).fit(rows)
 
-    with cached(_laid_out(examples, num_partitions)) as rows:
-        return Forest(concurrently(examples.sparkSession, [partial(fit_grove, rows, n) for n in range(num_groves)]))
+    with cached(laid_out) as rows:
+        num_fit_rows = rows.count()
+        groves = concurrently(examples.sparkSession, [partial(fit_grove, rows, n) for n in range(num_groves)])
+    return Forest(groves, sum(counts.values()), num_fit_rows)

@@ -48,7 +48,7 @@ def run_gold(
 
     def training() -> dict:
         inputs = gold.train, gold.test, gold.selected_features
-        return train_selected(spark, *inputs, gold.model, gold.metrics, set_version, seed).metrics
+        return train_selected(spark, *inputs, gold.model, gold.metrics, set_version, seed, search.max_fit_rows).metrics
 
     return {
         "split": stages.run("split", [content_digest(rows), rows.columns, seed], split),

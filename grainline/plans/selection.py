@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grainline.functions.numbers import ratio
 from grainline.functions.vectors import subvector
 from grainline.operators.fitness import BayesFitness, Fitness, ForestFitness
-from grainline.operators.forests import fit_forest
+from grainline.operators.forests import MAX_FIT_ROWS, fit_forest
 from grainline.operators.genetic import Breeding, Generation, evolve, random_population
 from grainline.operators.masks import Mask, selected_names
 from grainline.operators.partitioning import checkpointed, concurrently
@@ -29,10 +29,14 @@ FOREST, BAYES = "forest", "bayes"
 
 @dataclass(frozen=True)
 class Search:
-    """How the genetic search runs. The fitness ``bayes`` is far cheaper than ``forest``."""
+    """How features are selected. The fitness ``bayes`` is far cheaper than ``forest``.
+
+    Every forest of a job that is given a search is fitted on at most ``max_fit_rows`` rows.
+    """
 
     fitness: str = FOREST
     breeding: Breeding = Breeding()
+    max_fit_rows: int = MAX_FIT_ROWS
 
     def __post_init__(self):
         if self.fitness not in (FOREST, BAYES):
@@ -41,7 +45,7 @@ class Search:
     def fitness_on(self, examples: DataFrame, num_features: int) -> Fitness:
         if self.fitness == BAYES:
             return BayesFitness(examples, num_features)
-        return ForestFitness(examples, num_features, seed=self.breeding.seed)
+        return ForestFitness(examples, num_features, seed=self.breeding.seed, max_fit_rows=self.max_fit_rows)
 
 
 @dataclass(frozen=True)
@@ -58,19 +62,19 @@ def validation_split(train_examples: DataFrame, seed: int = SEED) -> Split:
     return stratified_split(train_examples, "validation", seed=seed).checkpointed()
 
 
-def _validate(split: Split, names: Sequence[str], chosen: list[str], num_trees: int, seed: int) -> Validated:
+def _validate(split: Split, names: Sequence[str], chosen: list[str], num_trees: int, search: Search) -> Validated:
     narrowed = replace(split, rows=split.rows.withColumn("features", subvector(map(names.index, chosen))))
-    forest = fit_forest(narrowed.kept, num_trees, seed)
+    forest = fit_forest(narrowed.kept, num_trees, search.breeding.seed, search.max_fit_rows)
     predictions = checkpointed(forest.classify(narrowed.held).drop("features"), "validation")
     accuracy = ratio(F.count_if(F.col("prediction") == F.col("label")), F.count("*"))
     return Validated(chosen, predictions, predictions.agg(accuracy).first()[0])
 
 
-def select_baseline(split: Split, names: Sequence[str], metrics_output: str, seed: int = SEED) -> Validated:
+def select_baseline(split: Split, names: Sequence[str], metrics_output: str, search: Search = Search()) -> Validated:
     """Keep the features that vary among the fit rows, validate a forest on them, and write its metrics."""
     if not (varying := varying_features(split.kept, names)):
         raise ValueError("every feature is constant")
-    baseline = _validate(split, names, varying, BASELINE_TREES, seed)
+    baseline = _validate(split, names, varying, BASELINE_TREES, search)
     metrics = {"baseline_accuracy": baseline.accuracy, "baseline_num_features": len(varying)}
     files.write_json(split.rows.sparkSession, metrics_output, metrics)
     return baseline
@@ -102,7 +106,7 @@ def select_genetically(split: Split, names: Sequence[str], metrics_output: str,
     progress_folder = f"{metrics_output.removesuffix('.json')}_generations"
     history = run_search(split.kept, len(names), population, search, progress_folder)
     seconds = time.perf_counter() - started
-    best = _validate(split, names, selected_names(history[-1].masks[0], names), GENETIC_TREES, search.breeding.seed)
+    best = _validate(split, names, selected_names(history[-1].masks[0], names), GENETIC_TREES, search)
     metrics = {"ga_accuracy": best.accuracy, "ga_num_features": len(best.features), "ga_runtime_seconds": seconds}
     files.write_json(split.rows.sparkSession, metrics_output, metrics)
     return best
@@ -124,7 +128,7 @@ def select_features(
     names, seed = feature_columns(rows), search.breeding.seed
     split = validation_split(as_examples(rows, names), seed)
     methods = (
-        lambda: select_baseline(split, names, baseline_metrics_output, seed),
+        lambda: select_baseline(split, names, baseline_metrics_output, search),
         lambda: select_genetically(split, names, ga_metrics_output, search),
     )
     baseline, genetic = concurrently(spark, methods)

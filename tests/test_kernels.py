@@ -61,21 +61,26 @@ def test_a_narrowed_profile_measures_only_the_images_it_needs():
     assert measured(noise(6, 7), narrowed) == {name: whole[name] for name in ("sobel_mean", "sobel_std")}
 
 
-def test_grown_trees_learn_an_interaction_and_nothing_from_held_out_labels():
-    random = np.random.default_rng(0)
-    values = random.random((900, 4))
+def shares_of(bins, labels, unseen, num_trees, max_depth=30):
+    forest = trees.grow_forest(bins, labels, num_trees, max_depth, np.random.default_rng(1))
+    return trees.sum_leaf_shares(unseen, *forest) / num_trees
+
+
+def test_grown_trees_learn_an_interaction():
+    values = np.random.default_rng(0).random((900, 4))
     labels = ((values[:, 0] > 0.5) ^ (values[:, 1] > 0.5)).astype(int)
-    held_out = np.arange(900) % 3 == 0
-    bins = trees.quantile_bins(values, ~held_out, 32)
-    shares = trees.held_out_shares(bins, labels, held_out, 40, np.random.default_rng(1))
-    assert np.mean((shares > 0.5) == labels[held_out]) > 0.9
-    with_other_labels = trees.held_out_shares(bins, labels ^ held_out, held_out, 40, np.random.default_rng(1))
-    assert np.array_equal(shares, with_other_labels)
+    bins = trees.bins_of(values, trees.quantile_edges(values[:600], 32))
+    assert np.mean((shares_of(bins[:600], labels[:600], bins[600:], 300) > 0.5) == labels[600:]) > 0.9
+
+
+def test_grown_trees_set_a_rare_group_apart():
+    labels = (np.arange(120_000) < 12).astype(int)
+    bins = trees.bins_of(labels[:, None], trees.quantile_edges(labels[:, None], 32))
+    assert np.array_equal(shares_of(bins, labels, bins, 3) > 0.5, labels)
 
 
-@pytest.mark.parametrize(("informative", "min_leaf"), [(0, 1), (1, 170)], ids=["constant features", "large leaves"])
-def test_trees_that_cannot_split_vote_the_class_share(informative, min_leaf):
-    labels, held_out = (np.arange(400) % 4 == 1).astype(int), np.arange(400) >= 360
+@pytest.mark.parametrize(("informative", "max_depth"), [(0, 30), (1, 0)], ids=["constant features", "no depth"])
+def test_trees_that_cannot_split_vote_the_class_share(informative, max_depth):
+    labels = (np.arange(360) % 4 == 1).astype(int)
     bins = (informative * labels[:, None]).astype(np.uint8)
-    shares = trees.held_out_shares(bins, labels, held_out, 50, np.random.default_rng(0), min_leaf)
-    assert shares == pytest.approx(0.25, abs=0.02)
+    assert shares_of(bins, labels, bins[:40], 50, max_depth) == pytest.approx(0.25, abs=0.02)

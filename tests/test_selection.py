@@ -32,18 +32,20 @@ def test_the_baseline_fails_if_nothing_varies(examples, folder):
         selection.select_baseline(split, ["constant"], f"{folder}/metrics.json")
 
 
-@pytest.mark.parametrize("max_broadcast_values", [10_000, 10], ids=["broadcast", "distributed"])
-def test_forest_fitness_tells_signal_from_noise_at_any_size(examples, max_broadcast_values):
-    fitness = ForestFitness(examples, len(NAMES), num_trees=15, max_broadcast_values=max_broadcast_values)
-    assert (fitness.shared is None) == (max_broadcast_values == 10)
-    scores = {row.mask_id: row.fitness for row in population_fitness(fitness, POPULATION).collect()}
-    assert scores[1] == scores[4] > 0.95 and 0.3 < scores[2] < 0.8 and scores[3] == 0
-
-
-def test_forest_fitness_does_not_depend_on_the_layout(examples):
-    layouts = examples, examples.repartition(5).sortWithinPartitions(F.desc("image_id"))
-    scores = [population_fitness(ForestFitness(rows, len(NAMES)), POPULATION) for rows in layouts]
-    assert_same_rows(*scores, tolerance=0)
+@pytest.mark.parametrize("max_fit_rows", [10_000, 20])
+def test_forest_fitness_tells_signal_from_noise_on_all_rows_whatever_the_sample(examples, max_fit_rows):
+    fitness = ForestFitness(examples, len(NAMES), num_trees=15, max_fit_rows=max_fit_rows)
+    rows = {row.mask_id: row for row in population_fitness(fitness, POPULATION).collect()}
+    assert rows[1].fitness == rows[4].fitness > 0.9 and 0.3 < rows[2].fitness < 0.8 and rows[3].fitness == 0
+    assert all(row.num_correct == pytest.approx(90 * row.fitness) for row in rows.values())
+    assert max_fit_rows < 60 or rows[1].fitness > 0.95
+
+
+def test_forest_fitness_does_not_depend_on_the_layout_or_the_passes(examples, monkeypatch):
+    scores = population_fitness(ForestFitness(examples, len(NAMES)), POPULATION)
+    monkeypatch.setattr("grainline.operators.fitness.MAX_BROADCAST_BYTES", 1)
+    shuffled = examples.repartition(5).sortWithinPartitions(F.desc("image_id"))
+    assert_same_rows(population_fitness(ForestFitness(shuffled, len(NAMES)), POPULATION), scores, tolerance=0)
 
 
 def test_breeding_keeps_the_best_and_makes_no_empty_mask():

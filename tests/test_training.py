@@ -21,8 +21,7 @@ from tests.comparison import assert_same_rows
 NOISY = ["noise_0", "gappy", "constant"]
 
 
-def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, folder, monkeypatch):
-    monkeypatch.setattr(forests, "TINY_VALUES", 0)
+def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, folder):
     train, unseen = (as_examples(made_up.separable_rows(spark, seed=seed), NOISY) for seed in (0, 1))
     forest = forests.fit_forest(train, 9)
     shuffled = forests.fit_forest(train.repartition(7).sortWithinPartitions(F.desc("image_id")), 9)
@@ -32,12 +31,20 @@ def test_a_saved_forest_predicts_as_mllib_does_and_ignores_the_layout(spark, fol
     assert_same_rows(reloaded.select(*columns), forest.classify(unseen).select(*columns))
 
 
-def test_trees_stop_growing_with_the_data(spark, monkeypatch):
-    coin_tosses = made_up.separable_rows(spark, count=900).withColumn("label", (F.col("noise_1") > 0.5).cast("int"))
-    noisy = as_examples(coin_tosses, NOISY)
-    assert forests.fit_forest(noisy, 3).nodes(spark).count() > 100
-    monkeypatch.setattr(forests, "MAX_LEAVES", 8)
-    assert 3 < forests.fit_forest(noisy, 3).nodes(spark).count() < 3 * 2 * 8
+def test_a_rare_group_is_learned_when_the_bound_exceeds_the_rows(spark):
+    only_the_group_has_both = "array(double(id < 12 OR id % 2 = 0), double(id < 12 OR id % 2 = 1)) AS features"
+    examples = spark.range(120_000).selectExpr("int(id < 12) AS label", only_the_group_has_both)
+    forest = forests.fit_forest(examples, 1, max_fit_rows=130_000)
+    assert forest.num_fit_rows == 120_000
+    assert forest.classify(examples).where("prediction <> label").count() == 0
+
+
+def test_the_fit_sample_is_bounded_stratified_and_fair_to_copies(spark):
+    examples = spark.range(9000).selectExpr("int(id >= 6000) AS label", "array(double(greatest(id, 3000))) AS features")
+    sample = forests.fit_sample(examples, {0: 6000, 1: 3000}, 300, seed=1).collect()
+    assert [sum(row.label == label for row in sample) for label in (0, 1)] == [200, 100]
+    assert 70 < sum(row.features == [3000] for row in sample) < 130
+    assert sorted(forests.fit_sample(examples.repartition(3), {0: 6000, 1: 3000}, 300, 1).collect()) == sorted(sample)
 
 
 def test_metrics_cover_classes_that_occur_on_one_side_only(spark):
@@ -87,16 +94,17 @@ def test_a_stage_runs_again_only_if_something_before_it_changed(spark, folder):
 
 def test_the_gold_flow_resumes_after_a_stop_and_agrees_with_its_files(spark, folder, stop_before):
     rows, gold = made_up.separable_rows(spark), GoldFolder(folder)
-    search = Search(breeding=Breeding(population=6, generations=2))
+    search = Search(breeding=Breeding(population=6, generations=2), max_fit_rows=50)
     with stop_before("ga_metrics.json"):
         run_gold(spark, rows, folder, "7", search)
     assert not Path(gold.model).exists()
 
     results = run_gold(spark, rows, folder, "7", search)
-    assert len(list(Path(gold.train).glob("write=*"))) == 1
+    assert len(list(Path(gold.train).glob("_commits/*.json"))) == 1
     assert run_gold(spark, rows, folder, "7", search) == results
     selected, metrics = files.read_json(spark, gold.selected_features), files.read_json(spark, gold.metrics)
     assert metrics == results["training"] and metrics["accuracy"] > 0.9
+    assert (metrics["num_train_samples"], metrics["num_fit_samples"], metrics["max_fit_rows"]) == (72, 50, 50)
     assert [sum(line) for line in metrics["confusion_matrix"]] == [6, 12]
     assert "signal" in selected["selected_features"] and "constant" not in selected["baseline_selected_features"]
     assert files.read_json(spark, gold.baseline_metrics).keys() == {"baseline_accuracy", "baseline_num_features"}
