@@ -6,42 +6,43 @@ The matrices are symmetric, so a table of *cells* holds only one half of each: p
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainline.features import ANGLE_STEPS, PROPERTIES
+from grainline.features import ANGLE_STEPS, ANGLES, PROPERTIES
 from grainline.functions.numbers import ratio
+from grainline.kernels.filters import to_levels
+from grainline.kernels.texture import count_cells, texture
+from grainline.operators.stacks import map_stacks
 
 
-def count_cells(pictures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cells of pictures with ``height``, ``width`` and ``levels``, with each angle's ``total_pairs``.
+def picture_cells(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells of each stretched picture, with its angle's ``total_pairs``, counted where the picture lies."""
 
-    An angle without pairs keeps one cell with null levels and 0 pairs. If the pictures are already
-    partitioned by a key, the pixel pairs are counted where they are and never shuffled.
-    """
-    steps = [
-        F.struct(F.lit(angle).alias("angle"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-        for angle, (dy, dx) in ANGLE_STEPS.items()
-    ]
-    height, width, dy, dx = map(F.col, ("height", "width", "dy", "dx"))
-    neighbours = F.slice("levels", dy * width + dx + 1, F.size("levels"))
-    pairs = pictures.select(*keys, height, width, "levels", F.inline(F.array(*steps))).select(
-        *keys,
-        "angle",
-        width,
-        dx,
-        ((height - dy).cast("bigint") * (width - F.abs(dx))).alias("total_pairs"),
-        F.posexplode(F.arrays_zip("levels", neighbours.alias("neighbours"))).alias("position", "pair"),
-    )
-    own, neighbour = F.col("pair.levels"), F.col("pair.neighbours")
-    inside = neighbour.isNotNull() & (F.col("position") % width + dx).between(0, width - 1)
-    low, high = F.when(inside, F.least(own, neighbour)), F.when(inside, F.greatest(own, neighbour))
-    return (
-        pairs.where(inside | (F.col("total_pairs") == 0))
-        .withColumns({"low": low, "high": high})
-        .groupBy(*keys, "angle", "total_pairs", "low", "high")
-        .agg(F.count("low").alias("pairs"))
-    )
+    def compute(stack: np.ndarray) -> list[np.ndarray]:
+        levels = to_levels(stack, None)
+        by_angle = [count_cells(levels, dy, dx) for dy, dx in ANGLE_STEPS.values()]
+        picture, *columns = map(np.concatenate, zip(*by_angle))
+        angle_no = np.repeat(np.arange(len(by_angle)), [len(cells.pairs) for cells in by_angle])
+        places = np.split(np.argsort(picture, kind="stable"), np.bincount(picture, minlength=len(stack)).cumsum()[:-1])
+        return [np.fromiter(map(column.take, places), object) for column in (angle_no, *columns)]
+
+    lists = map_stacks(rasters, compute, "angle_no array<int>, low array<int>, high array<int>, pairs array<bigint>")
+    totals = [(F.col("height") - dy).cast("bigint") * (F.col("width") - abs(dx)) for dy, dx in ANGLE_STEPS.values()]
+    cells = lists.select(*keys, "height", "width", F.inline(F.arrays_zip("angle_no", "low", "high", "pairs")))
+    angle, total = F.get(F.lit(list(ANGLES)), "angle_no"), F.get(F.array(*totals), "angle_no")
+    return cells.select(*keys, angle.alias("angle"), total.alias("total_pairs"), "low", "high", "pairs")
+
+
+def picture_properties(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per stretched picture and angle with the six properties, computed where the picture lies."""
+
+    def compute(stack: np.ndarray) -> np.ndarray:
+        return texture(to_levels(stack, None)).reshape(len(stack), len(PROPERTIES), len(ANGLES)).swapaxes(0, 1)
+
+    measured = map_stacks(rasters, compute, ", ".join(f"{name} array<double>" for name in PROPERTIES))
+    return measured.select(*keys, F.inline(F.arrays_zip(F.lit(list(ANGLES)).alias("angle"), *PROPERTIES)))
 
 
 def symmetric_matrices(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grainline.features import ANGLES, PROPERTIES, SERVING, SILVER, STORE_IMAGES, STORE_MEASUREMENTS, Profile
 from grainline.functions.vectors import array_sql, mean_and_std, name_at
-from grainline.kernels.texture import measure
+from grainline.kernels.texture import FilterBank, measure, texture
 from grainline.operators.partitioning import cached, checkpointed, spread
 from grainline.operators.rasters import has_sides_of
 from grainline.operators.stacks import map_stacks
@@ -19,6 +19,8 @@ from grainline.sources.decoding import MAX_ROW_PIXELS, decode_first_strip, decod
 
 UNDECODABLE = "undecodable"
 TOO_SMALL = "too_small"
+# For a file that no binary value can hold, or whose smallest part doesn't fit an executor's memory.
+TOO_LARGE = "too_large"
 
 
 def with_features(rasters: DataFrame, profile: Profile) -> DataFrame:
@@ -34,7 +36,8 @@ def with_features(rasters: DataFrame, profile: Profile) -> DataFrame:
 
 def rejection(min_side: int) -> Column:
     """Why a decoded file can't be measured; null if it can."""
-    return F.when(F.col("height").isNull(), UNDECODABLE).when(~has_sides_of(min_side), TOO_SMALL)
+    unread = F.when(F.col("format").isNotNull() | F.col("file_bytes").isNull(), TOO_LARGE).otherwise(UNDECODABLE)
+    return F.when(F.col("height").isNull(), unread).when(~has_sides_of(min_side), TOO_SMALL)
 
 
 def usable(measured: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def measured_files(
 
     Every row keeps its other columns and gains ``elapsed_ms`` and either ``features`` or a ``reason``.
     Pictures are measured in the task that reads them. Those of more than ``max_pixels`` are spread
-    over the cluster as tiles instead, and matched up again by the unique ``key``.
+    over the cluster as tiles instead, and matched up again by ``key``, which only copies may share.
     """
     carried = [column for column in image_files.columns if column != "file_bytes"]
     accepted, whole = F.col("reason").isNull(), F.col("strip_rows") == F.col("height")
@@ -78,7 +81,7 @@ def measured_files(
 
 
 def _measure_oversize(image_files: DataFrame, key: str, profile: Profile, max_pixels: int) -> DataFrame:
-    sized = image_files.select(key, "file_bytes", "height", "strip_rows")
+    sized = image_files.select(key, "file_bytes", "height", "strip_rows").dropDuplicates([key])
     strips = checkpointed(decode_strips(sized, key, max_pixels), "strips")
     broken = F.bool_or(F.col("height").isNull())
     outcomes = strips.groupBy(key).agg(F.when(broken, UNDECODABLE).alias("reason"))
@@ -145,14 +148,14 @@ def as_store_features(measured: DataFrame) -> DataFrame:
     return averaged.withColumn("features", F.concat(*parts)).drop("textures")
 
 
-def serving_skew(rasters: DataFrame, key: str) -> DataFrame:
+def serving_skew(rasters: DataFrame) -> DataFrame:
     """Per property and angle, how far the serving profile's gray texture is from the training one."""
 
-    def gray_texture(profile: Profile, image: str, name: str) -> DataFrame:
-        measured = with_features(rasters, profile.narrowed_to(profile.texture_names(image)))
-        return measured.select(key, F.col("features").alias(name))
+    def gray_textures(*stacks: np.ndarray) -> list[np.ndarray]:
+        return [texture(FilterBank(gray, profile).levels(gray)) for gray, profile in zip(stacks, (SILVER, SERVING))]
 
-    both = gray_texture(SILVER, "orig", "training").join(gray_texture(SERVING, "gray", "serving"), key)
+    vectors = "training array<double>, serving array<double>"
+    both = map_stacks(rasters, gray_textures, vectors, SILVER.blend_alpha, SERVING.blend_alpha)
     difference = F.abs(F.col("value.training") - F.col("value.serving"))
     figures = (
         both.select(F.posexplode(F.arrays_zip("training", "serving")).alias("position", "value"))

@@ -47,14 +47,15 @@ def _gray_stacks(batch: pa.RecordBatch, blend_alpha: bool) -> Iterator[tuple[lis
 
 def map_stacks(
     rasters: DataFrame,
-    compute: Callable[[np.ndarray], Sequence[np.ndarray]],
+    compute: Callable[..., Sequence[np.ndarray]],
     results: str,
-    blend_alpha: bool = True,
+    *blend_alpha: bool,
 ) -> DataFrame:
     """Replace ``samples`` by the columns declared in ``results``.
 
     ``compute`` takes a stack of gray pictures and returns an array per result column, whose first
     axis is the picture. Rasters must be valid or have null samples; the latter get null results.
+    Alpha is blended by default. With several values of ``blend_alpha``, ``compute`` gets a stack for each.
     """
     added = StructType.fromDDL(results)
     added_fields = to_arrow_schema(added)
@@ -67,8 +68,9 @@ def map_stacks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns("samples")
-            for rows, stack in _gray_stacks(batch, blend_alpha):
-                yield extend(carried.take(rows), [column_of(values) for values in compute(stack)])
+            for variants in zip(*(_gray_stacks(batch, blend) for blend in blend_alpha or [True])):
+                (rows, *_), stacks = zip(*variants)
+                yield extend(carried.take(rows), [column_of(values) for values in compute(*stacks)])
             if empty := carried.filter(batch["samples"].is_null()):
                 yield extend(empty, [pa.nulls(len(empty))] * len(added_fields))
 

@@ -5,24 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from grainline.features import SERVING, SERVING_FEATURES, SILVER, STORE_MEASUREMENTS
 from grainline.functions.vectors import with_named_features
 from grainline.operators import cooccurrence, profiles
-from grainline.operators.partitioning import cluster_by
-from grainline.operators.rasters import with_levels
 from grainline.queries.pixels import KEY, read_pictures
 from grainline.sources.tables import read_table
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cooccurrence.count_cells(with_levels(cluster_by(read_pictures(spark, data_dir), KEY)), [KEY])
-
-
 def glcm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty cells of every picture's symmetric co-occurrence matrix at four angles."""
-    return cooccurrence.symmetric_matrices(_cells(spark, data_dir), [KEY])
+    return cooccurrence.symmetric_matrices(cooccurrence.picture_cells(read_pictures(spark, data_dir), [KEY]), [KEY])
 
 
 def glcm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six texture properties of every picture at four angles."""
-    return cooccurrence.texture_properties(_cells(spark, data_dir), [KEY])
+    return cooccurrence.picture_properties(read_pictures(spark, data_dir), [KEY])
 
 
 def texture_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +45,7 @@ def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the serving profile's unstretched gray texture is from its training counterpart."""
-    return profiles.serving_skew(read_pictures(spark, data_dir), KEY)
+    return profiles.serving_skew(read_pictures(spark, data_dir))
 
 
 def angle_averaged_features(spark: SparkSession, data_dir: str) -> DataFrame:
