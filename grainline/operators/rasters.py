@@ -88,7 +88,7 @@ def pixel_rows(pictures: DataFrame, key: str, images: list[str]) -> DataFrame:
     return cells.select(key, y.alias("y"), (F.col("position") % F.col("width")).alias("x"), *values)
 
 
-def gray_summaries(strips: DataFrame, key: str) -> DataFrame:
+def gray_summaries(strips: DataFrame, *keys: str) -> DataFrame:
     """Size, range, mean, deviation and position-weighted mean of pictures stored as strips of ``gray``.
 
     The weighted mean changes if pixels are moved, so it shows a flipped or transposed picture. A picture
@@ -116,6 +116,6 @@ def gray_summaries(strips: DataFrame, key: str) -> DataFrame:
         "gray_weighted_mean": F.try_divide(F.sum("weighted"), pixels * (pixels + 1) / 2),
     }
     decoded = F.bool_and(F.col("gray").isNotNull())
-    return sums.groupBy(key).agg(
+    return sums.groupBy(*keys).agg(
         decoded.alias("decoded"), *(F.when(decoded, figure).alias(name) for name, figure in figures.items())
     )

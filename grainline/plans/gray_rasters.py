@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grainline.operators.partitioning import spread
 from grainline.operators.rasters import gray_values
-from grainline.sources.decoding import MAX_ROW_PIXELS, decode_first_strip, decode_strips
+from grainline.sources.decoding import MAX_ROW_PIXELS, PAGE, decode_first_strip, decode_strips
 from grainline.sources.versioned import VersionedTable
 
 
@@ -22,8 +22,9 @@ def write_gray_rasters(image_files: DataFrame, output: str, max_pixels: int = MA
     first_strips = decode_first_strip(spread(image_files, "file_path"), max_pixels).withColumn("top", F.lit(0))
     table.replace(first_strips.select(*columns))
 
-    unfinished = table.read().where(F.col("strip_rows") < F.col("height")).select("file_path", "height", "strip_rows")
+    key = [column for column in ("file_path", PAGE) if column in carried]
+    unfinished = table.read().where(F.col("strip_rows") < F.col("height")).select(*key, "height", "strip_rows")
     if unfinished.count():
-        strips = decode_strips(image_files.join(unfinished, "file_path"), "file_path", max_pixels)
+        strips = decode_strips(image_files.join(unfinished, key), "file_path", max_pixels)
         table.append(strips.where(F.col("top") > 0).select(*columns))
     return table.read()

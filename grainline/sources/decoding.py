@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 MAX_ROW_PIXELS = 1 << 22
 # Tasks that share the strips of one file. Each of them needs a copy of its bytes.
 READERS_PER_FILE = 4
+# Rows with this column are decoded at that page, counted from 0; all others at their first.
+PAGE = "page_no"
 
 _FUNCTIONS = {False: "grainline_decode", True: "grainline_decode_packed"}
+_PAGE_COUNT = "grainline_count_pages"
 _RESULT = (
     "format string, height int, width int, strip_rows int, channels int, max_sample int, "
     "samples {}, decode_ms double"
@@ -30,20 +33,21 @@ _prepared_sessions: set[str] = set()
 
 @cache
 def _compiled(context: SparkContext) -> tuple[object, bytes]:
-    """The decoder's constructor, and a jar of its classes for the executors."""
+    """The loader of the decoder's classes, and a jar of them for the executors."""
     compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook((files(__package__) / "PictureDecoder.java").read_text())
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in sorted(compiler.getBytecodes().items()):
             archive.writestr(zipfile.ZipInfo(name.replace(".", "/") + ".class"), bytes(code))
-    return compiler.getClassLoader().loadClass("grainline.PictureDecoder").getConstructors()[0], jar.getvalue()
+    return compiler.getClassLoader(), jar.getvalue()
 
 
 def _prepare(spark: SparkSession) -> None:
     session = spark._jsparkSession
     if session.sessionUUID() not in _prepared_sessions:
-        constructor, jar = _compiled(spark.sparkContext)
+        loader, jar = _compiled(spark.sparkContext)
+        constructor = loader.loadClass("grainline.PictureDecoder").getConstructors()[0]
         session.addArtifact(jar, f"grainline-decoder-{hashlib.sha256(jar).hexdigest()[:12]}.jar")
         for packed, name in _FUNCTIONS.items():
             arguments = spark.sparkContext._gateway.new_array(spark._jvm.Object, 1)
@@ -51,12 +55,22 @@ def _prepare(spark: SparkSession) -> None:
             fields = _RESULT.format("binary" if packed else "array<int>")
             result = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(fields)
             session.udf().register(name, constructor.newInstance(arguments), result)
+        counter = loader.loadClass("grainline.PictureDecoder$PageCounter").newInstance()
+        session.udf().register(_PAGE_COUNT, counter, spark._jvm.org.apache.spark.sql.types.DataTypes.IntegerType)
         _prepared_sessions.add(session.sessionUUID())
 
 
+def with_pages(image_files: DataFrame) -> DataFrame:
+    """Repeat each file for each of its ``num_pages`` pages. An unreadable file has one."""
+    _prepare(image_files.sparkSession)
+    counted = image_files.withColumn("num_pages", F.call_udf(_PAGE_COUNT, F.col("file_bytes")))
+    return counted.withColumn(PAGE, F.explode(F.sequence(F.lit(0), F.col("num_pages") - 1)))
+
+
 def _with_strip(rows: DataFrame, top: Column, max_pixels: int, packed: bool) -> DataFrame:
     _prepare(rows.sparkSession)
-    strip = F.call_udf(_FUNCTIONS[packed], F.col("file_bytes"), top, F.lit(max_pixels))
+    page = F.col(PAGE) if PAGE in rows.columns else F.lit(0)
+    strip = F.call_udf(_FUNCTIONS[packed], F.col("file_bytes"), page, top, F.lit(max_pixels))
     # As a generator the call is made once per row; a projection would be copied into later filters.
     return rows.select("*", F.inline(F.array(strip)))
 
@@ -66,7 +80,7 @@ def decode_first_strip(image_files: DataFrame, max_pixels: int = MAX_ROW_PIXELS,
 
     Adds ``format``, ``height``, ``width``, ``channels``, ``max_sample``, ``decode_ms`` and the
     ``samples`` of the top ``strip_rows`` rows, which are all rows unless the picture has more than
-    ``max_pixels``. A file that can't be read has only ``decode_ms``. Of several pages the first is taken.
+    ``max_pixels``. A damaged file has only ``decode_ms``, and one too large for memory also its ``format``.
     Samples that are ``packed`` into bytes are of no use to SQL, but much cheaper to make and to pass on.
     """
     return _with_strip(image_files, F.lit(0), max_pixels, packed)

@@ -38,6 +38,7 @@ SCHEMAS = {
     "model_versions": dict(model_version=LONG, registered_at=TIME, set_version=TEXT)
     | dict(selected_features=pa.list_(TEXT), class_names=pa.list_(TEXT), nodes=pa.list_(NODE)),
 }
+SCHEMAS["variant_files"] = SCHEMAS["image_files"]
 
 
 def at(hours: float) -> datetime:

@@ -55,7 +55,8 @@ def tiff(*pages: np.ndarray, order: str = "<", deflate: bool = False, cmyk: bool
         tags |= {338: 2} if channels == 4 and not cmyk else {}
         depths_at = len(content) + 6 + 12 * len(tags)
         tags[273] = depths_at + 8
-        entries = {tag: struct.pack(order + "HHIHH", tag, 3, 1, value, 0) for tag, value in tags.items()}
+        entries = {tag: struct.pack(order + "HHIHH", tag, 3, 1, value & 0xFFFF, 0) for tag, value in tags.items()}
+        entries |= {tag: struct.pack(order + "HHII", tag, 4, 1, tags[tag]) for tag in tags if tags[tag] > 0xFFFF}
         if channels > 1:
             entries[258] = struct.pack(order + "HHII", 258, 3, channels, depths_at)
         following = 0 if number == len(pages) else tags[273] + len(data)

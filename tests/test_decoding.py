@@ -159,3 +159,27 @@ def test_jpegs_are_found_by_their_bytes(spark, folder):
     cut, whole = sorted(map(tuple, images.decode_jpeg_files(spark, folder).collect()))
     assert cut == ("cut.jpg", False, None, None, None, None)
     assert whole == pytest.approx(("d/unsorted/a.dat", True, 9, 11, JPEG_GRAY.mean(), JPEG_GRAY.std()))
+
+
+def test_large_pictures_are_not_taken_for_damaged(spark):
+    one_strip, wide = tiff(np.zeros((12_000, 12_000, 1), np.uint8), deflate=True), png(noise(1, (1 << 22) + 1))
+    contents = {"one strip": one_strip, "wide": wide, "cut": wide[:-1000]}
+    decoded = decode_first_strip(files_frame(spark, contents), packed=True).select("file_path", "height", "width")
+    assert sorted(decoded.collect()) == [("cut", None, None), ("one strip", 12_000, 12_000), ("wide", 1, (1 << 22) + 1)]
+
+
+def test_every_page_of_every_file_gets_a_row_and_tall_pictures_are_whole(spark, folder):
+    second, tall = noise(3, 4), np.repeat(np.arange(2500) // 10, 2048).astype(np.uint8).reshape(2500, 2048, 1)
+    contents = {"pages": tiff(GRAY, second), "cut": tiff(GRAY, second)[:-1], "tall": png(tall), "text": b"II notes"}
+    made_up.write(folder, "variant_files", [made_up.image_file(*file) for file in contents.items()])
+    made_up.write(folder, "image_files", [])
+    rows = sorted(images.decode_other_image_variants(spark, folder).collect())
+    assert [(row.file_path, row.page_no, row.num_pages, row.decoded, row.height) for row in rows] == [
+        ("cut", 0, 2, True, 9),
+        ("cut", 1, 2, False, None),
+        ("pages", 0, 2, True, 9),
+        ("pages", 1, 2, True, 3),
+        ("tall", 0, 1, True, 2500),
+        ("text", 0, 1, False, None),
+    ]
+    assert [row.gray_mean for row in rows[2:5]] == pytest.approx([each.mean() / 255 for each in (GRAY, second, tall)])
