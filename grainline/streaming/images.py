@@ -1,5 +1,9 @@
 """Streams of delivered image files."""
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,41 +11,67 @@ from pyspark.sql.streaming import StreamingQuery
 from grainline.operators.deliveries import labelled_images
 from grainline.plans import bronze, silver
 from grainline.sources import files
+from grainline.sources.image_folders import list_folder_tree, read_listed
 from grainline.sources.versioned import Batch, VersionedTable
-from grainline.streaming.batches import file_options, start
+from grainline.streaming.batches import start
+
+type Apply = Callable[[DataFrame, Batch], None]
 
 
-def arriving_in_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in deliveries under ``root``, as a stream of image files.
+@dataclass(frozen=True)
+class WatchedFolders:
+    """The files that arrive under ``root``, found and named exactly as the batch jobs do.
 
-    Spark's file source passes over empty files and names that begin with a dot or an underscore, so a
-    file can be uploaded under such a name and renamed when it is complete.
+    Spark's file source would pass over empty files and names that begin with a dot or an underscore. Here the
+    stream only keeps time, and each trigger lists the tree. A path is taken once, as it is when first seen, so
+    upload a file under a suffix that is no image's and rename it when it is complete.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    found = spark.readStream.load(root, "binaryFile", schema, recursiveFileLookup=True, **file_options(files_per_batch))
-    file_path = F.substr("path", F.lit(len(files.qualified(spark, root)) + 2))
-    return found.select(
-        file_path.alias("file_path"),
-        F.substring_index(file_path, "/", 1).alias("drop_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
+
+    spark: SparkSession
+    root: str
+    files_per_batch: int | None = None
+
+    def catch_up(self, checkpoint: str, stream_id: str, apply: Apply) -> None:
+        """Assign the new files to batches for good, then apply the batches that are not yet done."""
+        arrivals, progress = VersionedTable(self.spark, f"{checkpoint}/arrivals"), f"{checkpoint}/batches_done.json"
+        listing = list_folder_tree(self.spark, self.root)
+        seen = arrivals.read_or(listing.limit(0).withColumn("batch_no", F.lit(0)))
+        assigned = seen.agg(F.max("batch_no") + 1).first()[0] or 0
+        new = listing.join(seen, "path", "left_anti")
+        if num_files := new.count():
+            num_batches = math.ceil(num_files / (self.files_per_batch or num_files))
+            arrivals.append(new.withColumn("batch_no", assigned + F.pmod(F.xxhash64("path"), F.lit(num_batches))))
+            assigned = arrivals.read().agg(F.max("batch_no") + 1).first()[0]
+        done = files.read_json(self.spark, progress) if files.exists(self.spark, progress) else 0
+        for number in range(done, assigned):
+            apply(read_listed(arrivals.read().where(F.col("batch_no") == number), self.root), Batch(stream_id, number))
+            files.write_json(self.spark, progress, number + 1)
+
+
+def _start(source: DataFrame | WatchedFolders, checkpoint: str, apply: Apply, interval: str | None) -> StreamingQuery:
+    if isinstance(source, DataFrame):
+        return start(source, checkpoint, apply, interval)
+    ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, checkpoint, lambda _, tick: source.catch_up(checkpoint, tick.stream_id, apply), interval)
 
 
 def ingest_continuously(
-    image_files: DataFrame, store: str, checkpoint: str, listing: DataFrame | None = None, interval: str | None = None
+    image_files: DataFrame | WatchedFolders,
+    store: str,
+    checkpoint: str,
+    listing: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add arriving images to the bronze store. The first file of a name is stored and never replaced."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         bronze.upload_new(labelled_images(rows), store, listing, batch)
 
-    return start(image_files, checkpoint, apply, interval)
+    return _start(image_files, checkpoint, apply, interval)
 
 
 def extract_continuously(
-    image_files: DataFrame, output: str, checkpoint: str, interval: str | None = None
+    image_files: DataFrame | WatchedFolders, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the features of arriving images to a silver folder, and the unusable ones to its quarantine."""
 
@@ -50,4 +80,4 @@ def extract_continuously(
             VersionedTable(rows.sparkSession, silver.quarantine_path(output)).append(extracted.rejected, batch)
             VersionedTable(rows.sparkSession, silver.features_path(output)).append(extracted.feature_rows, batch)
 
-    return start(image_files, checkpoint, apply, interval)
+    return _start(image_files, checkpoint, apply, interval)
