@@ -5,6 +5,7 @@ A silver folder holds the tables ``features`` and ``quarantine`` and the documen
 
 import logging
 import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from grainline.features import SILVER, SILVER_FEATURES
 from grainline.functions.times import utc_now
-from grainline.functions.vectors import vector_of, with_named_features
+from grainline.functions.vectors import quoted, with_named_features
 from grainline.operators import deliveries
 from grainline.operators.joins import greatest_per_key, without_keys_of
-from grainline.operators.partitioning import checkpointed
+from grainline.operators.partitioning import BUCKET_PREFIX, DEFAULT_BUCKETS, checkpointed, collect_at_most, key_bucket
 from grainline.operators.profiles import measured_files, unusable, usable
 from grainline.sources import files
 from grainline.sources.image_folders import open_image_files
@@ -72,25 +73,44 @@ def extract_features(spark: SparkSession, source: DataFrame | str, output: str)
 
 
 def upsert_features(
-    spark: SparkSession, source: DataFrame | str, silver: str, initial: DataFrame | None = None
+    spark: SparkSession,
+    source: DataFrame | str,
+    silver: str,
+    initial: DataFrame | None = None,
+    num_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Extract newly delivered images and merge them into the silver table by image id.
 
-    Of an id's usable files the latest counts, and it replaces all old rows of that id. ``initial``
-    stands for the table while none exists. Returns the merged table, whose column ``origin`` tells
-    whether this merge inserted, updated or kept a row.
+    Of an id's usable files the latest counts, and it replaces all old rows of that id. Other rows keep all their
+    columns. ``initial`` stands for the table while none exists. The first merge lays the table out in buckets of
+    ids, and later ones rewrite only the buckets that they touch. Returns the merged table, whose column ``origin``
+    tells whether this merge inserted, updated or kept a row.
     """
-    table = VersionedTable(spark, features_path(silver))
+    (column, bucket), merge_id = key_bucket("image_id", num_buckets), uuid.uuid4().hex
+    table = VersionedTable(spark, features_path(silver), partition_by=column)
     with extraction(deliveries.labelled_images(open_image_files(spark, source)), "modified_at") as extracted:
         VersionedTable(spark, quarantine_path(silver)).replace(extracted.rejected)
-        new = checkpointed(greatest_per_key(extracted.accepted, ["image_id"], ["modified_at", "file_path"]), "new-rows")
-    old = table.read_or(with_named_features(new.limit(0), SILVER_FEATURES) if initial is None else initial)
-    old = old.select("image_id", "label", F.lit("kept").alias("origin"), vector_of(SILVER_FEATURES))
-    kept = without_keys_of(old, new, "image_id")
+        latest = greatest_per_key(extracted.accepted, ["image_id"], ["modified_at", "file_path"])
+        new = checkpointed(latest.drop("modified_at").withColumn("merge_id", F.lit(merge_id)), "new-rows")
+
+    buckets = None
+    if table.exists() and table.is_partitioned_so():
+        buckets = [row[0] for row in collect_at_most(new.select(bucket).distinct(), num_buckets, "buckets")]
+    old = table.read_or(new.select("image_id").limit(0) if initial is None else initial, buckets)
+    old = old.drop(*(name for name in old.columns if name.startswith(BUCKET_PREFIX)))
     known = old.select("image_id", F.lit("updated").alias("origin")).distinct()
-    merged = new.join(known, "image_id", "left").fillna("inserted", "origin").select(*old.columns).union(kept)
-    table.replace(with_named_features(merged, SILVER_FEATURES))
-    return table.read()
+    changed = with_named_features(new.join(known, "image_id", "left").fillna("inserted", "origin"), SILVER_FEATURES)
+    merged = changed.unionByName(without_keys_of(old, new, "image_id"), allowMissingColumns=True)
+    merged = merged.withColumn(column, bucket).hint("rebalance", column)
+    if buckets is None:
+        table.replace(merged)
+    else:
+        table.replace_partitions(merged, buckets)
+
+    origin = F.when(F.col("merge_id") == merge_id, F.col("origin")).otherwise("kept")
+    rows = table.read().withColumn("origin", origin).drop("merge_id", column)
+    in_order = dict.fromkeys(["image_id", "label", "origin", *SILVER_FEATURES, *rows.columns])
+    return rows.selectExpr(*map(quoted, in_order))
 
 
 def record_delivery_metrics(spark: SparkSession, source: DataFrame | str, metrics_table: str) -> DataFrame:

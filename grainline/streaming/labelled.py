@@ -1,8 +1,7 @@
 """A training table that is always fresh: each image's latest features and current label, from two streams.
 
-Its folder holds ``current``, with one row per image, and ``pending``. A micro-batch touches images all
-over the table, so an upsert rewrites all of it. Once the table is large, changes are therefore collected
-in ``pending`` until they are worth a rewrite, and ``read_labelled`` applies them in the meantime.
+Its folder holds the table ``current``, with one row per image, in buckets by a hash of the image id.
+A micro-batch rewrites only the buckets that it touches.
 """
 
 from collections.abc import Sequence
@@ -13,15 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grainline.features import STORE_FEATURES
 from grainline.functions.vectors import vector_of, with_named_features
-from grainline.operators.partitioning import input_bytes
+from grainline.operators.partitioning import DEFAULT_BUCKETS, key_bucket
 from grainline.operators.records import feature_records, keyed
 from grainline.sources.versioned import Batch, VersionedTable
-from grainline.streaming.batches import start
-
-# A table up to this size is rewritten by every micro-batch.
-SMALL_TABLE_BYTES = 1 << 30
-# A larger one is rewritten when the pending changes have reached this share of its size.
-PENDING_SHARE = 0.1
+from grainline.streaming.batches import start, touched
 
 _READING = ("label_id", "labeled_at", "label")
 _RECORD = ("record_id", "event_ts", "features")
@@ -37,23 +31,9 @@ def _newest_of_both(rows: DataFrame) -> DataFrame:
     return sides.select("image_id", "reading.*", "record.*")
 
 
-def _upserted(current: VersionedTable, changes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The table with the changes applied. Applying a change again does no harm."""
-    if current.exists():
-        changes = changes.union(current.read().withColumn("features", vector_of(features)).select(*changes.columns))
-    return with_named_features(_newest_of_both(changes), features)
-
-
-def _tables(spark: SparkSession, output: str) -> tuple[VersionedTable, VersionedTable]:
-    return VersionedTable(spark, f"{output}/current"), VersionedTable(spark, f"{output}/pending")
-
-
-def read_labelled(spark: SparkSession, output: str, features: Sequence[str] = STORE_FEATURES) -> DataFrame:
+def read_labelled(spark: SparkSession, output: str) -> DataFrame:
     """One row per image as of the last micro-batch, with a column per feature. A missing side is null."""
-    current, pending = _tables(spark, output)
-    if not pending.exists() or pending.read().isEmpty():
-        return current.read()
-    return _upserted(current, pending.read(), features)
+    return VersionedTable(spark, f"{output}/current").read()
 
 
 def label_continuously(
@@ -63,20 +43,19 @@ def label_continuously(
     checkpoint: str,
     features: Sequence[str] = STORE_FEATURES,
     interval: str | None = None,
+    num_buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert arriving records and readings by image id. Either may come first; an older row replaces nothing."""
     decided = readings.where(F.col("label").isNotNull()).select("image_id", *_READING)
     changes = keyed(feature_records(source, features)).unionByName(decided, allowMissingColumns=True)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        current, pending = _tables(rows.sparkSession, output)
-        waiting = pending.read_or(rows.limit(0))
-        size = input_bytes(current.read()) if current.exists() else 0
-        if size > SMALL_TABLE_BYTES and input_bytes(waiting) < PENDING_SHARE * size:
-            pending.append(_newest_of_both(rows), batch)
-            return
-        current.replace(_upserted(current, rows.unionByName(waiting), features))
-        if pending.exists():
-            pending.replace(waiting.limit(0))
+        column, bucket = key_bucket("image_id", num_buckets)
+        table = VersionedTable(rows.sparkSession, f"{output}/current", partition_by=column)
+        buckets = touched(rows, bucket)
+        if table.exists():
+            rows = rows.union(table.read(buckets).withColumn("features", vector_of(features)).select(*rows.columns))
+        merged = _newest_of_both(rows).withColumn(column, bucket).hint("rebalance", column)
+        table.replace_partitions(with_named_features(merged, features), buckets, batch)
 
     return start(changes, checkpoint, apply, interval)

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 
@@ -7,6 +8,8 @@ from grainline.operators.deliveries import scan_images
 from grainline.plans import bronze, silver
 from grainline.queries import images
 from grainline.sources import files
+from grainline.sources.feature_files import feature_columns
+from grainline.sources.image_folders import open_image_files
 from grainline.sources.versioned import open_table
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows
@@ -71,6 +74,7 @@ def test_extraction_ignores_the_format_quarantines_the_rest_and_replaces_its_out
     assert rows.columns == ["file_path", "image_id", "label", *SILVER_FEATURES]
     assert sorted(row.image_id for row in rows.collect()) == ["a", "a", "b", "deep"]
     assert len({row[3:] for row in rows.collect()}) == 1
+    assert_same_rows(spark.read.parquet(silver.features_path(folder)), rows)
     quarantine = open_table(spark, silver.quarantine_path(folder)).select("image_id", "reason")
     assert dict(quarantine.collect()) == {"c": "too_small", "d": "undecodable"}
     assert files.read_json(spark, f"{folder}/metrics.json") == metrics
@@ -95,10 +99,36 @@ def test_upsert_replaces_all_rows_of_an_id_and_survives_a_stop(spark, folder, st
     assert [row[:3] for row in rows] == [("a", 1, "updated"), *kept, ("new", 0, "inserted")]
     assert dict(zip(SILVER_FEATURES, rows[0][3:])) == pytest.approx(brute_force.file_features(SECOND))
     assert math.isnan(rows[1][3]) and rows[1][4] is None
+    assert [row.file_path for row in rows] == ["e/yes/a.png", None, None, None, "d/no/new.png"]
 
+    before = merged.drop("origin").toArrow()
     with stop_before("features/_commits"):
         silver.upsert_features(spark, delivered(spark, ("d/no/kept.png", FIRST)), folder)
-    assert_same_rows(silver.upsert_features(spark, new, folder).drop("origin"), merged.drop("origin"))
+    assert_same_rows(silver.upsert_features(spark, new, folder).drop("origin"), before)
+
+
+def test_upsert_keeps_the_columns_of_an_extracted_table_and_its_untouched_buckets(spark, folder):
+    silver.extract_features(spark, delivered(spark, *((f"d/no/{name}.png", FIRST) for name in "abcdef")), folder)
+    before = set(silver.upsert_features(spark, delivered(spark, ("e/no/a.png", SECOND)), folder).inputFiles())
+    merged = silver.upsert_features(spark, delivered(spark, ("f/no/b.png", SECOND)), folder)
+    assert len(before - set(merged.inputFiles())) == 1 < len(before)
+    rows = sorted(merged.select("image_id", "file_path", "origin").collect())
+    assert rows[:3] == [("a", "e/no/a.png", "kept"), ("b", "f/no/b.png", "updated"), ("c", "d/no/c.png", "kept")]
+    plain = spark.read.parquet(silver.features_path(folder))
+    assert plain.count() == 6 and feature_columns(plain) == SILVER_FEATURES
+
+
+def test_files_are_opened_only_when_needed_and_a_huge_one_blocks_nothing(spark, tmp_path):
+    root, store = made_up.write_tree(tmp_path / "d", {"yes/a.png": FIRST, "no/huge.png": b""}), f"{tmp_path}/store"
+    os.truncate(f"{root}/no/huge.png", 3 << 30)
+    listed = open_image_files(spark, root)
+    actions = dict(bronze.ingest(spark, listed, store).select("file_path", "action").collect())
+    assert actions == {"d/yes/a.png": "uploaded", "d/no/huge.png": "quarantined"}
+
+    (tmp_path / "d/yes/a.png").unlink()
+    assert scan_images(listed).count() == 2
+    assert {row.action for row in bronze.ingest(spark, listed, store).collect()} == {"skipped", "quarantined"}
+    assert open_table(spark, bronze.quarantine_path(store)).collect() == [("d/no/huge.png", 3 << 30, "too_large")]
 
 
 def test_delivery_metrics_are_appended_run_by_run(spark, folder):
