@@ -47,6 +47,32 @@ class FeatureSet:
         ]
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """Where one version of a feature set comes from: its source's key, time and feature columns.
+
+    Of the rows with equal keys and time, the one with the greatest ``record_id`` counts. That column is the
+    source's first unless one is named.
+    """
+
+    name: str
+    version: str
+    source: DataFrame | str
+    keys: Sequence[str]
+    time: str
+    features: Sequence[str]
+    record_id: str | None = None
+
+    def problems(self, source: DataFrame) -> list[str]:
+        """Why the source can't be stored as declared; empty if it can."""
+        types = dict(source.dtypes)
+        named = dict.fromkeys(filter(None, [*self.keys, self.time, self.record_id, *self.features]))
+        found = [f"{column} is missing" for column in named if column not in types]
+        if types.get(self.time, "timestamp") != "timestamp":
+            found.append(f"{self.time} is {types[self.time]}, not timestamp")
+        return found if self.keys else [*found, "there is no key"]
+
+
 def declared_sets(specs: DataFrame) -> list[FeatureSet]:
     """The versions of a table that has one row per version and field."""
     fields = specs.select(*SET_KEY, "column_no", "field_name", "field_type")

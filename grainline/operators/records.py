@@ -34,13 +34,6 @@ def keyed(records: DataFrame) -> DataFrame:
     return records.where(none_null(*RECORD_KEY))
 
 
-def unkeyed(source: DataFrame) -> DataFrame:
-    """Each record that lacks its id or time, once, with the ``reason``."""
-    broken = source.where(~none_null(*RECORD_KEY))
-    once = broken.groupBy("record_id").agg(F.first(F.struct("*")).alias("record")).select("record.*")
-    return once.select("*", key_defect().alias("reason"))
-
-
 def current_records(records: DataFrame) -> DataFrame:
     """One record per image and time: the last correction."""
     return greatest_per_key(keyed(records), RECORD_KEY, ["record_id"])

@@ -1,7 +1,7 @@
 """The offline feature store: current records by feature set, version and UTC day.
 
-A store folder holds ``feature_set=…/set_version=…``, each a table partitioned by ``window_day``, and
-the tables ``ledger``, ``quarantine`` and ``rejected_versions``.
+A store folder holds ``feature_set=…/set_version=…``, each a table partitioned by ``window_day``, the
+same names under ``quarantine``, and the tables ``ledger`` and ``rejected_versions``.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.features import STORE_FEATURES, STORE_MEASUREMENTS
+from grainline.functions.numbers import none_null
 from grainline.functions.times import as_utc, utc_day, utc_now
-from grainline.functions.vectors import quoted, with_named_features
-from grainline.operators.declarations import SET_KEY, FeatureSet, declared_sets, for_each_set
+from grainline.functions.vectors import quoted, vector_of, with_named_features
+from grainline.operators.declarations import SET_KEY, Declaration, FeatureSet, declared_sets, for_each_set
 from grainline.operators.deliveries import scan_images
-from grainline.operators.joins import greatest_per_key
+from grainline.operators.joins import absent_from, greatest_per_key, numbered
 from grainline.operators.partitioning import cached, collect_at_most, for_partitioned_write
 from grainline.operators.profiles import as_store_features, measured_files, unusable, usable
-from grainline.operators.records import RECORD_KEY, current_records, keyed, unkeyed
+from grainline.operators.records import RECORD_KEY, current_records, keyed
+from grainline.sources import files
 from grainline.sources.image_folders import open_image_files
 from grainline.sources.tables import require_columns, small_frame
-from grainline.sources.versioned import VersionedTable, open_table, publish
+from grainline.sources.versioned import VersionedTable, open_table
 
 logger = logging.getLogger(__name__)
 
@@ -66,9 +68,31 @@ class TimeWindow:
         return as_utc(self.start) <= midnight and midnight + timedelta(1) <= as_utc(self.end)
 
 
+def _version_folder(feature_set: str, version: str) -> str:
+    return f"feature_set={quote(feature_set, safe='')}/set_version={quote(version, safe='')}"
+
+
 def version_table(spark: SparkSession, store: str, feature_set: str, version: str) -> VersionedTable:
-    folder = f"feature_set={quote(feature_set, safe='')}/set_version={quote(version, safe='')}"
-    return VersionedTable(spark, f"{store}/{folder}", partition_by="window_day")
+    return VersionedTable(spark, f"{store}/{_version_folder(feature_set, version)}", partition_by="window_day")
+
+
+def quarantine_table(spark: SparkSession, store: str, feature_set: str, version: str) -> VersionedTable:
+    return VersionedTable(spark, f"{store}/quarantine/{_version_folder(feature_set, version)}")
+
+
+def image_records(source: DataFrame | str, feature_set: str, version: str, features: Sequence[str]) -> Declaration:
+    """The declaration of a source of records by ``image_id`` and ``event_ts``."""
+    return Declaration(feature_set, version, source, ["image_id"], "event_ts", features, "record_id")
+
+
+def quarantine_unkeyed(source: DataFrame, declared: Declaration, store: str) -> None:
+    """Add the records without key or time, with the ``reason``, to their version's quarantine, each once."""
+    record_id = declared.record_id or source.columns[0]
+    broken = source.where(~none_null(*declared.keys, declared.time))
+    once = broken.groupBy(record_id).agg(F.first(F.struct("*")).alias("record")).select("record.*")
+    once = once.withColumn("reason", F.when(none_null(*declared.keys), "null_time").otherwise("null_key"))
+    table = quarantine_table(source.sparkSession, store, declared.name, declared.version)
+    table.append(absent_from(once, table.read(), record_id) if table.exists() else once)
 
 
 def store_rows(source: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -79,23 +103,28 @@ def store_rows(source: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def extract_records(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
-    """Turn delivered images into feature records, the source that a backfill reads, and return them.
+    """Add the feature records of delivered images to ``records``, the source that a backfill reads; return it.
 
     A file's 112 features hold from its ``modified_at``. Of files with one id and time, the greatest path
-    counts. Writes the tables ``records`` and ``quarantine``.
+    counts. Only what differs from the current records is added, under ids above all earlier ones, so a changed
+    file is a correction and a rerun adds nothing. Unusable files go to the table ``quarantine``.
     """
+    table = VersionedTable(spark, f"{output}/records")
     images = scan_images(open_image_files(spark, source))
     timed = images.select("file_path", "image_id", F.col("modified_at").alias("event_ts"), "file_bytes")
     with measured_files(timed, "file_path", STORE_MEASUREMENTS) as measured:
         VersionedTable(spark, f"{output}/quarantine").replace(unusable(measured))
         chosen = greatest_per_key(as_store_features(usable(measured)), RECORD_KEY, ["file_path"])
-        records = chosen.select(
-            F.xxhash64("file_path").alias("record_id"),
-            *RECORD_KEY,
-            F.current_timestamp().alias("arrived_at"),
-            F.col("features").cast("array<float>"),
-        )
-        return publish(with_named_features(records, STORE_FEATURES), f"{output}/records")
+        new, last_id = chosen.select(*RECORD_KEY, F.col("features").cast("array<float>")), 0
+        if table.exists():
+            stored = table.read().select(*RECORD_KEY, "record_id", F.xxhash64(vector_of(STORE_FEATURES)).alias("hash"))
+            last_id = stored.agg(F.max("record_id")).first()[0] or 0
+            new = new.withColumn("hash", F.xxhash64("features"))
+            new = new.join(current_records(stored), [*RECORD_KEY, "hash"], "left_anti")
+        arrived_at = F.lit(utc_now()).alias("arrived_at")
+        records = numbered(new, "record_id", last_id + 1).select("record_id", *RECORD_KEY, arrived_at, "features")
+    table.append(with_named_features(records, STORE_FEATURES))
+    return table.read()
 
 
 def day_statuses(ledger: DataFrame) -> DataFrame:
@@ -130,39 +159,78 @@ def backfill(
     statuses: Collection[str] = DUE_STATUSES,
     features: Sequence[str] = STORE_FEATURES,
     initial_ledger: DataFrame | None = None,
+) -> VersionedTable:
+    """``backfill_declared`` for a source of image records."""
+    declared = image_records(source, feature_set, version, features)
+    return backfill_declared(spark, declared, store, window, statuses, initial_ledger)
+
+
+def backfill_declared(
+    spark: SparkSession,
+    declared: Declaration,
+    store: str,
+    window: TimeWindow | None = None,
+    statuses: Collection[str] = DUE_STATUSES,
+    initial_ledger: DataFrame | None = None,
 ) -> VersionedTable:
     """Compute the window's days whose status is among ``statuses``, and leave all others untouched.
 
-    The ledger is updated only after the data is committed: a written day becomes Complete, a day that
-    the window cuts becomes Incomplete, and a day without records stays due. ``initial_ledger`` stands
-    for the store's ledger while it has none. Returns the version's table.
+    The ledger is updated only after the data is committed: a whole day becomes Complete, with or without
+    records, and a day that the window cuts becomes Incomplete. ``initial_ledger`` stands for the store's
+    ledger while it has none. Returns the version's table, whose columns have their declared names.
     """
-    source = open_table(spark, source)
+    source, name, version = open_table(spark, declared.source), declared.name, declared.version
+    if problems := declared.problems(source):
+        raise ValueError(f"the source can't feed {name} version {version}: {'; '.join(problems)}")
     window = window or TimeWindow.settled_at(utc_now())
-    table = version_table(spark, store, feature_set, version)
+    table = version_table(spark, store, name, version)
     ledger_table = VersionedTable(spark, f"{store}/ledger")
     ledger = ledger_table.read_or(small_frame(spark, [], LEDGER_SCHEMA) if initial_ledger is None else initial_ledger)
-    due = _due_days(ledger, feature_set, version, window, statuses)
+    due = _due_days(ledger, name, version, window, statuses)
     cut = [day for day in due if not window.covers(day)]
 
-    rows = current_records(store_rows(source.where(window.holds("event_ts") & _on_days(due)), features))
+    key, record_id = [*declared.keys, declared.time], declared.record_id or source.columns[0]
+    wanted = source.where(none_null(*key) & window.holds(declared.time) & _on_days(declared.time, due))
+    wanted = wanted.selectExpr(*map(quoted, dict.fromkeys([*key, record_id, *declared.features])))
+    rows = greatest_per_key(wanted.withColumn("window_day", utc_day(declared.time)), key, [record_id])
     if table.exists():
-        rows = rows.unionByName(table.read(cut).where(~window.holds("event_ts")))
-    VersionedTable(spark, f"{store}/quarantine").replace(unkeyed(source))
-    table.replace_partitions(for_partitioned_write(rows, "window_day", "record_id"), due)
+        rows = rows.unionByName(table.read(cut).where(~window.holds(declared.time)))
+    quarantine_unkeyed(source, declared, store)
+    table.replace_partitions(for_partitioned_write(rows, "window_day", record_id), due)
 
-    stored = table.partitions()
-    finished = [day for day in due if day in cut or str(day) in stored]
-    last_entry = ledger.agg(F.max("entry_id")).first()[0] or 0
+    last_entry, now = ledger.agg(F.max("entry_id")).first()[0] or 0, utc_now()
     entries = [
-        (entry_id, feature_set, version, day, INCOMPLETE if day in cut else COMPLETE, utc_now())
-        for entry_id, day in enumerate(finished, last_entry + 1)
+        (entry_id, name, version, day, INCOMPLETE if day in cut else COMPLETE, now)
+        for entry_id, day in enumerate(due, last_entry + 1)
     ]
-    ledger_table.replace(ledger.unionByName(small_frame(spark, entries, LEDGER_SCHEMA)))
-    logger.info("backfilled %d days of %s version %s", len(finished), feature_set, version)
+    ledger_table.replace(ledger.unionByName(small_frame(spark, entries, LEDGER_SCHEMA)).coalesce(1))
+    logger.info("backfilled %d days of %s version %s", len(due), name, version)
     return table
 
 
+def _accepted[Version: (Declaration, FeatureSet)](
+    spark: SparkSession, store: str, problems: Sequence[tuple[Version, list[str]]]
+) -> list[Version]:
+    """The versions without problems. The others go to ``rejected_versions`` with the reason."""
+    rejected = [(each.name, each.version, "; ".join(found)) for each, found in problems if found]
+    for rejection in rejected:
+        logger.warning("the source can't feed %s version %s: %s", *rejection)
+    reasons = small_frame(spark, rejected, "feature_set string, set_version string, reason string")
+    VersionedTable(spark, f"{store}/rejected_versions").replace(reasons)
+    return [each for each, found in problems if not found]
+
+
+def backfill_all(
+    spark: SparkSession, declarations: Sequence[Declaration | str], store: str, window: TimeWindow | None = None
+) -> list[Declaration]:
+    """Validate declarations, or JSON files with their fields; then backfill the valid ones and return those."""
+    declared = [Declaration(**files.read_json(spark, each)) if isinstance(each, str) else each for each in declarations]
+    valid = _accepted(spark, store, [(each, each.problems(open_table(spark, each.source))) for each in declared])
+    for each in valid:
+        backfill_declared(spark, each, store, window)
+    return valid
+
+
 def _due_days(
     ledger: DataFrame, feature_set: str, version: str, window: TimeWindow, statuses: Collection[str]
 ) -> list[date]:
@@ -174,13 +242,13 @@ def _due_days(
     return [day for day in days if status.get(day, NO_STATUS) in statuses]
 
 
-def _on_days(days: Sequence[date]) -> Column:
-    """Whether ``event_ts`` falls on one of the days, as time ranges that reach the Parquet scan."""
+def _on_days(column: str, days: Sequence[date]) -> Column:
+    """Whether a time column falls on one of the days, as time ranges that reach the Parquet scan."""
     chosen = set(days)
     firsts = [day for day in days if day - timedelta(1) not in chosen]
     ends = [day + timedelta(1) for day in days if day + timedelta(1) not in chosen]
     ranges = [
-        f"event_ts >= TIMESTAMP '{first} 00:00:00Z' AND event_ts < TIMESTAMP '{end} 00:00:00Z'"
+        f"{quoted(column)} >= TIMESTAMP '{first} 00:00:00Z' AND {quoted(column)} < TIMESTAMP '{end} 00:00:00Z'"
         for first, end in zip(firsts, ends)
     ]
     return F.expr(" OR ".join(ranges) or "false")
@@ -194,14 +262,7 @@ def materialize_versions(
     The others go to ``rejected_versions`` with the reason. Versions that aren't declared stay untouched.
     """
     source = open_table(spark, source)
-    problems = [(each, each.problems(source)) for each in declared_sets(open_table(spark, specs))]
-    valid = [each for each, found in problems if not found]
-    rejected = [(each.name, each.version, "; ".join(found)) for each, found in problems if found]
-    for name, version, _ in rejected:
-        logger.warning("the source can't feed %s version %s", name, version)
-    reasons = small_frame(spark, rejected, "feature_set string, set_version string, reason string")
-    VersionedTable(spark, f"{store}/rejected_versions").replace(reasons)
-
+    valid = _accepted(spark, store, [(each, each.problems(source)) for each in declared_sets(open_table(spark, specs))])
     current = current_records(store_rows(source, [name for each in valid for name in each.features]))
     with cached(for_partitioned_write(current, "window_day", "record_id")) as rows:
         for each in valid:

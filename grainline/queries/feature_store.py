@@ -1,12 +1,15 @@
 """The feature store: filling it, checking its source, and retrieving from it."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grainline.features import STORE_FEATURES
 from grainline.functions.vectors import vector_of
 from grainline.operators import declarations, records, statistics
+from grainline.operators.declarations import Declaration
 from grainline.plans import feature_store
 from grainline.plans.feature_store import TimeWindow
 from grainline.sources.files import scratch_folder
@@ -49,6 +52,30 @@ def backfill_feature_set(spark: SparkSession, data_dir: str, run_time: datetime
     return table.read().select("image_id", "event_ts", "window_day", "record_id", vector_of(STORE_FEATURES))
 
 
+def backfill_declared_sources(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Backfill three sets with sources, keys and times of their own. The last has no real time and is rejected."""
+    sets = (
+        ("calls", "endpoint_log", ["deployment", "image_name"], "called_at", ["latency_ms", "probability"]),
+        ("readings", "image_labels", ["image_id"], "labeled_at", ["label"]),
+        ("untimed", "silver_features", ["image_id"], "image_id", ["orig_contrast_0"]),
+    )
+    declared = [Declaration(name, "1", read_table(spark, data_dir, table), *columns) for name, table, *columns in sets]
+    store = scratch_folder(spark, "offline-store")
+
+    def stored(each: Declaration) -> DataFrame:
+        return feature_store.version_table(spark, store, each.name, each.version).read().select(
+            F.lit(each.name).alias("feature_set"),
+            F.col(each.source.columns[0]).alias("source_id"),
+            F.array(*each.keys).alias("entity_key"),
+            F.col(each.time).alias("event_ts"),
+            "window_day",
+            vector_of(each.features).cast("array<double>").alias("features"),
+        )
+
+    valid = feature_store.backfill_all(spark, declared, store, TimeWindow.settled_at(run_time))
+    return reduce(DataFrame.union, map(stored, valid))
+
+
 def materialize_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all valid declared versions side by side, and count each one's records and gaps per day."""
     store = scratch_folder(spark, "offline-store")

@@ -122,3 +122,16 @@ SELECT m.*, m.feature_mean - earlier.feature_mean AS mean_change
 FROM months m LEFT JOIN months earlier
   ON earlier.feature_name = m.feature_name AND earlier.month_start + INTERVAL 1 MONTH = m.month_start
 """
+
+DECLARED_SET_RECORDS = """
+WITH records(feature_set, source_id, entity_key, event_ts, features) AS (
+    SELECT 'calls', call_id, [deployment, image_name], called_at, [latency_ms, probability] FROM endpoint_log
+    UNION ALL
+    SELECT 'readings', label_id, [image_id], labeled_at, [label::DOUBLE] FROM image_labels
+)
+SELECT feature_set, source_id, entity_key, event_ts, timezone('UTC', event_ts)::DATE AS window_day, features
+FROM records
+WHERE list_count(entity_key) = len(entity_key)
+  AND event_ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2025-03-28 11:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY feature_set, entity_key, event_ts ORDER BY source_id DESC) = 1
+"""

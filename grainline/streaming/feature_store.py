@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grainline.features import STORE_FEATURES
-from grainline.operators.joins import absent_from
 from grainline.operators.partitioning import for_partitioned_write
-from grainline.operators.records import current_records, unkeyed
-from grainline.plans.feature_store import store_rows, version_table
-from grainline.sources.versioned import Batch, VersionedTable
+from grainline.operators.records import RECORD_KEY, current_records
+from grainline.plans.feature_store import image_records, quarantine_unkeyed, store_rows, version_table
+from grainline.sources.versioned import Batch
 from grainline.streaming.batches import start, touched
 
 
@@ -23,17 +23,22 @@ def materialize_continuously(
     features: Sequence[str] = STORE_FEATURES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a version of the offline store current. A micro-batch rewrites only the days it has records of."""
+    """Keep a version of the offline store current.
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        quarantine = VersionedTable(rows.sparkSession, f"{store}/quarantine")
-        broken = unkeyed(rows)
-        quarantine.append(absent_from(broken, quarantine.read_or(broken.limit(0)), "record_id"), batch)
+    New records, however late, are appended. A day is rewritten only for a correction of a record that it holds.
+    """
 
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        quarantine_unkeyed(rows, image_records(rows, feature_set, version, features), store)
         table = version_table(rows.sparkSession, store, feature_set, version)
-        arrived = store_rows(rows, features)
-        days = touched(arrived, "window_day")
-        merged = current_records(arrived.unionByName(table.read_or(arrived.limit(0), days)))
-        table.replace_partitions(for_partitioned_write(merged, "window_day", "record_id"), days, batch)
+        arrived, corrected_days = store_rows(rows, features), []
+        if table.exists():
+            held = table.read(touched(arrived, "window_day")).select(*RECORD_KEY, F.col("record_id").alias("held_id"))
+            compared = current_records(arrived).join(held, RECORD_KEY, "left")
+            corrected_days = touched(compared.where("held_id < record_id"), "window_day")
+            news = compared.where("held_id IS NULL OR held_id < record_id").drop("held_id")
+            arrived = news.unionByName(table.read(corrected_days))
+        merged = for_partitioned_write(current_records(arrived), "window_day", "record_id")
+        table.replace_partitions(merged, corrected_days, batch)
 
     return start(source, checkpoint, apply, interval)

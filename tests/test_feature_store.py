@@ -4,16 +4,19 @@ import numpy as np
 import pytest
 
 from grainline.features import ANGLES, PROPERTIES, STORE_FEATURES, STORE_IMAGES
-from grainline.operators.records import feature_records, merge_labels
+from grainline.operators.records import feature_records, features_at_reading_time, merge_labels
 from grainline.plans.feature_store import (
     TimeWindow,
     backfill,
+    backfill_all,
     day_statuses,
     extract_records,
     materialize_versions,
+    quarantine_table,
     version_table,
 )
 from grainline.queries.feature_store import extract_store_records
+from grainline.sources import files
 from grainline.sources.versioned import open_table
 from tests import brute_force, made_up
 from tests.made_up import START, at, image_file, record
@@ -46,17 +49,19 @@ def test_backfill_marks_what_it_wrote_and_leaves_complete_days_alone(spark, fold
     table = backfill(spark, source(spark, RECORDS + UNKEYED), folder, "texture", "1", window)
     assert stored_ids(table) == [2, 3, 4]
     assert table.read().columns == ["image_id", "event_ts", "record_id", *STORE_FEATURES, "window_day"]
-    assert statuses(spark, folder) == {1: "Complete", 2: "Complete", 4: "Incomplete"}
-    quarantine = open_table(spark, f"{folder}/quarantine").select("record_id", "reason")
-    assert sorted(quarantine.collect()) == [(8, "null_key"), (9, "null_time")]
+    assert statuses(spark, folder) == {1: "Complete", 2: "Complete", 3: "Complete", 4: "Incomplete"}
 
-    late = source(spark, [*RECORDS, record(6, "late", at(2)), record(7, "late", at(50))])
-    assert stored_ids(backfill(spark, late, folder, "texture", "1", TimeWindow(START, at(96)))) == [2, 3, 4, 5, 7]
+    late = source(spark, [*RECORDS, *UNKEYED[:1], record(6, "late", at(2)), record(7, "late", at(50))])
+    assert stored_ids(backfill(spark, late, folder, "texture", "1", TimeWindow(START, at(96)))) == [2, 3, 4, 5]
     assert set(statuses(spark, folder).values()) == {"Complete"}
 
     redone = backfill(spark, late.where("record_id > 3"), folder, "texture", "1", window, statuses=["Complete"])
     assert stored_ids(redone) == [4, 5, 6, 7]
 
+    backfill(spark, source(spark, RECORDS), folder, "other", "1", window, features=["raw_mean"])
+    quarantine = quarantine_table(spark, folder, "texture", "1").read().select("record_id", "reason")
+    assert sorted(quarantine.collect()) == [(8, "null_key"), (9, "null_time")]
+
 
 @pytest.mark.parametrize("stop", ["set_version=1/_commits", "ledger/_commits"])
 def test_a_stopped_backfill_marks_nothing_complete_and_resumes(spark, folder, stop_before, stop):
@@ -71,7 +76,7 @@ def test_a_stopped_backfill_marks_nothing_complete_and_resumes(spark, folder, st
     with pytest.raises(FileNotFoundError):
         statuses(spark, folder)
     assert stored_ids(backfill(*arguments, **options)) == [2, 4, 5]
-    assert sorted(row.entry_id for row in open_table(spark, f"{folder}/ledger").collect()) == [7, 8, 9, 10]
+    assert sorted(row.entry_id for row in open_table(spark, f"{folder}/ledger").collect()) == [7, 8, 9, 10, 11]
 
 
 def test_rewriting_a_version_leaves_the_others_untouched(spark, folder):
@@ -111,3 +116,25 @@ def test_images_become_records_that_a_backfill_takes(spark, folder):
 
     extract_records(spark, path, f"{folder}/out")
     assert backfill(spark, f"{folder}/out/records", f"{folder}/store", "texture", "1").partitions() == {"2025-01-01"}
+
+
+def test_a_replaced_file_corrects_its_record_and_nothing_later_leaks_into_the_past(spark, folder):
+    for seed, day in ((0, 0), (1, 5), (2, 5), (2, 5)):
+        delivered = made_up.frame(spark, "image_files", [image_file("d/no/a.png", png(noise(5, 5, 1, seed)), 24 * day)])
+        records = feature_records(extract_records(spark, delivered, folder))
+    assert sorted(row.record_id for row in records.collect()) == [1, 2, 3]
+    readings = made_up.frame(spark, "image_labels", [(1, "a", 1, at(24)), (2, "a", 1, at(24 * 6))])
+    assert dict(features_at_reading_time(readings, records).select("label_id", "record_id").collect()) == {1: 1, 2: 3}
+
+
+def test_declarations_name_their_own_keys_and_time(spark, folder):
+    path = made_up.write(folder, "image_labels", [(1, "a", 1, at(1)), (2, "a", 1, at(1)), (3, "a", None, at(1))])
+    declared = {"version": "1", "source": path, "keys": ["image_id", "label"], "features": []}
+    for name in ("labeled_at", "image_id", "absent"):
+        files.write_json(spark, f"{folder}/{name}.json", declared | {"name": name, "time": name})
+    backfill_all(spark, [f"{folder}/{name}.json" for name in ("labeled_at", "image_id", "absent")], f"{folder}/store")
+    stored = version_table(spark, f"{folder}/store", "labeled_at", "1").read().drop("labeled_at")
+    assert stored.first().asDict() == {"image_id": "a", "label": 1, "label_id": 2, "window_day": date(2025, 1, 1)}
+    assert quarantine_table(spark, f"{folder}/store", "labeled_at", "1").read().first().label_id == 3
+    reasons = dict(open_table(spark, f"{folder}/store/rejected_versions").select("feature_set", "reason").collect())
+    assert reasons == {"image_id": "image_id is string, not timestamp", "absent": "absent is missing"}

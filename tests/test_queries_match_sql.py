@@ -48,6 +48,7 @@ STATED_IN_SQL = {
     textures.angle_averaged_features: textures_sql.ANGLE_AVERAGES,
     feature_store.backfill_plan: feature_store_sql.BACKFILL_WINDOWS,
     feature_store.backfill_feature_set: feature_store_sql.BACKFILLED_RECORDS,
+    feature_store.backfill_declared_sources: feature_store_sql.DECLARED_SET_RECORDS,
     feature_store.materialize_feature_versions: feature_store_sql.MATERIALIZED_DAYS,
     feature_store.validate_feature_schema: feature_store_sql.SCHEMA_FINDINGS,
     feature_store.validate_entity_keys: feature_store_sql.KEY_VIOLATIONS,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from grainline.features import SILVER_FEATURES, STORE_FEATURES
 from grainline.functions.vectors import vector_of
-from grainline.plans.feature_store import version_table
+from grainline.plans import bronze, silver
+from grainline.plans.feature_store import quarantine_table, version_table
 from grainline.queries import feature_store_sql, images_sql, streams_sql
 from grainline.queries.images import extract_silver_features
 from grainline.queries.streams import stream_extract_features, stream_ingest_images
@@ -65,37 +66,41 @@ def test_the_store_keeps_the_last_correction_whenever_it_came(spark, folder, run
     stored = version_table(spark, f"{folder}/out", "texture", "1").read()
     stored = stored.select("image_id", "event_ts", "window_day", "record_id", vector_of(STORE_FEATURES))
     assert_same_rows(stored, run_sql(feature_store_sql.CURRENT_RECORDS, f"{folder}/all"))
-    quarantined = sorted(row.record_id for row in open_table(spark, f"{folder}/out/quarantine").collect())
+    quarantine = quarantine_table(spark, f"{folder}/out", "texture", "1")
+    quarantined = sorted(row.record_id for row in quarantine.read().collect())
     assert quarantined == sorted({row[0] for row in ODD["feature_source"] if None in row[1:3]})
 
 
-@pytest.mark.parametrize("stop", ["current/_commits", "pending/_commits"])
-def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_waves, monkeypatch, stop):
-    if stop.startswith("pending"):
-        monkeypatch.setattr(labelled, "SMALL_TABLE_BYTES", 0)
+def test_features_and_labels_meet_whichever_comes_first(spark, folder, run_in_waves):
     records, readings = overlapping("feature_source"), ODD["image_labels"]
     waves = {
         "feature_source": ([*records[0], record(100, "first", at(0))], [*records[1], record(101, "last", at(0))]),
         "image_labels": ([*readings[30:], (100, "last", 1, at(0))], [*readings[:30], (101, "first", 0, at(0))]),
     }
-    run_in_waves(labelled.label_continuously, waves, stop)
+    run_in_waves(labelled.label_continuously, waves, "current/_commits")
     features = F.when(F.col("record_id").isNotNull(), vector_of(STORE_FEATURES)).alias("features")
     table = labelled.read_labelled(spark, f"{folder}/out")
     kept = table.select("image_id", "label_id", "label", "record_id", "event_ts", features)
     assert_same_rows(kept, run_sql(streams_sql.LATEST_FEATURES_AND_LABELS, f"{folder}/all"))
 
 
-def test_pending_changes_are_merged_once_they_are_worth_it(spark, folder, monkeypatch):
-    monkeypatch.setattr(labelled, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(labelled, "PENDING_SHARE", 0.001)
-    for number in range(3):
-        made_up.write(f"{folder}/feature_source", "feature_source", [record(number, "aba"[number], at(0))], str(number))
+def test_a_micro_batch_rewrites_only_the_files_that_it_must(spark, folder):
     made_up.write(f"{folder}/image_labels", "image_labels", [(1, "b", 1, at(0))])
-    streams = [arriving(spark, f"{folder}/{name}", name, 1) for name in ("feature_source", "image_labels")]
-    labelled.label_continuously(*streams, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
-    current = open_table(spark, f"{folder}/out/current").select("image_id", "record_id", "label")
-    assert sorted(current.collect()) == [("a", 2, None), ("b", 1, 1)]
-    assert open_table(spark, f"{folder}/out/pending").isEmpty()
+    store = version_table(spark, f"{folder}/store", "texture", "1")
+
+    def files_after(records):
+        made_up.write(f"{folder}/feature_source", "feature_source", records, str(records[0][0]))
+        streams = [arriving(spark, f"{folder}/{name}", name) for name in ("feature_source", "image_labels")]
+        labelled.label_continuously(*streams, f"{folder}/out", f"{folder}/first", ["raw_mean"]).awaitTermination()
+        arguments = streams[0], f"{folder}/store", "texture", "1", f"{folder}/second", ["raw_mean"]
+        feature_store.materialize_continuously(*arguments).awaitTermination()
+        return set(labelled.read_labelled(spark, f"{folder}/out").inputFiles()), set(store.read().inputFiles())
+
+    buckets, days = files_after([record(number, image_id, at(1)) for number, image_id in enumerate("abcdefgh")])
+    new_buckets, new_days = files_after([record(9, "b", at(2))])
+    assert len(buckets - new_buckets) == len(new_buckets - buckets) == 1 < len(buckets) and days < new_days
+    current = labelled.read_labelled(spark, f"{folder}/out").select("image_id", "record_id", "label")
+    assert sorted(current.collect())[:3] == [("a", 0, None), ("b", 9, 1), ("c", 2, None)]
 
 
 def test_the_first_file_to_arrive_is_stored(spark, folder, run_in_waves):
@@ -139,15 +144,33 @@ def test_a_scoring_stream_does_not_start_without_a_model(spark, folder):
     assert spark.streams.active == []
 
 
-def test_images_can_arrive_as_real_files(spark, tmp_path):
-    for contents in ({"d 1/yes/t1+c%20é.PNG": FIRST, "d 1/notes.txt": b"?"}, {"d2/no/b.png": SECOND}):
-        root = made_up.write_tree(tmp_path / "in box", contents)
-        stream = images.arriving_in_folders(spark, root)
-        images.ingest_continuously(stream, f"{tmp_path}/store", f"{tmp_path}/checkpoint").awaitTermination()
+def test_images_can_arrive_as_real_files(spark, tmp_path, stop_before):
+    def catch_up(contents):
+        folders = images.WatchedFolders(spark, made_up.write_tree(tmp_path / "in box", contents))
+        images.ingest_continuously(folders, f"{tmp_path}/store", f"{tmp_path}/checkpoint").awaitTermination()
+
+    with stop_before("batches_done"):
+        catch_up({"d 1/yes/t1+c%20é.PNG": FIRST, "d 1/notes.txt": b"?"})
+    catch_up({})
+    catch_up({"d2/no/b.png": SECOND})
     stored = open_table(spark, f"{tmp_path}/store").select("source_path", "content")
     assert sorted(stored.collect()) == [("d 1/yes/t1+c%20é.PNG", FIRST), ("d2/no/b.png", SECOND)]
 
 
+def test_watched_folders_give_the_rows_of_the_batch_jobs(spark, tmp_path):
+    contents = {"yes/a.png": FIRST, "yes/._b.png": SECOND, "no/_c.png": FIRST, "no/empty.png": b"", "no/e.png": SECOND}
+    root = made_up.write_tree(tmp_path / "scans", contents)
+    bronze.ingest(spark, root, f"{tmp_path}/batch/bronze")
+    silver.extract_features(spark, root, f"{tmp_path}/batch")
+    in_parts, at_once = images.WatchedFolders(spark, root, 3), images.WatchedFolders(spark, root)
+    images.ingest_continuously(in_parts, f"{tmp_path}/stream/bronze", f"{tmp_path}/first").awaitTermination()
+    images.extract_continuously(at_once, f"{tmp_path}/stream", f"{tmp_path}/second").awaitTermination()
+    for table, count in (("bronze", 5), ("features", 4), ("quarantine", 1)):
+        tables = [open_table(spark, f"{tmp_path}/{job}/{table}").drop("uploaded_at") for job in ("stream", "batch")]
+        assert tables[0].count() == count
+        assert_same_rows(*tables)
+
+
 def test_streamed_images_end_up_as_in_the_batch_jobs(spark, small_tables):
     assert_same_rows(stream_extract_features(spark, small_tables), extract_silver_features(spark, small_tables))
     delivered = made_up.read(small_tables, "image_files")
