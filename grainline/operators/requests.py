@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.features import SILVER
+from grainline.operators.joins import single_and_rest
 from grainline.operators.partitioning import spread
 from grainline.operators.profiles import rejection
 from grainline.sources.decoding import decode_first_strip
@@ -11,16 +12,19 @@ from grainline.sources.decoding import decode_first_strip
 OK = "ok"
 # The keys that may hold the image. The first that is present counts, even if its value is null.
 IMAGE_KEYS = ("image_base64", "image_bytes")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the reader takes a long string, a long number or deep nesting for an error.
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT_JSON = _NO_LIMITS | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def request_body(file_bytes: Column | str) -> Column:
     return F.to_json(F.struct(F.base64(file_bytes).alias(IMAGE_KEYS[0])))
 
 
-def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each request's body and the given columns once. Rows with one ``request_id`` are copies."""
-    return requests.select("request_id", *columns, "raw_body").distinct()
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request's body once. Rows with one ``request_id`` are copies, and only those need a shuffle."""
+    single, rest = single_and_rest(requests.select("request_id", "raw_body"), "request_id")
+    return single.union(rest.dropDuplicates(["request_id"]))
 
 
 def _is_json_object(text: str) -> Column:
@@ -30,10 +34,13 @@ def _is_json_object(text: str) -> Column:
     also ignore whatever follows the first value, so the text is put into an array, before an element that
     it can't forge: only one whole object leaves that in second place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(', {"grainline_seal": '), seal.cast("string"), F.lit("}]"))
-    elements = F.from_json(sealed, "array<struct<grainline_seal: bigint>>", _STRICT_JSON)
-    return elements == F.array(*(F.struct(value.alias("grainline_seal")) for value in (F.lit(None), seal)))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(', {"grainline_seal": "'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<grainline_seal: string>>", _STRICT_JSON)
+    return F.exists(
+        F.array(elements),
+        lambda found: (F.size(found) == 2) & F.get(found, 0).isNotNull() & (F.get(found, 1).grainline_seal == seal),
+    )
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -47,10 +54,17 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         # A value that no variant can hold, such as an object with a repeated key, is parsed as if absent.
         return F.col("body")[key].isNotNull() | F.array_contains(F.json_object_keys("raw_body"), key)
 
-    body = F.from_json("raw_body", ", ".join(f"{key} variant" for key in IMAGE_KEYS))
+    def parsed_as(kind: str) -> Column:
+        return F.from_json("raw_body", ", ".join(f"{key} {kind}" for key in IMAGE_KEYS), _NO_LIMITS)
+
+    def used(values: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("used_key") == key, values[key]) for key in IMAGE_KEYS))
+
     used_key = F.coalesce(*(F.when(has(key), key) for key in IMAGE_KEYS))
-    value = F.coalesce(*(F.when(F.col("used_key") == key, F.col("body")[key]) for key in IMAGE_KEYS))
+    body, value, spelt = parsed_as("variant"), used(F.col("body")), used(parsed_as("string"))
     text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    # A string can be too long for a variant. It is then known by not looking like any other kind of value.
+    text = text.when(value.isNull() & ~spelt.rlike(r"^([\[{]|([-+.\deE]++|true|false)$)"), spelt)
     well_formed = (F.octet_length("base64") % 4 == 0) & F.col("base64").rlike("^[^=]*+={0,2}$")
     status = (
         F.when(F.col("body").isNull(), "bad_json")
@@ -71,11 +85,13 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
 def outcomes_by_caller(requests: DataFrame) -> DataFrame:
     """Per caller, how many requests can be scored and how many fail for which reason."""
-    parsed = parse_bodies(spread(distinct_requests(requests, "caller", "received_at"), "request_id"))
+    parsed = parse_bodies(spread(requests, "request_id"))
     outcome = F.coalesce(F.nullif("status", F.lit(OK)), rejection(SILVER.min_side), F.lit(OK))
     counts = (
         decode_first_strip(parsed, packed=True)
-        .groupBy(F.coalesce("caller", F.lit("unknown")).alias("caller"), outcome.alias("outcome"))
+        .select("request_id", "received_at", "caller", outcome.alias("outcome"))
+        .distinct()
+        .groupBy(F.coalesce("caller", F.lit("unknown")).alias("caller"), "outcome")
         .agg(
             F.count("*").alias("num_requests"),
             F.min("received_at").alias("first_received_at"),

@@ -52,7 +52,7 @@ def _measured_requests(requests: DataFrame, key: str, profile: Profile) -> Abstr
 
 @contextmanager
 def responses(requests: DataFrame, key: str, service: Service) -> Iterator[DataFrame]:
-    """Within a ``with`` block: the requests, unique in ``key``, with ``raw_body`` replaced by a response.
+    """Within a ``with`` block: the requests with ``raw_body`` replaced by a response. Equal keys mean copies.
 
     That is ``model_version``, ``elapsed_ms``, and ``prediction`` and ``probability`` or else ``error``.
     Only the filter images that the model asks for are computed.

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grainline.features import Profile
 from grainline.functions.times import utc_month
-from grainline.operators.partitioning import cached
-from grainline.operators.requests import distinct_requests
 from grainline.operators.scoring import RESPONSE, Service, responses, responses_over_time, version_in_service
 from grainline.plans.scoring import open_service
 from grainline.sources.models import StoredModel, registered_models
@@ -26,9 +24,11 @@ def _answer_once(
 ) -> StreamingQuery:
     def apply(rows: DataFrame, batch: Batch) -> None:
         table = VersionedTable(rows.sparkSession, output, partition_by="month")
-        once = distinct_requests(rows, "received_at").withColumn("month", utc_month("received_at"))
-        with cached(unseen(once, table, "request_id", "received_at")) as new, answer(new) as answered:
-            table.append(answered.select("request_id", "received_at", "model_version", *RESPONSE, "month"), batch)
+        # The few repeats are answered too and dropped afterwards, so that no request's body is shuffled.
+        with answer(rows.select("request_id", "received_at", "raw_body")) as answered:
+            once = answered.select("request_id", "received_at", "model_version", *RESPONSE)
+            once = once.dropDuplicates(["request_id"]).withColumn("month", utc_month("received_at"))
+            table.append(unseen(once, table, "request_id", "received_at"), batch)
 
     return start(requests, checkpoint, apply, interval)
 

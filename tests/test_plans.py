@@ -1,28 +1,48 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from grainline.operators import partitioning
+from grainline.operators import deliveries, partitioning
+from grainline.operators.requests import distinct_requests, outcomes_by_caller
+from grainline.operators.splits import stratified_split
 from grainline.queries import feature_store, images, pixels, selection, textures, traffic
+from grainline.sources.tables import read_table
+from tests import made_up
 
 
 @pytest.fixture
-def plan_at_scale(spark, small_tables, monkeypatch, capsys):
-    """The plan that a query gets when its input fills the cluster and nothing is small enough to broadcast."""
+def at_scale(spark, monkeypatch):
+    """A session in which every input fills the cluster and nothing is small enough to broadcast unasked."""
     monkeypatch.setattr(partitioning, "BYTES_PER_CORE", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
+
+@pytest.fixture
+def plan_at_scale(at_scale, small_tables, capsys):
     def plan(query) -> str:
-        query(session, small_tables).explain()
+        query(at_scale, small_tables).explain()
         return capsys.readouterr().out
 
     return plan
 
 
+def rows_shuffled_with(column: str, executed) -> int:
+    """How many rows went through those exchanges of an executed DataFrame that carry the column."""
+
+    def count(node) -> int:
+        children = sum(count(node.children().apply(number)) for number in range(node.children().size()))
+        carries = node.nodeName() == "Exchange" and column in node.schema().simpleString()
+        return children + (node.metrics().apply("shuffleRecordsWritten").value() if carries else 0)
+
+    return count(executed._jdf.queryExecution().executedPlan())
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange", plan))
 
@@ -35,9 +55,40 @@ def test_per_picture_work_is_not_shuffled(plan_at_scale, query):
 
 
 @pytest.mark.parametrize("query", [textures.glcm_counts, textures.glcm_properties])
-def test_pictures_are_shuffled_once_and_pixel_pairs_never(plan_at_scale, query):
-    plan = plan_at_scale(query)
-    assert shuffles(plan) == 1 and "Generate" not in plan.partition("Exchange")[2]
+def test_pixel_pairs_are_counted_where_the_pictures_lie(plan_at_scale, query):
+    assert shuffles(plan_at_scale(query)) == 0
+
+
+def test_both_profiles_of_the_skew_come_from_one_scan(plan_at_scale):
+    plan = plan_at_scale(textures.train_serve_skew)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_new_files_reach_the_store_without_a_shuffle(at_scale, medium_tables):
+    delivered = deliveries.labelled_images(read_table(at_scale, medium_tables, "image_files"))
+    wanted = deliveries.first_uploads(delivered, read_table(at_scale, medium_tables, "stored_blobs"))
+    chosen = deliveries.files_among(delivered, wanted)
+    assert sorted(row.file_path for row in chosen.collect()) == sorted(row.file_path for row in wanted.collect())
+    assert rows_shuffled_with("file_bytes", chosen) == 0
+
+
+def test_only_repeated_requests_are_shuffled_whole(at_scale, medium_tables):
+    counts = Counter(row["request_id"] for row in made_up.read(medium_tables, "score_requests"))
+    once = distinct_requests(read_table(at_scale, medium_tables, "score_requests"))
+    assert sorted(row.request_id for row in once.collect()) == sorted(counts)
+    assert 0 < rows_shuffled_with("first", once) <= sum(count for count in counts.values() if count > 1)
+    outcomes = outcomes_by_caller(read_table(at_scale, medium_tables, "score_requests"))
+    assert sum(row.num_requests for row in outcomes.collect()) == len(counts)
+    assert rows_shuffled_with("raw_body", outcomes) == rows_shuffled_with("file_bytes", outcomes) == 0
+
+
+def test_a_split_shuffles_only_repeated_rows_whole_and_is_the_same_at_any_scale(at_scale, monkeypatch):
+    rows = at_scale.range(500).selectExpr("greatest(id, 9) AS wide", "int(id > 300) AS label")
+    routed = stratified_split(rows).rows
+    drawn = sorted(routed.collect())
+    assert 0 < rows_shuffled_with("wide", routed) <= 20
+    monkeypatch.undo()
+    assert sorted(stratified_split(rows).rows.collect()) == drawn
 
 
 @pytest.mark.parametrize(

@@ -105,11 +105,23 @@ def test_only_one_strict_json_object_is_a_request(spark):
         '{"other": {"a": 1, "a": 2}, "image_bytes": "QR=="}': "ok",
         '{"image_base64": {"a": 1, "a": 2}, "image_bytes": "QQ=="}': "bad_base64",
         '{"image_base64": 1e999}': "bad_base64",
+        '{"image_base64": "QUJD", "grainline_seal": 1}': "ok",
+        '{"image_base64": "QUJD", "grainline_seal": {"a": [1]}}': "ok",
+        '{"number": ' + "9" * 1200 + ', "image_base64": "QUJD"}': "ok",
+        '{"deep": ' + "[" * 1500 + "]" * 1500 + ', "image_base64": "QUJD"}': "ok",
+        '{"image_base64": ' + "9" * 1200 + "}": "bad_base64",
+        "null": "bad_json",
     }
     parsed = parse_bodies(small_frame(spark, [(text, text) for text in statuses], "text string, raw_body string"))
     assert dict(parsed.select("text", "status").collect()) == statuses
 
 
+def test_a_request_may_be_very_long(spark):
+    text = """concat('{"image_base64": "', repeat('QUJD', int(id) + 5250000), '"}') AS raw_body"""
+    parsed = parse_bodies(spark.range(1).selectExpr(text)).selectExpr("status", "length(file_bytes)")
+    assert parsed.collect() == [("ok", 15_750_000)]
+
+
 def test_written_responses_hold_an_answer_or_an_error_alone(spark, folder):
     rows = [(1, START, None, body(png(noise(5, 5))))] * 2 + [(2, START, None, "{}")]
     requests, output = made_up.frame(spark, "score_requests", rows), f"{folder}/responses"
