@@ -17,9 +17,11 @@ from grainline.features import STORE_FEATURES
 from grainline.functions.times import utc_now
 from grainline.operators.declarations import declared_sets
 from grainline.operators.deliveries import scan_images
-from grainline.plans import bronze, end_to_end, feature_store, scoring, selection, silver, training
+from grainline.operators.forests import MAX_FIT_ROWS
+from grainline.operators.partitioning import DEFAULT_BUCKETS
+from grainline.plans import bronze, end_to_end, feature_store, importing, scoring, selection, silver, training
 from grainline.plans.gold import run_gold
-from grainline.plans.registry import DEFAULT_DEPLOYMENT, Registry
+from grainline.plans.registry import DEFAULT_DEPLOYMENT, DEFAULT_NAME, Registry
 from grainline.plans.selection import FOREST, Search
 from grainline.plans.split import write_split
 from grainline.plans.training import DEFAULT_SET_VERSION
@@ -27,7 +29,7 @@ from grainline.sources.image_folders import open_image_files
 from grainline.sources.versioned import open_table, publish
 from grainline.streaming.batches import arriving
 from grainline.streaming.feature_store import materialize_continuously
-from grainline.streaming.images import arriving_in_folders, extract_continuously, ingest_continuously
+from grainline.streaming.images import WatchedFolders, extract_continuously, ingest_continuously
 from grainline.streaming.labelled import label_continuously
 from grainline.streaming.requests import score_across_rollovers, score_continuously
 from grainline.streaming.traffic import summarise_hourly
@@ -37,6 +39,13 @@ def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
     return open_table(spark, path) if path else None
 
 
+def _window(start: str | None, end: str | None) -> feature_store.TimeWindow:
+    default = feature_store.TimeWindow.settled_at(utc_now())
+    return feature_store.TimeWindow(
+        datetime.fromisoformat(start) if start else default.start, datetime.fromisoformat(end) if end else default.end
+    )
+
+
 def scan(spark, images, missing_folder="skip"):
     """Count the labelled images of a folder tree, or its table. On a missing label folder, skip or fail."""
     strict = {"skip": False, "fail": True}[missing_folder]
@@ -53,9 +62,10 @@ def extract(spark, images, output):
     return silver.extract_features(spark, images, output)
 
 
-def upsert(spark, images, output, initial=None):
+def upsert(spark, images, output, initial=None, buckets=DEFAULT_BUCKETS):
     """Merge new images' features into a silver table by image id. A new table can start from initial features."""
-    return silver.upsert_features(spark, images, output, _optional_table(spark, initial)).groupBy("origin").count()
+    merged = silver.upsert_features(spark, images, output, _optional_table(spark, initial), buckets)
+    return merged.groupBy("origin").count()
 
 
 def extract_records(spark, images, output):
@@ -65,11 +75,7 @@ def extract_records(spark, images, output):
 
 def backfill(spark, source, store, feature_set, version, start=None, end=None, statuses="None,Incomplete", specs=None):
     """Fill the due days of a feature set. Times are ISO 8601; specs is a table that declares its features."""
-    default = feature_store.TimeWindow.settled_at(utc_now())
-    window = feature_store.TimeWindow(
-        datetime.fromisoformat(start) if start else default.start, datetime.fromisoformat(end) if end else default.end
-    )
-    features = STORE_FEATURES
+    window, features = _window(start, end), STORE_FEATURES
     if specs:
         declared = {(each.name, each.version): each for each in declared_sets(open_table(spark, specs))}
         features = declared[feature_set, version].features
@@ -77,6 +83,12 @@ def backfill(spark, source, store, feature_set, version, start=None, end=None, s
     return {"stored_days": len(table.partitions())}
 
 
+def backfill_declared(spark, declarations, store, start=None, end=None):
+    """Backfill the sets of comma-separated JSON files, each with name, version, source, keys, time and features."""
+    valid = feature_store.backfill_all(spark, declarations.split(","), store, _window(start, end))
+    return [f"{each.name} {each.version}" for each in valid]
+
+
 def materialize(spark, source, specs, store):
     """Write every valid declared feature-set version to the offline store."""
     return [f"{each.name} {each.version}" for each in feature_store.materialize_versions(spark, source, specs, store)]
@@ -87,30 +99,55 @@ def split(spark, features, train_output, test_output):
     return write_split(spark, features, train_output, test_output)
 
 
-def select(spark, train_input, selected_output, baseline_metrics_output, ga_metrics_output, fitness=FOREST):
+def select(
+    spark,
+    train_input,
+    selected_output,
+    baseline_metrics_output,
+    ga_metrics_output,
+    fitness=FOREST,
+    max_fit_rows=MAX_FIT_ROWS,
+):
     """Run baseline and genetic feature selection. The fitness is forest or bayes."""
     outputs = selected_output, baseline_metrics_output, ga_metrics_output
-    return selection.select_features(spark, train_input, *outputs, Search(fitness))
+    return selection.select_features(spark, train_input, *outputs, Search(fitness, max_fit_rows=max_fit_rows))
 
 
 def train(
-    spark, train_input, test_input, selected_input, model_output, metrics_output, set_version=DEFAULT_SET_VERSION
+    spark,
+    train_input,
+    test_input,
+    selected_input,
+    model_output,
+    metrics_output,
+    set_version=DEFAULT_SET_VERSION,
+    max_fit_rows=MAX_FIT_ROWS,
 ):
     """Train the final forest on the selected features, test it, and save it."""
-    inputs = train_input, test_input, selected_input
-    return training.train_selected(spark, *inputs, model_output, metrics_output, set_version).metrics
+    paths = train_input, test_input, selected_input, model_output, metrics_output
+    return training.train_selected(spark, *paths, set_version, max_fit_rows=max_fit_rows).metrics
 
 
-def gold(spark, features, root, set_version=DEFAULT_SET_VERSION, fitness=FOREST):
+def gold(spark, features, root, set_version=DEFAULT_SET_VERSION, fitness=FOREST, max_fit_rows=MAX_FIT_ROWS):
     """Run split, selection, training and testing as one restartable job."""
-    return run_gold(spark, features, root, set_version, Search(fitness))
+    return run_gold(spark, features, root, set_version, Search(fitness, max_fit_rows=max_fit_rows))
+
 
+def import_outputs(spark, features, models, output, rename_asm=False):
+    """Take over a feature table and its models, if asked with the property ASM respelt as asm."""
+    return importing.import_outputs(spark, features, models, output, rename_asm=rename_asm)
 
-def deploy(spark, model, registry, deployment=DEFAULT_DEPLOYMENT):
-    """Register a model folder as the next version, and route all traffic to it."""
+
+def register(spark, model, registry, name=DEFAULT_NAME, description=None, tags="{}"):
+    """Register a model folder as the next version of a name. Tags are a JSON object of strings."""
+    return {"model_version": Registry(spark, registry).register(model, name, description, json.loads(tags))}
+
+
+def deploy(spark, registry, model=None, version=0, name=DEFAULT_NAME, deployment=DEFAULT_DEPLOYMENT, no_traffic=False):
+    """Deploy a model folder, a registered version or else the latest, and route all traffic to it unless told not."""
     target = Registry(spark, registry)
-    version = target.register(model)
-    target.deploy(version, deployment)
+    version = target.register(model, name) if model else version or target.latest_version(name)
+    target.deploy(version, deployment, name, take_traffic=not no_traffic)
     return {"deployment": deployment, "model_version": version}
 
 
@@ -119,14 +156,17 @@ def score(spark, requests, model, output):
     return scoring.score_requests(spark, requests, model, output).groupBy("prediction", "error").count()
 
 
-def check_endpoint(spark, images, model, output):
-    """Send labelled test folders through scoring, and summarise accuracy and latency."""
+def check_endpoint(spark, images, model, output, deployment=None):
+    """Send labelled test folders through scoring, also by a registry's deployment that has no traffic yet."""
+    if deployment:
+        return scoring.check_deployment(spark, images, model, output, deployment)
     return scoring.run_endpoint_test(spark, images, model, output)
 
 
-def run_all(spark, images, requests, root, set_version=DEFAULT_SET_VERSION, fitness=FOREST):
+def run_all(spark, images, requests, root, set_version=DEFAULT_SET_VERSION, fitness=FOREST, max_fit_rows=MAX_FIT_ROWS):
     """Go from delivered images to answered requests in one restartable run."""
-    outcome = end_to_end.run_end_to_end(spark, images, requests, root, set_version, Search(fitness))
+    search = Search(fitness, max_fit_rows=max_fit_rows)
+    outcome = end_to_end.run_end_to_end(spark, images, requests, root, set_version, search)
     return {"num_images": outcome.num_images, "test_accuracy": outcome.test_accuracy}
 
 
@@ -137,43 +177,49 @@ def query(spark, name, data_dir, output=None):
     return publish(rows, output) if output else rows
 
 
-def stream_ingest(spark, images, store, checkpoint, interval=None):
+def stream_ingest(spark, images, store, checkpoint, interval=None, files_per_batch=0):
     """Ingest images as they arrive in a folder of deliveries."""
-    ingest_continuously(arriving_in_folders(spark, images), store, checkpoint, interval=interval).awaitTermination()
+    folders = WatchedFolders(spark, images, files_per_batch)
+    ingest_continuously(folders, store, checkpoint, interval=interval).awaitTermination()
 
 
-def stream_extract(spark, images, output, checkpoint, interval=None):
+def stream_extract(spark, images, output, checkpoint, interval=None, files_per_batch=0):
     """Extend a silver table as images arrive in a folder of deliveries."""
-    extract_continuously(arriving_in_folders(spark, images), output, checkpoint, interval).awaitTermination()
+    folders = WatchedFolders(spark, images, files_per_batch)
+    extract_continuously(folders, output, checkpoint, interval).awaitTermination()
 
 
-def stream_score(spark, requests, model, output, checkpoint, interval=None):
+def stream_score(spark, requests, model, output, checkpoint, interval=None, files_per_batch=0):
     """Answer arriving requests with one model, each exactly once."""
-    incoming = arriving(spark, requests, "score_requests")
+    incoming = arriving(spark, requests, "score_requests", files_per_batch)
     score_continuously(incoming, model, output, checkpoint, interval=interval).awaitTermination()
 
 
-def stream_rollover(spark, requests, versions, output, checkpoint, interval=None):
+def stream_rollover(spark, requests, versions, output, checkpoint, interval=None, files_per_batch=0):
     """Answer arriving requests, each with the registered version that was the newest at its time."""
-    incoming = arriving(spark, requests, "score_requests")
+    incoming = arriving(spark, requests, "score_requests", files_per_batch)
     score_across_rollovers(incoming, versions, output, checkpoint, interval).awaitTermination()
 
 
-def stream_materialize(spark, source, store, feature_set, version, checkpoint, interval=None):
+def stream_materialize(spark, source, store, feature_set, version, checkpoint, interval=None, files_per_batch=0):
     """Keep a version of the offline store current as records arrive."""
-    records = arriving(spark, source, "feature_source")
+    records = arriving(spark, source, "feature_source", files_per_batch)
     materialize_continuously(records, store, feature_set, version, checkpoint, interval=interval).awaitTermination()
 
 
-def stream_labels(spark, source, readings, output, checkpoint, interval=None):
+def stream_labels(
+    spark, source, readings, output, checkpoint, interval=None, files_per_batch=0, buckets=DEFAULT_BUCKETS
+):
     """Keep each image's latest features and current label."""
-    streams = arriving(spark, source, "feature_source"), arriving(spark, readings, "image_labels")
-    label_continuously(*streams, output, checkpoint, interval=interval).awaitTermination()
+    tables = (source, "feature_source"), (readings, "image_labels")
+    streams = (arriving(spark, *table, files_per_batch) for table in tables)
+    label_continuously(*streams, output, checkpoint, interval=interval, num_buckets=buckets).awaitTermination()
 
 
-def stream_traffic(spark, log, output, checkpoint, interval=None):
+def stream_traffic(spark, log, output, checkpoint, interval=None, files_per_batch=0):
     """Keep hourly figures per deployment from the log of scoring calls."""
-    summarise_hourly(arriving(spark, log, "endpoint_log"), output, checkpoint, interval).awaitTermination()
+    calls = arriving(spark, log, "endpoint_log", files_per_batch)
+    summarise_hourly(calls, output, checkpoint, interval).awaitTermination()
 
 
 COMMANDS = (
@@ -183,11 +229,14 @@ COMMANDS = (
     upsert,
     extract_records,
     backfill,
+    backfill_declared,
     materialize,
     split,
     select,
     train,
     gold,
+    import_outputs,
+    register,
     deploy,
     score,
     check_endpoint,
@@ -215,8 +264,12 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            options.add_argument("--" + parameter.name.replace("_", "-"), required=required, default=parameter.default)
+            flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            if default is False:
+                options.add_argument(flag, action="store_true")
+            else:
+                kind = int if isinstance(default, int) else str
+                options.add_argument(flag, type=kind, required=default is parameter.empty, default=default)
     return parser
 
 

@@ -1,62 +1,118 @@
-"""The model registry: a folder with the tables ``versions`` and ``deployments``.
+"""The model registry: a folder with the tables ``versions`` and ``deployments``, and the ``forests``.
 
-A version holds its own copy of the forest and is committed before a deployment can point to it,
-so a stop never leaves traffic on a half-written model.
+Each model name has its own line of versions. A version points to its own copy of the forest's nodes, which
+is written before the entry, and the entry is committed before a deployment can point to it. So a stop never
+leaves an entry or traffic on a half-written model.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainline.functions.times import utc_now
-from grainline.functions.vectors import text_array
+from grainline.functions.times import as_utc, utc_now
 from grainline.sources import files
 from grainline.sources.models import NODE_COLUMNS, StoredModel, is_model_folder, load_model_folder, registered_models
 from grainline.sources.tables import small_frame
 from grainline.sources.versioned import VersionedTable, open_table
 
 DEFAULT_DEPLOYMENT = "blue"
-# A version is one row. A larger forest is served from its model folder instead.
-MAX_REGISTERED_NODES = 4_000_000
-DEPLOYMENT_SCHEMA = "deployment string, model_version bigint, traffic_percent int, updated_at timestamp"
+DEFAULT_NAME = "tumor_ga_model"
+DEPLOYMENT_SCHEMA = (
+    "deployment string, model_name string, model_version bigint, traffic_percent int, updated_at timestamp"
+)
+_DESCRIPTION = (
+    "model_version bigint, registered_at timestamp, set_version string, selected_features array<string>, "
+    "class_names array<string>"
+)
+
+
+def _is_version(name: str, version: int) -> Column:
+    return (F.col("model_name") == name) & (F.col("model_version") == version)
 
 
 class Registry:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.versions = VersionedTable(spark, f"{root}/versions")
         self.deployments = VersionedTable(spark, f"{root}/deployments")
 
-    def register(self, model_folder: str) -> int:
-        """Add a model folder as the next version, keeping all older ones, and return its number."""
-        model = load_model_folder(self.spark, model_folder)
-        if model.num_nodes > MAX_REGISTERED_NODES:
-            raise ValueError(f"a registered forest has at most {MAX_REGISTERED_NODES} nodes")
-        newest = self.versions.read().agg(F.max("model_version")).first()[0] if self.versions.exists() else None
-        version = (newest or 0) + 1
-        features = F.lit(None) if model.selected_features is None else text_array(model.selected_features)
-        entry = model.nodes.agg(
-            F.lit(version).cast("bigint").alias("model_version"),
-            F.lit(utc_now()).alias("registered_at"),
-            F.lit(model.set_version).cast("string").alias("set_version"),
-            features.cast("array<string>").alias("selected_features"),
-            text_array(model.class_names).alias("class_names"),
-            F.sort_array(F.collect_list(F.struct(*NODE_COLUMNS))).alias("nodes"),
-        )
-        self.versions.append(entry)
+    def latest_version(self, name: str = DEFAULT_NAME) -> int:
+        """The greatest version of a name, or 0 if it has none."""
+        if not self.versions.exists():
+            return 0
+        return self.versions.read().where(F.col("model_name") == name).agg(F.max("model_version")).first()[0] or 0
+
+    def register(
+        self,
+        model: StoredModel | str,
+        name: str = DEFAULT_NAME,
+        description: str | None = None,
+        tags: Mapping[str, str] | None = None,
+        registered_at: datetime | None = None,
+    ) -> int:
+        """Add a model, or a model folder, as the next version of a name, and return its number.
+
+        Besides the given tags, it gets ``registered_at_utc``: its time as 14 digits from year to second.
+        """
+        model = load_model_folder(self.spark, model) if isinstance(model, str) else model
+        version, time = self.latest_version(name) + 1, as_utc(registered_at or utc_now())
+        entry = version, time, model.set_version, model.selected_features, model.class_names
+        nodes = model.nodes.withColumn("model_version", F.lit(version).cast("bigint"))
+        tags = {"registered_at_utc": f"{time.year:04d}{time:%m%d%H%M%S}", **(tags or {})}
+        self._add(small_frame(self.spark, [entry], _DESCRIPTION), nodes, name, description, tags)
         return version
 
-    def deploy(self, version: int, deployment: str = DEFAULT_DEPLOYMENT) -> None:
-        """Point a deployment, new or not, to a version, and give it all the traffic."""
-        self.model(version)
-        record = small_frame(self.spark, [(deployment, version, 100, utc_now())], DEPLOYMENT_SCHEMA)
-        others = self.deployments.read_or(record).where(F.col("deployment") != deployment)
-        self.deployments.replace(record.unionByName(others.withColumn("traffic_percent", F.lit(0))))
+    def adopt(self, versions: DataFrame, name: str = DEFAULT_NAME) -> None:
+        """Start a name's line from a table of versions that holds their ``nodes``. They keep their numbers."""
+        if self.latest_version(name):
+            raise ValueError(f"{name} has versions already")
+        entries = versions.select(small_frame(self.spark, [], _DESCRIPTION).columns)
+        self._add(entries, versions.select("model_version", F.inline("nodes")), name, None, {})
+
+    def _add(self, entries: DataFrame, nodes: DataFrame, name: str, description: str | None, tags: Mapping) -> None:
+        folder = f"forests/{uuid.uuid4().hex}"
+        nodes.write.parquet(f"{self.root}/{folder}")
+        sizes = nodes.groupBy("model_version").agg(
+            F.count("*").alias("num_nodes"),
+            F.count_distinct("tree_no").cast("int").alias("num_trees"),
+            (F.max("feature_no") + 1).alias("num_inputs"),
+        )
+        labels = {
+            "model_name": F.lit(name),
+            "description": F.lit(description).cast("string"),
+            "tags": F.create_map(*(F.lit(text) for tag in tags.items() for text in tag)).cast("map<string, string>"),
+            "forest": F.lit(folder),
+        }
+        self.versions.append(entries.join(sizes, "model_version", "left").fillna(0).withColumns(labels))
 
-    def model(self, version: int) -> StoredModel:
-        found = registered_models(self.versions.read().where(F.col("model_version") == version))
-        if not found:
-            raise LookupError(f"version {version} is not registered")
-        return found[0]
+    def model(self, version: int, name: str = DEFAULT_NAME) -> StoredModel:
+        entry = None
+        if self.versions.exists():
+            entries = self.versions.read().where(_is_version(name, version))
+            entry = entries.withColumn("registered_at", F.unix_micros("registered_at")).first()
+        if entry is None:
+            raise LookupError(f"version {version} of {name} is not registered")
+        nodes = self.spark.read.parquet(f"{self.root}/{entry.forest}").where(F.col("model_version") == version)
+        figures = entry.num_nodes, entry.num_inputs, entry.class_names, entry.selected_features, entry.set_version
+        return StoredModel(nodes.select(*NODE_COLUMNS), *figures, version, entry.registered_at)
+
+    def deploy(
+        self, version: int, deployment: str = DEFAULT_DEPLOYMENT, name: str = DEFAULT_NAME, *, take_traffic: bool = True
+    ) -> None:
+        """Point a deployment, new or not, to a version. It takes all the traffic, or else none moves."""
+        self.model(version, name)
+        records = self.deployments.read_or(small_frame(self.spark, [], DEPLOYMENT_SCHEMA))
+        others = records.where(F.col("deployment") != deployment)
+        if take_traffic:
+            share, others = 100, others.withColumn("traffic_percent", F.lit(0))
+        else:
+            earlier = records.where(F.col("deployment") == deployment).first()
+            share = earlier.traffic_percent if earlier else 0
+        record = small_frame(self.spark, [(deployment, name, version, share, utc_now())], DEPLOYMENT_SCHEMA)
+        self.deployments.replace(record.unionByName(others))
 
     def deployed_model(self, deployment: str | None = None) -> StoredModel:
         """The model of the named deployment, or else of the one that has the traffic."""
@@ -64,19 +120,15 @@ class Registry:
         record = self.deployments.read().where(chosen).first()
         if record is None:
             raise LookupError(f"there is no deployment {deployment or 'with traffic'}")
-        return self.model(record.model_version)
+        return self.model(record.model_version, record.model_name)
 
-    def overview(self) -> DataFrame:
-        """Every version with its share of the traffic and its size."""
-        deployments = self.deployments.read()
+    def overview(self, name: str = DEFAULT_NAME) -> DataFrame:
+        """Every version of a name with its share of the traffic and its size."""
+        deployments = self.deployments.read().where(F.col("model_name") == name)
         traffic = deployments.groupBy("model_version").agg(F.max("traffic_percent").alias("traffic_percent"))
-        sizes = self.versions.read().select(
-            "model_version",
-            F.array_size("selected_features").alias("num_features"),
-            F.size(F.array_distinct("nodes.tree_no")).alias("num_trees"),
-        )
-        shares = sizes.join(traffic, "model_version", "left").fillna(0, "traffic_percent")
-        return shares.select("model_version", "traffic_percent", "num_features", "num_trees")
+        shares = self.versions.read().where(F.col("model_name") == name).join(traffic, "model_version", "left")
+        num_features = F.array_size("selected_features").alias("num_features")
+        return shares.fillna(0, "traffic_percent").select("model_version", "traffic_percent", num_features, "num_trees")
 
 
 def load_model(spark: SparkSession, location: str) -> StoredModel:

@@ -1,5 +1,7 @@
 """Scoring jobs: answering requests, and testing a model the way its callers will use it."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from grainline.operators.prediction import Predictor
 from grainline.operators.requests import OK, distinct_requests, parse_bodies, request_body
 from grainline.operators.scoring import RESPONSE, Service, responses
 from grainline.operators.traffic import summarise_calls
-from grainline.plans.registry import load_model
+from grainline.plans.registry import DEFAULT_DEPLOYMENT, Registry, load_model
 from grainline.sources import files
 from grainline.sources.image_folders import open_image_files
 from grainline.sources.models import StoredModel
@@ -47,8 +49,9 @@ def score_requests(
     """
     service = open_service(spark, model, profile)
     table = VersionedTable(spark, output, file_format="json")
-    with responses(distinct_requests(open_table(spark, requests)), "request_id", service) as answered:
-        table.replace(answered.select("request_id", "model_version", F.struct(*RESPONSE).alias("response")))
+    with responses(open_table(spark, requests).select("request_id", "raw_body"), "request_id", service) as answered:
+        once = answered.dropDuplicates(["request_id"])
+        table.replace(once.select("request_id", "model_version", F.struct(*RESPONSE).alias("response")))
     return read_responses(spark, output)
 
 
@@ -76,6 +79,7 @@ def run_endpoint_test(
             "file_path",
             paths.file_name("file_path").alias("name"),
             F.coalesce("prediction", F.lit(UNKNOWN)).alias("pred"),
+            "probability",
             response_label(folder).alias("truth"),
             F.col("elapsed_ms").alias("latency_ms"),
         )
@@ -91,6 +95,18 @@ def run_endpoint_test(
     return publish(summary, f"{output}/summary")
 
 
+def check_deployment(
+    spark: SparkSession, source: DataFrame | str, registry: str, output: str, deployment: str = DEFAULT_DEPLOYMENT
+) -> DataFrame:
+    """Run the endpoint test on a named deployment, whatever its traffic, into that deployment's folder."""
+    model = Registry(spark, registry).deployed_model(deployment)
+    return run_endpoint_test(spark, source, model, deployment_folder(output, deployment))
+
+
+def deployment_folder(output: str, deployment: str) -> str:
+    return f"{output}/deployment={quote(deployment, safe='')}"
+
+
 def write_model_metrics(rows: DataFrame, model: StoredModel, output: str) -> dict:
     """Evaluate a stored model on labelled feature rows; write the metrics document and return it."""
     evaluation = evaluate(Predictor(model).predict(rows))

@@ -1,20 +1,25 @@
 """Using the registered models: on requests, on test folders and on feature tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainline.features import SERVING_FEATURES, SILVER, SILVER_FEATURES, STORE_FEATURES
+from grainline.functions.vectors import text_array
 from grainline.operators.prediction import Predictor, compare_models
 from grainline.operators.records import feature_records, latest_records
 from grainline.operators.requests import outcomes_by_caller
 from grainline.operators.scoring import profile_fit
 from grainline.plans import scoring
-from grainline.plans.registry import DEFAULT_DEPLOYMENT, Registry
+from grainline.plans.registry import DEFAULT_DEPLOYMENT, DEFAULT_NAME, Registry
+from grainline.sources.feature_files import feature_columns
 from grainline.sources.files import scratch_folder
 from grainline.sources.models import newest_model_for, registered_models, save_model
 from grainline.sources.tables import read_table, small_frame, table_path
-from grainline.sources.versioned import publish
+from grainline.sources.versioned import open_table, publish
 
 _RESPONSE = "request_id bigint, model_version bigint, prediction string, probability double, error string"
 _VERDICT = "model_version bigint, prediction int, probability double"
@@ -103,7 +108,11 @@ def stored_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feature profiles can feed each registered model, and what the others lack."""
-    profiles = {"silver": SILVER_FEATURES, "store": STORE_FEATURES, "serving": SERVING_FEATURES}
+    profiles = {
+        "silver": feature_columns(read_table(spark, data_dir, "silver_features")),
+        "store": feature_columns(read_table(spark, data_dir, "feature_source").drop("record_id")),
+        "serving": SERVING_FEATURES,
+    }
     return profile_fit(_versions(spark, data_dir), profiles)
 
 
@@ -118,7 +127,7 @@ def register_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
         raise LookupError("no registered model can be fed from the silver features")
     save_model(f"{root}/model_output", model.nodes, model.inputs, model.set_version, class_names=model.class_names)
     registry = Registry(spark, f"{root}/registry")
-    registry.versions.replace(versions)
+    registry.adopt(versions)
     registry.deploy(registry.register(f"{root}/model_output"), DEFAULT_DEPLOYMENT)
 
     served = registry.deployed_model(DEFAULT_DEPLOYMENT)
@@ -129,3 +138,52 @@ def register_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.overview().withColumns(
         {name: F.when(is_new, count).cast("bigint") for name, count in counts.first().asDict().items()}
     )
+
+
+def register_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the silver models under one name and all others under another; list them as they load again."""
+    registry, loaded = Registry(spark, scratch_folder(spark, "registry")), []
+    for model in registered_models(_versions(spark, data_dir)):
+        is_silver = model.lists_only(SILVER_FEATURES)
+        name, description = (DEFAULT_NAME, "Forest on silver features") if is_silver else ("earlier_model", None)
+        time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=model.registered_micros)
+        again = registry.model(registry.register(model, name, description, {"source": "gold_flow"}, time), name)
+        features = F.lit(None) if again.selected_features is None else text_array(again.selected_features)
+        figures = features.cast("array<string>").alias("selected_features"), F.count("*").alias("num_nodes")
+        loaded.append(again.nodes.agg(F.lit(name).alias("model_name"), again.version_column(), *figures))
+    if not loaded:
+        columns = "model_name string, version bigint, description string, tag_source string, "
+        columns += "tag_registered_at_utc string, is_latest boolean, selected_features array<string>, num_nodes bigint"
+        return small_frame(spark, [], columns)
+    entries = registry.versions.read().drop("selected_features", "num_nodes")
+    return entries.join(reduce(DataFrame.union, loaded), ["model_name", "model_version"]).select(
+        "model_name",
+        F.col("model_version").alias("version"),
+        "description",
+        *(F.col("tags")[tag].alias(f"tag_{tag}") for tag in ("source", "registered_at_utc")),
+        (F.col("model_version") == F.max("model_version").over(Window.partitionBy("model_name"))).alias("is_latest"),
+        "selected_features",
+        "num_nodes",
+    )
+
+
+def check_named_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the newest silver model as ``green``, without traffic, beside the one before it that serves as ``blue``."""
+    columns = "deployment string, file_path string, model_version bigint, traffic_percent int, truth string, "
+    tested = small_frame(spark, [], columns + "pred string, probability double, accuracy double")
+    versions, root = _versions(spark, data_dir), scratch_folder(spark, "deployments")
+    numbers = [model.version for model in registered_models(versions) if model.lists_only(SILVER_FEATURES)][-2:]
+    if len(numbers) < 2:
+        return tested
+    registry = Registry(spark, f"{root}/registry")
+    registry.adopt(versions.where(F.col("model_version").isin(numbers)))
+    registry.deploy(numbers[0], DEFAULT_DEPLOYMENT)
+    registry.deploy(numbers[1], "green", take_traffic=False)
+    for name in (DEFAULT_DEPLOYMENT, "green"):
+        summary = scoring.check_deployment(spark, read_table(spark, data_dir, "image_files"), registry.root, root, name)
+        (accuracy,) = summary.agg(F.try_divide(F.sum("num_correct"), F.sum("num_samples"))).first()
+        record = registry.deployments.read().where(F.col("deployment") == name).drop("updated_at").first().asDict()
+        log = open_table(spark, f"{scoring.deployment_folder(root, name)}/responses")
+        described = log.withColumns({key: F.lit(value) for key, value in (record | {"accuracy": accuracy}).items()})
+        tested = tested.union(described.select(tested.columns))
+    return tested

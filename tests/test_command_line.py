@@ -36,7 +36,7 @@ def test_from_a_folder_of_images_to_a_deployed_model(spark, tmp_path, run):
         requests = made_up.write(tmp_path, "score_requests", rows[:count])
         outcome = json.loads(run("run-all", images=images, requests=requests, root=root, fitness="bayes"))
         assert outcome == {"num_images": 30, "test_accuracy": 1.0}
-    assert len(list(root.glob("gold/model_output/forest/write=*"))) == 1
+    assert len(list(root.glob("gold/model_output/forest/_commits/*.json"))) == 1
     answers = read_responses(spark, f"{root}/responses").select("request_id", "prediction", "error")
     assert sorted(answers.collect()) == [(1, "tumor", None), (2, "no_tumor", None), (3, None, "missing_key")]
 
@@ -46,6 +46,12 @@ def test_from_a_folder_of_images_to_a_deployed_model(spark, tmp_path, run):
     run("check-endpoint", images=root / "bronze", model=tmp_path / "registry", output=tmp_path / "check")
     assert open_table(spark, f"{tmp_path}/check/summary").first().accuracy == 30 / 31
 
+    cli.main(["deploy", f"--registry={tmp_path}/registry", "--deployment=green", "--no-traffic"])
+    run("check-endpoint", images=images, model=tmp_path / "registry", output=tmp_path / "check", deployment="green")
+    assert open_table(spark, f"{tmp_path}/check/deployment=green/summary").first().accuracy == 30 / 31
+    shares = open_table(spark, f"{tmp_path}/registry/deployments").select("deployment", "traffic_percent")
+    assert dict(shares.collect()) == {"blue": 100, "green": 0}
+
 
 def test_a_backfill_takes_its_features_from_the_declaration(spark, small_tables, folder, run):
     tables = Path(small_tables)
