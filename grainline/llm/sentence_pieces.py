@@ -4,7 +4,8 @@ The ``sentencepiece`` package supplies the vocabulary and the normalisation rule
 once per distinct word of a chunk of texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from grainline.sources.files import read_bytes
 MARK = "▁"
 # Field numbers of the model file's protocol buffer, and two values of its model type.
 TRAINER_SPEC, MODEL_TYPE, UNIGRAM, BPE = 2, 3, 1, 2
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def _proto_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -37,13 +38,24 @@ def _proto_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield field, bytes(next(stream) for _ in range(size)) if wire_type else size
 
 
-def _marked_words(normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each run of marks. Gives the words, and the texts' offsets in them."""
+def _unspanned_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, as a little-endian number: whether it lies between characters, but in no piece."""
+    unspanned = np.arange(1 << 16) >> 14 != 0b10
+    unspanned[[first | second << 8 for piece in pieces for first, second in pairwise(piece.encode())]] = False
+    return unspanned
+
+
+def _marked_words(normalised: pa.Array, unspanned: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each run of marks. Gives the words, and the texts' offsets in them.
+
+    They are also cut where no piece can span two characters, as before a comma, so that fewer words are distinct.
+    """
     data, offsets = utf8(normalised)
     first, second, third = MARK.encode()
     begins = np.zeros(len(data) + 1, bool)
     begins[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
     begins[3:] &= ~begins[:-3]
+    begins[1:-1] |= unspanned[data[1:].astype(np.uint16) << 8 | data[:-1]]
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -76,11 +88,13 @@ class PieceModel:
         adds_mark = processor.normalize("a").startswith(MARK)
         self.openers = {number for piece, (number, _) in pieces.items() if adds_mark and piece.startswith(MARK)}
         fallback = [byte_ids[byte] for byte in sorted(byte_ids)]
+        # Without byte fallback a run of unknown characters is one symbol, so it must stay together.
+        self.unspanned = _unspanned_pairs(pieces) & bool(fallback)
         self.segmenter = Segmenter(pieces, model_type == BPE, fallback, processor.unk_id())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = pa.array((self.processor.normalize(text.as_py() or "") for text in texts), pa.large_string())
-        words, firsts = _marked_words(normalised)
+        words, firsts = _marked_words(normalised, self.unspanned)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary)
         ids, offsets = self.segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
