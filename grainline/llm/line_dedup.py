@@ -19,6 +19,7 @@ LENGTH_STEP = 8
 # This times the cube root of its length is a line's number of stretches, which balances the cost of the two grains.
 STRETCH_FACTOR = 0.7
 NON_BLANK = r"[^\x20\x09-\x0D]"
+PLACE = "struct<document: struct<doc_id: long, version: int>, number: int>"
 
 
 def _document() -> Column:
@@ -27,10 +28,14 @@ def _document() -> Column:
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines that take part, with their ``place`` in the order of the corpus and a 128-bit ``digest``."""
-    numbered = F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
-    lines = docs.select(_document().alias("document"), numbered).withColumn("place", F.struct("document", "number"))
-    eligible = lines.where((F.length("line") >= min_chars) & F.col("line").rlike(NON_BLANK))
-    return eligible.select("place", "line", F.unhex(F.md5("line")).alias("digest"))
+
+    def numbered(document):
+        return F.transform(F.split("text", "\n"), lambda line, number: F.struct(F.struct(document, number), line))
+
+    # Whatever a generator doesn't use itself, such as the hash of the text, would be computed again for every line.
+    lines = docs.select(F.inline(let(_document(), numbered).cast(f"array<struct<place: {PLACE}, line: string>>")))
+    eligible = lines.where((F.length(F.left("line", F.lit(min_chars))) >= min_chars) & F.col("line").rlike(NON_BLANK))
+    return eligible.withColumn("digest", F.struct(*(F.xxhash64(F.lit(half), "line") for half in (1, 2))))
 
 
 def _stretches(line: Column) -> Column:
@@ -41,16 +46,27 @@ def _stretches(line: Column) -> Column:
     """
 
     def cut(length):
-        count = F.greatest(F.ceil(F.cbrt(length) * STRETCH_FACTOR), F.lit(1))
-
-        def stretch(number):
-            head, end = (F.floor(length * each / count).cast("int") for each in (number, number + 1))
+        def stretch(number, count):
+            head, end = ((length.cast("long") * each / count).cast("int") for each in (number, number + 1))
             return F.struct(head.alias("head"), (length - end).alias("tail"))
 
-        return F.transform(F.sequence(F.lit(0), count - 1), stretch)
+        how_many = (F.cbrt(length) * STRETCH_FACTOR).cast("int") + 1
+        return let(how_many, lambda count: F.transform(F.sequence(F.lit(0), count - 1), lambda n: stretch(n, count)))
+
+    def steps(length):
+        return F.array_distinct(F.array(*(each - each % LENGTH_STEP for each in (length, length - 1))))
+
+    return F.flatten(F.transform(let(F.length(line), steps), cut))
 
-    lengths = [length - length % LENGTH_STEP for length in (F.length(line), F.length(line) - 1)]
-    return F.flatten(F.transform(F.array_distinct(F.array(*lengths)), cut))
+
+def _coarse_keys(line: Column) -> Column:
+    """A hash of the line without each of its stretches. With four bytes per character, no cut has to be searched."""
+
+    def without(encoded, stretch):
+        head, tail = 4 * stretch["head"], 4 * stretch["tail"]
+        return F.xxhash64(F.substr(encoded, F.lit(1), head), F.substr(encoded, -tail, tail))
+
+    return let(F.encode(line, "UTF-32"), lambda encoded: F.transform(_stretches(line), lambda x: without(encoded, x)))
 
 
 def _outside(line: Column, stretch: Column) -> Column:
@@ -88,10 +104,13 @@ def _near_repeats(suspects: DataFrame) -> DataFrame:
     stretches = suspects.withColumn("stretch", F.explode_outer(matched)).select(
         "place", "stretch", F.xxhash64(_outside(line, stretch)).alias("outside"), _inside(line, stretch).alias("inside")
     )
+
+    def variant(position):
+        return F.xxhash64("outside", F.concat(F.left("inside", position - 1), F.substr("inside", position + 1)))
+
     # Position 0 stands for the line itself.
-    shortened = F.concat(F.left("inside", deleted - 1), F.substr("inside", deleted + 1))
-    variants = stretches.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("inside"))))
-    variants = variants.select("place", "stretch", "deleted", F.xxhash64("outside", shortened).alias("variant"))
+    hashes = F.transform(F.sequence(F.lit(0), F.length("inside")), variant)
+    variants = stretches.select("place", "stretch", F.posexplode(hashes).alias("deleted", "variant"))
 
     same_variant = Window.partitionBy("variant")
     variants = variants.withColumn("lines", F.count("*").over(same_variant)).where(F.col("lines") > 1)
@@ -122,9 +141,8 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 10) ->
     """
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
-    lines, line = _lines(docs, min_chars), F.col("line")
-    coarse_keys = F.transform(_stretches(line), lambda stretch: F.xxhash64(_outside(line, stretch)))
-    firsts = lines.withColumn("coarse_keys", coarse_keys).groupBy("digest").agg(
+    lines = _lines(docs, min_chars)
+    firsts = lines.withColumn("coarse_keys", _coarse_keys(F.col("line"))).groupBy("digest").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("coarse_keys").alias("coarse_keys")
     )
     firsts = checkpointed(firsts if max_edits else firsts.drop("coarse_keys"), "distinct-lines")
