@@ -20,7 +20,7 @@ from grainline.llm.kernels.fm_index import FMIndex
 from grainline.llm.kernels.words import ALPHANUMERIC, Words, ranges
 from grainline.operators.partitioning import checkpointed
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 16 << 20
 SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 # Symbols of an index: the end of a document, which no window can match, and from the next on its words.

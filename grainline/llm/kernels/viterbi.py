@@ -20,29 +20,39 @@ class Segmenter:
         self.pieces, self.by_merges, self.byte_ids, self.unknown_id = pieces, by_merges, byte_ids, unknown_id
         self.unknown_score = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         self.beginnings = {piece[:end] for piece in pieces for end in range(len(piece))} | {""}
-        self.moves, self.allowed = {}, {}
+        self.moves, self.candidates, self.num_remembered = {}, {}, 0
+
+    def _make_room(self) -> None:
+        self.num_remembered += 1
+        if self.num_remembered > MAX_REMEMBERED:
+            self.moves.clear()
+            self.candidates.clear()
+            self.num_remembered = 0
+
+    def _candidate(self, text: str) -> tuple:
+        """A piece or unknown letter with its score, its ids (last first), and which pieces it is known to follow."""
+        if text not in self.candidates:
+            number, score = self.pieces.get(text, (self.unknown_id, self.unknown_score))
+            falls_back = self.byte_ids and text not in self.pieces
+            ids = [self.byte_ids[byte] for byte in reversed(text.encode())] if falls_back else [number]
+            self.candidates[text] = text, score, ids, {}
+        return self.candidates[text]
 
     def _move(self, recent: str) -> tuple[str, list[tuple]]:
         """The longest ending of some letters that begins a piece, and the pieces that end them, longest first."""
+        self._make_room()
         endings = [recent[start:] for start in range(len(recent) + 1)]
-        found = [(each, self.pieces[each][1], self.pieces[each][:1]) for each in endings if each in self.pieces]
-        if (letter := recent[-1]) not in self.pieces:
-            ids = [self.byte_ids[byte] for byte in reversed(letter.encode())] if self.byte_ids else [self.unknown_id]
-            found.append((letter, self.unknown_score, ids))
-        if len(self.moves) >= MAX_REMEMBERED:
-            self.moves.clear()
+        found = [self._candidate(each) for each in endings if each in self.pieces or len(each) == 1]
         self.moves[recent] = move = next(each for each in endings if each in self.beginnings), found
         return move
 
     def _may_follow(self, before: str, piece: str) -> bool:
+        self._make_room()
         parts, pieces = list(before + piece), self.pieces
         while merges := [(-pieces[a + b][1], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
             place = min(merges)[1]
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        if len(self.allowed) >= MAX_REMEMBERED:
-            self.allowed.clear()
-        self.allowed[before, piece] = verdict = parts == ([before, piece] if before else [piece])
-        return verdict
+        return parts == ([before, piece] if before else [piece])
 
     def segment(self, sorted_words: Iterable[str]) -> tuple[array, array]:
         """The piece ids of all words in a row, and the words' offsets in them.
@@ -51,7 +61,7 @@ class Segmenter:
         current word, the best forward score, the text and ids (last first) of the piece that gave it, and the
         latest letters that a longer piece may still begin with.
         """
-        moves, allowed, by_merges = self.moves, self.allowed, self.by_merges
+        moves, by_merges = self.moves, self.by_merges
         ids, offsets = array("i"), array("i", [0])
         path, previous = [(0.0, "", (), "")], ""
         for word in sorted_words:
@@ -64,11 +74,12 @@ class Segmenter:
             for letter in word[shared:]:
                 recent, best = path[-1][3] + letter, None
                 recent, candidates = moves.get(recent) or self._move(recent)
-                for piece, score, piece_ids in candidates:
+                for piece, score, piece_ids, follows in candidates:
                     so_far, before, _, _ = path[-len(piece)]
                     if by_merges:
-                        verdict = allowed.get((before, piece))
-                        if verdict or (verdict is None and self._may_follow(before, piece)):
+                        if (verdict := follows.get(before)) is None:
+                            verdict = follows[before] = self._may_follow(before, piece)
+                        if verdict:
                             best = so_far + score, piece, piece_ids, recent
                             break
                     elif best is None or so_far + score > best[0]:

@@ -28,6 +28,8 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 1
         for start, end in pairwise([*run_starts(offsets_of(sizes)[:-1] // max_bytes), len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow's allocator would keep the pages of the chunks' working arrays.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

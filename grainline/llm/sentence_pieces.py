@@ -1,7 +1,7 @@
 """Encoding texts into the piece ids of a SentencePiece model, and decoding them again.
 
 The ``sentencepiece`` package supplies the vocabulary and the normalisation rules. Segmentation is done here,
-once per distinct word of a chunk of texts.
+for the distinct words of a chunk of texts that the task has not met before.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,9 @@ from grainline.sources.files import read_bytes
 MARK = "▁"
 # Field numbers of the model file's protocol buffer, and two values of its model type.
 TRAINER_SPEC, MODEL_TYPE, UNIGRAM, BPE = 2, 3, 1, 2
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+# A task remembers segmented words up to so many ids in all.
+MAX_KNOWN_IDS = 1_000_000
 
 
 def _proto_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -91,15 +93,25 @@ class PieceModel:
         # Without byte fallback a run of unknown characters is one symbol, so it must stay together.
         self.unspanned = _unspanned_pairs(pieces) & bool(fallback)
         self.segmenter = Segmenter(pieces, model_type == BPE, fallback, processor.unk_id())
+        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def _segmented(self, distinct_words: pa.Array) -> pa.ListArray:
+        """The ids of each word. The first words that a task meets, which include the frequent ones, are remembered."""
+        places = np.array(pc.index_in(distinct_words, self.known_words).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct_words.take(new)).to_numpy()]
+        places[new] = len(self.known_words) + np.arange(len(new))
+        ids, offsets = self.segmenter.segment(distinct_words.take(new).to_numpy(zero_copy_only=False))
+        all_ids = pa.concat_arrays([self.known_ids, pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))])
+        if len(all_ids.values) <= MAX_KNOWN_IDS:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, distinct_words.take(new)]), all_ids
+        return all_ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = pa.array((self.processor.normalize(text.as_py() or "") for text in texts), pa.large_string())
         words, firsts = _marked_words(normalised, self.unspanned)
         words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        ids, offsets = self.segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-        by_word = pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
-        in_texts = by_word.take(np.argsort(order.to_numpy())[words.indices.to_numpy()])
+        in_texts = self._segmented(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(in_texts.offsets.take(firsts), in_texts.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
