@@ -1,6 +1,7 @@
 """Judging documents by simple rules and by their likeness to trusted text. Runs on built-in functions only."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,24 +38,38 @@ def _ngram_hashes(words: Column) -> Column:
     return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
 
 
+def _with_equal_neighbour(values: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """The elements that sorting puts next to an equal one. Some come twice."""
+
+    def found_in(ordered):
+        places = F.sequence(F.lit(1), F.size(ordered) - 1)
+        seconds = F.filter(places, lambda place: are_equal(ordered[place - 1], ordered[place]))
+        return F.flatten(F.transform(seconds, lambda place: F.slice(ordered, place, 2)))
+
+    return let(F.sort_array(values), lambda each: F.when(F.size(each) > 1, found_in(each)).otherwise(F.array()))
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has more than once. Sorting brings those together."""
-    count = F.size(words) - 2
-    shifted = [F.slice(words, shift + 1, count).alias(name) for shift, name in enumerate("abc")]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start")))
+    """How many words lie in a three-word window that the text has more than once.
+
+    Windows are first sorted as numbers, a hash above their start. Only those that share a hash are compared as words.
+    """
 
-    def covered(ordered):
-        def equals_next(place):
-            one, other = ordered[place], ordered[place + 1]
-            return (one["c"] == other["c"]) & (one["b"] == other["b"]) & (one["a"] == other["a"])
+    def window(start):
+        return [words[start + shift] for shift in range(3)]
 
-        def words_of_both(place):
-            return F.array(*(ordered[place + which]["start"] + shift for which in (0, 1) for shift in range(3)))
+    def numbered(start):
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        repeats = F.filter(F.sequence(F.lit(0), F.size(ordered) - 2), equals_next)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+    def spelt(number):
+        start = number.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    return F.when(count > 1, let(windows, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    alike = _with_equal_neighbour(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeats = _with_equal_neighbour(F.transform(F.array_distinct(alike), spelt), lambda a, b: a.words == b.words)
+    covered = F.flatten(F.transform(repeats, lambda each: F.sequence(each.start, each.start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _duplicate_lines() -> Column:
