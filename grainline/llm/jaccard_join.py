@@ -4,14 +4,17 @@
 2. A set that has too many shingles which no other set has can't link, and is set aside.
 3. Every other set goes to the neighbourhoods of its rarest shingles. Two similar sets always share one.
 4. Tasks build signature trees of a neighbourhood's blocks and traverse them against each other.
-5. The links that they find are joined into components.
+5. The links that they find are returned, or joined into components.
 
 Shingles are told apart by 64-bit hashes. Steps 2 and 3 only decide where sets meet; they lose no link.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from grainline.llm.components import smallest_reachable
 from grainline.llm.documents import annotated, join_stored, text_version
-from grainline.llm.kernels.signature_tree import spanning_links
+from grainline.llm.kernels.signature_tree import all_links, spanning_links
 from grainline.llm.kernels.words import chunks, mixed, offsets_of, run_starts, shingle_sets
 from grainline.operators.partitioning import checkpointed, cluster_by, cores
 
@@ -31,6 +34,11 @@ BLOCK_SHINGLES = 500_000
 MIN_SET_WEIGHT = 250
 
 
+class SimilarityJoin(NamedTuple):
+    members: DataFrame
+    links: DataFrame
+
+
 def _set_classes(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Stored tables of all documents with a ``digest`` of their set, and of the first document of each set."""
 
@@ -142,8 +150,8 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _traverse(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Bring the sets to their cells, and give edges between labels that span the links within each cell."""
+def _traverse(places: DataFrame, sets: DataFrame, join_cell: Callable, names: Sequence[str]) -> DataFrame:
+    """Bring the sets to their cells, and give the rows of integers that ``join_cell`` finds in each."""
 
     def members(batches):
         for batch in batches:
@@ -153,14 +161,16 @@ def _traverse(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def links(batches):
         for _, cell in groupby(members(batches), itemgetter(0)):
             _, labels, is_probe, shingles = zip(*cell)
-            yield from spanning_links(shingles, labels, is_probe, percent)
+            yield from join_cell(shingles, labels, is_probe)
 
     def edges(batches):
         for some in batched(links(batches), 10_000):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], names=["node", "parent"])
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], names=names)
 
-    placed = join_stored(sets, checkpointed(places, "cells"), "doc_id").select("cell", "label", "is_probe", "shingles")
-    return cluster_by(placed, "cell").sortWithinPartitions("cell").mapInArrow(edges, "node long, parent long")
+    places = checkpointed(places.select("doc_id", "cell", "label", "is_probe"), "cells")
+    placed = join_stored(sets, places, "doc_id").select("cell", "label", "is_probe", "shingles")
+    schema = ", ".join(f"{name} long" for name in names)
+    return cluster_by(placed, "cell").sortWithinPartitions("cell").mapInArrow(edges, schema)
 
 
 def _components(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
@@ -175,8 +185,8 @@ def _components(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame
     within = members.withColumn("block", F.explode(blocks)).withColumns(
         {"cell": F.array("anchor", "block"), "label": F.col("doc_id"), "is_probe": F.lit(False)}
     )
-    place = ["doc_id", "cell", "label", "is_probe"]
-    found = smallest_reachable(_traverse(within.select(place), sets, percent))
+    span = partial(_traverse, sets=sets, join_cell=partial(spanning_links, percent=percent), names=["node", "parent"])
+    found = smallest_reachable(span(within))
 
     divided = members.where(F.col("blocks") > 1)
     for name, label in (("doc_id", "label"), ("typical", "bulk")):
@@ -193,7 +203,20 @@ def _components(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame
     targets = divided.withColumn("probe_block", F.explode(_every_block("probe_blocks")))
     targets = targets.withColumns({"block": _own_block("blocks"), "is_probe": F.lit(False)})
     across = probes.unionByName(targets).withColumn("cell", F.array("anchor", "block", "probe_block"))
-    return smallest_reachable(found.union(_traverse(across.select(place), sets, percent)))
+    return smallest_reachable(found.union(span(across)))
+
+
+def _classes_and_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's class of equal sets, and the stored sets of the classes that may link."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    texts = docs.select(F.col("doc_id").cast("long"), text_version(), "text").where(F.col("doc_id").isNotNull())
+    members, firsts = _set_classes(texts, width)
+    linkable = join_stored(texts, _linkable(texts, firsts, width, percent), ["doc_id", "version"], "left_semi")
+    classes = members.join(firsts.select("digest", F.col("doc_id").alias("first")), "digest", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("class_id")
+    )
+    return classes, _stored_sets(linkable, width)
 
 
 def similarity_components(
@@ -206,18 +229,33 @@ def similarity_components(
     words, or null, links with nothing. Rows without an id are left out. Of rows that share an id, the text with
     the least hash stands for all. ``block_shingles`` bounds what a task holds and has no effect on the result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    texts = docs.select(F.col("doc_id").cast("long"), text_version(), "text").where(F.col("doc_id").isNotNull())
-    members, firsts = _set_classes(texts, width)
-    linkable = join_stored(texts, _linkable(texts, firsts, width, percent), ["doc_id", "version"], "left_semi")
-    components = _components(_stored_sets(linkable, width), percent, block_shingles)
-    classed = members.join(firsts.select("digest", F.col("doc_id").alias("node")), "digest", "left")
-    return join_stored(classed.withColumn("node", F.coalesce("node", "doc_id")), components, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("parent", "node").alias("component_id")
+    classes, sets = _classes_and_sets(docs, width, percent)
+    components = _components(sets, percent, block_shingles).toDF("class_id", "least")
+    return join_stored(classes, components, "class_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "class_id").alias("component_id")
     )
 
 
+def similarity_join(
+    docs: DataFrame, *, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+) -> SimilarityJoin:
+    """The links behind ``similarity_components``, by the same rules, to see which texts are alike and how much.
+
+    ``members`` has a row per ``doc_id``, with ``n_shingles`` and ``class_id``, the least id that has the same set.
+    Copies are not paired. ``links`` has a row for every two similar classes: ``class_id``, ``earlier_class_id``,
+    ``n_common``, ``n_union`` and ``jaccard``. Each task compares two blocks at most, but many distinct near copies
+    have quadratically many links. For grouping alone, ``similarity_components`` is far cheaper.
+    """
+    classes, sets = _classes_and_sets(docs, width, percent)
+    members = _neighbourhoods(sets, percent, block_shingles).withColumn("block", F.explode(_every_block("blocks")))
+    own, other = _own_block("blocks"), F.col("block")
+    cell = F.array("anchor", F.least(own, other), F.greatest(own, other))
+    places = members.withColumns({"cell": cell, "label": F.col("doc_id"), "is_probe": own > other})
+    names = ["class_id", "earlier_class_id", "n_common", "n_union"]
+    links = _traverse(places, sets, partial(all_links, percent=percent), names).distinct()
+    return SimilarityJoin(classes, links.withColumn("jaccard", F.col("n_common") / F.col("n_union")))
+
+
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep of each component the rows with its least id, and all rows without an id."""
     components = similarity_components(docs, width=width, percent=percent)

@@ -1,7 +1,8 @@
-"""Finding which of some sets are connected by Jaccard similarity, by dual traversal of signature trees."""
+"""Finding which of some sets are linked or connected by Jaccard similarity, by dual traversal of signature trees."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 
@@ -69,13 +70,52 @@ def may_link(one: Node, other: Node, percent: int) -> bool:
     return 100 * overlap >= percent * (one.min_size + other.min_size - overlap)
 
 
+def similar_pairs(
+    sets: Sequence[np.ndarray],
+    is_probe: Sequence[bool],
+    percent: int,
+    is_settled: Callable[[Node, Node], bool] = lambda one, other: False,
+) -> Iterator[tuple[int, int, int, int]]:
+    """The positions of the sets that are ``percent`` similar, with the sizes of their intersection and union.
+
+    If some sets are probes, those are compared with the others; else all sets with each other. Node pairs that
+    can't link are skipped, and so are those that the caller has settled by the time they are reached.
+    """
+    leaves = signatures(sets)
+    sides = ([leaf for leaf in leaves if is_probe[leaf.first] == side] for side in (False, True))
+    trees = [build_tree(side) for side in sides if side]
+    pending = [(trees[0], trees[-1])]
+    while pending:
+        one, other = pending.pop()
+        if not may_link(one, other, percent) or is_settled(one, other):
+            continue
+        if one is other:
+            pending += reversed([*combinations_with_replacement(one.children, 2)])
+        elif one.count > other.count:
+            pending += [(child, other) for child in reversed(one.children)]
+        elif other.children:
+            pending += [(one, child) for child in reversed(other.children)]
+        else:
+            overlap = len(np.intersect1d(sets[one.first], sets[other.first], assume_unique=True))
+            union = one.max_size + other.max_size - overlap
+            if 100 * overlap >= percent * union:
+                yield one.first, other.first, overlap, union
+
+
+def all_links(
+    sets: Sequence[np.ndarray], labels: Sequence[int], is_probe: Sequence[bool], percent: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """The greater and the lesser label of each similar pair, with the sizes of its intersection and union."""
+    for one, other, overlap, union in similar_pairs(sets, is_probe, percent):
+        yield max(labels[one], labels[other]), min(labels[one], labels[other]), overlap, union
+
+
 def spanning_links(
     sets: Sequence[np.ndarray], labels: Sequence[int], is_probe: Sequence[bool], percent: int
 ) -> list[tuple[int, int]]:
     """Pair each label with the least one that links reach from it. Sets with equal labels count as linked already.
 
-    If some sets are probes, those are compared with the others; else all sets with each other. Node pairs that
-    can't link, or that lie within one component, are skipped, so a group of near copies takes about linear time.
+    Node pairs that lie within one component are skipped, so a group of near copies takes about linear time.
     """
     parents = {label: label for label in labels}
 
@@ -92,24 +132,7 @@ def spanning_links(
         node.connected = node.connected or united(*node.children)
         return node.connected
 
-    leaves = signatures(sets)
-    sides = ([leaf for leaf in leaves if is_probe[leaf.first] == side] for side in (False, True))
-    trees = [build_tree(side) for side in sides if side]
-    pending = [(trees[0], trees[-1])]
-    while pending:
-        one, other = pending.pop()
-        if not may_link(one, other, percent) or united(one, other):
-            continue
-        if one is other:
-            left, right = one.children
-            pending += [(right, right), (left, right), (left, left)]
-        elif one.count > other.count:
-            pending += [(child, other) for child in reversed(one.children)]
-        elif other.children:
-            pending += [(one, child) for child in reversed(other.children)]
-        else:
-            overlap = len(np.intersect1d(sets[one.first], sets[other.first], assume_unique=True))
-            if 100 * overlap >= percent * (one.max_size + other.max_size - overlap):
-                least, greater = sorted((root(labels[one.first]), root(labels[other.first])))
-                parents[greater] = least
+    for one, other, _, _ in similar_pairs(sets, is_probe, percent, united):
+        least, greater = sorted((root(labels[one]), root(labels[other])))
+        parents[greater] = least
     return [(label, root(label)) for label in parents if root(label) != label]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainline.llm import queries, queries_sql
 from grainline.llm.components import smallest_reachable
-from grainline.llm.jaccard_join import drop_near_duplicates, similarity_components
+from grainline.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_join
 from grainline.llm.kernels import signature_tree
 from grainline.sources.tables import small_frame
 from tests.comparison import assert_same_rows, run_sql
@@ -73,6 +73,22 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, block_shingl
     assert list(map(tuple, by_id(found))) == list(zip(range(len(texts)), map(len, sets), components(sets, percent)))
 
 
+def test_links_equal_those_of_all_pairs_of_distinct_sets(spark):
+    draw = random.Random(3)
+    texts = [*ODD_TEXTS, *ODD_TEXTS]
+    for original in (prose(draw, 40), prose(draw, 90)):
+        texts += [edited(draw, original, draw.randint(0, 4)) for _ in range(40)]
+    draw.shuffle(texts)
+    sets = [shingles(text, 2) for text in texts]
+    classes = [sets.index(each) if each else number for number, each in enumerate(sets)]
+    pairs = combinations(sorted(set(classes)), 2)
+    sizes = [(b, a, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    expected = [(*link, link[2] / link[3]) for link in sizes if link[2] and 100 * link[2] >= 80 * link[3]]
+    members, links = similarity_join(documents(spark, texts), width=2, block_shingles=1500)
+    assert [row.class_id for row in by_id(members)] == classes
+    assert len(expected) > 100 and sorted(map(tuple, links.collect())) == sorted(expected)
+
+
 def test_the_query_matches_sql(spark, medium_tables):
     expected = run_sql(queries_sql.SIMILARITY_COMPONENTS, medium_tables)
     assert_same_rows(queries.similar_documents(spark, medium_tables), expected)
@@ -88,6 +104,7 @@ def test_a_similarity_at_the_threshold_drops_the_later_document(spark):
 
 def test_no_documents(spark):
     assert similarity_components(documents(spark, []), width=4, percent=85).count() == 0
+    assert [table.count() for table in similarity_join(documents(spark, []))] == [0, 0]
 
 
 def test_a_long_chain_becomes_one_component(spark):
