@@ -1,5 +1,6 @@
 """Cutting a corpus into shards of nearly equal bytes, by sampled splitters. Runs on built-in functions only."""
 
+from bisect import bisect_right
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -73,12 +74,38 @@ def _even_ranges(records: DataFrame, min_ranges: int, max_range_bytes: int) -> t
         splitters = sorted({*splitters, *cuts})
 
 
+def _first_ranks(placed: DataFrame, num_shards: int, total_bytes: int, total_rows: int) -> list[int]:
+    """The rank at which each shard begins, given the records' ``text`` hash, ``size``, ``rank`` and ``middle`` byte.
+
+    A record goes where its middle lies. So does a group of equal texts that is no larger than the largest record.
+    """
+
+    def shard_at(middle: Column) -> Column:
+        return F.floor(middle * num_shards / max(total_bytes, 1)).alias("shard")
+
+    by_shard = placed.groupBy(shard_at(F.col("middle"))).agg(
+        F.min("rank").alias("rank"), F.min("text").alias("text"), F.max("size").alias("largest")
+    )
+    shards = collect_at_most(by_shard, num_shards, "shards")
+    ranks = {each.shard: each.rank for each in shards}
+    firsts = [*accumulate((ranks.get(number, total_rows) for number in reversed(range(num_shards))), min)][::-1]
+
+    at_boundaries = placed.where(F.col("text").isin([each.text for each in shards])).groupBy("text")
+    groups = at_boundaries.agg(F.min("rank"), F.max("rank"), shard_at(F.avg("middle")), F.sum("size").alias("bytes"))
+    small = groups.where(F.col("bytes") <= max((each.largest for each in shards), default=0))
+    for _, first, last, shard, _ in collect_at_most(small, num_shards, "groups at boundaries"):
+        for number in range(bisect_right(firsts, first), bisect_right(firsts, last)):
+            firsts[number] = first if number <= shard else last + 1
+    return firsts
+
+
 def assign_shards(docs: DataFrame, num_shards: int, *, max_range_bytes: int = 1 << 30, seed: int = 0) -> DataFrame:
     """Add to every row its ``shard`` and its ``slot`` in that shard, both from 0 and the slots without gaps.
 
-    Rows are ordered by a hash of their text, then by id. That mixes the sources and keeps equal texts together,
-    though a boundary may pass through them. The order is cut into ranges of about ``max_range_bytes`` or less,
-    which tasks number independently. A shard's bytes differ from the mean by at most the largest document's.
+    Rows are ordered by a hash of their text, then by id. That mixes the sources, and equal texts share a shard
+    unless together they are larger than the largest document. The order is cut into ranges of about
+    ``max_range_bytes`` or less, which tasks number independently. A shard's bytes differ from the mean by at most
+    the largest document's.
 
     A null text takes one byte, and a null id comes first. Repeated rows get slots of their own. With fewer
     documents than shards, or one very large document, some shards stay empty.
@@ -96,15 +123,15 @@ def assign_shards(docs: DataFrame, num_shards: int, *, max_range_bytes: int = 1
         size, number = F.col(record)["size"], F.col(range_no)
         so_far = Window.partitionBy(range_no).orderBy(record).rowsBetween(Window.unboundedPreceding, 0)
         middle = number_array(bytes_before, "long")[number] + F.sum(size).over(so_far) - size / 2
-        shard = F.floor(middle * num_shards / max(bytes_before[-1], 1)).cast("int")
-        rank = number_array(rows_before, "long")[number] + F.row_number().over(so_far)
+        rank = number_array(rows_before, "long")[number] + F.row_number().over(so_far) - 1
         ranged = rows.withColumn(range_no, _range_of(F.col(record)["key"], splitters))
-        return ranged.withColumn(place, F.struct(shard.alias("shard"), rank.alias("rank")))
+        return ranged.withColumn(place, F.struct(middle.alias("middle"), rank.alias("rank")))
 
-    shard, rank = F.col(place)["shard"], F.col(place)["rank"]
-    first_ranks = dict(collect_at_most(placed(records).groupBy(shard).agg(F.min(rank)), num_shards, "shards"))
-    first_rank = number_array((first_ranks.get(number, 0) for number in range(num_shards)), "long")[shard]
-    return placed(keyed).withColumns({"shard": shard, "slot": rank - first_rank}).drop(record, range_no, place)
+    ranked = placed(records).select(F.col(f"{record}.key.first").alias("text"), f"{record}.size", f"{place}.*")
+    first_ranks, rank = _first_ranks(ranked, num_shards, bytes_before[-1], rows_before[-1]), F.col(place)["rank"]
+    shard = _range_of(_key(rank, F.lit(0).cast("long")), [(first, 0) for first in first_ranks])
+    slot = rank - number_array(first_ranks, "long")[F.col("shard")]
+    return placed(keyed).withColumn("shard", shard).withColumn("slot", slot).drop(record, range_no, place)
 
 
 def write_shards(docs: DataFrame, path: str, num_shards: int, *, seed: int = 0) -> None:

@@ -55,6 +55,15 @@ def test_the_assignment_does_not_depend_on_the_sample_or_the_partitions(spark, m
     assert by_id(assign_shards(documents(spark, texts, 5), 4, max_range_bytes=2000).drop("text")) == first
 
 
+def test_small_groups_of_copies_share_a_shard_and_a_hot_one_is_split(spark):
+    draw = random.Random(2)
+    texts = [prose(draw, 3) for _ in range(150)] * 9 + ["hot"] * 3000 + ["x" * 400]
+    rows = assign_shards(documents(spark, texts), 12).collect()
+    shards_of = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert shards_of.pop("hot") > 2 and set(shards_of.values()) == {1}
+    assert_even([(row.shard, row.slot, size_of(row.text)) for row in rows], 12)
+
+
 def test_fewer_documents_than_shards(spark):
     assert assign_shards(documents(spark, []), 4).count() == 0
     assert assign_shards(documents(spark, [None]), 4).first().slot == 0
