@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from grainline.llm.documents import let, number_array, unused_name
 from grainline.operators.partitioning import collect_at_most
@@ -15,6 +17,8 @@ SYMBOLS = "[#*$%&|<>]"
 NON_BLANK = r"[^\x20\x09-\x0D]"
 # Added to each bucket of the trusted counts, and in proportion to the raw ones, so that rare buckets say little.
 PSEUDO_COUNT = 5
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FIGURES = StructType([*(StructField(name, LongType()) for name in COUNTS), StructField("log_ratio", DoubleType())])
 
 
 def _text() -> Column:
@@ -29,11 +33,16 @@ def _words() -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _ngram_hashes(words: Column) -> Column:
-    """A hash of each word, and one of each word with its successor or the end of the text."""
+def _shifted(values: Column, places: int) -> Column:
+    return F.slice(values, places + 1, F.size(values))
+
+
+def _with_hashes(words: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of a hash of each word, and of one of each word with its successor or the end of the text."""
 
     def with_pairs(hashes):
-        return F.concat(hashes, F.transform(hashes, lambda value, place: F.hash(value, F.get(hashes, place + 1))))
+        pairs = F.zip_with(hashes, _shifted(hashes, 1), lambda one, following: F.hash(one, following))
+        return let(pairs, lambda each: body(hashes, each))
 
     return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
 
@@ -42,30 +51,26 @@ def _with_equal_neighbour(values: Column, are_equal: Callable[[Column, Column],
     """The elements that sorting puts next to an equal one. Some come twice."""
 
     def found_in(ordered):
-        places = F.sequence(F.lit(1), F.size(ordered) - 1)
-        seconds = F.filter(places, lambda place: are_equal(ordered[place - 1], ordered[place]))
-        return F.flatten(F.transform(seconds, lambda place: F.slice(ordered, place, 2)))
+        twins = F.zip_with(ordered, _shifted(ordered, 1), lambda a, b: F.when(are_equal(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(twins))
 
-    return let(F.sort_array(values), lambda each: F.when(F.size(each) > 1, found_in(each)).otherwise(F.array()))
+    return let(F.sort_array(values), found_in)
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(words: Column, hashes: Column, pairs: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 
     Windows are first sorted as numbers, a hash above their start. Only those that share a hash are compared as words.
     """
 
-    def window(start):
-        return [words[start + shift] for shift in range(3)]
-
-    def numbered(start):
-        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
-
     def spelt(number):
         start = number.bitwiseAND((1 << 31) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + shift] for shift in range(3)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    windows = F.zip_with(F.slice(pairs, 1, F.size(words) - 2), _shifted(hashes, 2), lambda a, b: a.bitwiseXOR(b))
+    starts = F.sequence(F.lit(0).cast("long"), F.size(words) - 3)
+    numbers = F.zip_with(windows.cast("array<long>"), starts, lambda high, low: F.shiftleft(high, 32).bitwiseOR(low))
     alike = _with_equal_neighbour(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
     repeats = _with_equal_neighbour(F.transform(F.array_distinct(alike), spelt), lambda a, b: a.words == b.words)
     covered = F.flatten(F.transform(repeats, lambda each: F.sequence(each.start, each.start + 2)))
@@ -78,7 +83,11 @@ def _duplicate_lines() -> Column:
 
 
 def _bucket_counts(docs: DataFrame, num_buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode_outer(_ngram_hashes(_words())).alias("ngram"))
+    """Counts the hashes of ``_with_hashes``. They are taken from a row per word here, which Spark can compile."""
+    words = docs.select(_words().alias("words")).select("words", F.posexplode_outer("words").alias("place", "word"))
+    following = F.get("words", F.col("place") + 1)
+    both = F.array(F.hash("word"), F.hash(F.hash("word"), F.when(following.isNotNull(), F.hash(following))))
+    ngrams = words.select(F.explode_outer(F.when(F.col("word").isNotNull(), both)).alias("ngram"))
     counts = ngrams.groupBy(F.pmod("ngram", F.lit(num_buckets))).count()
     counts = dict(collect_at_most(counts, num_buckets + 1, "buckets"))
     return [counts.get(bucket, 0) for bucket in range(num_buckets)]
@@ -105,20 +114,24 @@ def judge_quality(docs: DataFrame, log_ratios: list[float], *, min_log_ratio: fl
     ``log_ratio``, the mean over its words and word pairs, is ``min_log_ratio`` or more. The default lets a text be a
     tenth less likely per n-gram under the trusted distribution than under the raw one.
     """
-    name = unused_name(docs, "words")
-    words, ratios = F.col(name), number_array(log_ratios, "double")
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(_text(), F.lit(SYMBOLS)),
-        "n_dup_lines": _duplicate_lines(),
-        "n_repeat_words": _repeat_words(words),
-    }
-    total = F.aggregate(
-        _ngram_hashes(words), F.lit(0.0), lambda so_far, ngram: so_far + ratios[F.pmod(ngram, F.lit(len(log_ratios)))]
-    )
-    figures = {column: value.cast("long") for column, value in counts.items()}
-    figures["log_ratio"] = total / F.greatest(2 * F.size(words), F.lit(1))
+    ratios = number_array(log_ratios, "double")
+
+    def add_ratio(so_far, ngram):
+        return so_far + ratios[F.pmod(ngram, F.lit(len(log_ratios)))]
+
+    def measure(words, hashes, pairs):
+        return F.struct(
+            F.size(words),
+            F.length(F.array_join(words, "")),
+            F.regexp_count(_text(), F.lit(SYMBOLS)),
+            _duplicate_lines(),
+            _repeat_words(words, hashes, pairs),
+            F.aggregate(F.concat(hashes, pairs), F.lit(0.0), add_ratio) / F.greatest(2 * F.size(words), F.lit(1)),
+        ).cast(FIGURES)
+
+    # A generator's result is computed once. A projection's would be computed again for each use in a later filter.
+    name = unused_name(docs, "figures")
+    once = F.explode_outer(F.transform(F.array(_words()), lambda words: _with_hashes(words, partial(measure, words))))
+    measured = docs.withColumn(name, once).withColumns({each: F.col(name)[each] for each in FIGURES.names}).drop(name)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = docs.withColumn(name, _words()).withColumns(figures).drop(name)
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})

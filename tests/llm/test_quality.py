@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from grainline.llm import queries
+from grainline.llm import quality, queries
 from grainline.llm.quality import fit_log_ratios, judge_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, is_native, plan_of, prose, stored, words_in
 
@@ -51,9 +51,9 @@ def test_the_query_keeps_good_documents_and_drops_junk(spark, medium_tables):
     rows = {row.doc_id: row for row in result.collect()}
     for doc in stored(medium_tables, "documents"):
         assert figures_of(rows[doc["doc_id"]]) == base_figures(doc["text"])
-    quality = {label["doc_id"]: label["quality"] for label in stored(medium_tables, "labels")}
+    labels = {label["doc_id"]: label["quality"] for label in stored(medium_tables, "labels")}
     kept = {
-        value: np.mean([row.kept for row in rows.values() if not row.base_failed and quality.get(row.doc_id) == value])
+        value: np.mean([row.kept for row in rows.values() if not row.base_failed and labels.get(row.doc_id) == value])
         for value in (0, 1, None)
     }
     assert kept[0] < 0.15 and kept[1] > 0.99 and kept[None] > 0.8
@@ -62,3 +62,15 @@ def test_the_query_keeps_good_documents_and_drops_junk(spark, medium_tables):
 def test_no_documents(spark):
     nothing = documents(spark, [])
     assert judge_quality(nothing, fit_log_ratios(nothing, nothing)).count() == 0
+
+
+def test_a_filter_on_the_verdict_does_not_split_the_text_again(spark, medium_tables):
+    judged = judge_quality(spark.read.parquet(f"{medium_tables}/documents.parquet"), [0.0])
+    assert plan_of(judged.where("kept")).count("array_remove(") == 1
+
+
+def test_counting_and_scoring_use_the_same_buckets(spark):
+    docs = documents(spark, ["one two three", None, ""])
+    counts = quality._bucket_counts(docs, 1 << 14)
+    assert sorted(filter(None, counts)) == [1] * 6
+    assert [row.log_ratio for row in by_id(judge_quality(docs, counts))] == [1, 0, 0]
