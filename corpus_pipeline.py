@@ -5,6 +5,11 @@ and ``benchmark``. All but the last return the columns that they were given, wha
 text passes every stage and ends with no pieces. Repeated rows share their fate, and no documents give no rows.
 """
 
+import argparse
+import json
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from grainline.llm.queries import default_piece_model
 from grainline.llm.sentence_pieces import encode_pieces
 from grainline.llm.toxicity import fit_toxicity, score_toxicity
 from grainline.operators.partitioning import checkpointed
+from grainline.plans.stages import Stages, content_digest
 from grainline.sources.tables import read_table
+from grainline.sources.versioned import open_table, publish
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -77,3 +84,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_restartable(spark: SparkSession, sf_dir: str, root: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result as the table ``root/<stage>``. Returns their numbers of rows.
+
+    After a stop, the next run reuses the stages that had finished, unless one of the three tables has changed.
+    A change of code or tokenizer is not noticed, and needs another ``root``.
+    """
+
+    def write(stage: Callable, docs: DataFrame, path: str) -> int:
+        return publish(stage(spark, docs, sf_dir), path).count()
+
+    tables = [read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    inputs = [(table.columns, content_digest(table)) for table in tables]
+    docs, stages, counts = tables[0], Stages(spark, root), {}
+    for name, stage in STAGES:
+        counts[name] = stages.run(name, inputs, partial(write, stage, docs, f"{root}/{name}"))
+        docs = open_table(spark, f"{root}/{name}")
+    return counts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and encode a corpus; resumes after a stop.")
+    parser.add_argument("--tables", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--root", required=True, help="the folder that gets a table for each stage")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("grainline corpus").getOrCreate()
+    print(json.dumps(run_restartable(spark, options.tables, options.root), indent=2))
+
+
+if __name__ == "__main__":
+    main()

@@ -56,6 +56,25 @@ def test_empty_tables(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [], [])).count() == 0
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, write_tables, folder, monkeypatch, stop_before):
+    started = []
+
+    def dropping(doc_id):
+        return lambda spark, docs, data_dir: started.append(doc_id) or docs.where(F.col("doc_id") != doc_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    data_dir, root = write_tables([(1, "a"), (2, "b"), (3, None)], [], []), f"{folder}/corpus"
+    with stop_before("second/_commits"):
+        corpus_pipeline.run_restartable(spark, data_dir, root)
+    assert corpus_pipeline.run_restartable(spark, data_dir, root) == {"first": 2, "second": 1}
+    assert started == [1, 2, 2]
+
+    small_frame(spark, [(3, 0)], "doc_id long, toxic int").write.mode("append").parquet(f"{data_dir}/labels.parquet")
+    corpus_pipeline.run_restartable(spark, data_dir, root)
+    assert started == [1, 2, 2, 1, 2]
+    assert [row.doc_id for row in spark.read.parquet(f"{root}/second").collect()] == [3]
+
+
 def test_a_stored_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     docs, ids = documents(spark, ["a", "b", "c"]), checkpointed(spark.range(2).toDF("doc_id"), "ids")
     assert "BroadcastHashJoin" in plan_of(shared.join_stored(docs, ids, "doc_id"))
