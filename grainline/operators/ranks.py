@@ -1,7 +1,7 @@
 """Exact order statistics of groups of any size.
 
 Spark's exact percentile keeps all of a group's values in one task, and so does a window over the
-group. Here a histogram locates the bucket that holds a wanted rank, and only that bucket is sorted.
+group. Here ever finer histograms locate the bucket that holds a wanted rank, and only that bucket is sorted.
 """
 
 from collections.abc import Sequence
@@ -11,47 +11,56 @@ from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
 
-# Buckets per factor of e, which makes a bucket a thousandth of its values wide.
-LOG_BUCKETS = 1024
+# Buckets per factor of e. A coarse one has a million fine ones, and a fine one has room for 8.4 million doubles.
+LOG_BUCKETS = (1 << 10, 1 << 30)
+# Lifts the logarithm of the least positive double above zero.
+LOG_SHIFT = 746
 
 
-def values_at_ranks(counted: DataFrame, keys: Sequence[str], value: str, bucket: Column, ranks: Column) -> DataFrame:
+def values_at_ranks(
+    counted: DataFrame, keys: Sequence[str], value: str, buckets: Sequence[Column], ranks: Column
+) -> DataFrame:
     """The values at some ranks of each group, from 0 in ascending order. A row stands for ``count`` values.
 
-    ``bucket`` is an integer that never falls as the value rises and has a bounded range. ``ranks`` is an
-    array that may use the keys and ``group_size``. The result has the keys, ``group_size``, ``slot`` (the
-    position in ``ranks``) and the value; ranks out of range give no row.
+    ``buckets`` are integers, from coarse to fine, that never fall as the value rises and have a bounded range.
+    ``ranks`` is an array that may use the keys and ``group_size``. The result has the keys, ``group_size``,
+    ``slot`` (the position in ``ranks``) and the value; ranks out of range give no row.
     """
+    levels = [f"bucket_{depth}" for depth in range(len(buckets))]
     # A bucket that can't be null adds no filter to one side of the join, so both sides share their input.
-    counted = counted.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
-    histogram = counted.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
-    holds_rank = (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("count"))
+    counted = counted.withColumns({level: F.coalesce(bucket, F.lit(0)) for level, bucket in zip(levels, buckets)})
+    total = F.sum("count").alias("count")
 
     def count_before(group: Sequence[str], order: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
 
-    located = (
-        histogram.withColumn("group_size", F.sum("count").over(Window.partitionBy(*keys)))
-        .withColumn("before", count_before(keys, "bucket"))
+    def holding_ranks(rows: DataFrame) -> DataFrame:
+        within = rows.withColumn("rank", F.col("rank") - F.col("before"))
+        return within.where((F.col("rank") >= 0) & (F.col("rank") < F.col("count"))).drop("before", "count")
+
+    located = holding_ranks(
+        counted.groupBy(*keys, levels[0])
+        .agg(total)
+        .withColumn("group_size", F.sum("count").over(Window.partitionBy(*keys)))
+        .withColumn("before", count_before(keys, levels[0]))
         .select("*", F.posexplode(ranks).alias("slot", "rank"))
-        .where(holds_rank)
-        .select(*keys, "bucket", "group_size", "slot", (F.col("rank") - F.col("before")).alias("rank"))
-    )
-    return (
-        counted.join(located, [*keys, "bucket"])
-        .withColumn("before", count_before([*keys, "bucket", "slot"], value))
-        .where(holds_rank)
-        .select(*keys, "group_size", "slot", value)
     )
+    for depth, finer in enumerate([*levels[1:], value], 1):
+        coarser = [*keys, *levels[:depth]]
+        inside = counted.join(located, coarser)
+        if finer != value:
+            inside = inside.groupBy(*located.columns, finer).agg(total)
+        located = holding_ranks(inside.withColumn("before", count_before([*coarser, "slot"], finer)))
+    return located.select(*keys, "group_size", "slot", value)
 
 
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """Per group with finite values, their linear interpolation at position ``fraction * (n - 1)``."""
     position = (F.col("group_size") - 1) * fraction
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * LOG_BUCKETS)
+    buckets = [F.floor(F.signum(value) * (F.log(F.abs(value)) + LOG_SHIFT) * count) for count in LOG_BUCKETS]
     around = F.array(F.floor(position), F.ceil(position))
     counted = rows.withColumn(value, finite(F.col(value))).groupBy(*keys, value).agg(F.count(value).alias("count"))
-    neighbours = values_at_ranks(counted, keys, value, bucket, around)
+    neighbours = values_at_ranks(counted, keys, value, buckets, around)
     below, above = F.min(value), F.max(value)
     interpolated = below + (above - below) * (position - F.floor(position))
     return neighbours.groupBy(*keys, "group_size").agg(interpolated.alias(name)).drop("group_size")

@@ -149,7 +149,7 @@ def _with_part(rows: DataFrame, counts: list[dict[int, int]], seed: str, unique_
     # With about the square root of the rows as buckets, there are as few rows in each.
     bucket_bits = sum(sum(by_label.values()) for by_label in counts).bit_length() // 2 + 1
     counted = drawn.select("label", DRAW, F.lit(1).alias("count"))
-    found = values_at_ranks(counted, ["label"], DRAW, F.shiftright(DRAW, 64 - bucket_bits), ranks)
+    found = values_at_ranks(counted, ["label"], DRAW, [F.shiftright(DRAW, 64 - bucket_bits)], ranks)
     starts = collect_at_most(found, MAX_LABELS * len(counts), "beginnings of parts")
     part = F.lit(0)
     for slot in range(len(counts) - 1):

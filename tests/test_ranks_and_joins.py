@@ -33,6 +33,8 @@ def test_exact_percentiles_equal_numpys(spark, fraction):
         "single": [4.0, None, math.nan, math.inf],
         "long tail": random.lognormal(5, 2, 3000).tolist(),
         "one bucket": (100 + random.random(500) / 1000).tolist(),
+        "one fine bucket": (100 + random.random(500) / 1e9).tolist(),
+        "next to zero": [0.0, 5e-324, -5e-324, *(random.random(98) * 1e-300).tolist()],
         "ties": [0.0] * 95 + [-0.0] + [7.0] * 5,
         "both signs": [*random.normal(0, 1e-3, 99).tolist(), -1e300, 1e300],
     }
