@@ -9,10 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grainline.llm.kernels.words import CHUNK_BYTES, chunks
+from grainline.operators.joins import FILTER_WORDS, routed
 from grainline.operators.partitioning import collect_at_most, input_bytes
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
+# With more ids than it has bits, the Bloom filter would let two thirds of the other documents through.
+MAX_FILTERED_IDS = 64 * FILTER_WORDS
 MAX_CLASSES = 10_000
 
 
@@ -44,13 +47,35 @@ def number_array(values: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return input_bytes(stored) <= MAX_BROADCAST_FILE_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+
+
 def join_stored(rows: DataFrame, stored: DataFrame, on: Sequence[str] | str | Column, how: str = "inner") -> DataFrame:
     """Join a checkpointed table, without moving ``rows`` if it is small in both rows and bytes.
 
     A larger one is joined by a shuffle. As it is a plain scan, Spark can split the partitions of hot keys.
     """
-    small = input_bytes(stored) <= MAX_BROADCAST_FILE_BYTES and stored.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(stored) if small else stored, on, how)
+    return rows.join(F.broadcast(stored) if _is_small(stored) else stored, on, how)
+
+
+def join_documents(
+    docs: DataFrame, stored: DataFrame, on: Sequence[str] | str | Column, how: str, *, stored_id: str = "doc_id"
+) -> DataFrame:
+    """Like ``join_stored``, for a table about some documents: ``on`` matches only where ``stored_id`` is ``doc_id``.
+
+    If the table is too large to broadcast, a Bloom filter of its ids keeps the texts of other documents out of the
+    shuffle. The result is the same either way. ``how`` is inner, left, left_semi or left_anti.
+    """
+    if _is_small(stored):
+        return docs.join(F.broadcast(stored), on, how)
+    if stored.count() > MAX_FILTERED_IDS:
+        return docs.join(stored, on, how)
+    key = unused_name(docs, "filtered_id")
+    ids = stored.select(F.col(stored_id).cast("long").alias(key))
+    unmatched, rest = (part.drop(key) for part in routed(docs.withColumn(key, F.col("doc_id").cast("long")), ids, key))
+    joined = rest.join(stored, on, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def balanced_sample(rows: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:

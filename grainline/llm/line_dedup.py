@@ -11,7 +11,7 @@ which that matched another line. No other variant can have a partner, so the res
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainline.llm.documents import join_stored, let, text_version, unused_name
+from grainline.llm.documents import join_documents, join_stored, let, text_version, unused_name
 from grainline.operators.partitioning import checkpointed
 
 # Lines whose lengths agree when rounded down to a multiple of this are cut into stretches at the same places.
@@ -84,8 +84,9 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     by_line = join_stored(coarse, shared, "key", "left_semi").groupBy("place")
     by_line = by_line.agg(F.collect_list("stretch").alias("matched"))
     by_document = by_line.groupBy("place.document").agg(F.collect_list(F.struct("place", "matched")).alias("wanted"))
-    texts = docs.select(_document().alias("document"), "text")
-    texts = join_stored(texts, checkpointed(by_document, "suspect-places"), "document")
+    places = checkpointed(by_document, "suspect-places")
+    texts = docs.select("doc_id", _document().alias("document"), "text")
+    texts = join_documents(texts, places, "document", "inner", stored_id="document.doc_id")
 
     def picked(lines):
         return F.transform("wanted", lambda each: each.withField("line", F.get(lines, each["place"]["number"])))
@@ -160,7 +161,7 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 10) ->
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col(numbers))
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
-    marked = join_stored(docs, removals, _document() == F.col(document), "left")
+    marked = join_documents(docs, removals, _document() == F.col(document), "left", stored_id=f"{document}.doc_id")
     return marked.withColumns({
         "text": F.when(F.col(numbers).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)),
         "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"),

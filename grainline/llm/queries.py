@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.llm.decontamination import find_overlaps
-from grainline.llm.documents import join_stored
+from grainline.llm.documents import join_documents
 from grainline.llm.jaccard_join import similarity_components
 from grainline.llm.language_id import fit_languages, identify_languages
 from grainline.llm.line_dedup import dedup_lines
@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the base rules and resemble those whose ``quality`` is labelled 1."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = checkpointed(read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id"), "trusted")
-    judged = judge_quality(docs, fit_log_ratios(join_stored(docs, good, "doc_id", "left_semi"), docs))
+    judged = judge_quality(docs, fit_log_ratios(join_documents(docs, good, "doc_id", "left_semi"), docs))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
