@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.llm.components import smallest_reachable
-from grainline.llm.documents import annotated, join_stored, text_version
+from grainline.llm.documents import annotated, join_documents, join_stored, text_version, unused_name
 from grainline.llm.kernels.signature_tree import all_links, spanning_links
 from grainline.llm.kernels.words import chunks, mixed, offsets_of, run_starts, shingle_sets
 from grainline.operators.partitioning import checkpointed, cluster_by, cores
@@ -32,6 +32,8 @@ SHINGLES_PER_BUCKET = 1_000_000
 # A block holds about this many shingles. A small set counts as larger, which also bounds the sets in a block.
 BLOCK_SHINGLES = 500_000
 MIN_SET_WEIGHT = 250
+# Stands for the owner of a shingle that several sets have.
+SHARED = 0
 
 
 class SimilarityJoin(NamedTuple):
@@ -43,65 +45,81 @@ def _set_classes(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Stored tables of all documents with a ``digest`` of their set, and of the first document of each set."""
 
     def digests(chunk):
-        sets = [values.view(np.uint64) for values in shingle_sets(chunk["text"], width)]
-        return [len(each) for each in sets], [each.sum().tobytes() + mixed(each).sum().tobytes() for each in sets]
+        sets = shingle_sets(chunk["text"], width)
+        sums = [(each.sum(), mixed(each.view(np.uint64)).view(np.int64).sum()) for each in sets]
+        return [len(each) for each in sets], sums
 
     def least_by(rows, key, *order):
         return rows.groupBy(key).agg(F.min(F.struct(*order)).alias("least")).select(key, "least.*")
 
-    measured = annotated(texts, "size long, digest binary", digests)
+    measured = annotated(texts, "size long, digest struct<sum: long, mixed_sum: long>", digests)
     members = checkpointed(least_by(measured, "doc_id", "version", "size", "digest"), "shingle-digests")
     firsts = least_by(members.where(F.col("size") > 0), "digest", "doc_id", "version", "size")
     return members, checkpointed(firsts, "distinct-sets")
 
 
-def _linkable(texts: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The sets of ``firsts`` that are not shown to have more shingles of their own than a link leaves room for.
+def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and its owner, which is ``SHARED`` if it has different ones."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    least, greatest = (extreme.reduceat(owners[order], starts) for extreme in (np.minimum, np.maximum))
+    return order[starts], np.where(least == greatest, least, SHARED)
+
 
-    To show it for an ordinary text, a range of hashes three times as wide as that room is enough. Its shingles
-    travel as parcels of 32-bit keys per bucket; keys that collide look shared, which errs on the safe side.
+def _own_shingles(texts: DataFrame, total: int, width: int, percent: int) -> DataFrame:
+    """For a set with the sum ``owner``, a lower bound on how many of its shingles no other set has, ``own``.
+
+    To rule out an ordinary text, a range of hashes three times as wide as the room that a link leaves is enough.
+    Its shingles travel as parcels of 32-bit keys per bucket; keys that collide look shared, which errs on the safe
+    side. Copies have the same sum, so they count as one owner without any text being joined or moved.
     """
     share = min(1.0, 3 * (100 - percent) / 100)
-    total = firsts.agg(F.sum("size")).first()[0] or 0
     num_buckets = max(4 * cores(texts), math.ceil(share * total / SHINGLES_PER_BUCKET))
 
     def examined(chunk):
         sets = shingle_sets(chunk["text"], width)
         hashes = np.concatenate(sets).view(np.uint64)
-        owners = np.repeat(chunk["doc_id"].to_numpy(), [len(each) for each in sets])
+        owners = np.repeat([each.sum() for each in sets], [len(each) for each in sets])
         wanted = mixed(hashes) >> 32 < share * 2**32
         return ((hashes >> 32) % num_buckets << 32 | hashes & 0xFFFFFFFF)[wanted], owners[wanted]
 
     def parcels(batches):
         for parts in batched(map(examined, chunks(batches)), CHUNKS_PER_PARCEL):
             keys, owners = map(np.concatenate, zip(*parts))
-            keys, places, counts = np.unique(keys, return_index=True, return_counts=True)
-            order = np.lexsort((places, keys >> 32))
-            keys, owners, alone = keys[order], owners[places[order]], counts[order] == 1
+            places, owners = _sole_owners(keys, owners)
+            order = np.lexsort((owners, keys[places] >> 32))
+            keys, owners = keys[places[order]], owners[order]
             starts = run_starts(keys >> 32)
             bounds = list(zip(starts, [*starts[1:], len(keys)]))
             packed = {
                 name: pa.array([values[start:end].tobytes() for start, end in bounds], pa.binary())
-                for name, values in (("keys", keys.astype(np.uint32)), ("owners", owners), ("alone", alone))
+                for name, values in (("keys", keys.astype(np.uint32)), ("owners", owners))
             }
             yield pa.record_batch({"bucket": (keys[starts] >> 32).astype(np.int64), **packed})
 
     def count_own(table: pa.Table) -> pa.Table:
-        keys, owners, alone = (
+        keys, owners = (
             np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("keys", np.uint32), ("owners", np.int64), ("alone", bool))
+            for name, kind in (("keys", np.uint32), ("owners", np.int64))
         )
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        single = order[starts[np.diff(starts, append=len(keys)) == 1]]
-        return pa.table(list(np.unique_counts(owners[single[alone[single]]])), names=["doc_id", "own"])
+        _, owners = _sole_owners(keys, owners)
+        return pa.table(list(np.unique_counts(owners[owners != SHARED])), names=["owner", "own"])
+
+    buckets = texts.select("text").mapInArrow(parcels, "bucket long, keys binary, owners binary")
+    counted = buckets.groupBy("bucket").applyInArrow(count_own, "owner long, own long")
+    return counted.groupBy("owner").agg(F.sum("own").alias("own"))
 
-    distinct_texts = join_stored(texts, firsts, ["doc_id", "version"], "left_semi")
-    buckets = distinct_texts.mapInArrow(parcels, "bucket long, keys binary, owners binary, alone binary")
-    counted = buckets.groupBy("bucket").applyInArrow(count_own, "doc_id long, own long")
-    own = firsts.join(counted.groupBy("doc_id").agg(F.sum("own").alias("own")), "doc_id", "left")
-    has_room = 100 * (F.col("size") - F.coalesce("own", F.lit(0))) >= percent * F.col("size")
-    return checkpointed(own.where(has_room).select("doc_id", "version"), "linkable")
+
+def _linkable(firsts: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """The sets that are not shown to have more shingles of their own than a link leaves room for.
+
+    Nothing is shown of different sets that happen to have the same sum.
+    """
+    counted = firsts.withColumn("owner", F.col("digest.sum")).join(own, "owner", "left")
+    certain = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("own"))
+    shareable = counted.withColumn("shareable", F.col("size") - F.coalesce(certain, F.lit(0)))
+    has_room = 100 * F.col("shareable") >= percent * F.col("size")
+    return checkpointed(shareable.where(has_room).select("doc_id", "version"), "linkable")
 
 
 def _stored_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -212,7 +230,8 @@ def _classes_and_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFr
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = docs.select(F.col("doc_id").cast("long"), text_version(), "text").where(F.col("doc_id").isNotNull())
     members, firsts = _set_classes(texts, width)
-    linkable = join_stored(texts, _linkable(texts, firsts, width, percent), ["doc_id", "version"], "left_semi")
+    own = _own_shingles(texts, members.agg(F.sum("size")).first()[0] or 0, width, percent)
+    linkable = join_documents(texts, _linkable(firsts, own, percent), ["doc_id", "version"], "left_semi")
     classes = members.join(firsts.select("digest", F.col("doc_id").alias("first")), "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("class_id")
     )
@@ -259,5 +278,7 @@ def similarity_join(
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep of each component the rows with its least id, and all rows without an id."""
     components = similarity_components(docs, width=width, percent=percent)
-    copies = checkpointed(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
-    return join_stored(docs, copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    copy_id = unused_name(docs, "copy_id")
+    copies = components.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(copy_id))
+    is_copy = F.col("doc_id") == F.col(copy_id)
+    return join_documents(docs, checkpointed(copies, "copies"), is_copy, "left_anti", stored_id=copy_id)
