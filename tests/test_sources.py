@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grainline.operators.partitioning import checkpointed, collect_at_most
 from grainline.sources import files
 from grainline.sources.feature_files import read_feature_vectors, read_features
-from grainline.sources.image_folders import open_image_files
+from grainline.sources.image_folders import list_folder_tree, open_image_files
 from grainline.sources.tables import small_frame
 from grainline.sources.versioned import Batch, VersionedTable
 from tests import made_up
@@ -33,6 +33,15 @@ def test_a_folder_tree_is_read_whole(spark, tmp_path):
         open_image_files(spark, f"{root}/absent")
 
 
+def test_the_files_of_one_folder_are_described_by_all_tasks(spark, tmp_path):
+    root = made_up.write_tree(tmp_path / "loose", {f"{number}.png": bytes(number) for number in range(400)})
+    (tmp_path / "loose" / "dangling.png").symlink_to(tmp_path / "absent")
+    listing = list_folder_tree(spark, root)
+    found = listing.select("file_path", "size_bytes", F.input_file_name().alias("part")).collect()
+    assert sorted(row[:2] for row in found) == sorted((f"{number}.png", number) for number in range(400))
+    assert len({row.part for row in found}) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_feature_files_are_matched_by_column_name(spark, tmp_path):
     pq.write_table(pa.table({"image_id": ["a"], "label": [1], "x": [1.0]}), tmp_path / "first.parquet")
     pq.write_table(pa.table({"y": [3.0], "x": [2.0], "label": [0], "image_id": ["b"]}), tmp_path / "second.parquet")
