@@ -26,15 +26,15 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_version())
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines that take part, with their ``place`` in the order of the corpus and a 128-bit ``digest``."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines that aren't blank, with their ``place`` in the order of the corpus and a 128-bit ``digest``."""
 
     def numbered(document):
         return F.transform(F.split("text", "\n"), lambda line, number: F.struct(F.struct(document, number), line))
 
     # Whatever a generator doesn't use itself, such as the hash of the text, would be computed again for every line.
     lines = docs.select(F.inline(let(_document(), numbered).cast(f"array<struct<place: {PLACE}, line: string>>")))
-    eligible = lines.where((F.length(F.left("line", F.lit(min_chars))) >= min_chars) & F.col("line").rlike(NON_BLANK))
+    eligible = lines.where(F.col("line").rlike(NON_BLANK))
     return eligible.withColumn("digest", F.struct(*(F.xxhash64(F.lit(half), "line") for half in (1, 2))))
 
 
@@ -133,8 +133,9 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 10) ->
     """Remove from every text the lines that are within ``max_edits`` (0 or 1) of an earlier line of the corpus.
 
     An edit inserts, deletes or replaces one code point. Lines end at a line feed and are ordered by ``doc_id``
-    (null first) and position. An earlier line counts even if it is removed itself. Blank lines, and those shorter
-    than ``min_chars``, stay and remove no others.
+    (null first) and position. An earlier line counts even if it is removed itself. Blank lines stay and remove no
+    others. Equal lines match at any length. Lines one edit apart match if both have at least ``min_chars`` code
+    points, since one edit can turn a short line into an unrelated one.
 
     Every row is returned, with its new ``text``, its former ``n_lines``, and the numbers from 0 of its
     ``removed_lines``. A null text stays null and has no lines. Rows with the same id and text are one document and
@@ -142,12 +143,14 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1, min_chars: int = 10) ->
     """
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
-    lines = _lines(docs, min_chars)
-    firsts = lines.withColumn("coarse_keys", _coarse_keys(F.col("line"))).groupBy("digest").agg(
+    lines = _lines(docs)
+    has_variants = F.length(F.left("line", F.lit(min_chars))) >= min_chars
+    firsts = lines.withColumn("coarse_keys", F.when(has_variants, _coarse_keys(F.col("line")))).groupBy("digest").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("coarse_keys").alias("coarse_keys")
     )
     firsts = checkpointed(firsts if max_edits else firsts.drop("coarse_keys"), "distinct-lines")
 
+    # Both sides of the join are plain scans, so Spark can split the partition of a very common line.
     copied = firsts.where(F.col("copies") > 1).select("digest", F.col("place").alias("earlier"))
     repeats = lines.drop("line").join(copied, "digest").where(F.col("earlier") < F.col("place")).select("place")
     if max_edits:

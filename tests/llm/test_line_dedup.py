@@ -18,16 +18,18 @@ def within(one, other, max_edits):
 
 def deduplicated(texts, max_edits, min_chars):
     """Each text's remaining lines and the numbers of its removed ones, by comparing all pairs of lines."""
-    earlier = set()
+    seen, earlier = set(), set()
     for text in texts:
         kept, removed = [], []
         for number, line in enumerate([] if text is None else text.split("\n")):
-            takes_part = len(line) >= min_chars and words_in(line)
-            if takes_part and any(within(line, other, max_edits) for other in earlier):
+            has_variants = len(line) >= min_chars and words_in(line)
+            if line in seen or (has_variants and any(within(line, other, max_edits) for other in earlier)):
                 removed.append(number)
             else:
                 kept.append(line)
-            if takes_part:
+            if words_in(line):
+                seen.add(line)
+            if has_variants:
                 earlier.add(line)
         yield text and "\n".join(kept), removed
 
@@ -37,7 +39,7 @@ def edited(draw, line):
     return line[:place] + draw.choice(["", "a", "b", "🙂"]) + line[place + draw.randint(0, 1) :]
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars"), [(1, 1), (0, 10)])
+@pytest.mark.parametrize(("max_edits", "min_chars"), [(1, 1), (0, 10), (1, 10)])
 def test_removals_equal_those_of_all_pairs(spark, max_edits, min_chars):
     draw = random.Random(0)
     lines = ["a hot line of boilerplate"] * 300 + ["", " " * 20] * 5 + ["swapped ab letters", "swapped ba letters"]
@@ -55,12 +57,20 @@ def test_removals_equal_those_of_all_pairs(spark, max_edits, min_chars):
     assert [(row.text, row.removed_lines) for row in rows] == list(deduplicated(texts, max_edits, min_chars))
 
 
+@pytest.mark.parametrize("max_edits", [0, 1])
+def test_a_short_line_goes_when_it_repeats_exactly(spark, max_edits):
+    texts = ["Share\n\nPage 1\nx", "Share\n\nPage 2\nPage 2", "x\n \nShare!\n \nShare"]
+    rows = by_id(dedup_lines(documents(spark, texts), max_edits=max_edits))
+    expected = [(texts[0], []), ("\nPage 2", [0, 3]), (" \nShare!\n ", [0, 4])]
+    assert [(row.text, row.removed_lines) for row in rows] == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "the first line\nthe second line\nshort\nthe second line!"
     docs = rows_of(spark, [(1, text), (1, text), (None, "the first lime\nshort"), (2, None)])
     docs = docs.withColumns({name: F.lit(name) for name in ("document", "numbers", "line", "place", "n_lines")})
     rows = by_id(dedup_lines(docs))
-    kept = ("the second line\nshort", 4)
+    kept = ("the second line", 4)
     assert [(row.text, row.n_lines) for row in rows] == [("the first lime\nshort", 2), kept, kept, (None, 0)]
     assert all(row[name] == name for row in rows for name in ("document", "numbers", "line", "place"))
 

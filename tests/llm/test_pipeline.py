@@ -52,6 +52,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, write_tables):
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def test_a_copy_with_a_short_line_leaves_no_stub(spark, folder):
+    draw = random.Random(0)
+    text = f"{prose(draw, 40)}\nThe end.\n\n{prose(draw, 40)}"
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, [text, text]), folder)
+    assert kept.collect() == [(0, text)]
+
+
 def test_empty_tables(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [], [])).count() == 0
 
