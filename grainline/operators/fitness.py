@@ -1,15 +1,15 @@
 """Cross-validated accuracy of a whole population of feature subsets at once."""
 
 import io
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import batched
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainline.functions.numbers import finite
@@ -26,12 +26,14 @@ from grainline.operators.forests import (
     without_gaps,
 )
 from grainline.operators.masks import Mask
-from grainline.operators.partitioning import checkpointed, collect_at_most, cores, spread
+from grainline.operators.partitioning import checkpointed, collect_at_most, cores
 from grainline.operators.splits import DRAW, MAX_LABELS, NUM_FOLDS, SEED, stratified_folds
 from grainline.sources.tables import small_frame
 
-# The forests that are broadcast together. A generation with more is scored in several passes.
-MAX_BROADCAST_BYTES = 64 << 20
+# The forests that a task holds together. A generation with more is scored in several groups.
+MAX_GROUP_BYTES = 64 << 20
+# About how much of the binned held-out rows a task holds. A fold with more is cut into several blocks.
+BLOCK_BYTES = 32 << 20
 VARIANCE_FLOOR = 1e-9
 
 _HITS = "mask_no bigint, fold bigint, num_rows bigint, num_correct bigint"
@@ -95,12 +97,34 @@ def _unpacked(content: bytes) -> list[np.ndarray]:
     return list(np.load(io.BytesIO(content)).values())
 
 
+def _binned_blocks(rows: DataFrame, edges: Mapping[int, np.ndarray], num_blocks: int) -> DataFrame:
+    """All rows, binned by the edges of their ``fold`` and ``packed`` batch by batch, each batch in some ``block``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = matrix_of(batch["features"], len(batch["features"][0]))
+            labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                here = folds == fold
+                content = _packed(bins_of(values[here], edges[fold]), labels[here])
+                yield pa.record_batch({"fold": pa.array([fold], pa.int32()), "packed": [content]})
+
+    block = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(num_blocks))
+    return rows.mapInArrow(run, "fold int, packed binary").withColumn("block", block)
+
+
+def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
+    """Every row ``count`` times, numbered by the column ``name``."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
 class ForestFitness:
     """Random forests on stratified folds, grown by the same rules and on the same sample as in ``fit_forest``.
 
     A search needs about a thousand forests, and MLlib spends dozens of stages on each. So each fold's sample of
     at most ``max_fit_rows`` is binned and stored once, and one job grows all forests of a generation from the stored
-    samples. The forests then travel to the held-out rows, all of which are scored where they lie.
+    samples. All held-out rows are binned and stored once too. Tasks bring blocks of them together with the stored
+    forests of their fold, and give back only the counts.
     """
 
     def __init__(
@@ -125,24 +149,25 @@ class ForestFitness:
             sample = sample.sort_by([(DRAW, "ascending"), ("label", "ascending")])
             values = matrix_of(sample["features"].combine_chunks(), num_features)
             edges = quantile_edges(values, NUM_BINS)
-            content = _packed(edges, bins_of(values, edges), sample["label"].to_numpy())
-            return pa.table({"fold": sample["fold"][:1], "sample": [content]})
+            content = _packed(bins_of(values, edges), sample["label"].to_numpy())
+            return pa.table({"fold": sample["fold"][:1], "sample": [content], "edges": [_packed(edges)]})
 
         samples = [sample_for(fold) for fold, size in enumerate(folds.sizes) if 0 < size < self.num_rows]
         self.samples = None
         if samples:
             by_fold = reduce(DataFrame.union, samples).groupBy("fold")
-            self.samples = checkpointed(by_fold.applyInArrow(binned, "fold int, sample binary"), "fit-samples")
+            stored = checkpointed(by_fold.applyInArrow(binned, "fold int, sample binary, edges binary"), "fit-samples")
+            fetched = collect_at_most(stored.select("fold", "edges"), NUM_FOLDS, "sets of bin edges")
+            edges = {row.fold: _unpacked(row.edges)[0] for row in fetched}
+            self.samples = stored.drop("edges")
+            # A binned row has a byte for each feature, and up to eight for its label.
+            self.num_blocks = math.ceil(max(folds.sizes) * (num_features + 8) / BLOCK_BYTES)
+            self.blocks = checkpointed(_binned_blocks(self.rows, edges, self.num_blocks), "held-out-blocks")
 
     def fold_hits(self, masks: Sequence[Mask]) -> DataFrame:
-        hits = []
-        if masks and self.samples is not None:
-            forests = self._grow(masks)
-            largest = forests.agg(F.max(F.octet_length("forest"))).first()[0]
-            for numbers in batched(range(len(masks)), max(1, MAX_BROADCAST_BYTES // (NUM_FOLDS * largest))):
-                some = forests.where(F.col("mask_no").between(numbers[0], numbers[-1]))
-                hits += self._score(collect_at_most(some, NUM_FOLDS * len(numbers), "forests"), masks)
-        return small_frame(self.spark, hits, _HITS)
+        if not masks or self.samples is None:
+            return small_frame(self.spark, [], _HITS)
+        return self._score(self._grow(masks), masks)
 
     def _grow(self, masks: Sequence[Mask]) -> DataFrame:
         """A stored table with a ``forest`` for each ``mask_no`` and ``fold``."""
@@ -151,33 +176,36 @@ class ForestFitness:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for trial in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
                 fold, sample, number = (trial[name][0].as_py() for name in ("fold", "sample", "mask_no"))
-                (edges, bins, labels), mask = _unpacked(sample), list(masks[number])
+                (bins, labels), mask = _unpacked(sample), list(masks[number])
                 trees = grow_forest(bins[:, mask], labels, num_trees, MAX_DEPTH, np.random.default_rng([seed, fold]))
-                yield trial.drop_columns("sample").append_column("forest", pa.array([_packed(edges[mask], *trees)]))
+                yield trial.drop_columns("sample").append_column("forest", pa.array([_packed(*trees)]))
 
-        trials = self.samples.withColumn("mask_no", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))))
+        trials = _for_each(self.samples, "mask_no", len(masks))
         dealt = trials.repartition(min(NUM_FOLDS * len(masks), cores(trials)))
         return checkpointed(dealt.mapInArrow(run, "fold int, mask_no int, forest binary"), "forests")
 
-    def _score(self, forests: Sequence[Row], masks: Sequence[Mask]) -> list[Row]:
-        shared = self.spark.sparkContext.broadcast([(row.mask_no, row.fold, bytes(row.forest)) for row in forests])
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                values = matrix_of(batch["features"], len(batch["features"][0]))
-                labels, folds, hits = batch["label"].to_numpy(), batch["fold"].to_numpy(), []
-                for number, fold, forest in shared.value:
-                    if len(here := np.flatnonzero(folds == fold)):
-                        edges, roots, *nodes = _unpacked(forest)
-                        votes = sum_leaf_shares(bins_of(values[np.ix_(here, masks[number])], edges), roots, *nodes)
-                        hits.append((number, fold, len(here), np.sum((2 * votes > len(roots)) == labels[here])))
-                yield _hits_batch(hits)
-
-        try:
-            counted = spread(self.rows).mapInArrow(run, _HITS).groupBy("mask_no", "fold")
-            return collect_at_most(counted.sum("num_rows", "num_correct"), len(forests), "scores")
-        finally:
-            shared.destroy()
+    def _score(self, forests: DataFrame, masks: Sequence[Mask]) -> DataFrame:
+        """The counts of every forest on every block of its fold."""
+
+        def run(block: pa.Table, group: pa.Table) -> pa.Table:
+            hits = []
+            if len(block):
+                bins, labels = map(np.concatenate, zip(*(_unpacked(each.as_py()) for each in block["packed"])))
+                for row in range(len(group)):
+                    fold, forest, number = (group[name][row].as_py() for name in ("fold", "forest", "mask_no"))
+                    roots, *nodes = _unpacked(forest)
+                    votes = sum_leaf_shares(bins[:, list(masks[number])], roots, *nodes)
+                    hits.append((number, fold, len(labels), np.sum((2 * votes > len(roots)) == labels)))
+            return pa.Table.from_batches([_hits_batch(hits)])
+
+        largest = forests.agg(F.max(F.octet_length("forest"))).first()[0]
+        needed = math.ceil(len(masks) / max(1, MAX_GROUP_BYTES // largest))
+        # With few blocks, further groups keep the cores busy.
+        num_groups = min(len(masks), max(needed, cores(forests) // self.num_blocks))
+        groups = forests.withColumn("group", F.col("mask_no") % num_groups)
+        keys = "fold", "block", "group"
+        held_out = _for_each(self.blocks, "group", num_groups).groupBy(*keys)
+        return held_out.cogroup(_for_each(groups, "block", self.num_blocks).groupBy(*keys)).applyInArrow(run, _HITS)
 
 
 def mask_scores(fitness: Fitness, masks: Sequence[Mask]) -> DataFrame:

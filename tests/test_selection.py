@@ -43,11 +43,21 @@ def test_forest_fitness_tells_signal_from_noise_on_all_rows_whatever_the_sample(
 
 def test_forest_fitness_does_not_depend_on_the_layout_or_the_passes(examples, monkeypatch):
     scores = population_fitness(ForestFitness(examples, len(NAMES)), POPULATION)
-    monkeypatch.setattr("grainline.operators.fitness.MAX_BROADCAST_BYTES", 1)
+    monkeypatch.setattr("grainline.operators.fitness.MAX_GROUP_BYTES", 1)
+    monkeypatch.setattr("grainline.operators.fitness.BLOCK_BYTES", 100)
     shuffled = examples.repartition(5).sortWithinPartitions(F.desc("image_id"))
     assert_same_rows(population_fitness(ForestFitness(shuffled, len(NAMES)), POPULATION), scores, tolerance=0)
 
 
+def test_all_rows_are_scored_without_collecting_or_broadcasting_a_forest(spark, examples, monkeypatch):
+    fitness, fetched, collect = ForestFitness(examples, len(NAMES), num_trees=15), [], type(examples).collect
+    monkeypatch.setattr(type(examples), "collect", lambda rows: fetched.extend(rows.dtypes) or collect(rows))
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("a value was broadcast"))
+    counted = fitness.fold_hits([(3, 5), (0, 1)]).groupBy("mask_no").sum("num_rows")
+    assert sorted(counted.collect()) == [(0, 90), (1, 90)]
+    assert {kind for _, kind in fetched} <= {"int", "bigint"}
+
+
 def test_breeding_keeps_the_best_and_makes_no_empty_mask():
     breeding = Breeding(population=9, mutation=1.0, flip=0.5)
     parents = Generation(0, random_population(2, breeding), [1.0] * 9)
