@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from grainline.features import SERVING, SILVER, Profile
-from grainline.kernels import filters, texture, trees
+from grainline.kernels import filters, texture, trees, votes
 from tests import brute_force
 from tests.picture_files import noise
 
@@ -84,3 +84,35 @@ def test_trees_that_cannot_split_vote_the_class_share(informative, max_depth):
     labels = (np.arange(360) % 4 == 1).astype(int)
     bins = (informative * labels[:, None]).astype(np.uint8)
     assert shares_of(bins, labels, bins[:40], 50, max_depth) == pytest.approx(0.25, abs=0.02)
+
+
+def noisy_forest(num_features, num_bins, num_trees, max_depth=30, positive_share=0.5):
+    random = np.random.default_rng(num_trees)
+    bins = random.integers(num_bins, size=(500, num_features), dtype=np.uint8)
+    return trees.grow_forest(bins, (random.random(500) < positive_share).astype(int), num_trees, max_depth, random)
+
+
+@pytest.mark.parametrize("num_rows", [0, 1, 65, 2048, 4200])
+def test_majority_votes_equal_those_of_walking_every_row(num_rows):
+    forests = [
+        noisy_forest(9, 32, 120),
+        noisy_forest(9, 32, 2),
+        noisy_forest(9, 2, 31),
+        noisy_forest(1, 32, 40),
+        noisy_forest(9, 32, 10, max_depth=0),
+        noisy_forest(9, 32, 11, max_depth=4),
+        noisy_forest(9, 32, 5, positive_share=0),
+        noisy_forest(9, 32, 6, positive_share=1),
+        noisy_forest(9, 32, 300, positive_share=0.9),
+    ]
+    unseen = np.random.default_rng(0).integers(32, size=(num_rows, 9), dtype=np.uint8)
+    walked = [2 * trees.sum_leaf_shares(unseen, *forest) > len(forest[0]) for forest in forests]
+    assert np.array_equal(votes.majority_votes(unseen, forests), walked)
+
+
+def test_only_rows_with_a_close_vote_are_walked(monkeypatch):
+    walked, walk = [], trees.sum_leaf_shares
+    monkeypatch.setattr(votes, "sum_leaf_shares", lambda rows, *forest: walked.append(len(rows)) or walk(rows, *forest))
+    unseen = np.random.default_rng(0).integers(32, size=(5000, 9), dtype=np.uint8)
+    assert 0.1 < votes.majority_votes(unseen, [noisy_forest(9, 32, 120)]).mean() < 0.9
+    assert sum(walked) < len(unseen) / 10

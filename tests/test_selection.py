@@ -58,6 +58,12 @@ def test_all_rows_are_scored_without_collecting_or_broadcasting_a_forest(spark,
     assert {kind for _, kind in fetched} <= {"int", "bigint"}
 
 
+def test_each_block_of_held_out_rows_is_scored_in_tasks_of_its_own(examples):
+    hits = ForestFitness(examples, len(NAMES), num_trees=3).fold_hits([(3, 5)])
+    tasks = [task for (task,) in hits.select(F.spark_partition_id()).collect()]
+    assert len(set(tasks)) == len(tasks) == 3
+
+
 def test_breeding_keeps_the_best_and_makes_no_empty_mask():
     breeding = Breeding(population=9, mutation=1.0, flip=0.5)
     parents = Generation(0, random_population(2, breeding), [1.0] * 9)
