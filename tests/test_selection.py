@@ -64,6 +64,15 @@ def test_each_block_of_held_out_rows_is_scored_in_tasks_of_its_own(examples):
     assert len(set(tasks)) == len(tasks) == 3
 
 
+def test_the_forests_of_a_generation_are_dealt_evenly(examples, monkeypatch):
+    monkeypatch.setattr("grainline.operators.fitness.cores", lambda _: 12)
+    fitness = ForestFitness(examples, len(NAMES), num_trees=1)
+    # Samples of full size are read by a task each.
+    fitness.samples = fitness.samples.repartitionById(3, "fold")
+    by_task = fitness._grow([(3,)] * 16).groupBy(F.col("_metadata.file_name")).count()
+    assert [row["count"] for row in by_task.collect()] == [4] * 12
+
+
 def test_breeding_keeps_the_best_and_makes_no_empty_mask():
     breeding = Breeding(population=9, mutation=1.0, flip=0.5)
     parents = Generation(0, random_population(2, breeding), [1.0] * 9)
