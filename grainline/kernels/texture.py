oversize_image_texture: shuffle pair counts by matrix, not by cell

Symptom: Measuring tiled pictures shuffled nearly thirty times the 6 MB of rasters that it read.
Evidence: One exchange wrote 159 of the 178 MB: 15.0 million co-occurrence cells, each a row with all its keys, because a picture's tiles were scattered over all tasks.
Fix: Neighbouring tiles share a task, which adds up their counts and sends one row per matrix (504 rows); these are added into one matrix of fixed size, as the built-in aggregate was slower and larger here.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 480 s, shuffle 0.85 -> 0.15 GB, spill 0.07 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 638 -> 78 MB; at 6 GB of input CPU 2465 -> 1021 s, shuffle 1.97 -> 0.63 GB, spill 0.86 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 142 -> 34 s, peak JVM execution memory of a task 638 -> 163 MB; with hot keys, at 1 GB of input CPU 694 -> 414 s, shuffle 0.85 -> 0.15 GB, spill 0.07 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 638 -> 78 MB.

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from grainline.features import ANGLE_STEPS, PROPERTIES, Profile
+from grainline.features import ANGLE_STEPS, MAX_LEVEL, PROPERTIES, Profile
 from grainline.kernels import filters
 
 GRAY_IMAGES = ("orig", "raw", "gray")
@@ -22,6 +22,22 @@ class Cells(NamedTuple):
     pairs: np.ndarray
 
 
+class CellTotals:
+    """One half of a co-occurrence matrix, added up from parts of a picture."""
+
+    def __init__(self):
+        self.pairs = np.zeros((MAX_LEVEL + 1, MAX_LEVEL + 1), np.int64)
+
+    def add(self, low: np.ndarray, high: np.ndarray, pairs: np.ndarray) -> None:
+        """Take in a part, which names each of its cells once."""
+        self.pairs[low, high] += pairs
+
+    def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``low``, ``high`` and ``pairs`` of the non-empty cells."""
+        low, high = self.pairs.nonzero()
+        return low, high, self.pairs[low, high]
+
+
 class FilterBank:
     """The filter images of a stack. ``gray_range`` is given when the stack is a tile of a picture."""
 

@@ -6,7 +6,9 @@ size. Tasks filter single tiles, and whatever concerns the whole picture (value
 co-occurrence counts) is aggregated across tiles. The result equals that of measuring it in one piece.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,13 @@ from grainline.features import ANGLE_STEPS, PROPERTIES, Profile
 from grainline.functions.numbers import none_null, pooled_moments
 from grainline.functions.vectors import text_array
 from grainline.kernels import filters
-from grainline.kernels.texture import FilterBank, count_cells
+from grainline.kernels.texture import Cells, CellTotals, FilterBank, count_cells
 from grainline.operators.cooccurrence import texture_properties
 from grainline.operators.partitioning import cluster_by
 
 TILE_SIDE = 256
+# A single tile's counts take more room than its pixels, so neighbouring tiles share a lane and are added up there.
+TILES_PER_LANE = 16
 # A picture's tiles are dealt into at most this many lanes, and its value ranges copied to each.
 MAX_LANES = 1 << 16
 
@@ -59,13 +63,14 @@ def _cut_tiles(strips: DataFrame, side: int, halo: int) -> DataFrame:
     )
     num_columns = F.ceil(width / side)
     columns = F.sequence(F.lit(0), num_columns - 1)
+    tile_no = F.col("row") * F.col("num_columns") + F.col("column")
     fragments = strips.select(
         "picture",
         tile_height.alias("tile_height"),
         num_columns.alias("num_columns"),
-        F.least(F.ceil(height / tile_height) * num_columns, F.lit(MAX_LANES)).alias("lanes"),
+        F.least(F.ceil(F.ceil(height / tile_height) * num_columns / TILES_PER_LANE), F.lit(MAX_LANES)).alias("lanes"),
         F.inline(F.flatten(F.transform(rows, lambda r: F.transform(columns, lambda c: fragment(r, c))))),
-    ).withColumn("lane", (F.col("row") * F.col("num_columns") + F.col("column")) % F.col("lanes"))
+    ).withColumn("lane", F.floor(tile_no / TILES_PER_LANE) % F.col("lanes"))
     core = F.array(
         F.least(F.col("row") * F.col("tile_height"), F.lit(halo)),
         F.least(F.col("column") * side, F.lit(halo)),
@@ -98,54 +103,85 @@ class _Tile:
             core = self.bank.image(name)[0, self.top : self.bottom, self.left : self.right]
             yield name, core.size, core.min(), core.max(), core.mean(), core.var()
 
-    def cells(self, images: tuple[str, ...]) -> Iterator[tuple]:
+    def cells(self, images: tuple[str, ...]) -> Iterator[tuple[str, int, Cells]]:
         """Counts of the pairs that start in the core; the neighbour may lie in the halo."""
         for name in images:
             levels = self.bank.levels(self.bank.image(name), self.ranges[name])
             for angle, (dy, dx) in ANGLE_STEPS.items():
                 columns = slice(max(self.left + min(dx, 0), 0), self.right + max(dx, 0))
-                cells = count_cells(levels[:, self.top : self.bottom + dy, columns], dy, dx)
-                yield name, angle, cells.low, cells.high, cells.pairs
+                yield name, angle, count_cells(levels[:, self.top : self.bottom + dy, columns], dy, dx)
+
+
+def _with_ranges(tiles: DataFrame, summaries: DataFrame | None) -> DataFrame:
+    """Give each tile the whole picture's value ranges, as far as they are known."""
+    if summaries is None:
+        return tiles.withColumn("ranges", F.lit(None).cast("map<string, array<double>>"))
+    entries = F.collect_list(F.struct("image", F.array("low", "high")))
+    ranges = summaries.groupBy("picture", "lanes").agg(F.map_from_entries(entries).alias("ranges"))
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return tiles.join(ranges.select("picture", lane, "ranges").hint("shuffle_hash"), ["picture", "lane"])
 
 
 def _map_tiles(
-    tiles: DataFrame,
-    summaries: DataFrame | None,
-    profile: Profile,
-    compute: Callable[[_Tile], Iterator[tuple]],
-    results: str,
+    tiles: DataFrame, profile: Profile, compute: Callable[[Iterator[_Tile]], Iterator[tuple]], results: str
 ) -> DataFrame:
-    """The rows that ``compute`` gives for each tile, knowing the whole picture's value ranges."""
-    if summaries is None:
-        tiles = tiles.withColumn("ranges", F.lit(None).cast("map<string, array<double>>"))
-    else:
-        entries = F.collect_list(F.struct("image", F.array("low", "high")))
-        ranges = summaries.groupBy("picture", "lanes").agg(F.map_from_entries(entries).alias("ranges"))
-        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        tiles = tiles.join(ranges.select("picture", lane, "ranges").hint("shuffle_hash"), ["picture", "lane"])
+    """The rows that ``compute`` gives for each series of a picture's tiles that follow one another in a task."""
     schema = StructType([*tiles.select("picture", "lanes").schema, *StructType.fromDDL(results)])
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                owner = row["picture"].as_py(), row["lanes"].as_py()
-                records = [dict(zip(fields.names, owner + found)) for found in compute(_Tile(row, profile))]
-                yield pa.RecordBatch.from_pylist(records, fields)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for owner, series in groupby(rows, lambda row: (row["picture"].as_py(), row["lanes"].as_py())):
+            found = compute(_Tile(row, profile) for row in series)
+            yield pa.RecordBatch.from_pylist([dict(zip(fields.names, owner + each)) for each in found], fields)
 
     return tiles.mapInArrow(run, schema)
 
 
 def _summarise(tiles: DataFrame, known: DataFrame | None, profile: Profile, images: tuple[str, ...]) -> DataFrame:
     """Range, mean and deviation of each filter image over the whole picture."""
+
+    def describe(series: Iterator[_Tile]) -> Iterator[tuple]:
+        for tile in series:
+            yield from tile.summaries(images)
+
     columns = "image string, pixels bigint, low double, high double, mean double, variance double"
-    parts = _map_tiles(tiles, known, profile, lambda tile: tile.summaries(images), columns)
+    parts = _map_tiles(_with_ranges(tiles, known), profile, describe, columns)
     mean, variance = pooled_moments(F.col("pixels"), F.col("mean"), F.col("variance"))
     return parts.groupBy("picture", "lanes", "image").agg(
         F.min("low").alias("low"), F.max("high").alias("high"), mean.alias("mean"), F.sqrt(variance).alias("std")
     )
 
 
+def _count_pairs(tiles: DataFrame, summaries: DataFrame, profile: Profile) -> DataFrame:
+    """The co-occurrence cells of each filter image over the whole picture.
+
+    A task adds up its tiles of a picture and sends one row per matrix, rather than one with all keys per cell.
+    So the task that completes a matrix gets at most one row from each other, however large the picture is.
+    """
+    keys, lists = ["picture", "image", "angle"], ["low", "high", "pairs"]
+
+    def add_tiles(series: Iterator[_Tile]) -> Iterator[tuple]:
+        matrices = defaultdict(CellTotals)
+        for tile in series:
+            for name, angle, cells in tile.cells(profile.texture_images):
+                matrices[name, angle].add(cells.low, cells.high, cells.pairs)
+        return (key + matrix.cells() for key, matrix in matrices.items())
+
+    def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = CellTotals()
+        for batch in batches:
+            for part in batch.to_struct_array():
+                matrix.add(*(part[name].values.to_numpy() for name in lists))
+        whole = {name: part[name].as_py() for name in keys} | dict(zip(lists, matrix.cells()))
+        yield pa.RecordBatch.from_pylist([whole], batch.schema)
+
+    columns = "image string, angle int, low array<int>, high array<int>, pairs array<bigint>"
+    parts = _map_tiles(_with_ranges(tiles, summaries).sortWithinPartitions("picture"), profile, add_tiles, columns)
+    totals = parts.drop("lanes").groupBy(*keys).applyInArrow(add_parts, parts.drop("lanes").schema)
+    return totals.select(*keys, F.inline_outer(F.arrays_zip(*lists)))
+
+
 def tiled_measurements(
     strips: DataFrame, key: str, profile: Profile, tile_side: int = TILE_SIDE
 ) -> tuple[DataFrame, DataFrame]:
@@ -159,14 +195,7 @@ def tiled_measurements(
     gray = _summarise(tiles, None, profile, ("gray",))
     images = tuple(dict.fromkeys(("gray", *profile.moment_images, *profile.texture_images)))
     summaries = _summarise(tiles, gray, profile, images)
-
-    columns = "image string, angle int, low array<int>, high array<int>, pairs array<bigint>"
-    cells = (
-        _map_tiles(tiles, summaries, profile, lambda tile: tile.cells(profile.texture_images), columns)
-        .select("picture", "image", "angle", F.inline_outer(F.arrays_zip("low", "high", "pairs")))
-        .groupBy("picture", "image", "angle", "low", "high")
-        .agg(F.sum("pairs").alias("pairs"))
-    )
+    cells = _count_pairs(tiles, summaries, profile)
     textures = texture_properties(cells, ["picture", "image"]).unpivot(
         ["picture", "image", "angle"], list(PROPERTIES), "property", "value"
     )

@@ -5,12 +5,16 @@ from collections import Counter
 
 import pytest
 
+from grainline.features import ANGLES, SILVER
 from grainline.operators import deliveries, partitioning
 from grainline.operators.requests import distinct_requests, outcomes_by_caller
 from grainline.operators.splits import stratified_split
+from grainline.operators.tiles import tiled_measurements
 from grainline.queries import feature_store, images, pixels, selection, textures, traffic
-from grainline.sources.tables import read_table
+from grainline.sources.tables import read_table, small_frame
 from tests import made_up
+from tests.picture_files import noise
+from tests.test_rasters_and_tiles import STRIP, strips_of
 
 
 @pytest.fixture
@@ -59,6 +63,14 @@ def test_pixel_pairs_are_counted_where_the_pictures_lie(plan_at_scale, query):
     assert shuffles(plan_at_scale(query)) == 0
 
 
+def test_tiles_send_their_pair_counts_as_a_row_per_matrix_and_lane(at_scale):
+    strips = small_frame(at_scale, strips_of({"two lanes": noise(64, 32)}), STRIP)
+    _, measured = tiled_measurements(strips, "name", SILVER, tile_side=8)
+    assert len(measured.collect()) == len(SILVER.names)
+    # Each matrix has a row from either lane, and one with its sums.
+    assert 0 < rows_shuffled_with("angle", measured) <= 3 * len(SILVER.texture_images) * len(ANGLES)
+
+
 def test_both_profiles_of_the_skew_come_from_one_scan(plan_at_scale):
     plan = plan_at_scale(textures.train_serve_skew)
     assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -22,6 +22,14 @@ PICTURES = {
 }
 
 
+def strips_of(pictures: dict, max_sample: int = 255) -> list[tuple]:
+    return [
+        (name, *picture.shape[:2], top, picture.shape[2], max_sample, picture[top : top + 5].ravel().tolist())
+        for name, picture in pictures.items()
+        for top in range(0, len(picture), 5)
+    ]
+
+
 def test_invalid_rasters_get_the_first_reason_that_applies(spark):
     rows = [(1, 1, 1, 1, [5]), (2, 0, 1, 2, []), (3, 1, 1, 2, [1, 2]), (4, 1, 1, 1, None), (5, 1, 2, 1, [1, None])]
     rasters = made_up.frame(spark, "rasters", [*rows, (6, 1, 1, 1, [-1])])
@@ -48,16 +56,31 @@ def test_a_malformed_stencil_is_refused(spark, across, border, message):
 )
 def test_tiles_give_the_features_of_the_whole_picture(spark, profile, expected, thin):
     pictures = PICTURES | thin
-    strips = [
-        (name, *picture.shape[:2], top, picture.shape[2], 255, picture[top : top + 5].ravel().tolist())
-        for name, picture in pictures.items()
-        for top in range(0, len(picture), 5)
-    ]
+    strips = strips_of(pictures)
     features = dict(tiled_features(small_frame(spark, strips, STRIP), "name", profile, tile_side=8).collect())
     for name, picture in pictures.items():
         assert dict(zip(profile.names, features[name])) == pytest.approx(expected(picture), rel=1e-9, abs=1e-9), name
 
 
+def test_counts_add_up_across_lanes_tasks_and_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    pictures = {"gray": noise(70, 66), "colour": noise(41, 50, 3)}
+    features = dict(tiled_features(small_frame(session, strips_of(pictures), STRIP), "name", SILVER, 5).collect())
+    for name, picture in pictures.items():
+        expected = brute_force.silver_features(picture)
+        assert dict(zip(SILVER.names, features[name])) == pytest.approx(expected, rel=1e-9, abs=1e-9), name
+
+
+def test_strips_without_a_key_are_left_out_and_a_repeated_one_counts_twice(spark):
+    picture = noise(5, 6)
+    strips = small_frame(spark, strips_of({None: picture, "repeated": picture}) * 2, STRIP)
+    [(name, features)] = tiled_features(strips, "name", SILVER).collect()
+    expected = brute_force.silver_features(np.vstack([picture, picture]))
+    assert name == "repeated" and dict(zip(SILVER.names, features)) == pytest.approx(expected, rel=1e-9, abs=1e-9)
+    assert tiled_features(strips.where("name IS NULL"), "name", SILVER).collect() == []
+
+
 def test_oversize_files_take_the_tiled_way_and_keep_their_rows(spark):
     large = png(noise(30, 20))
     contents = {"large": large, "colour": bmp(noise(9, 40, 3)), "small": png(noise(5, 5)), "line": png(noise(300, 1))}
