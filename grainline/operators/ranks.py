deployment_daily_summary: shuffle only latencies near the percentile

Symptom: The daily report wrote 85 MB and read 133 MB of shuffle for a call log of 13 MB.
Evidence: Removing repeated calls wrote 15 MB; the other 69 MB carried every latency, once for its day and once overall, through five exchanges of the exact percentile.
Fix: A rough histogram finds the buckets that hold each percentile, and tasks merely count the values below and above them. The spans are broadcast for at most 10,000 groups; any others keep all their values, so the percentile is always exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 354 -> 246 s, shuffle 0.61 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 412 MB; at 6 GB of input CPU 912 -> 542 s, shuffle 2.49 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 705 -> 404 MB; with hot keys, at 1 GB of input CPU 305 -> 260 s, shuffle 0.61 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 412 MB.

@@ -4,6 +4,7 @@ Spark's exact percentile keeps all of a group's values in one task, and so does
 group. Here ever finer histograms locate the bucket that holds a wanted rank, and only that bucket is sorted.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,10 @@ from grainline.functions.numbers import finite
 LOG_BUCKETS = (1 << 10, 1 << 30)
 # Lifts the logarithm of the least positive double above zero.
 LOG_SHIFT = 746
+# Buckets per factor of e in a first, rough histogram: few enough for each task to count many values into one.
+ROUGH_BUCKETS = 1 << 4
+# At most so many groups are broadcast, as a few numbers each. No other has a ten-thousandth of the values.
+MAX_LARGE_GROUPS = 10_000
 
 
 def values_at_ranks(
@@ -54,10 +59,51 @@ def values_at_ranks(
     return located.select(*keys, "group_size", "slot", value)
 
 
+def _log_bucket(value: Column | str, count: int) -> Column:
+    return F.coalesce(F.floor(F.signum(value) * (F.log(F.abs(value)) + LOG_SHIFT) * count), F.lit(0))
+
+
+def _join_largest(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows of the largest ``groups`` their group's columns, and all others nulls, without a shuffle.
+
+    Groups are named by ``group_hash``, so that the broadcast is bounded however long the keys are.
+    """
+    largest = groups.orderBy(F.desc("group_size"), "group_hash").limit(MAX_LARGE_GROUPS)
+    return rows.join(F.broadcast(largest), F.xxhash64(*keys) == F.col("group_hash"), "left").drop("group_hash")
+
+
+def coarsened(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
+    """The keys with far fewer different values, which have exactly the same percentile at ``fraction``.
+
+    Of a value outside the rough buckets that hold the percentile, only the side matters. In the largest groups
+    it becomes the least or the greatest double, so that tasks can count such values instead of shuffling each.
+    """
+    rows = rows.select(*keys, finite(F.col(value)).alias(value))
+    bucket, group = _log_bucket(value, ROUGH_BUCKETS), Window.partitionBy(*keys)
+    position, so_far = (F.col("group_size") - 1) * fraction, F.col("so_far")
+    wanted = (
+        rows.groupBy(*keys, bucket.alias("bucket"))
+        .agg(F.count(value).alias("count"))
+        .withColumn("group_size", F.sum("count").over(group))
+        .withColumn("so_far", F.sum("count").over(group.orderBy("bucket")))
+        .where((so_far > F.floor(position)) & (so_far - F.col("count") <= F.ceil(position)))
+        # Groups that share a hash get one span that covers the buckets of each.
+        .groupBy(F.xxhash64(*keys).alias("group_hash"))
+        .agg(F.max("group_size").alias("group_size"), F.min("bucket").alias("first"), F.max("bucket").alias("last"))
+    )
+    stand_in = (
+        F.when(F.col(value).isNull(), None)
+        .when(bucket < F.col("first"), -sys.float_info.max)
+        .when(bucket > F.col("last"), sys.float_info.max)
+        .otherwise(F.col(value))
+    )
+    return _join_largest(rows, wanted, keys).select(*keys, stand_in.alias(value))
+
+
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """Per group with finite values, their linear interpolation at position ``fraction * (n - 1)``."""
     position = (F.col("group_size") - 1) * fraction
-    buckets = [F.floor(F.signum(value) * (F.log(F.abs(value)) + LOG_SHIFT) * count) for count in LOG_BUCKETS]
+    buckets = [_log_bucket(value, count) for count in LOG_BUCKETS]
     around = F.array(F.floor(position), F.ceil(position))
     counted = rows.withColumn(value, finite(F.col(value))).groupBy(*keys, value).agg(F.count(value).alias("count"))
     neighbours = values_at_ranks(counted, keys, value, buckets, around)

@@ -9,7 +9,7 @@ from grainline.functions.labels import UNKNOWN, response_label
 from grainline.functions.numbers import finite, none_null, ratio
 from grainline.functions.paths import stem
 from grainline.functions.times import utc_day, utc_hour
-from grainline.operators.ranks import exact_percentile
+from grainline.operators.ranks import coarsened, exact_percentile
 from grainline.operators.records import current_labels
 
 ALL_TIME = "all"
@@ -36,12 +36,16 @@ def _tallies() -> list[Column]:
     ]
 
 
-def summarise_calls(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts, accuracy over the calls with a truth, and mean and exact 95th-percentile latency."""
+def summarise_calls(calls: DataFrame, keys: Sequence[str], *, few_groups: bool = False) -> DataFrame:
+    """Counts, accuracy over the calls with a truth, and mean and exact 95th-percentile latency.
+
+    ``few_groups`` says that more traffic makes the groups larger, not more numerous. It changes only the cost.
+    """
     # The joins below imply this filter for some branches. Stated for all, it lets them share one scan.
     calls = calls.where(none_null(*keys))
     totals = calls.groupBy(*keys).agg(*_tallies(), F.avg(finite(F.col("latency_ms"))).alias("avg_latency_ms"))
-    tails = exact_percentile(calls, keys, "latency_ms", 0.95, "p95_latency_ms")
+    ranked = coarsened(calls, keys, "latency_ms", 0.95) if few_groups else calls
+    tails = exact_percentile(ranked, keys, "latency_ms", 0.95, "p95_latency_ms")
     return totals.withColumn("accuracy", ratio("num_correct", "num_labelled")).join(tails, list(keys), "left")
 
 
@@ -59,7 +63,7 @@ def daily_summaries(log: DataFrame) -> DataFrame:
     calls = distinct_calls(log, "deployment", day, "pred", "truth", "latency_ms")
     mapped = calls.withColumn("pred", response_label(F.col("pred")))
     by_period = mapped.withColumn("period", _and_overall(F.col("day").cast("string")))
-    return summarise_calls(by_period, ["deployment", "period"])
+    return summarise_calls(by_period, ["deployment", "period"], few_groups=True)
 
 
 def latency_estimates(log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from grainline.operators import deliveries, partitioning
 from grainline.operators.requests import distinct_requests, outcomes_by_caller
 from grainline.operators.splits import stratified_split
 from grainline.operators.tiles import tiled_measurements
+from grainline.operators.traffic import daily_summaries
 from grainline.queries import feature_store, images, pixels, selection, textures, traffic
 from grainline.sources.tables import read_table, small_frame
 from tests import made_up
@@ -122,6 +123,20 @@ def test_the_call_log_is_scanned_once(plan_at_scale, query):
     assert plan_at_scale(query).count("FileScan") == 1
 
 
+def test_daily_summaries_count_most_latencies_without_shuffling_them(at_scale):
+    log = at_scale.range(40_000).selectExpr(
+        "id AS call_id",
+        "timestamp_seconds(4 * id) AS called_at",
+        "'blue' AS deployment",
+        "'yes' AS pred",
+        "'tumor' AS truth",
+        "exp(id / 10000) AS latency_ms",
+    )
+    summaries = daily_summaries(log)
+    assert sorted(row.num_calls for row in summaries.collect()) == [18_400, 21_600, 40_000]
+    assert 0 < rows_shuffled_with("period", summaries) < 10_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
