endpoint_run_summary: take small runs' percentiles with their totals

Symptom: The run report wrote 59 MB and read 89 MB of shuffle for a call log of 13 MB.
Evidence: Five exchanges of the exact percentile each carried about 600,000 rows, 41 MB in all, because the histogram of a run of some 50 calls is as long as the run.
Fix: A small run's latencies travel once, with its totals, and are sorted there. Runs of over 1,000 calls still go through the histograms; the broadcast list of them holds the largest 10,000 at most.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 253 s, shuffle 0.62 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 187 -> 340 MB; at 6 GB of input CPU 926 -> 634 s, shuffle 3.84 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 419 MB; with hot keys, at 1 GB of input CPU 313 -> 283 s, shuffle 0.56 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 187 -> 343 MB.

@@ -2,6 +2,7 @@
 
 Spark's exact percentile keeps all of a group's values in one task, and so does a window over the
 group. Here ever finer histograms locate the bucket that holds a wanted rank, and only that bucket is sorted.
+A small group's histogram is as long as the group, so it is cheaper to sort such a group whole.
 """
 
 import sys
@@ -20,6 +21,8 @@ LOG_SHIFT = 746
 ROUGH_BUCKETS = 1 << 4
 # At most so many groups are broadcast, as a few numbers each. No other has a ten-thousandth of the values.
 MAX_LARGE_GROUPS = 10_000
+# The values of a group with up to so many rows take a few kilobytes.
+SMALL_GROUP_ROWS = 1000
 
 
 def values_at_ranks(
@@ -100,6 +103,25 @@ def coarsened(rows: DataFrame, keys: Sequence[str], value: str, fraction: float)
     return _join_largest(rows, wanted, keys).select(*keys, stand_in.alias(value))
 
 
+def mark_large_groups(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add whether a row's group has over ``SMALL_GROUP_ROWS`` rows and is among the ``MAX_LARGE_GROUPS`` largest."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    large = sizes.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.max("count").alias("group_size"))
+    return _join_largest(rows, large, keys).withColumn(name, F.col("group_size").isNotNull()).drop("group_size")
+
+
+def _interpolated(below: Column, above: Column, position: Column) -> Column:
+    return below + (above - below) * (position - F.floor(position))
+
+
+def sorted_percentile(value: Column, fraction: float) -> Column:
+    """An aggregate of finite values that equals ``exact_percentile``, for groups small enough to hold in a row."""
+    values = F.sort_array(F.collect_list(value))
+    position = (F.size(values) - 1) * fraction
+    below, above = (F.get(values, rank.cast("int")) for rank in (F.floor(position), F.ceil(position)))
+    return _interpolated(below, above, position)
+
+
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """Per group with finite values, their linear interpolation at position ``fraction * (n - 1)``."""
     position = (F.col("group_size") - 1) * fraction
@@ -107,6 +129,5 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
     around = F.array(F.floor(position), F.ceil(position))
     counted = rows.withColumn(value, finite(F.col(value))).groupBy(*keys, value).agg(F.count(value).alias("count"))
     neighbours = values_at_ranks(counted, keys, value, buckets, around)
-    below, above = F.min(value), F.max(value)
-    interpolated = below + (above - below) * (position - F.floor(position))
+    interpolated = _interpolated(F.min(value), F.max(value), position)
     return neighbours.groupBy(*keys, "group_size").agg(interpolated.alias(name)).drop("group_size")

@@ -9,7 +9,7 @@ from grainline.functions.labels import UNKNOWN, response_label
 from grainline.functions.numbers import finite, none_null, ratio
 from grainline.functions.paths import stem
 from grainline.functions.times import utc_day, utc_hour
-from grainline.operators.ranks import coarsened, exact_percentile
+from grainline.operators.ranks import coarsened, exact_percentile, mark_large_groups, sorted_percentile
 from grainline.operators.records import current_labels
 
 ALL_TIME = "all"
@@ -27,26 +27,41 @@ def distinct_calls(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("call_id", *columns).distinct()
 
 
+def _with_outcomes(calls: DataFrame) -> DataFrame:
+    """Add whether a call ``failed`` and, if it has a truth, was ``correct``; the texts need not be carried on."""
+    pred, truth = F.col("pred"), F.col("truth")
+    return calls.withColumns({"failed": pred == UNKNOWN, "correct": F.when(truth.isNotNull(), pred.eqNullSafe(truth))})
+
+
 def _tallies() -> list[Column]:
     return [
         F.count("*").alias("num_calls"),
-        F.count_if(F.col("pred") == UNKNOWN).alias("num_failed"),
-        F.count("truth").alias("num_labelled"),
-        F.count_if(F.col("pred") == F.col("truth")).alias("num_correct"),
+        F.count_if("failed").alias("num_failed"),
+        F.count("correct").alias("num_labelled"),
+        F.count_if("correct").alias("num_correct"),
     ]
 
 
 def summarise_calls(calls: DataFrame, keys: Sequence[str], *, few_groups: bool = False) -> DataFrame:
     """Counts, accuracy over the calls with a truth, and mean and exact 95th-percentile latency.
 
+    Small groups get their percentile along with their totals, and only large ones go through histograms.
     ``few_groups`` says that more traffic makes the groups larger, not more numerous. It changes only the cost.
     """
     # The joins below imply this filter for some branches. Stated for all, it lets them share one scan.
-    calls = calls.where(none_null(*keys))
-    totals = calls.groupBy(*keys).agg(*_tallies(), F.avg(finite(F.col("latency_ms"))).alias("avg_latency_ms"))
-    ranked = coarsened(calls, keys, "latency_ms", 0.95) if few_groups else calls
+    calls = _with_outcomes(calls.where(none_null(*keys)))
+    latency = finite(F.col("latency_ms"))
+    if few_groups:
+        ranked, small_tail = coarsened(calls, keys, "latency_ms", 0.95), F.lit(None)
+    else:
+        calls = mark_large_groups(calls, keys, "large")
+        ranked, small_tail = calls.where("large"), sorted_percentile(F.when(~F.col("large"), latency), 0.95)
+    totals = calls.groupBy(*keys).agg(
+        *_tallies(), F.avg(latency).alias("avg_latency_ms"), small_tail.alias("small_tail")
+    )
     tails = exact_percentile(ranked, keys, "latency_ms", 0.95, "p95_latency_ms")
-    return totals.withColumn("accuracy", ratio("num_correct", "num_labelled")).join(tails, list(keys), "left")
+    summaries = totals.withColumn("accuracy", ratio("num_correct", "num_labelled")).join(tails, list(keys), "left")
+    return summaries.withColumn("p95_latency_ms", F.coalesce("p95_latency_ms", "small_tail")).drop("small_tail")
 
 
 def _and_overall(period: Column | str) -> Column:
@@ -126,7 +141,7 @@ def accuracy_by_current_labels(log: DataFrame, readings: DataFrame) -> DataFrame
 def hourly_figures(calls: DataFrame) -> DataFrame:
     """Figures per deployment and UTC hour, in a form that ``merge_hourly`` can add up."""
     latency = finite(F.col("latency_ms"))
-    return calls.groupBy("deployment", utc_hour("called_at").alias("hour_start")).agg(
+    return _with_outcomes(calls).groupBy("deployment", utc_hour("called_at").alias("hour_start")).agg(
         *_tallies(),
         F.count(latency).alias("num_timed"),
         F.sum(latency).alias("total_latency_ms"),

@@ -59,6 +59,30 @@ def test_coarsened_values_keep_their_percentile(spark, monkeypatch, fraction, ma
     assert len(set(coarse["long", "tail"])) < 100
 
 
+@pytest.mark.parametrize(("small_rows", "max_groups", "num_large"), [(10_000, 100, 0), (100, 100, 3), (0, 2, 2)])
+def test_a_percentile_is_the_same_whether_its_group_counts_as_large(
+    spark, monkeypatch, small_rows, max_groups, num_large
+):
+    monkeypatch.setattr(ranks, "SMALL_GROUP_ROWS", small_rows)
+    monkeypatch.setattr(ranks, "MAX_LARGE_GROUPS", max_groups)
+    keys = ["a", "b"]
+    calls = latency_rows(spark).dropna(subset=keys).selectExpr("*", "'tumor' AS pred", "'tumor' AS truth")
+    large = ranks.mark_large_groups(calls, keys, "large").where("large").select(*keys).distinct().collect()
+    assert set(large) == set([("long", "tail"), ("one", "bucket"), ("many", "ties")][:num_large])
+    found = traffic.summarise_calls(calls, keys).select(*keys, "p95_latency_ms").collect()
+    expected = ranks.exact_percentile(calls, keys, "latency_ms", 0.95, "p95_latency_ms").collect()
+    assert sorted(found) == sorted([*expected, ("no", "value", None)])
+
+
+def test_summaries_of_odd_calls(spark):
+    calls = traffic.distinct_calls(small_frame(spark, ODD_CALLS, CALL), "deployment", "pred", "truth", "latency_ms")
+    assert {row[0]: row[1:] for row in traffic.summarise_calls(calls, ["deployment"]).collect()} == {
+        "a": pytest.approx((5, 1, 4, 1, 4.0, 0.25, 8.95)),
+        "": (2, 1, 0, 0, None, 0.0, None),
+    }
+    assert traffic.summarise_calls(calls.limit(0), ["deployment"]).collect() == []
+
+
 def test_daily_summaries_of_odd_calls(spark):
     log, day = small_frame(spark, ODD_CALLS, CALL), made_up.at(0).date().isoformat()
     assert {row[:2]: row[2:] for row in traffic.daily_summaries(log).collect()} == {

@@ -10,7 +10,7 @@ from grainline.operators import deliveries, partitioning
 from grainline.operators.requests import distinct_requests, outcomes_by_caller
 from grainline.operators.splits import stratified_split
 from grainline.operators.tiles import tiled_measurements
-from grainline.operators.traffic import daily_summaries
+from grainline.operators.traffic import daily_summaries, summarise_calls
 from grainline.queries import feature_store, images, pixels, selection, textures, traffic
 from grainline.sources.tables import read_table, small_frame
 from tests import made_up
@@ -137,6 +137,15 @@ def test_daily_summaries_count_most_latencies_without_shuffling_them(at_scale):
     assert 0 < rows_shuffled_with("period", summaries) < 10_000
 
 
+def test_small_runs_are_not_shuffled_latency_by_latency(at_scale):
+    calls = at_scale.range(20_000, numPartitions=4).selectExpr(
+        "id % 100 AS run_id", "'tumor' AS pred", "'tumor' AS truth", "exp(id / 5000) AS latency_ms"
+    )
+    summaries = summarise_calls(calls, ["run_id"])
+    assert [row.num_calls for row in summaries.collect()] == [200] * 100
+    assert 0 < rows_shuffled_with("run_id", summaries) < 2000
+
+
 @pytest.mark.parametrize(
     "query",
     [
