oversize_image_texture: shuffle 8-bit samples in a narrow type

Symptom: Measuring tiled pictures still wrote 34 MB and read 71 MB of shuffle for 6 MB of rasters.
Evidence: The exchange that gathers the tiles wrote 18 MB, with every sample as a 32-bit integer, and each of the three passes read it.
Fix: Fragments whose samples fit 8 bits travel as an array of tinyint; all others keep their integers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 480 s, shuffle 0.85 -> 0.15 GB, spill 0.07 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 638 -> 78 MB; at 6 GB of input CPU 2465 -> 1021 s, shuffle 1.97 -> 0.63 GB, spill 0.86 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 142 -> 34 s, peak JVM execution memory of a task 638 -> 163 MB; with hot keys, at 1 GB of input CPU 694 -> 414 s, shuffle 0.85 -> 0.15 GB, spill 0.07 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 638 -> 78 MB.

@@ -30,6 +30,8 @@ TILE_SIDE = 256
 TILES_PER_LANE = 16
 # A picture's tiles are dealt into at most this many lanes, and its value ranges copied to each.
 MAX_LANES = 1 << 16
+# Spark's tinyint is signed, so an 8-bit sample fits it once this is taken off.
+TINYINT_OFFSET = 128
 
 
 def _halo(profile: Profile) -> int:
@@ -37,6 +39,20 @@ def _halo(profile: Profile) -> int:
     return max(filters.GAUSSIAN_RADIUS + 2, filters.gabor_radius(profile.gabor_frequency)) + 1
 
 
+def _narrowed(fragment: Column) -> Column:
+    """Move samples that fit 8 bits to ``narrow_samples``, which take a quarter of the room in a shuffle."""
+    samples = fragment["samples"]
+    fits = (F.array_min(samples) >= 0) & (F.array_max(samples) < 2 * TINYINT_OFFSET)
+    narrow = F.when(fits, F.transform(samples, lambda sample: (sample - TINYINT_OFFSET).cast("tinyint")))
+    return fragment.withField("narrow_samples", narrow).withField("samples", F.when(fits, None).otherwise(samples))
+
+
+def _samples_of(fragment: pa.StructScalar) -> np.ndarray:
+    if fragment["narrow_samples"].is_valid:
+        return fragment["narrow_samples"].values.to_numpy().astype(np.int32) + TINYINT_OFFSET
+    return fragment["samples"].values.to_numpy()
+
+
 def _cut_tiles(strips: DataFrame, side: int, halo: int) -> DataFrame:
     """One row per tile, with the fragments of strips that cover the tile and its halo."""
     height, width, top, channels = map(F.col, ("height", "width", "top", "channels"))
@@ -71,6 +87,7 @@ def _cut_tiles(strips: DataFrame, side: int, halo: int) -> DataFrame:
         F.least(F.ceil(F.ceil(height / tile_height) * num_columns / TILES_PER_LANE), F.lit(MAX_LANES)).alias("lanes"),
         F.inline(F.flatten(F.transform(rows, lambda r: F.transform(columns, lambda c: fragment(r, c))))),
     ).withColumn("lane", F.floor(tile_no / TILES_PER_LANE) % F.col("lanes"))
+    fragments = fragments.withColumn("fragment", _narrowed(F.col("fragment")))
     core = F.array(
         F.least(F.col("row") * F.col("tile_height"), F.lit(halo)),
         F.least(F.col("column") * side, F.lit(halo)),
@@ -92,7 +109,7 @@ class _Tile:
         self.ranges = {name: tuple(bounds) for name, bounds in row["ranges"].as_py() or ()}
         grays = []
         for part in sorted(row["fragments"].values, key=lambda part: part["top"].as_py()):
-            stored = part["samples"].values.to_numpy().reshape(part["rows"].as_py(), -1, part["channels"].as_py())
+            stored = _samples_of(part).reshape(part["rows"].as_py(), -1, part["channels"].as_py())
             grays.append(filters.to_gray(stored, part["max_sample"].as_py(), profile.blend_alpha))
         self.bank = FilterBank(np.vstack(grays)[None], profile, self.ranges.get("gray"))
         self.top, self.left, height, width = row["core"].as_py()

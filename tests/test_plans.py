@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from grainline.features import ANGLES, SILVER
+from grainline.features import ANGLES, SERVING, SILVER
 from grainline.operators import deliveries, partitioning
 from grainline.operators.requests import distinct_requests, outcomes_by_caller
 from grainline.operators.splits import stratified_split
@@ -37,17 +37,21 @@ def plan_at_scale(at_scale, small_tables, capsys):
     return plan
 
 
-def rows_shuffled_with(column: str, executed) -> int:
-    """How many rows went through those exchanges of an executed DataFrame that carry the column."""
+def shuffled_with(column: str, executed, metric: str) -> int:
+    """The sum of a metric over those exchanges of an executed DataFrame that carry the column."""
 
     def count(node) -> int:
         children = sum(count(node.children().apply(number)) for number in range(node.children().size()))
         carries = node.nodeName() == "Exchange" and column in node.schema().simpleString()
-        return children + (node.metrics().apply("shuffleRecordsWritten").value() if carries else 0)
+        return children + (node.metrics().apply(metric).value() if carries else 0)
 
     return count(executed._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled_with(column: str, executed) -> int:
+    return shuffled_with(column, executed, "shuffleRecordsWritten")
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange", plan))
 
@@ -72,6 +76,13 @@ def test_tiles_send_their_pair_counts_as_a_row_per_matrix_and_lane(at_scale):
     assert 0 < rows_shuffled_with("angle", measured) <= 3 * len(SILVER.texture_images) * len(ANGLES)
 
 
+def test_8_bit_samples_reach_their_tiles_in_about_a_byte_each(at_scale):
+    picture = noise(200, 200)
+    moments, _ = tiled_measurements(small_frame(at_scale, strips_of({"noise": picture}), STRIP), "name", SERVING)
+    assert len(moments.collect()) == len(SERVING.moment_images)
+    assert 0 < shuffled_with("samples", moments, "shuffleBytesWritten") < 1.3 * picture.size
+
+
 def test_both_profiles_of_the_skew_come_from_one_scan(plan_at_scale):
     plan = plan_at_scale(textures.train_serve_skew)
     assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from grainline.features import SERVING, SILVER
+from grainline.kernels.filters import to_gray
+from grainline.kernels.texture import measure
 from grainline.operators.filters import stencil_images
 from grainline.operators.profiles import measured_files
 from grainline.operators.rasters import invalid_rasters, valid_rasters
@@ -72,6 +74,15 @@ def test_counts_add_up_across_lanes_tasks_and_batches(spark):
         assert dict(zip(SILVER.names, features[name])) == pytest.approx(expected, rel=1e-9, abs=1e-9), name
 
 
+def test_samples_keep_their_values_whether_or_not_they_fit_8_bits(spark):
+    shades = noise(5, 12).astype(int)
+    shades[0, :2, 0] = 0, 255
+    picture = np.vstack([shades, shades + 1, shades * 257, shades - 1])
+    strips = small_frame(spark, strips_of({"deep": picture}, max_sample=65535), STRIP)
+    [(_, features)] = tiled_features(strips, "name", SERVING, tile_side=8).collect()
+    assert features == pytest.approx(measure(to_gray(picture, 65535)[None], SERVING)[0], rel=1e-9, abs=1e-9)
+
+
 def test_strips_without_a_key_are_left_out_and_a_repeated_one_counts_twice(spark):
     picture = noise(5, 6)
     strips = small_frame(spark, strips_of({None: picture, "repeated": picture}) * 2, STRIP)
